@@ -96,8 +96,12 @@ class FeatureBuilder:
     @computed_once
     def sales(self) -> DataFrame:
         """Every outlet's attributes and purchase features, with zeros if it has no purchases."""
-        history = purchase_features(self.clean(TRANSACTIONS))
-        attributes = encode_attributes(self.outlets).select("outlet_id", "outlet_type", *ATTRIBUTE_COLUMNS)
+        outlets, history = concurrently(
+            self.spark,
+            lambda: encode_attributes(self.outlets),
+            lambda: purchase_features(self.clean(TRANSACTIONS)),
+        )
+        attributes = outlets.select("outlet_id", "outlet_type", *ATTRIBUTE_COLUMNS)
         return materialize(attributes.join(history, "outlet_id", "left").fillna(0))
 
     @computed_once

@@ -1,27 +1,26 @@
-"""A grid that refines itself where points are dense, stored as a table and searched by joins.
+"""A grid that refines itself where points are dense, stored as tables and searched by joins.
 
 A plain grid join compares all pairs in neighbouring cells, which is quadratic in a crowded
 market. Here points at one position are merged, and a cell that still holds too many is described
 by its sub-cells instead: their bounding boxes and total weights. A search joins its rows to one
-level at a time and settles a whole box at once when it lies wholly inside or outside the range.
-No join key therefore matches more than a few hundred entries, however the points are clustered.
+level of boxes at a time, settles every box that lies wholly inside or outside its range, and
+compares single positions only in the cells that remain. No join key therefore matches more than
+``leaf_size`` rows or so, however the points are clustered.
 
 Positions are the columns ``x``, ``y`` and ``z``, and distances are straight lines.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brimline.functions.numbers import total
-from brimline.operators.frames import materialize_with, union_all
+from brimline.operators.frames import materialize, materialize_with, union_all
 from brimline.operators.lookup import Lookup
+from brimline.session import concurrently
 
 AXES = ("x", "y", "z")
 # A crowded cell is cut into this many parts along each axis.
@@ -32,6 +31,18 @@ _LEVELS_PER_PASS = 6
 _DEEPEST_LEVEL = 24
 
 
+def _length(side: str) -> str:
+    """SQL for the length of a vector, given its side along an axis ``{a}``."""
+    return "sqrt(" + " + ".join(f"({side}) * ({side})".format(a=axis) for axis in AXES) + ")"
+
+
+# From a query to a position, and to the nearest and the farthest corner of a box. All three are
+# rounded alike, so the bounds of a box hold for its positions to the last bit.
+_TO_POSITION = _length("at_{a} - {a}")
+_TO_BOX = _length("greatest(low_{a} - {a}, {a} - high_{a}, 0d)")
+_TO_FAR_CORNER = _length("greatest({a} - low_{a}, high_{a} - {a})")
+
+
 @dataclass(frozen=True)
 class Grid:
     """Nested cubes. Those of level 0 have the length ``side`` and a corner at ``origin``."""
@@ -39,25 +50,27 @@ class Grid:
     side: float
     origin: tuple[float, ...] = (0.0, 0.0, 0.0)
 
-    def cell(self, level: Column) -> Column:
-        """The key of the cube of ``level`` that holds the row's position."""
-        side = self.side / F.pow(F.lit(SPLIT), level)
-        steps = [F.floor((F.col(axis) - start) / side) for axis, start in zip(AXES, self.origin)]
-        return _cell_key(level, steps)
+    def steps(self, level: str = "0", shift: float = 0.0) -> list[str]:
+        """SQL for how many cubes of ``level`` lie before the position, along each axis."""
+        side = f"({self.side!r}d / pow({SPLIT}, {level}))"
+        return [f"floor(({a} - {start - shift!r}d) / {side})" for a, start in zip(AXES, self.origin)]
+
+    def cell(self, level: str) -> Column:
+        """The key of the cube of ``level`` that holds the position."""
+        return _cell_key(level, self.steps(level))
 
 
 @dataclass(frozen=True)
 class CellTree:
-    """The entries of every cell, one lookup table per level.
+    """The ``boxes`` in the crowded cells of each level, and the ``positions`` in all other cells.
 
-    An entry is either a position or, if it has a ``child`` key, a box of positions. It carries
-    its corners (``low_x`` to ``high_z``), one position inside (``at_x`` to ``at_z``), the number
-    of ``points`` and the sum of each weight.
+    Both have a place (``at_x`` to ``at_z``), a number of ``points`` and the sum of each weight.
+    A box also has corners (``low_x`` to ``high_z``) and the key of the ``child`` cell it stands for.
     """
 
     grid: Grid
-    levels: Sequence[Lookup]
-    weights: Sequence[str]
+    boxes: Sequence[Lookup]
+    positions: Lookup
 
     @classmethod
     def build(
@@ -74,82 +87,118 @@ class CellTree:
         Without ``side``, level 0 is a single cell around all points.
         """
         sums = {"points": F.lit(1), **(weights or {})}
-        sites, extent = materialize_with(
+        sites, seen = materialize_with(
             points.groupBy(*by, *AXES).agg(*[F.sum(w).alias(name) for name, w in sums.items()]),
-            low=F.array(*[F.coalesce(F.min(axis), F.lit(0.0)) for axis in AXES]),
-            span=F.greatest(*[F.max(axis) - F.min(axis) for axis in AXES]),
+            size=F.count("*"),
+            corner=F.expr("array(min(x), min(y), min(z))"),
+            span=F.expr("greatest(max(x) - min(x), max(y) - min(y), max(z) - min(z))"),
         )
-        grid = Grid(side) if side else Grid((extent["span"] or 1.0) * 1.001, tuple(extent["low"]))
-        crowded, depth = _crowded_cells(sites, grid, by, leaf_size)
-        entries = Lookup.of(_entries(sites, grid, by, list(sums), crowded, depth), *by, "cell")
-        level = F.col("cell")["level"]
-        levels = [entries.where(level == n) for n in range(depth + 1)] if depth else [entries]
-        return cls(grid, levels, list(sums))
-
-    def within(self, queries: DataFrame, radii: Sequence[float]) -> DataFrame:
-        """Pair each query with entries that together hold its points within the widest radius.
-
-        No radius cuts through a returned entry, so all of its points are within a radius exactly
-        if its ``distance`` is.
+        if side or not seen["size"]:
+            grid = Grid(side or 1.0)
+        else:
+            grid = Grid((seen["span"] or 1.0) * 1.001, tuple(seen["corner"]))
+
+        kept = [*by, "cell", *[f"{axis} AS at_{axis}" for axis in AXES], *sums]
+        crowded, depth = _crowded_cells(sites, grid, by, leaf_size) if seen["size"] > leaf_size else (None, 0)
+        if not depth:
+            return cls(grid, [], Lookup.of(sites.withColumn("cell", grid.cell("0")).selectExpr(*kept), *by, "cell"))
+
+        placed = _place_sites(sites, grid, Lookup.of(crowded, *by, "cell"), depth)
+        boxes, positions = concurrently(
+            points.sparkSession,
+            lambda: Lookup.of(_boxes(placed.where("crowded"), by, list(sums)), *by, "cell"),
+            lambda: Lookup.of(placed.where("NOT crowded").selectExpr(*kept), *by, "cell"),
+        )
+        return cls(grid, [boxes.where(f"cell.level = {level}") for level in range(depth)], positions)
+
+    def sum_within(
+        self,
+        queries: DataFrame,
+        key: str,
+        sums: Mapping[str, tuple[str, float]],
+        part: Column | None = None,
+    ) -> DataFrame:
+        """For each query, sum weights over ranges, given as output name to weight and radius.
+
+        ``part`` splits the sums by a property of the place that is the same throughout any box.
+        Each query then has a row per ``part`` that it reaches, and may have one where that is null.
         """
-        nearest, farthest = _distance_to_box(), _distance_to_far_corner()
-        crossings = [(nearest <= radius) & (farthest > radius) for radius in radii]
-        cut = F.col("child").isNotNull() & reduce(operator.or_, crossings)
-        found = [*[f"at_{axis}" for axis in AXES], *self.weights, farthest.alias("distance")]
-
-        settled = []
-        frontier = self._cells_in_reach(queries, max(radii))
-        for level in self.levels:
-            reached = level.join(frontier, "inner").where(nearest <= max(radii))
-            settled.append(reached.where(~cut).select(*queries.columns, *found))
-            frontier = reached.where(cut).select(*queries.columns, F.col("child").alias("cell"))
-        return union_all(settled)
+        reach = max(radius for _, radius in sums.values())
+        crossings = {f"(gap <= {radius!r}d AND distance > {radius!r}d)" for _, radius in sums.values()}
+        cut = f"child IS NOT NULL AND ({' OR '.join(sorted(crossings))})"
+        totals = [
+            F.expr(f"sum(_{name} + if(distance <= {radius!r}d, {weight}, 0)) AS _{name}")
+            for name, (weight, radius) in sums.items()
+        ]
+        parts = [] if part is None else [F.when(F.col("distance") <= reach, part)]
+        parts = [F.coalesce("part", reached).alias("part") for reached in parts]
+
+        # A query has one row per cell that is still open, and its sums so far in a row without one.
+        rows = self._cells_in_reach(queries, reach).selectExpr("*", *[f"0L AS _{n}" for n in sums], "NULL AS part")
+        for boxes in self.boxes:
+            rows = (
+                _descend(rows, boxes)
+                .selectExpr("*", f"{_TO_BOX} AS gap", f"{_TO_FAR_CORNER} AS distance")
+                .withColumns(
+                    {
+                        "cell": F.expr(f"CASE WHEN child IS NULL THEN cell WHEN {cut} THEN child END"),
+                        "distance": F.expr(f"if({cut}, NULL, distance)"),
+                    }
+                )
+                .groupBy(key, *AXES, "cell", *parts)
+                .agg(*totals)
+            )
+        return (
+            _descend(rows, self.positions, F.expr(f"{_TO_POSITION} <= {reach!r}d"))
+            .withColumn("distance", F.expr(_TO_POSITION))
+            .groupBy(key, *parts)
+            .agg(*totals)
+            .withColumnsRenamed({f"_{name}": name for name in sums})
+        )
 
     def nearest(self, queries: DataFrame, keys: Sequence[str], *, skip_self: bool) -> DataFrame:
         """The ``distance`` from each query to its nearest point, in a tree with a single root.
 
         At each level the best distance so far rules out every box that begins farther away.
-        With ``skip_self`` the queries are the indexed points, and each ignores its own entry.
+        With ``skip_self`` the queries are the indexed points, and each ignores itself.
         """
-        candidate = _length([F.col(f"at_{axis}") - F.col(axis) for axis in AXES])
-        if skip_self:
-            alone = (F.col("points") == 1) | F.col("child").isNotNull()
-            candidate = F.when((candidate > 0) | ~alone, candidate)
-        gap, best = F.col("gap"), F.col("distance")
-        hopeful = ~(gap > best).eqNullSafe(True)
-
-        root = _cell_key(F.lit(0), [F.lit(0)] * len(AXES))
-        frontier = queries.select(
-            *keys,
-            *AXES,
-            # As a generated value the root stays a join key, where a literal would be folded away.
-            F.explode(F.array(root)).alias("cell"),
-            F.lit(None).cast("double").alias("distance"),
-        )
-        for level in self.levels[:-1]:
-            # A query with nothing left to open goes on as one row without a cell.
-            frontier = (
-                level.join(frontier)
-                .withColumn("gap", _distance_to_box())
+        in_box = f"nullif({_TO_POSITION}, 0)" if skip_self else _TO_POSITION
+        in_leaf = f"if(points > 1, {_TO_POSITION}, {in_box})" if skip_self else _TO_POSITION
+        hopeful = "distance IS NULL OR gap <= distance"
+
+        # As a generated value the root stays a join key, where a literal would be folded away.
+        root = F.explode(F.array(_cell_key("0", ["0L"] * len(AXES)))).alias("cell")
+        rows = queries.select(*keys, *AXES, root).selectExpr("*", "0d AS gap", "double(NULL) AS distance")
+        for boxes in self.boxes:
+            rows = (
+                _descend(rows, boxes)
+                .selectExpr(
+                    *keys,
+                    *AXES,
+                    "coalesce(child, cell) AS cell",
+                    f"greatest(gap, {_TO_BOX}) AS gap",
+                    f"least(distance, {in_box}) AS distance",
+                )
                 .where(hopeful)
-                .groupBy(*keys, *AXES, F.col("child").alias("cell"))
-                .agg(F.min(gap).alias("gap"), F.min(F.least(best, candidate)).alias("distance"))
-                .withColumn("distance", F.min(best).over(Window.partitionBy(*keys)))
+                .withColumn("distance", F.min("distance").over(Window.partitionBy(*keys)))
                 .where(hopeful)
-                .drop("gap")
             )
-        leaves = self.levels[-1].join(frontier)
-        return leaves.groupBy(*keys).agg(F.min(F.least(best, candidate)).alias("distance"))
+        closer = F.expr(f"distance IS NULL OR {_TO_POSITION} < distance")
+        best = F.expr(f"min(least(distance, {in_leaf})) AS distance")
+        return _descend(rows, self.positions, closer).groupBy(*keys).agg(best)
 
     def _cells_in_reach(self, queries: DataFrame, radius: float) -> DataFrame:
         """One row per query and level-0 cell that the cube around its range touches."""
         reach = radius * (1 + 1e-9) + 1e-9
-        probes = queries
-        for axis, start in zip(AXES, self.grid.origin):
-            ends = [F.floor((F.col(axis) - start + way * reach) / self.grid.side) for way in (-1, 1)]
-            probes = probes.select("*", F.explode(F.sequence(*ends)).alias(f"step_{axis}"))
-        cell = _cell_key(F.lit(0), [F.col(f"step_{axis}") for axis in AXES])
-        return probes.select(*queries.columns, cell.alias("cell"))
+        probes, steps = queries, [f"step_{axis}" for axis in AXES]
+        for step, first, last in zip(steps, self.grid.steps(shift=-reach), self.grid.steps(shift=reach)):
+            probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {step}")
+        return probes.select(*queries.columns, _cell_key("0", steps).alias("cell"))
+
+
+def _descend(rows: DataFrame, level: Lookup, condition: Column | None = None) -> DataFrame:
+    # A shuffled lookup reads its rows twice, which would repeat all the levels above.
+    return level.join(rows if level.fits_broadcast else materialize(rows), condition=condition)
 
 
 def _crowded_cells(
@@ -160,10 +209,10 @@ def _crowded_cells(
     for first in range(0, _DEEPEST_LEVEL, _LEVELS_PER_PASS):
         crowded, seen = materialize_with(
             _on_levels(sites, first, first + _LEVELS_PER_PASS - 1)
-            .groupBy(*by, grid.cell(F.col("level")).alias("cell"))
+            .groupBy(*by, grid.cell("level").alias("cell"))
             .count()
             .where(F.col("count") > leaf_size),
-            depth=F.max(F.col("cell")["level"]) + 1,
+            depth=F.expr("max(cell.level) + 1"),
         )
         found.append(crowded)
         depth = seen["depth"] or depth
@@ -172,60 +221,25 @@ def _crowded_cells(
     return union_all(found), depth
 
 
-def _entries(
-    sites: DataFrame,
-    grid: Grid,
-    by: Sequence[str],
-    weights: Sequence[str],
-    crowded_cells: DataFrame,
-    depth: int,
-) -> DataFrame:
-    """List the sub-cells of every crowded cell, and the positions in the cells just below them."""
-    level = F.col("level")
-    placed = _on_levels(sites, 0, depth).withColumns(
-        {"parent": grid.cell(level - 1), "cell": grid.cell(level), "child": grid.cell(level + 1)}
-    )
-    corners = {"low": F.min, "high": F.max, "at": F.first}
-    single = [F.col(axis).alias(f"{corner}_{axis}") for corner in corners for axis in AXES]
-    childless = F.lit(None).cast(placed.schema["child"].dataType).alias("child")
-    if not depth:
-        return placed.select(*by, "cell", childless, *single, *weights)
-
-    crowded = Lookup.of(crowded_cells, *by, "cell")
-    opened = crowded.mark(placed, "opened", on=[*by, "parent"]).where((level == 0) | F.col("opened"))
-    marked = crowded.mark(opened, "crowded")
-    positions = marked.where(~F.col("crowded")).select(*by, "cell", childless, *single, *weights)
-    boxes = (
-        marked.where("crowded")
-        .groupBy(*by, "cell", "child")
-        .agg(
-            *[of(axis).alias(f"{corner}_{axis}") for corner, of in corners.items() for axis in AXES],
-            *[F.sum(name).alias(name) for name in weights],
-        )
-    )
-    return positions.unionByName(boxes)
+def _place_sites(sites: DataFrame, grid: Grid, crowded: Lookup, depth: int) -> DataFrame:
+    """Each position once per ``crowded`` cell that holds it, and once for the cell below those."""
+    cells = {"parent": "level - 1", "cell": "level", "child": "level + 1"}
+    placed = _on_levels(sites, 0, depth).withColumns({name: grid.cell(n) for name, n in cells.items()})
+    placed = crowded.mark(placed, "opened", on=[*crowded.keys[:-1], "parent"])
+    return crowded.mark(placed.where("level = 0 OR opened"), "crowded")
 
 
-def _on_levels(sites: DataFrame, first: int, last: int) -> DataFrame:
-    return sites.select("*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("level"))
-
+def _boxes(placed: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    extent = {"low": "min", "high": "max", "at": "first"}
+    columns = [f"{of}({axis}) AS {name}_{axis}" for name, of in extent.items() for axis in AXES]
+    columns += [f"sum({name}) AS {name}" for name in weights]
+    return placed.groupBy(*by, "cell", "child").agg(*map(F.expr, columns))
 
-def _cell_key(level: Column, steps: Sequence[Column]) -> Column:
-    named = [step.cast("long").alias(axis) for step, axis in zip(steps, AXES)]
-    return F.struct(level.alias("level"), *named)
 
-
-def _length(sides: Sequence[Column]) -> Column:
-    return F.sqrt(total(side**2 for side in sides))
-
-
-def _distance_to_box() -> Column:
-    return _length(
-        [F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in AXES]
-    )
+def _on_levels(sites: DataFrame, first: int, last: int) -> DataFrame:
+    return sites.selectExpr("*", f"explode(sequence({first}, {last})) AS level")
 
 
-def _distance_to_far_corner() -> Column:
-    return _length(
-        [F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in AXES]
-    )
+def _cell_key(level: str, steps: Sequence[str]) -> Column:
+    fields = ", ".join(f"{step} AS {axis}" for step, axis in zip(steps, AXES))
+    return F.expr(f"struct({level} AS level, {fields})")

@@ -21,7 +21,7 @@ from brimline.functions.numbers import total
 from brimline.operators.cell_tree import AXES, SPLIT
 from brimline.operators.frames import materialize_counted
 from brimline.operators.lookup import Lookup
-from brimline.operators.proximity import RANGE_LEAF_SIZE, on_sphere, prepare_queries, range_tree
+from brimline.operators.proximity import LEAF_SIZE, on_sphere, prepare_queries, range_tree
 
 # The tile function travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,7 +32,7 @@ _TILE_BITS = (8, 13, 17, _STEP_BITS)
 
 
 def chain_points(
-    points: DataFrame, key: str, link_km: float, *, leaf_size: int = RANGE_LEAF_SIZE
+    points: DataFrame, key: str, link_km: float, *, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
     """Give each located point its ``group_id``, the group's smallest key, and ``group_size``."""
     radius = chord_km(link_km)
@@ -42,9 +42,11 @@ def chain_points(
         raise ValueError(f"Links of {link_km} km are too short to number their cubes")
 
     stored, queries = prepare_queries(on_sphere(points).select(key, *AXES), key)
-    reached = range_tree(stored, radius, leaf_size=leaf_size).within(queries, [radius])
-    links = reached.select(_cube(side).alias("a"), _cube(side, "at_").alias("b"))
     members = stored.select(key, _cube(side).alias("cube"))
+    reached = range_tree(stored, radius, leaf_size=leaf_size).sum_within(
+        queries, key, {"partners": ("points", radius)}, part=_cube(side, "at_")
+    )
+    links = reached.join(members, key).selectExpr("cube AS a", "part AS b")
 
     a, b = F.col("a"), F.col("b")
     for bits in _TILE_BITS:

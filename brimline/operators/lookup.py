@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brimline.functions.numbers import total
 from brimline.operators.frames import materialize_counted, materialize_with
 from brimline.session import BROADCAST_BYTES, ROWS_PER_KEY
 
@@ -31,30 +30,22 @@ class Lookup:
 
     table: DataFrame
     keys: tuple[str, ...]
-    most_rows: int
     fits_broadcast: bool
     nulls_match: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str, nulls_match: bool = False) -> Lookup:
         """Materialize and measure ``table``. With ``nulls_match``, null keys equal each other."""
-        row_bytes = total(_bytes(F.col(field.name), field.dataType) for field in table.schema)
-        stored, size = materialize_with(
-            table, size=F.count("*"), volume=F.sum(row_bytes + _ROW_OVERHEAD_BYTES)
-        )
-        fits = (size["volume"] or 0) <= BROADCAST_BYTES.get(table.sparkSession)
-        return cls(stored, keys, size["size"], fits, nulls_match)
+        stored, seen = materialize_with(table, size=F.expr(f"sum({_row_bytes(table.schema)})"))
+        fits = (seen["size"] or 0) <= BROADCAST_BYTES.get(table.sparkSession)
+        return cls(stored, keys, fits, nulls_match)
 
     @classmethod
     def of_keys(cls, rows: DataFrame, *keys: str) -> Lookup:
         """The distinct keys of ``rows``, for membership tests."""
         return cls.of(rows.select(*keys).distinct(), *keys)
 
-    @property
-    def is_empty(self) -> bool:
-        return self.most_rows == 0
-
-    def where(self, condition: Column) -> Lookup:
+    def where(self, condition: Column | str) -> Lookup:
         """A part of the table. It is measured again only if the whole was too big to broadcast."""
         part = self.table.where(condition)
         if self.fits_broadcast:
@@ -67,11 +58,16 @@ class Lookup:
         return marker.join(rows, on=on).withColumn(flag, F.col(flag).isNotNull())
 
     def join(
-        self, rows: DataFrame, how: str = "left", on: Sequence[str] | None = None
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        on: Sequence[str] | None = None,
+        condition: Column | None = None,
     ) -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``semi`` or ``anti``.
 
-        ``on`` names the key columns of ``rows`` if they differ from those of the table.
+        ``on`` names the key columns of ``rows`` if they differ from those of the table, and
+        ``condition`` is anything else that a match must meet.
         """
         left = list(on or self.keys)
         right = [f"_key_{number}" for number in range(len(left))]
@@ -80,6 +76,7 @@ class Lookup:
             F.col(a).eqNullSafe(F.col(b)) if self.nulls_match else F.col(a) == F.col(b)
             for a, b in zip(left, right)
         ]
+        equal += [] if condition is None else [condition]
         if self.fits_broadcast:
             return rows.join(F.broadcast(table), equal, how).drop(*right)
         return _salted_join(rows, table, left, right, equal, how).drop(*right)
@@ -128,14 +125,16 @@ def _key_hash(keys: Sequence[str | Column]) -> Column:
     return F.xxhash64(*keys).alias("_key_hash")
 
 
-def _bytes(value: Column, kind: T.DataType) -> Column:
-    """Roughly the memory that a value takes in a row."""
-    if isinstance(kind, T.StructType):
-        return total(_bytes(value[field.name], field.dataType) for field in kind) + 2 * _FIELD_BYTES
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        content = F.octet_length(value)
-    elif isinstance(kind, (T.ArrayType, T.MapType)):
-        content = F.octet_length(value.cast("string")) + 2 * _FIELD_BYTES * F.size(value)
-    else:
-        return F.lit(_FIELD_BYTES)
-    return F.coalesce(content.cast("long"), F.lit(0)) + _FIELD_BYTES
+def _row_bytes(schema: T.StructType, prefix: str = "") -> str:
+    """SQL for roughly the memory that one row takes."""
+    terms = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)}L"]
+    for field in schema:
+        value = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, T.StructType):
+            terms.append(_row_bytes(field.dataType, f"{value}."))
+        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            terms.append(f"coalesce(octet_length({value}), 0)")
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType)):
+            entries = f"{2 * _FIELD_BYTES} * size({value})"
+            terms.append(f"coalesce(octet_length(string({value})) + {entries}, 0)")
+    return " + ".join(terms)

@@ -17,10 +17,10 @@ from brimline.functions.numbers import is_finite
 from brimline.operators.cell_tree import AXES, CellTree
 from brimline.operators.frames import materialize, materialize_counted, task_count
 from brimline.operators.lookup import Lookup
+from brimline.session import concurrently
 
 # Up to these many positions in a cell, comparing them one by one is cheaper than another join.
-RANGE_LEAF_SIZE = 512
-NEAREST_LEAF_SIZE = 256
+LEAF_SIZE = 512
 _PAIR_BLOCK_SIZE = 1024
 
 
@@ -37,7 +37,7 @@ def prepare_queries(positions: DataFrame, key: str) -> tuple[DataFrame, DataFram
     would leave it to a few tasks.
     """
     stored, size = materialize_counted(positions)
-    tasks = task_count(positions.sparkSession, size, fewest_rows=1_000, most_rows=200_000)
+    tasks = task_count(positions.sparkSession, size, fewest_rows=1_000, most_rows=50_000)
     return stored, stored.repartition(tasks, key)
 
 
@@ -45,7 +45,7 @@ def range_tree(
     positions: DataFrame,
     radius: float,
     weights: Mapping[str, Column] | None = None,
-    leaf_size: int = RANGE_LEAF_SIZE,
+    leaf_size: int = LEAF_SIZE,
 ) -> CellTree:
     """A tree whose top cells are so wide that a range touches at most two along each axis."""
     if radius <= 0:
@@ -59,7 +59,7 @@ def count_neighbors(
     radii_km: Mapping[str, float],
     *,
     tolerance_km: float = 0.0,
-    leaf_size: int = RANGE_LEAF_SIZE,
+    leaf_size: int = LEAF_SIZE,
 ) -> DataFrame:
     """Count the other points at most each radius away, in a column named after the radius.
 
@@ -76,7 +76,7 @@ def count_neighbors(
 
 
 def count_planar_neighbors(
-    points: DataFrame, key: str, name: str, degrees: float, *, leaf_size: int = RANGE_LEAF_SIZE
+    points: DataFrame, key: str, name: str, degrees: float, *, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
     """Count the other points strictly closer than ``degrees`` on a flat latitude-longitude map."""
     flat = [F.col("latitude"), F.col("longitude"), F.lit(0.0)]
@@ -90,24 +90,24 @@ def sum_within(
     targets: DataFrame,
     sums: Mapping[str, tuple[Column, float]],
     *,
-    leaf_size: int = RANGE_LEAF_SIZE,
+    leaf_size: int = LEAF_SIZE,
 ) -> DataFrame:
     """For each point, total the targets around it. A point without any gets zeros.
 
     ``sums`` maps each output column to a whole-number weight of a target and a radius in km.
     """
-    radii = {name: chord_km(radius) for name, (_, radius) in sums.items()}
-    weights = {name: weight.cast("long") for name, (weight, _) in sums.items()}
-    stored, queries = prepare_queries(on_sphere(points).select(key, *AXES), key)
-    tree = range_tree(on_sphere(targets), max(radii.values()), weights, leaf_size)
-    reached = tree.within(queries, sorted(set(radii.values()))).select(
-        key, *[F.when(F.col("distance") <= radii[name], F.col(name)).alias(name) for name in sums]
+    ranges = {name: (name, chord_km(radius)) for name, (_, radius) in sums.items()}
+    weights = {name: weight for name, (weight, _) in sums.items()}
+    reach = max(radius for _, radius in ranges.values())
+    (_, queries), tree = concurrently(
+        points.sparkSession,
+        lambda: prepare_queries(on_sphere(points).select(key, *AXES), key),
+        lambda: range_tree(on_sphere(targets), reach, weights, leaf_size),
     )
-    zeros = stored.select(key, *[F.lit(0).alias(name) for name in sums])
-    return reached.unionByName(zeros).groupBy(key).agg(*[F.sum(name).alias(name) for name in sums])
+    return tree.sum_within(queries, key, ranges)
 
 
-def nearest_other(points: DataFrame, key: str, *, leaf_size: int = NEAREST_LEAF_SIZE) -> DataFrame:
+def nearest_other(points: DataFrame, key: str, *, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """Each point's ``distance_km`` to the nearest other one, however far. Null if it is alone."""
     stored, queries = prepare_queries(on_sphere(points).select(key, *AXES), key)
     found = CellTree.build(stored, leaf_size=leaf_size).nearest(queries, [key], skip_self=True)
@@ -121,12 +121,15 @@ def nearest_of_each_kind(
     kind: str,
     kinds: Sequence[str],
     *,
-    leaf_size: int = NEAREST_LEAF_SIZE,
+    leaf_size: int = LEAF_SIZE,
 ) -> DataFrame:
     """Each point's ``distance_km`` to the nearest target of each of ``kinds`` that has targets."""
-    _, queries = prepare_queries(on_sphere(points).select(key, *AXES), key)
+    (_, queries), tree = concurrently(
+        points.sparkSession,
+        lambda: prepare_queries(on_sphere(points).select(key, *AXES), key),
+        lambda: CellTree.build(on_sphere(targets), leaf_size=leaf_size, by=[kind]),
+    )
     queries = queries.select("*", F.explode(F.lit(list(kinds))).alias(kind))
-    tree = CellTree.build(on_sphere(targets), leaf_size=leaf_size, by=[kind])
     found = tree.nearest(queries, [key, kind], skip_self=False).dropna(subset="distance")
     return found.select(key, kind, arc_km(F.col("distance")).alias("distance_km"))
 
@@ -197,9 +200,6 @@ def _count_others(
 ) -> DataFrame:
     stored, queries = prepare_queries(positions, key)
     tree = range_tree(stored, max(radii.values()), leaf_size=leaf_size)
-    # Every point finds itself, which keeps it in the result and is taken off its counts.
-    counts = [
-        (F.sum(F.when(F.col("distance") <= radius, F.col("points"))) - 1).alias(name)
-        for name, radius in radii.items()
-    ]
-    return tree.within(queries, list(radii.values())).groupBy(key).agg(*counts)
+    counts = tree.sum_within(queries, key, {name: ("points", r) for name, r in radii.items()})
+    # Every point has found itself.
+    return counts.withColumns({name: F.col(name) - 1 for name in radii})

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brimline.functions.text import is_missing_text, matches
-from brimline.operators.frames import as_rows
+from brimline.operators.frames import as_rows, evaluate_once, materialize
 from brimline.operators.lookup import Lookup
 from brimline.operators.quantiles import column_quantiles
 
@@ -216,7 +216,9 @@ class NoOutliers(Check):
         return Fences.around(self.column, q1, q3, self.factor)
 
     def judge(self, rows: DataFrame, alive: Column, helper: str) -> Verdict:
-        return self.fences(rows.where(alive)).judge(rows, alive, helper)
+        # The quartiles take two passes, which should not repeat all earlier checks.
+        values = materialize(rows.where(alive).select(self.column))
+        return self.fences(values).judge(rows, alive, helper)
 
 
 @dataclass(frozen=True)
@@ -265,12 +267,15 @@ def apply_checks(rows: DataFrame, checks: Sequence[Check]) -> Checked:
     """Run ``checks`` in order and tag each row with its first failure. No row is dropped."""
     columns, alive = rows.columns, F.lit(True)
     check_no = F.when(F.lit(False), F.lit(None).cast("int"))
-    reason = F.when(F.lit(False), F.lit(None).cast("string"))
+    reasons = [F.lit(None).cast("string")]
     for number, check in enumerate(checks, start=1):
-        rows, failed, explanation = check.judge(rows, alive, f"_check_{number}")
-        check_no, reason = check_no.when(failed, number), reason.when(failed, explanation)
-        alive &= ~failed
-    return Checked(rows.select(*columns, check_no.alias(CHECK_NO), reason.alias(REASON)), checks)
+        rows, failed, reason = check.judge(rows, alive, f"_check_{number}")
+        check_no, alive = check_no.when(failed, number), alive & ~failed
+        reasons.append(F.lit(reason))
+    # The checks run once per row, and a text is put together only for a row that failed.
+    reason = F.when(F.col(CHECK_NO).isNotNull(), F.get(F.array(*reasons), CHECK_NO))
+    numbered = evaluate_once(rows, {CHECK_NO: check_no})
+    return Checked(numbered.select(*columns, CHECK_NO, reason.alias(REASON)), checks)
 
 
 def passing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brimline.functions.numbers import interpolate
-from brimline.operators.frames import materialize, materialize_counted
+from brimline.operators.frames import materialize, materialize_counted, materialize_with
 from brimline.operators.lookup import Lookup
 from brimline.session import QUANTILE_BUFFER
 
@@ -38,15 +38,22 @@ def exact_quantiles(
     Spark's ``percentile`` holds a whole group in one task, so it only gets groups that were
     counted and found small. Larger ones are first reduced to the narrow brackets in which a
     sketch proves the answers to lie. If even that is too much, it is ranked across all tasks.
-    ``rows`` is read up to three times and should be cheap to evaluate.
+    ``rows`` is read twice.
     """
-    values = _values(rows, column, by)
+    values, wanted = _values(rows, column, by), list(probabilities)
     buffer = QUANTILE_BUFFER.get(rows.sparkSession)
-    wanted = list(probabilities)
-    if values.count() <= buffer:
+    edges = [
+        min(max(probability + margin, 0.0), 1.0)
+        for probability in sorted(wanted)
+        for margin in (-_BRACKET_MARGIN, _BRACKET_MARGIN)
+    ]
+    brackets, seen = materialize_with(
+        approximate_quantiles(rows, column, edges, by), values=F.sum("value_count")
+    )
+    if (seen["values"] or 0) <= buffer:
         return values.groupBy(*by).agg(F.percentile("_value", wanted).alias("quantiles"))
 
-    weighted, size = materialize_counted(_collapse_outside_brackets(values, wanted, by))
+    weighted, size = materialize_counted(_collapse_outside(values, brackets, len(wanted), by))
     if size <= buffer:
         weighted_percentile = F.percentile("_value", wanted, F.col("_weight"))
         return weighted.groupBy(*by).agg(weighted_percentile.alias("quantiles"))
@@ -77,40 +84,32 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
 
 
 def _values(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """The usable values. ``_all`` is constant, so that a table without groups has a key too."""
     value = F.col(column).cast("double")
-    usable = rows.where(value.isNotNull() & ~F.isnan(value))
-    return usable.select(*by, F.lit(0).alias("_all"), value.alias("_value"))
+    return rows.where(value.isNotNull() & ~F.isnan(value)).select(*by, value.alias("_value"))
 
 
-def _collapse_outside_brackets(
-    values: DataFrame, probabilities: list[float], by: Sequence[str]
+def _collapse_outside(
+    values: DataFrame, brackets: DataFrame, count: int, by: Sequence[str]
 ) -> DataFrame:
     """Count each distinct value, after moving those outside all brackets onto a bracket's edge.
 
     The move keeps the order and leaves the wanted ranks alone, so the quantiles don't change,
     but all except about a thousandth of the values per bracket merge before the shuffle.
     """
-    keys = list(by) or ["_all"]
-    edges = [
-        min(max(probability + margin, 0.0), 1.0)
-        for probability in sorted(probabilities)
-        for margin in (-_BRACKET_MARGIN, _BRACKET_MARGIN)
-    ]
     # In a smaller group the margin would be narrower than the step to the next rank.
-    brackets = approximate_quantiles(values, "_value", edges, keys).where(
-        F.col("value_count") > SKETCH_ACCURACY
+    brackets = brackets.select(
+        *by, F.when(F.col("value_count") > SKETCH_ACCURACY, F.col("quantiles")).alias("_edges")
     )
-    value, edge = F.col("_value"), F.col("quantiles")
+    if by:
+        values = Lookup.of(brackets.dropna(subset="_edges"), *by, nulls_match=True).join(values)
+    else:
+        values = values.withColumn("_edges", F.lit(brackets.first()[0]).cast("array<double>"))
+    value, edge = F.col("_value"), F.col("_edges")
     reached = [
-        F.when(value >= edge[low], F.least(value, edge[low + 1])) for low in range(0, len(edges), 2)
+        F.when(value >= edge[low], F.least(value, edge[low + 1])) for low in range(0, 2 * count, 2)
     ]
-    return (
-        Lookup.of(brackets, *keys, nulls_match=True)
-        .join(values)
-        .groupBy(*keys, F.coalesce(F.greatest(edge[0], *reached), value).alias("_value"))
-        .agg(F.count("*").alias("_weight"))
-    )
+    moved = F.coalesce(F.greatest(edge[0], *reached), value).alias("_value")
+    return values.groupBy(*by, moved).agg(F.count("*").alias("_weight"))
 
 
 def _rank_in_slices(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -118,21 +117,20 @@ def _rank_in_slices(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The sorted values are cut into even slices. Only the slices' totals meet in one task.
     """
-    keys = list(by) or ["_all"]
     sliced = materialize(
-        weighted.repartitionByRange(*keys, "_value").withColumn("_slice", F.spark_partition_id())
+        weighted.repartitionByRange(*by, "_value").withColumn("_slice", F.spark_partition_id())
     )
-    group = Window.partitionBy(*keys)
+    group = Window.partitionBy(*by)
     offsets = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.groupBy(*by, "_slice")
         .agg(F.sum("_weight").alias("_weight"))
         .select(
-            *keys,
+            *by,
             "_slice",
             (F.sum("_weight").over(group.orderBy("_slice")) - F.col("_weight")).alias("_offset"),
             F.sum("_weight").over(group).alias("_size"),
         )
     )
-    so_far = F.sum("_weight").over(Window.partitionBy(*keys, "_slice").orderBy("_value"))
-    placed = Lookup.of(offsets, *keys, "_slice", nulls_match=True).join(sliced)
+    so_far = F.sum("_weight").over(Window.partitionBy(*by, "_slice").orderBy("_value"))
+    placed = Lookup.of(offsets, *by, "_slice", nulls_match=True).join(sliced)
     return placed.withColumn("_rank", F.col("_offset") + so_far - F.col("_weight"))

@@ -62,7 +62,7 @@ class TransactionStore:
             changed, key = replace(checked, rows=rows.where(~unknown_outlet)), file_order(rows)
             released = changed.passed.drop(*_RAW_TEXT)
             self.silver.append(released.join(self.silver.read(), key, "anti"))
-            self.quarantine.replace(changed.rows, key, changed.rejects(TRANSACTIONS.name))
+            self.quarantine.replace(key, changed.rows, changed.rejects(TRANSACTIONS.name))
         return rows
 
 
@@ -90,11 +90,11 @@ def load_delivery(
 
     # Bronze comes first: it is what tells a repeat of a stopped load which files to replace.
     records = materialize(delivery.split_records(lines))
-    bronze.replace(reloaded, ["file_name"], records)
+    bronze.replace(["file_name"], reloaded, records)
     checked = check_records(records, data)
     concurrently(
         folder.spark,
-        lambda: store.silver.replace(reloaded, ["file_name"], checked.passed.drop(*_RAW_TEXT)),
-        lambda: store.quarantine.replace(reloaded, ["file_name"], checked.rejects(TRANSACTIONS.name)),
+        lambda: store.silver.replace(["file_name"], reloaded, checked.passed.drop(*_RAW_TEXT)),
+        lambda: store.quarantine.replace(["file_name"], reloaded, checked.rejects(TRANSACTIONS.name)),
     )
     return store

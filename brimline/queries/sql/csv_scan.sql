@@ -8,6 +8,7 @@ WITH picked AS (
                 'Total_Bill_Value']]
     ] AS cells
     FROM bronze_ingest
+    WHERE dataset = 'transactions'
 ), typed AS (
     SELECT *, [
         if(regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'),

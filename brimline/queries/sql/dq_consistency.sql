@@ -1,6 +1,6 @@
 WITH amounts AS (
-    SELECT row_id, nullif(volume_liters, 'NaN') AS volume_liters,
-        nullif(total_bill_value, 'NaN') AS total_bill_value
+    SELECT row_id, if(isnan(volume_liters), NULL, volume_liters) AS volume_liters,
+        if(isnan(total_bill_value), NULL, total_bill_value) AS total_bill_value
     FROM outlet_transactions
 )
 SELECT *, 'Consistency: Volume and bill differ in sign' AS dq_failure_reason

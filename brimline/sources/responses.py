@@ -67,11 +67,11 @@ def weather_answers(responses: DataFrame, period: tuple[date, date] = WEATHER_PE
     def reading(day: Column) -> Column:
         # Looking each wanted day up skips unreadable dates and takes the first of a repeated one.
         daily = F.col("answer")["daily"]
-        index = F.array_position(daily["time"], day.cast("string")).cast("int") - 1
+        index = F.array_position(daily["time"], day).cast("int") - 1
         values = [F.get(daily[name], index).alias(name) for name in SERIES]
         return F.when(index >= 0, F.struct(day.alias("obs_date"), *values))
 
-    wanted = F.sequence(F.lit(period[0]), F.lit(period[1]))
+    wanted = F.sequence(F.lit(period[0]), F.lit(period[1])).cast("array<string>")
     return parsed.withColumns(grid_cell(lat, lon)).select(
         *CELL_KEY,
         "response_id",
@@ -93,7 +93,7 @@ def daily_weather(responses: DataFrame, period: tuple[date, date] = WEATHER_PERI
         .agg(*[first_usable(name).alias(name) for name in ("response_id", "days")])
     )
     days = chosen.select(*CELL_KEY, "response_id", F.inline("days"))
-    return days.select(*CELL_KEY, "obs_date", "response_id", *SERIES)
+    return days.select(*CELL_KEY, F.col("obs_date").cast("date"), "response_id", *SERIES)
 
 
 def _json_object(fields: str) -> Column:

@@ -65,21 +65,19 @@ class VersionedTable:
             self._commit(rows, (), batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: int | str | None = None) -> None:
-        """Add rows, in place of the stored ones that have the same keys."""
-        if not self.has_batch(batch):
-            rows = materialize(rows) if self.exists() else rows
-            self.replace(rows, keys, rows, batch)
+        """Add rows, in place of the stored ones that have the same keys. Keys are unique."""
 
-    def replace(
-        self, old: DataFrame, keys: Sequence[str], new: DataFrame, batch: int | str | None = None
-    ) -> None:
-        """Remove the stored rows that have the keys of an ``old`` row, and add the ``new`` rows."""
-        if self.has_batch(batch):
-            return
+        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return new.unionByName(stored.join(new, list(keys), "anti"))
+
+        self._rewrite(rows, newest, batch)
+
+    def replace(self, keys: Sequence[str], old: DataFrame, rows: DataFrame) -> None:
+        """Remove all stored rows whose keys occur in ``old``, however many, and add ``rows``."""
         old, touched = self.stage(old) if self.exists() else (old, set())
         if touched:
-            new = Lookup.of_keys(old, *keys).join(self.read(touched), "anti").unionByName(new)
-        self._commit(new, touched, batch)
+            rows = Lookup.of_keys(old, *keys).join(self.read(touched), "anti").unionByName(rows)
+        self._commit(rows, touched, batch=None)
 
     def merge(
         self,
@@ -88,12 +86,7 @@ class VersionedTable:
         batch: int | str | None = None,
     ) -> None:
         """Fold partial aggregates into the stored ones. ``combine`` gets both, as one frame."""
-        if self.has_batch(batch):
-            return
-        rows, touched = self.stage(rows) if self.exists() else (rows, set())
-        if touched:
-            rows = combine(self.read(touched).unionByName(rows))
-        self._commit(rows, touched, batch)
+        self._rewrite(rows, lambda stored, new: combine(stored.unionByName(new)), batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions use, to be retired once nobody reads those."""
@@ -115,6 +108,17 @@ class VersionedTable:
         names = (self.folder / "data" / write).children()
         return {f"data/{write}/{name}": int(name.removeprefix(f"{_PART}=")) for name in names}
 
+    def _rewrite(
+        self,
+        rows: DataFrame,
+        together: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: int | str | None,
+    ) -> None:
+        if self.has_batch(batch):
+            return
+        rows, touched = self.stage(rows) if self.exists() else (rows, set())
+        self._commit(together(self.read(touched), rows) if touched else rows, touched, batch)
+
     def _commit(self, rows: DataFrame, replaced: Collection[int], batch: int | str | None) -> None:
         state, write = self._journal.latest(), uuid.uuid4().hex
         placed = rows.withColumn(_PART, self._part)
