@@ -45,6 +45,9 @@ _STEPS_PER_OUTLET = 25
 # An outlet's spread starts from the typical one, with the weight of this many months.
 _PRIOR_MONTHS = 2.0
 _LEAST_VARIANCE = 1e-6
+# NumPy has no error function, so the normal tail is read from a fine table.
+_SCORES = np.linspace(-10.0, 10.0, 2001)
+_LOG_TAILS = np.log([math.erfc(score / math.sqrt(2)) / 2 for score in _SCORES])
 _RESULT_SCHEMA = (
     "outlet_id string, months_observed long, capped_months long, cap_liters double, "
     "observed_mean_liters double, demand_mean_liters double, lost_liters double, "
@@ -135,8 +138,7 @@ def _rows(lists: pa.Array, width: int) -> np.ndarray:
 
 def _log_tail(score: np.ndarray) -> np.ndarray:
     """The log of the chance that a standard normal value exceeds ``score``."""
-    knots = np.linspace(-10.0, 10.0, 2001)
-    return np.interp(score, knots, np.log([math.erfc(k / math.sqrt(2)) / 2 for k in knots]))
+    return np.interp(score, _SCORES, _LOG_TAILS)
 
 
 class _Outlets:
@@ -151,6 +153,8 @@ class _Outlets:
         self.volume = months.field("volume").to_numpy()
         cap = batch["cap"].to_numpy(zero_copy_only=False)[self.owner]
         self.capped = np.abs(self.volume / cap - 1) <= PLATEAU_BAND
+        # Any demand that reaches the band ends up in it, so its lower edge is the true bound.
+        self.log_bound = np.log(cap[self.capped] * (1 - PLATEAU_BAND))
         self.shift = self.conditions @ model.month_effects
 
         expected_level = self.traits @ model.trait_effects
@@ -175,10 +179,10 @@ class _Outlets:
         return np.bincount(self.owner, values, len(self.counts))
 
     def capped_months(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The mean and spread of log demand in each capped month, and the cap as a z-score."""
+        """The mean and spread of log demand in each capped month, and its bound as a z-score."""
         owner = self.owner[self.capped]
         mean, spread = self.level[owner] + self.shift[self.capped], np.sqrt(self.variance[owner])
-        return mean, spread, np.clip((np.log(self.volume[self.capped]) - mean) / spread, -8.0, 8.0)
+        return mean, spread, np.clip((self.log_bound - mean) / spread, -8.0, 8.0)
 
 
 def _moments(model: DemandModel, batch: pa.RecordBatch) -> np.ndarray:

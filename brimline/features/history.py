@@ -16,6 +16,8 @@ from brimline.cleaning.recipes import FIRST_YEAR, LAST_YEAR
 from brimline.functions.numbers import sorted_quantile, total
 
 MONTH_KEY = ("outlet_id", "txn_year", "txn_month")
+# The number of a row's month, counted from 1 at the start of the history.
+MONTH_NUMBER = f"((bigint(txn_year) - {FIRST_YEAR}) * 12 + txn_month)"
 LAST_MONTH = (LAST_YEAR - FIRST_YEAR + 1) * 12
 # Growth compares the last and the first half-year of the calendar, not of the outlet's own life.
 PERIOD_MONTHS = 6
@@ -46,11 +48,6 @@ _SKUS_PER_MASK = 50
 _MAIN_DISTRIBUTOR = ("distributor_id", "txn_rows")
 
 
-def time_index() -> Column:
-    """The number of a row's month, counted from 1 at the start of the history."""
-    return ((F.col("txn_year").cast("long") - FIRST_YEAR) * 12 + F.col("txn_month")).try_cast("int")
-
-
 def monthly_totals(
     transactions: DataFrame, by: Sequence[str] = (), extra: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -82,7 +79,7 @@ def finish_months(totals: DataFrame) -> DataFrame:
     amounts = ["monthly_volume", "monthly_bill"]
     return totals.select(
         *MONTH_KEY,
-        time_index().alias("time_idx"),
+        F.expr(MONTH_NUMBER).cast("int").alias("time_idx"),
         *amounts,
         total(map(F.bit_count, _SKU_MASKS)).cast("long").alias("sku_count"),
         *[name for name in totals.columns if name not in (*MONTH_KEY, *amounts, *_SKU_MASKS)],

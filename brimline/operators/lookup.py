@@ -105,7 +105,8 @@ def _salted_join(
     slices = F.coalesce("_slices", F.lit(1))
     # The salt comes from the row's content, so a retried task deals its rows the same way.
     content = [field.name for field in rows.schema if "map<" not in field.dataType.simpleString()]
-    same_types = [F.col(b).try_cast(rows.schema[a].dataType) for a, b in zip(left, right)]
+    # Equal keys of different types, such as int and long, would hash differently.
+    same_types = [F.col(b).try_cast(dict(rows.dtypes)[a]) for a, b in zip(left, right)]
     dealt = (
         rows.select("*", _key_hash(left))
         .join(F.broadcast(hot), "_key_hash", "left")

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from brimline.enrichment.density import DENSITY_RADII_KM, outlet_density
 from brimline.features.history import (
     HISTORY_COLUMNS,
+    MONTH_NUMBER,
     finish_months,
     merge_totals,
     monthly_totals,
     purchase_features,
-    time_index,
 )
 from brimline.operators.frames import materialize, materialize_counted
 from brimline.operators.lookup import Lookup
@@ -41,7 +41,7 @@ class MonthlyTable:
     """Outlet-month totals, partitioned by month, so a load rewrites only the months it touches."""
 
     def __init__(self, folder: Folder) -> None:
-        self.totals = VersionedTable(folder / "monthly", time_index())
+        self.totals = VersionedTable(folder / "monthly", MONTH_NUMBER)
         self.quarantine = VersionedTable(folder / "quarantine")
 
     def merge(self, checked: Checked, load: int) -> None:
@@ -89,7 +89,7 @@ class DensityTable:
     """Neighbour counts, partitioned by area, so a load rewrites only the areas it touches."""
 
     def __init__(self, folder: Folder, buckets: int = 16, area_degrees: float = 1.0) -> None:
-        area = [F.floor(F.col(axis) / area_degrees) for axis in ("latitude", "longitude")]
+        area = [f"floor({axis} / {area_degrees})" for axis in ("latitude", "longitude")]
         self.counts = VersionedTable(folder / "density", hash_bucket(buckets, *area))
 
     def add(self, outlets: DataFrame, load: int) -> None:

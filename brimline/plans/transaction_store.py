@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimline.cleaning.raw_data import RawData
@@ -26,7 +26,7 @@ class TransactionStore:
     """Every transaction that was added is in exactly one of ``silver`` and ``quarantine``."""
 
     folder: Folder
-    partition: Column | None = None
+    partition: str | None = None
 
     @property
     def silver(self) -> VersionedTable:
@@ -77,7 +77,7 @@ def load_delivery(
     """Load the transaction files of a delivery through bronze into silver and quarantine.
 
     New files are appended. A file that was loaded before replaces its earlier rows, which
-    rewrites only its bucket. ``buckets`` must stay the same for a folder.
+    rewrites only its bucket.
     """
     store = TransactionStore(folder, hash_bucket(buckets, "file_name"))
     bronze = VersionedTable(folder / "bronze", store.partition)

@@ -2,6 +2,7 @@
 
 The SQL is deliberately naive, with all-pairs distances and whole-table quantiles, so that it shares
 no technique with the Spark code. A file may select from the input tables and from other files.
+NaN is recognised as text, because DuckDB trusts Parquet statistics, which leave it out.
 """
 
 from __future__ import annotations

@@ -1,5 +1,5 @@
 WITH numbers AS (
-    SELECT row_id, outlet_id, if(isnan(latitude), NULL, latitude) AS a, if(isnan(longitude), NULL, longitude) AS b
+    SELECT row_id, outlet_id, if(latitude::TEXT = 'nan', NULL, latitude) AS a, if(longitude::TEXT = 'nan', NULL, longitude) AS b
     FROM outlet_coordinates
 )
 SELECT row_id, outlet_id, if(a > 50, b, a) AS latitude, if(a > 50, a, b) AS longitude,

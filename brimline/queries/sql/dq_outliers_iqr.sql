@@ -1,7 +1,7 @@
 WITH quartiles AS (
     SELECT row_id, volume_liters, quantile_cont(volume_liters, [0.25, 0.75]) OVER () AS q
     FROM outlet_transactions
-    WHERE NOT isnan(volume_liters)
+    WHERE volume_liters::TEXT <> 'nan'
 )
 SELECT row_id, volume_liters, q[1] - 3 * (q[2] - q[1]) AS lower_fence,
     q[2] + 3 * (q[2] - q[1]) AS upper_fence,

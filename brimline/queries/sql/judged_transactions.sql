@@ -6,8 +6,8 @@ WITH raw AS (
         regexp_replace(outlet_id, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS outlet_id,
         regexp_replace(distributor_id, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS distributor_id,
         regexp_replace(sku_id, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS sku_id,
-        if(isnan(volume_liters), NULL, volume_liters) AS volume_liters,
-        if(isnan(total_bill_value), NULL, total_bill_value) AS total_bill_value)
+        if(volume_liters::TEXT = 'nan', NULL, volume_liters) AS volume_liters,
+        if(total_bill_value::TEXT = 'nan', NULL, total_bill_value) AS total_bill_value)
     FROM raw
 ), inspected AS (
     SELECT *, concat_ws(', ',

@@ -13,4 +13,4 @@ WHERE old_value IS DISTINCT FROM new_value
 UNION ALL
 SELECT 'outlet_coordinates', row_id, 'swap', NULL, NULL, dq_failure_reason IS NOT NULL
 FROM outlet_coordinates raw JOIN clean_coordinates USING (row_id)
-WHERE if(isnan(raw.latitude), NULL, raw.latitude) > 50
+WHERE if(raw.latitude::TEXT = 'nan', NULL, raw.latitude) > 50

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,17 +23,20 @@ from brimline.sources.files import Folder, Journal, MissingTable
 _PART = "part"
 
 
-def hash_bucket(buckets: int, *columns: Column | str) -> Column:
-    """A partition number for tables whose changes have no locality in time or space."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+def hash_bucket(buckets: int, *columns: str) -> str:
+    """A partition rule for tables whose changes have no locality in time or space."""
+    return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """``partition`` computes a never-null number, with few distinct values, from a row's key."""
+    """``partition`` is SQL that turns a row's key into one of a few never-null numbers.
+
+    It is stored with the first change, and from then on the stored rule applies.
+    """
 
     folder: Folder
-    partition: Column | None = None
+    partition: str | None = None
 
     def exists(self) -> bool:
         return bool(self._journal.latest())
@@ -56,7 +59,7 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
         """Materialize ``rows`` and tell which partitions they belong to."""
-        staged, seen = materialize_with(rows, parts=F.collect_set(self._part))
+        staged, seen = materialize_with(rows, parts=F.collect_set(F.expr(self._rule or "0")))
         return staged, set(seen["parts"])
 
     def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
@@ -101,8 +104,8 @@ class VersionedTable:
         return Journal(self.folder / "versions")
 
     @property
-    def _part(self) -> Column:
-        return F.lit(0) if self.partition is None else self.partition
+    def _rule(self) -> str | None:
+        return self._journal.latest().get("partition", self.partition)
 
     def _parts_of(self, write: str) -> dict[str, int]:
         names = (self.folder / "data" / write).children()
@@ -120,9 +123,9 @@ class VersionedTable:
         self._commit(together(self.read(touched), rows) if touched else rows, touched, batch)
 
     def _commit(self, rows: DataFrame, replaced: Collection[int], batch: int | str | None) -> None:
-        state, write = self._journal.latest(), uuid.uuid4().hex
-        placed = rows.withColumn(_PART, self._part)
-        if self.partition is not None:
+        state, write = {"partition": self.partition} | self._journal.latest(), uuid.uuid4().hex
+        placed = rows.withColumn(_PART, F.expr(state["partition"] or "0"))
+        if state["partition"]:
             # This gives a small partition one file and splits a large one over many tasks.
             placed = placed.hint("rebalance", _PART)
         placed.write.partitionBy(_PART).parquet((self.folder / "data" / write).path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -13,11 +13,11 @@ from brimline.cleaning.raw_data import RawData
 from brimline.estimation.rules import with_rule_estimates
 from brimline.features.history import (
     LAST_MONTH,
+    MONTH_NUMBER,
     describe_history,
     finish_months,
     merge_totals,
     monthly_totals,
-    time_index,
 )
 from brimline.features.matrix import encode_attributes
 from brimline.functions.dates import utc_date
@@ -35,6 +35,8 @@ from brimline.streaming.job import StreamJob
 
 # A month's books close at the start of this day of the next month.
 CLOSING_DAY = 16
+# The quarter that an unchecked row says it is from, or 0 if that is outside the history.
+_CLAIMED_QUARTER = f"if({MONTH_NUMBER} BETWEEN 1 AND {LAST_MONTH}, ceil({MONTH_NUMBER} / 3), 0)"
 
 
 class CheckedStreamJob(StreamJob):
@@ -106,7 +108,7 @@ class MonthlyRollup(CheckedStreamJob):
 
     def __init__(self, folder: Folder, data: RawData) -> None:
         super().__init__(folder, data)
-        self.totals = VersionedTable(folder / "monthly", time_index())
+        self.totals = VersionedTable(folder / "monthly", MONTH_NUMBER)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         closing = F.add_months(F.make_date("txn_year", "txn_month", F.lit(CLOSING_DAY)), 1)
@@ -163,7 +165,7 @@ class RejectRates(CheckedStreamJob):
 
     def __init__(self, folder: Folder, data: RawData) -> None:
         super().__init__(folder, data)
-        self.rates = VersionedTable(folder / "reject_rates", F.year("received_day"))
+        self.rates = VersionedTable(folder / "reject_rates", "year(received_day)")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         marked = self.data.distributors.mark(self.check(rows).rows, "known")
@@ -190,8 +192,8 @@ class DuplicateWatch(StreamJob):
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.history = VersionedTable(folder / "history", _claimed_quarter())
-        self.repeats = VersionedTable(folder / "repeats", _claimed_quarter())
+        self.history = VersionedTable(folder / "history", _CLAIMED_QUARTER)
+        self.repeats = VersionedTable(folder / "repeats", _CLAIMED_QUARTER)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         content = TRANSACTIONS.columns
@@ -226,9 +228,3 @@ def _daily_rates(counts: DataFrame) -> DataFrame:
         F.sum("rejected_rows").alias("rejected_rows"),
         (F.sum("rejected_rows") / F.sum("total_rows")).alias("reject_rate"),
     )
-
-
-def _claimed_quarter() -> Column:
-    """The quarter that an unchecked row says it is from, or 0 if that is outside the history."""
-    month = time_index()
-    return F.when(month.between(1, LAST_MONTH), F.ceil(month / 3)).otherwise(0)

@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from brimline.sources.datasets import TABLE_SCHEMAS
+from brimline.sources.files import Journal
 
 
 def data_dir(size: str) -> str:
@@ -73,6 +75,24 @@ def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a crash of the application."""
+
+
+@contextmanager
+def stopping_before(table: str) -> Iterator[None]:
+    """Crash when the named table has written a change but has not recorded it yet."""
+    record = Journal.record
+
+    def record_or_stop(journal: Journal, state: dict) -> None:
+        if journal.folder.path.endswith(f"/{table}/versions"):
+            raise Stopped
+        record(journal, state)
+
+    with patch.object(Journal, "record", record_or_stop):
+        yield
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
     return sorted(table.to_pylist(), key=lambda row: [str(row[name]) for name in exact])
