@@ -78,7 +78,7 @@ class PointSet:
 
         def fit(start: int) -> KMeansModel:
             return KMeans(
-                k=clusters,
+                k=min(clusters, self.size),
                 seed=seed + start,
                 maxIter=MAX_ITERATIONS,
                 tol=0.0,

@@ -128,14 +128,21 @@ class Known(Check):
         return f"Referential integrity: invalid {self.column}"
 
     def judge(self, rows: DataFrame, alive: Column, helper: str) -> Verdict:
-        if isinstance(self.values, Lookup):
+        value = F.col(self.column)
+        if not isinstance(self.values, Lookup):
+            return Verdict(rows, ~value.isin(list(self.values)).eqNullSafe(True), self.reason)
+        if self.values.fits_broadcast:
             marked = self.values.mark(rows, helper, on=[self.column])
             return Verdict(marked, ~F.col(helper), self.reason)
-        listed = F.col(self.column).isin(list(self.values))
-        return Verdict(rows, ~listed.eqNullSafe(True), self.reason)
+        # Too many values are valid to broadcast them. The invalid ones that occur are far fewer,
+        # and if they fit, the rows still need no shuffle.
+        valid = self.values.table.select(*self.values.keys).toDF(self.column)
+        strangers = rows.select(value).distinct().join(valid, self.column, "anti")
+        marked = Lookup.of(strangers, self.column, nulls_match=True).mark(rows, helper)
+        return Verdict(marked, F.col(helper), self.reason)
 
     def survivors(self, rows: DataFrame) -> DataFrame:
-        if isinstance(self.values, Lookup):
+        if isinstance(self.values, Lookup) and self.values.fits_broadcast:
             return self.values.join(rows, "semi", on=[self.column])
         return super().survivors(rows)
 

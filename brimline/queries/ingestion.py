@@ -17,27 +17,27 @@ from brimline.sources.inputs import Inputs
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered files as untransformed text, and return the bronze tables as one."""
     network = Network(spark, data_dir)
-    lines = network.inputs.read("extract_lines")
+    lines = network.inputs.delivered_lines()
     landed = land_lines(lines, network.scratch_lake())
     return union_all(landed.values()) if landed else delivery.split_records(lines.limit(0))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the transaction files in the declared types, whatever its condition."""
-    lines = delivery.lines_of(Inputs(spark, data_dir).read("extract_lines"), TRANSACTIONS)
+    lines = delivery.lines_of(Inputs(spark, data_dir).delivered_lines(), TRANSACTIONS)
     typed = delivery.type_records(delivery.split_records(lines), TRANSACTIONS)
     return typed.select("file_name", "line_no", *TRANSACTIONS.columns, "malformed")
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's missing and extra columns and its ragged lines."""
-    return delivery.audit_headers(Inputs(spark, data_dir).read("extract_lines"))
+    return delivery.audit_headers(Inputs(spark, data_dir).delivered_lines())
 
 
 def csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transaction files, and return silver and quarantine with each row's file and line."""
     network = Network(spark, data_dir)
-    store = load_delivery(network.inputs.read("extract_lines"), network.raw, network.scratch_folder())
+    store = load_delivery(network.inputs.delivered_lines(), network.raw, network.scratch_folder())
     return store.read().select("file_name", "line_no", *TRANSACTIONS.columns, REASON)
 
 

@@ -44,8 +44,8 @@ class Network:
         return recipes.transaction_recipe(raw, None, self.raw.distributors).kept()
 
     def on_roster(self, rows: DataFrame) -> DataFrame:
-        """The rows of clean outlets."""
-        return self.raw.outlet_ids.join(rows, "semi")
+        """The rows of clean outlets, from a table that has only a few rows per outlet."""
+        return rows.join(self.raw.outlet_ids.table, "outlet_id", "semi")
 
     def clean(self, dataset: Dataset) -> DataFrame:
         return self.raw.recipe(dataset).kept()

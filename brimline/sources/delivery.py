@@ -87,9 +87,9 @@ def lines_of(lines: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def split_records(lines: DataFrame) -> DataFrame:
-    """One untransformed record per data line. A line that was stored twice counts once."""
-    headers = lines.where("line_no = 1").distinct().select("file_name", _header().alias("header"))
-    data = lines.where(_is_data_line()).distinct()
+    """One untransformed record per data line."""
+    headers = lines.where("line_no = 1").select("file_name", _header().alias("header"))
+    data = lines.where(_is_data_line())
     return (
         Lookup.of(headers, "file_name")
         .join(data)
@@ -116,7 +116,7 @@ def type_records(records: DataFrame, dataset: Dataset) -> DataFrame:
 
 def audit_headers(lines: DataFrame) -> DataFrame:
     """Compare each file of a known dataset with the agreed columns, before anything is loaded."""
-    known = lines.where(dataset_of_file().isin([dataset.name for dataset in DATASETS])).distinct()
+    known = lines.where(dataset_of_file().isin([dataset.name for dataset in DATASETS]))
     shapes = known.groupBy(
         "file_name",
         F.when(F.col("line_no") == 1, _header()).alias("header"),

@@ -48,6 +48,10 @@ class Inputs:
         log.warning("No %s table in %s; going on without it", table, self.path)
         return empty_frame(self.spark, TABLE_SCHEMAS[table])
 
+    def delivered_lines(self) -> DataFrame:
+        """The lines of CSV files that were stored as a table. One stored twice counts once."""
+        return self.read("extract_lines").distinct()
+
     def distributors(self) -> DataFrame:
         """One row per valid distributor, with its province."""
         if self.has("distributors"):

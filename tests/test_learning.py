@@ -71,10 +71,11 @@ def test_more_groups_fit_better(features):
     assert summary.total_distance_sq.is_monotonic_decreasing
 
 
-@pytest.mark.parametrize("distinct", [0, 1, 3])
+@pytest.mark.parametrize("distinct", [0, 1, 9])
 def test_too_few_distinct_points_get_a_cluster_each(spark, distinct):
-    rows = spark.createDataFrame([(float(n),) for n in range(distinct)] * 4, "x double")
-    groups = PointSet.of(rows, ["x"]).kmeans(20, seed=1).collect()
+    coordinates = [(F.col("id") % distinct + float(axis)).alias(f"x{axis}") for axis in range(12)]
+    rows = spark.range(4 * distinct).select(*coordinates)
+    groups = PointSet.of(rows, rows.columns).kmeans(20, seed=1).collect()
     assert len(groups) == 4 * distinct
     assert len({row.cluster for row in groups}) == distinct
     assert all(row.distance_sq == 0 for row in groups)
