@@ -30,8 +30,7 @@ def check_funnels(data: RawData) -> DataFrame:
 
 def repairs_made(data: RawData) -> DataFrame:
     """One row per repair that changed a roster or coordinate row, rejected later or not."""
-    spark = data.distributor_table.sparkSession
-    return union_all(concurrently(spark, lambda: _outlet_repairs(data), lambda: _swaps(data)))
+    return union_all(concurrently(data.spark, lambda: _outlet_repairs(data), lambda: _swaps(data)))
 
 
 def returns_by_month(transactions: Checked) -> DataFrame:
@@ -84,6 +83,6 @@ def _list_steps(
     return rows.select(
         F.lit(dataset.name).alias("dataset"),
         *file_order(rows),
-        as_rows({"repair_name": name, "old_value": old, "new_value": new} for name, old, new in steps),
+        as_rows(dict(zip(("repair_name", "old_value", "new_value"), step)) for step in steps),
         F.col(REASON).isNotNull().alias("rejected"),
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from brimline.cleaning import recipes
 from brimline.operators.lookup import Lookup
@@ -38,6 +38,10 @@ class RawData:
     def from_tables(cls, inputs: Inputs) -> RawData:
         return cls(lambda dataset: inputs.read(dataset.table), inputs.distributors())
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.distributor_table.sparkSession
+
     @computed_once
     def distributors(self) -> Lookup:
         return Lookup.of(self.distributor_table, "distributor_id")
@@ -52,7 +56,7 @@ class RawData:
         builders = {
             OUTLETS: lambda: recipes.outlet_recipe(raw),
             COORDINATES: lambda: recipes.coordinate_recipe(raw, self.outlet_ids),
-            TRANSACTIONS: lambda: recipes.transaction_recipe(raw, self.outlet_ids, self.distributors),
+            TRANSACTIONS: lambda: recipes.transaction_recipe(raw, *self._both_lookups()),
             SEASONALITY: lambda: recipes.seasonality_recipe(raw, self.distributors),
             HOLIDAYS: lambda: recipes.holiday_recipe(raw),
         }
@@ -66,5 +70,7 @@ class RawData:
         def run(dataset: Dataset) -> Result:
             return use(dataset, self.recipe(dataset).checked())
 
-        spark = self.distributor_table.sparkSession
-        return concurrently(spark, *[partial(run, dataset) for dataset in datasets])
+        return concurrently(self.spark, *[partial(run, dataset) for dataset in datasets])
+
+    def _both_lookups(self) -> list[Lookup]:
+        return concurrently(self.spark, lambda: self.outlet_ids, lambda: self.distributors)

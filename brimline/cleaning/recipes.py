@@ -117,7 +117,11 @@ def outlet_recipe(raw: DataFrame) -> RosterRecipe:
     repaired: dict[str, Column] = {}
     for _, column, fix in OUTLET_REPAIRS:
         repaired[column] = fix(repaired.get(column, F.col(column)))
-    checks = [Unique(["outlet_id"], file_order(raw)), OUTLET_ID_FORMAT, InRange("cooler_count", 0, 20)]
+    checks = [
+        Unique(["outlet_id"], file_order(raw)),
+        OUTLET_ID_FORMAT,
+        InRange("cooler_count", 0, 20),
+    ]
     return RosterRecipe(raw.withColumns(repaired), checks)
 
 

@@ -152,8 +152,8 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run_of(spark: SparkSession, options: Namespace) -> Run:
-    learned = Learned(PeerSettings(groups=options.peer_groups), BoostingSettings(trees=options.trees))
-    ensemble = RuleBased() if options.rule_based else learned
+    peers, boosting = PeerSettings(options.peer_groups), BoostingSettings(options.trees)
+    ensemble = RuleBased() if options.rule_based else Learned(peers, boosting)
     return Run(Inputs(spark, options.input), Lake(spark, options.lake), ensemble)
 
 

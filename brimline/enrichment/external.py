@@ -15,7 +15,12 @@ from brimline.operators.frames import as_rows, materialize, union_all
 from brimline.session import concurrently
 
 EXTERNAL_PREFIXES = ("poi_", "weather_", "pop_")
-_WATCHED = [*CATEGORY_COLUMNS, "weather_temp_jan_avg", "weather_precip_jan_total", "pop_outlets_2km"]
+_WATCHED = [
+    *CATEGORY_COLUMNS,
+    "weather_temp_jan_avg",
+    "weather_precip_jan_total",
+    "pop_outlets_2km",
+]
 
 
 def weather_and_density(outlets: DataFrame, weather_responses: DataFrame) -> list[DataFrame]:

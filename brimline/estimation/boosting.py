@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,14 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brimline.enrichment.external import EXTERNAL_PREFIXES
 from brimline.estimation.rules import BEST_MONTH, P95, ConstraintRule, has_history
-from brimline.functions.numbers import is_finite
+from brimline.functions.numbers import clip, is_finite
 from brimline.operators.frames import as_rows, materialize, materialize_with, task_count
 from brimline.operators.quantiles import column_quantiles
 
 log = logging.getLogger(__name__)
 
-FEATURE_PREFIXES = ("txn_", "outlet_", "geo_", "dist_", "province_", "poi_", "weather_", "pop_", "cal_")
+FEATURE_PREFIXES = ("txn_", "outlet_", "geo_", "dist_", "province_", "cal_", *EXTERNAL_PREFIXES)
 # These all but state the target, so the model must not see them.
 LEAKING_FEATURES = (P95, "txn_p90_monthly_volume", BEST_MONTH, "txn_total_volume_all")
 
@@ -70,15 +72,15 @@ class CeilingModel:
                 "outlet_id", "_train", "_vector", P95
             ),
             training=F.count_if("_train"),
-            all=F.count("*"),
+            others=F.count_if(~F.col("_train")),
         )
-        training_rows, other_rows = counts["training"], counts["all"] - counts["training"]
-        log.info("Training on %d outlets; %d are constrained or held back", training_rows, other_rows)
-        if not training_rows:
+        size = counts["training"]
+        log.info("Training on %d outlets; %d are constrained or held back", size, counts["others"])
+        if not size:
             return cls(PipelineModel([assembler]))
 
         # Every tree level is a job, so tasks are few and full. A fixed layout repeats the fit.
-        tasks = task_count(features.sparkSession, training_rows, fewest_rows=2_000, most_rows=500_000)
+        tasks = task_count(features.sparkSession, size, fewest_rows=2_000, most_rows=500_000)
         training = vectors.where("_train").repartition(tasks, "outlet_id")
         trees = GBTRegressor(
             featuresCol="_vector",
@@ -120,15 +122,19 @@ class CeilingModel:
         return scored.select(*features.columns, "ml_prediction")
 
     def ceilings(self, features: DataFrame) -> DataFrame:
-        """Add ``ml_prediction`` and ``m4_ml_ceiling``, which is never below the outlet's own p95."""
-        predicted = self.predict(features).withColumn("ml_prediction", F.coalesce("ml_prediction", P95))
-        return predicted.withColumn("m4_ml_ceiling", F.greatest("ml_prediction", P95))
+        """Add ``ml_prediction`` and ``m4_ml_ceiling``, which is never below the outlet's p95."""
+        return self.predict(features).withColumns(
+            {
+                "ml_prediction": F.coalesce("ml_prediction", P95),
+                "m4_ml_ceiling": F.greatest("ml_prediction", P95),
+            }
+        )
 
     def top_inputs(self, spark: SparkSession, count: int = 5) -> DataFrame:
         """The inputs with the largest share of the model's gain."""
-        shares = self.fitted.stages[1].featureImportances.toArray().tolist() if self.is_trained else []
+        shares = self.fitted.stages[1].featureImportances.toArray() if self.is_trained else []
         ranked = sorted(zip(self.inputs, shares), key=lambda pair: (-pair[1], pair[0]))[:count]
-        rows = [(rank, name, share) for rank, (name, share) in enumerate(ranked, start=1)]
+        rows = [(rank, name, float(share)) for rank, (name, share) in enumerate(ranked, start=1)]
         return spark.createDataFrame(rows, "feature_rank int, feature string, importance double")
 
 
@@ -169,13 +175,13 @@ def held_out_errors(scored: DataFrame) -> DataFrame:
 def predict_without_history(
     features: DataFrame, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
-    """Add each outlet's ``cohort`` and a ``cold_ceiling`` from attributes and surroundings alone."""
-    cohort = F.when(~has_history(), "cold").when(unconstrained(), "training").otherwise("constrained")
+    """Add each outlet's ``cohort``, and a ``cold_ceiling`` from attributes and surroundings."""
+    established = F.when(unconstrained(), "training").otherwise("constrained")
+    rows = features.withColumn("cohort", F.when(has_history(), established).otherwise("cold"))
     inputs = [name for name in model_inputs(features) if not name.startswith("txn_")]
-    rows = features.withColumn("cohort", cohort)
     model = CeilingModel.fit(rows, F.col("cohort") == "training", inputs, settings)
-    prediction = F.col("ml_prediction")
-    return model.predict(rows).withColumn("cold_ceiling", F.when(prediction < 0, 0.0).otherwise(prediction))
+    ceiling = clip(F.col("ml_prediction"), 0.0, math.inf)
+    return model.predict(rows).withColumn("cold_ceiling", ceiling)
 
 
 def _safe(name: str) -> str:

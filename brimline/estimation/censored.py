@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -55,8 +55,15 @@ _RESULT_SCHEMA = (
 )
 
 
+def visible_cap(volumes: Column) -> Column:
+    """The level at which an outlet's sorted monthly volumes form a plateau, if they do."""
+    top = sorted_quantile(volumes, PLATEAU_QUANTILE)
+    plateau = F.size(F.filter(volumes, lambda volume: F.abs(volume / top - 1) <= PLATEAU_BAND))
+    return F.when((plateau >= PLATEAU_MONTHS) & (plateau >= PLATEAU_SHARE * F.size(volumes)), top)
+
+
 def demand_histories(features: DataFrame, months: DataFrame, seasonality: DataFrame) -> DataFrame:
-    """One row per outlet: its ``traits``, its ``cap`` if it has one, and its observed ``months``."""
+    """One row per outlet: its ``traits``, its ``cap`` if it has one, and its ``months``."""
     served = months.join(features.select("outlet_id", "distributor_id"), "outlet_id")
     conditions = _conditions(F.col("time_idx"), seasonal_factor(F.col("seasonality_index")))
     month = F.struct(F.col("monthly_volume").alias("volume"), conditions.alias("conditions"))
@@ -65,10 +72,7 @@ def demand_histories(features: DataFrame, months: DataFrame, seasonality: DataFr
         .where(is_finite(F.col("monthly_volume")))
         .groupBy("outlet_id")
         .agg(F.sort_array(F.collect_list(month)).alias("months"))
-        .withColumn("top", sorted_quantile(F.col("months.volume"), PLATEAU_QUANTILE))
     )
-    plateau = F.size(F.filter("months.volume", lambda v: F.abs(v / F.col("top") - 1) <= PLATEAU_BAND))
-    is_capped = (plateau >= PLATEAU_MONTHS) & (plateau >= PLATEAU_SHARE * F.size("months"))
     traits = [
         F.lit(1),
         F.col("outlet_size_encoded"),
@@ -79,7 +83,7 @@ def demand_histories(features: DataFrame, months: DataFrame, seasonality: DataFr
         features.join(observed, "outlet_id", "left").select(
             "outlet_id",
             F.array(*[trait.cast("double") for trait in traits]).alias("traits"),
-            F.when(is_capped, F.col("top")).alias("cap"),
+            visible_cap(F.col("months.volume")).alias("cap"),
             "months",
             _conditions(F.lit(LAST_MONTH + 1), F.col(JANUARY_FACTOR)).alias("next_conditions"),
         )
@@ -116,7 +120,7 @@ class DemandModel:
         return model
 
     def demand(self, histories: DataFrame) -> DataFrame:
-        """Each outlet's demand over its observed months, what caps cost, and next month's demand."""
+        """Each outlet's mean demand so far, what its cap has cost, and next month's demand."""
 
         def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_demand(self, batch) for batch in batches)
@@ -124,7 +128,7 @@ class DemandModel:
         return histories.mapInArrow(estimate, _RESULT_SCHEMA)
 
     def _as_vector(self) -> np.ndarray:
-        return np.r_[self.trait_effects, self.month_effects, self.level_variance, self.month_variance]
+        return np.hstack(astuple(self))
 
 
 def _conditions(month: Column, factor: Column) -> Column:
@@ -229,7 +233,7 @@ def _demand(model: DemandModel, batch: pa.RecordBatch) -> pa.RecordBatch:
     bought, lost = outlets.total(outlets.volume), outlets.total(unmet)
     figures = {
         "observed_mean_liters": bought / months,
-        "demand_mean_liters": np.where(outlets.counts > 0, (bought + lost) / months, np.exp(typical)),
+        "demand_mean_liters": np.where(np.isnan(months), np.exp(typical), (bought + lost) / months),
         "lost_liters": lost,
         "next_month_demand_liters": np.exp(typical + next_shift),
     }

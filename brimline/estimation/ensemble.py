@@ -100,6 +100,6 @@ def reinject_missing(potential: DataFrame, raw_roster: DataFrame) -> DataFrame:
     """Add the listed outlets that have no prediction, with the median, flagged ``reinjected``."""
     (median,) = column_quantiles(potential, PREDICTION, [0.5])
     missing = listed_ids(raw_roster).join(potential, "outlet_id", "anti")
-    filled = missing.withColumns({PREDICTION: F.lit(median).cast("double"), "reinjected": F.lit(True)})
+    fill = {PREDICTION: F.lit(median).cast("double"), "reinjected": F.lit(True)}
     own = potential.withColumn("reinjected", F.lit(False))
-    return own.unionByName(filled, allowMissingColumns=True)
+    return own.unionByName(missing.withColumns(fill), allowMissingColumns=True)

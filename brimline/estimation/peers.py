@@ -48,7 +48,8 @@ def with_peer_frontier(features: DataFrame, group: str, *, exact: bool = True) -
     )
     leading = F.col(P95) > F.col("peer_p75")
     ceiling = F.when(leading, F.greatest(P95, "peer_p90")).otherwise(F.col("peer_p75"))
-    return Lookup.of(frontiers, group, nulls_match=True).join(features).withColumn("m2_peer", ceiling)
+    compared = Lookup.of(frontiers, group, nulls_match=True).join(features)
+    return compared.withColumn("m2_peer", ceiling)
 
 
 def with_peer_scores(features: DataFrame) -> DataFrame:

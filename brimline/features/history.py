@@ -39,7 +39,14 @@ LEVEL_COLUMNS = [
     "txn_avg_sku_diversity",
     "txn_revenue_per_liter",
 ]
-HISTORY_COLUMNS = [*LEVEL_COLUMNS, "txn_volume_trend_slope", "txn_recent_6m_avg", "txn_growth_ratio"]
+MOMENTUM_COLUMNS = [
+    "txn_volume_trend_slope",
+    "txn_recent_6m_avg",
+    "txn_early_6m_avg",
+    "txn_growth_ratio",
+]
+# The early mean only serves the growth ratio and is no feature of its own.
+HISTORY_COLUMNS = [name for name in LEVEL_COLUMNS + MOMENTUM_COLUMNS if name != "txn_early_6m_avg"]
 
 # A clean SKU id ends in two digits, so the set of a month's SKUs fits two bit masks. Unlike a
 # distinct count they need no shuffle of their own, and those of two loads can be merged.
@@ -51,7 +58,7 @@ _MAIN_DISTRIBUTOR = ("distributor_id", "txn_rows")
 def monthly_totals(
     transactions: DataFrame, by: Sequence[str] = (), extra: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Mergeable totals of clean transactions per outlet and month, with any ``extra`` aggregates."""
+    """Mergeable totals of clean transactions per outlet and month, and ``extra`` aggregates."""
     sku = F.substring("sku_id", -2, 2).try_cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), sku % _SKUS_PER_MASK)
     masks = {
@@ -96,7 +103,8 @@ def describe_history(
 ) -> DataFrame:
     """The level, spread and momentum of each outlet's months, in a single aggregation.
 
-    ``by`` names columns that are constant per outlet and are passed through.
+    ``by`` names columns that are constant per outlet and are passed through. The sorted
+    monthly ``volumes`` come along too.
     """
     volume, month = F.col("monthly_volume"), F.col("time_idx")
     mean, spread, active = F.avg(volume), F.stddev_samp(volume), F.count("*")
@@ -105,6 +113,7 @@ def describe_history(
     early = F.coalesce(F.avg(F.when(month <= PERIOD_MONTHS, volume)), mean)
     slope = F.when(active >= MIN_TREND_MONTHS, F.regr_slope(volume, month)).otherwise(0.0)
     features = {
+        "volumes": ordered,
         "txn_total_volume_all": F.sum(volume),
         "txn_avg_monthly_volume": mean,
         "txn_median_monthly_volume": sorted_quantile(ordered, 0.5),
@@ -146,4 +155,5 @@ def months_with_distributor(transactions: DataFrame) -> DataFrame:
 
 def purchase_features(transactions: DataFrame) -> DataFrame:
     """All history features and the main distributor of each outlet with clean transactions."""
-    return describe_history(months_with_distributor(transactions), _MAIN_DISTRIBUTOR)
+    months = months_with_distributor(transactions)
+    return describe_history(months, _MAIN_DISTRIBUTOR).drop("volumes")

@@ -67,7 +67,7 @@ def position_features(outlets: DataFrame, coordinates: DataFrame) -> DataFrame:
     density = count_planar_neighbors(
         located(coordinates), "outlet_id", "geo_outlet_density_2km", DENSITY_DEGREES
     )
-    places = coordinates.withColumnsRenamed({"latitude": "geo_latitude", "longitude": "geo_longitude"})
+    places = coordinates.withColumnsRenamed({a: f"geo_{a}" for a in ("latitude", "longitude")})
     known = (
         outlets.select("outlet_id")
         .join(places, "outlet_id", "left")
@@ -133,7 +133,8 @@ class FeatureBuilder:
             external,
             lambda: january_holidays(self.clean(HOLIDAYS)).first(),
         )
-        joined = seasonal.join(positions, "outlet_id", "left").join(surroundings, "outlet_id", "left")
+        placed = seasonal.join(positions, "outlet_id", "left")
+        joined = placed.join(surroundings, "outlet_id", "left")
         return impute_zeros(
             joined.select(
                 "outlet_id",

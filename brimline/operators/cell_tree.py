@@ -12,7 +12,7 @@ Positions are the columns ``x``, ``y`` and ``z``, and distances are straight lin
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,14 +50,14 @@ class Grid:
     side: float
     origin: tuple[float, ...] = (0.0, 0.0, 0.0)
 
-    def steps(self, level: str = "0", shift: float = 0.0) -> list[str]:
-        """SQL for how many cubes of ``level`` lie before the position, along each axis."""
-        side = f"({self.side!r}d / pow({SPLIT}, {level}))"
-        return [f"floor(({a} - {start - shift!r}d) / {side})" for a, start in zip(AXES, self.origin)]
+    def step(self, axis: str, level: str = "0", shift: float = 0.0) -> str:
+        """SQL for how many cubes of ``level`` lie before the shifted position along an axis."""
+        start = self.origin[AXES.index(axis)] - shift
+        return f"floor(({axis} - {start!r}d) / ({self.side!r}d / pow({SPLIT}, {level})))"
 
     def cell(self, level: str) -> Column:
         """The key of the cube of ``level`` that holds the position."""
-        return _cell_key(level, self.steps(level))
+        return _cell_key(level, [self.step(axis, level) for axis in AXES])
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class CellTree:
     """The ``boxes`` in the crowded cells of each level, and the ``positions`` in all other cells.
 
     Both have a place (``at_x`` to ``at_z``), a number of ``points`` and the sum of each weight.
-    A box also has corners (``low_x`` to ``high_z``) and the key of the ``child`` cell it stands for.
+    A box also has corners (``low_x`` to ``high_z``) and the key of its ``child`` cell.
     """
 
     grid: Grid
@@ -98,18 +98,20 @@ class CellTree:
         else:
             grid = Grid((seen["span"] or 1.0) * 1.001, tuple(seen["corner"]))
 
-        kept = [*by, "cell", *[f"{axis} AS at_{axis}" for axis in AXES], *sums]
-        crowded, depth = _crowded_cells(sites, grid, by, leaf_size) if seen["size"] > leaf_size else (None, 0)
+        # With few positions in all, no cell can be crowded and none need be counted.
+        crowded, depth = None, 0
+        if seen["size"] > leaf_size:
+            crowded, depth = _crowded_cells(sites, grid, by, leaf_size)
         if not depth:
-            return cls(grid, [], Lookup.of(sites.withColumn("cell", grid.cell("0")).selectExpr(*kept), *by, "cell"))
+            return cls(grid, [], _positions(sites.withColumn("cell", grid.cell("0")), by, sums))
 
         placed = _place_sites(sites, grid, Lookup.of(crowded, *by, "cell"), depth)
         boxes, positions = concurrently(
             points.sparkSession,
-            lambda: Lookup.of(_boxes(placed.where("crowded"), by, list(sums)), *by, "cell"),
-            lambda: Lookup.of(placed.where("NOT crowded").selectExpr(*kept), *by, "cell"),
+            lambda: _boxes(placed.where("crowded"), by, sums),
+            lambda: _positions(placed.where("NOT crowded"), by, sums),
         )
-        return cls(grid, [boxes.where(f"cell.level = {level}") for level in range(depth)], positions)
+        return cls(grid, [boxes.where(f"cell.level = {n}") for n in range(depth)], positions)
 
     def sum_within(
         self,
@@ -123,33 +125,35 @@ class CellTree:
         ``part`` splits the sums by a property of the place that is the same throughout any box.
         Each query then has a row per ``part`` that it reaches, and may have one where that is null.
         """
-        reach = max(radius for _, radius in sums.values())
-        crossings = {f"(gap <= {radius!r}d AND distance > {radius!r}d)" for _, radius in sums.values()}
-        cut = f"child IS NOT NULL AND ({' OR '.join(sorted(crossings))})"
+        radii = sorted({radius for _, radius in sums.values()})
+        crossings = " OR ".join(f"(gap <= {r!r}d AND distance > {r!r}d)" for r in radii)
+        cut = f"child IS NOT NULL AND ({crossings})"
+        # A cell without boxes stays open, a box that a radius cuts is opened, any other is settled.
+        step = {
+            "cell": F.expr(f"CASE WHEN child IS NULL THEN cell WHEN {cut} THEN child END"),
+            "distance": F.expr(f"if({cut}, NULL, distance)"),
+        }
         totals = [
             F.expr(f"sum(_{name} + if(distance <= {radius!r}d, {weight}, 0)) AS _{name}")
             for name, (weight, radius) in sums.items()
         ]
-        parts = [] if part is None else [F.when(F.col("distance") <= reach, part)]
-        parts = [F.coalesce("part", reached).alias("part") for reached in parts]
+        parts = []
+        if part is not None:
+            parts = [F.coalesce("part", F.when(F.col("distance") <= radii[-1], part)).alias("part")]
 
         # A query has one row per cell that is still open, and its sums so far in a row without one.
-        rows = self._cells_in_reach(queries, reach).selectExpr("*", *[f"0L AS _{n}" for n in sums], "NULL AS part")
+        rows = self._cells_in_reach(queries, radii[-1])
+        rows = rows.selectExpr("*", "NULL AS part", *[f"0L AS _{name}" for name in sums])
         for boxes in self.boxes:
             rows = (
                 _descend(rows, boxes)
                 .selectExpr("*", f"{_TO_BOX} AS gap", f"{_TO_FAR_CORNER} AS distance")
-                .withColumns(
-                    {
-                        "cell": F.expr(f"CASE WHEN child IS NULL THEN cell WHEN {cut} THEN child END"),
-                        "distance": F.expr(f"if({cut}, NULL, distance)"),
-                    }
-                )
+                .withColumns(step)
                 .groupBy(key, *AXES, "cell", *parts)
                 .agg(*totals)
             )
         return (
-            _descend(rows, self.positions, F.expr(f"{_TO_POSITION} <= {reach!r}d"))
+            _descend(rows, self.positions, F.expr(f"{_TO_POSITION} <= {radii[-1]!r}d"))
             .withColumn("distance", F.expr(_TO_POSITION))
             .groupBy(key, *parts)
             .agg(*totals)
@@ -168,7 +172,8 @@ class CellTree:
 
         # As a generated value the root stays a join key, where a literal would be folded away.
         root = F.explode(F.array(_cell_key("0", ["0L"] * len(AXES)))).alias("cell")
-        rows = queries.select(*keys, *AXES, root).selectExpr("*", "0d AS gap", "double(NULL) AS distance")
+        rows = queries.select(*keys, *AXES, root)
+        rows = rows.selectExpr("*", "0d AS gap", "double(NULL) AS distance")
         for boxes in self.boxes:
             rows = (
                 _descend(rows, boxes)
@@ -191,7 +196,8 @@ class CellTree:
         """One row per query and level-0 cell that the cube around its range touches."""
         reach = radius * (1 + 1e-9) + 1e-9
         probes, steps = queries, [f"step_{axis}" for axis in AXES]
-        for step, first, last in zip(steps, self.grid.steps(shift=-reach), self.grid.steps(shift=reach)):
+        for axis, step in zip(AXES, steps):
+            first, last = self.grid.step(axis, shift=-reach), self.grid.step(axis, shift=reach)
             probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {step}")
         return probes.select(*queries.columns, _cell_key("0", steps).alias("cell"))
 
@@ -223,17 +229,23 @@ def _crowded_cells(
 
 def _place_sites(sites: DataFrame, grid: Grid, crowded: Lookup, depth: int) -> DataFrame:
     """Each position once per ``crowded`` cell that holds it, and once for the cell below those."""
-    cells = {"parent": "level - 1", "cell": "level", "child": "level + 1"}
-    placed = _on_levels(sites, 0, depth).withColumns({name: grid.cell(n) for name, n in cells.items()})
+    levels = {"parent": "level - 1", "cell": "level", "child": "level + 1"}
+    cells = {name: grid.cell(level) for name, level in levels.items()}
+    placed = _on_levels(sites, 0, depth).withColumns(cells)
     placed = crowded.mark(placed, "opened", on=[*crowded.keys[:-1], "parent"])
     return crowded.mark(placed.where("level = 0 OR opened"), "crowded")
 
 
-def _boxes(placed: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
+def _positions(placed: DataFrame, by: Sequence[str], weights: Iterable[str]) -> Lookup:
+    place = [f"{axis} AS at_{axis}" for axis in AXES]
+    return Lookup.of(placed.selectExpr(*by, "cell", *place, *weights), *by, "cell")
+
+
+def _boxes(placed: DataFrame, by: Sequence[str], weights: Iterable[str]) -> Lookup:
     extent = {"low": "min", "high": "max", "at": "first"}
     columns = [f"{of}({axis}) AS {name}_{axis}" for name, of in extent.items() for axis in AXES]
     columns += [f"sum({name}) AS {name}" for name in weights]
-    return placed.groupBy(*by, "cell", "child").agg(*map(F.expr, columns))
+    return Lookup.of(placed.groupBy(*by, "cell", "child").agg(*map(F.expr, columns)), *by, "cell")
 
 
 def _on_levels(sites: DataFrame, first: int, last: int) -> DataFrame:

@@ -50,9 +50,8 @@ def chain_points(
 
     a, b = F.col("a"), F.col("b")
     for bits in _TILE_BITS:
-        links, open_links = materialize_counted(
-            links.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-        )
+        ordered = links.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+        links, open_links = materialize_counted(ordered.distinct())
         if not open_links:
             break
         inside = links.where(_tile(a, bits) == _tile(b, bits)).withColumn("tile", _tile(a, bits))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
+import queue
+import threading
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 from brimline.session import checkpoint_folder
 
+_LISTENER_PATIENCE_SECONDS = 2.0
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, into shared storage, where the result survives a lost executor."""
@@ -24,7 +28,15 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     """Materialize ``rows`` and compute global aggregates over them in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    stored = materialize(rows.observe(observation, *named))
+    # The figures come over the listener bus, which drops events under load, and Spark would wait
+    # for them for ever. In that case the stored rows are read again.
+    arrived: queue.SimpleQueue[dict[str, Any]] = queue.SimpleQueue()
+    threading.Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+    try:
+        return stored, arrived.get(timeout=_LISTENER_PATIENCE_SECONDS)
+    except queue.Empty:
+        return stored, stored.agg(*named).first().asDict()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

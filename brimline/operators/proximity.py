@@ -54,25 +54,31 @@ def range_tree(
 
 
 def count_neighbors(
-    points: DataFrame,
-    key: str,
-    radii_km: Mapping[str, float],
-    *,
-    tolerance_km: float = 0.0,
-    leaf_size: int = LEAF_SIZE,
+    points: DataFrame, key: str, radii_km: Mapping[str, float], *, leaf_size: int = LEAF_SIZE
+) -> DataFrame:
+    """Count the other points at most each radius away, in a column named after the radius."""
+    radii = {name: chord_km(radius) for name, radius in radii_km.items()}
+    return _count_others(on_sphere(points).select(key, *AXES), key, radii, leaf_size)
+
+
+def approximate_neighbors(
+    points: DataFrame, key: str, name: str, radius_km: float, tolerance_km: float
 ) -> DataFrame:
-    """Count the other points at most each radius away, in a column named after the radius.
+    """Count the other points in range. Those within the tolerance of its edge may count or not.
 
-    With ``tolerance_km``, points that close to a radius may count or not. Positions are then
-    merged on a fine grid, so the work per point no longer depends on the density.
+    Points are merged on a fine grid and only its sites are searched, so the area bounds that
+    work, however many points there are.
     """
-    positions = on_sphere(points).select(key, *AXES)
-    if tolerance_km:
-        # Snapping moves each end of a distance by at most half a cube's diagonal.
-        step = 0.999 * tolerance_km / math.sqrt(3)
-        positions = positions.withColumns({a: F.floor(F.col(a) / step) * step for a in AXES})
-    radii = {name: chord_km(radius) for name, radius in radii_km.items()}
-    return _count_others(positions, key, radii, leaf_size)
+    # Snapping changes a distance by less than the diagonal of one cube.
+    step, radius = 0.999 * tolerance_km / math.sqrt(3), chord_km(radius_km)
+    snapped = materialize(on_sphere(points).select(key, _cube(step).alias("site")))
+    sites = snapped.groupBy("site").agg(F.count("*").alias("members"))
+    stored, queries = prepare_queries(
+        sites.withColumns({axis: F.col("site")[axis] * step for axis in AXES}), "site"
+    )
+    tree = range_tree(stored, radius, {"members": F.col("members")})
+    counts = Lookup.of(tree.sum_within(queries, "site", {name: ("members", radius)}), "site")
+    return counts.join(snapped).select(key, (F.col(name) - 1).alias(name))
 
 
 def count_planar_neighbors(
@@ -179,8 +185,7 @@ def mark_reached(
 
     Sharing a cube whose diagonal is the radius settles it, so busy places need no search.
     """
-    side = 0.999 * chord_km(radius_km) / math.sqrt(3)
-    cube = F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in AXES]).alias("_cube")
+    cube = _cube(0.999 * chord_km(radius_km) / math.sqrt(3)).alias("_cube")
     occupied = Lookup.of_keys(on_sphere(targets).select(cube), "_cube")
     marked = materialize(
         occupied.mark(on_sphere(points).select(*points.columns, cube), flag).drop("_cube")
@@ -191,6 +196,10 @@ def mark_reached(
     return marked.where(flag).unionByName(searched.select(*marked.columns))
 
 
+def _cube(side: float) -> Column:
+    return F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in AXES])
+
+
 def _located(rows: DataFrame) -> DataFrame:
     return rows.where(is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
 

@@ -29,7 +29,7 @@ REJECTED_AT = "dq_timestamp"
 CHECK_NO = "dq_check_no"
 
 
-class Verdict(NamedTuple):
+class Finding(NamedTuple):
     """The rows with any helper columns, a never-null failure flag and the text that explains it."""
 
     rows: DataFrame
@@ -43,13 +43,13 @@ class Check(ABC):
     kind: ClassVar[str]
 
     @abstractmethod
-    def judge(self, rows: DataFrame, alive: Column, helper: str) -> Verdict:
-        """Judge ``rows``, of which ``alive`` passed so far. ``helper`` is a free column name."""
+    def evaluate(self, rows: DataFrame, alive: Column, helper: str) -> Finding:
+        """Check ``rows``, of which ``alive`` passed so far. ``helper`` is a free column name."""
 
     def survivors(self, rows: DataFrame) -> DataFrame:
         """Only the rows that pass."""
-        verdict = self.judge(rows, F.lit(True), "_helper")
-        return verdict.rows.where(~verdict.failed).drop("_helper")
+        finding = self.evaluate(rows, F.lit(True), "_helper")
+        return finding.rows.where(~finding.failed).drop("_helper")
 
 
 @dataclass(frozen=True)
@@ -59,11 +59,11 @@ class Required(Check):
     columns: Sequence[str]
     kind = "missing"
 
-    def judge(self, rows: DataFrame, alive: Column, helper: str) -> Verdict:
+    def evaluate(self, rows: DataFrame, alive: Column, helper: str) -> Finding:
         missing = {name: _is_missing(rows.schema[name]) for name in self.columns}
         listed = F.concat_ws(", ", *[F.when(gap, repr(name)) for name, gap in missing.items()])
         reason = F.concat(F.lit("Null/empty in: ["), listed, F.lit("]"))
-        return Verdict(rows, reduce(operator.or_, missing.values()), reason)
+        return Finding(rows, reduce(operator.or_, missing.values()), reason)
 
 
 @dataclass(frozen=True)
@@ -74,9 +74,9 @@ class Matches(Check):
     pattern: str
     kind = "format"
 
-    def judge(self, rows: DataFrame, alive: Column, helper: str) -> Verdict:
+    def evaluate(self, rows: DataFrame, alive: Column, helper: str) -> Finding:
         failed = ~matches(F.col(self.column).cast("string"), self.pattern)
-        return Verdict(rows, failed, f"Format violation: {self.column} !~ {self.pattern}")
+        return Finding(rows, failed, f"Format violation: {self.column} !~ {self.pattern}")
 
 
 @dataclass(frozen=True)
@@ -92,8 +92,9 @@ class InRange(Check):
     def reason(self) -> str:
         return f"Range violation: {self.column} not in [{self.low}, {self.high}]"
 
-    def judge(self, rows: DataFrame, alive: Column, helper: str) -> Verdict:
-        return Verdict(rows, _is_outside(rows.schema[self.column], self.low, self.high), self.reason)
+    def evaluate(self, rows: DataFrame, alive: Column, helper: str) -> Finding:
+        failed = _is_outside(rows.schema[self.column], self.low, self.high)
+        return Finding(rows, failed, self.reason)
 
 
 @dataclass(frozen=True)
@@ -108,8 +109,8 @@ class Satisfies(Check):
     def reason(self) -> str:
         return f"Consistency: {self.message}"
 
-    def judge(self, rows: DataFrame, alive: Column, helper: str) -> Verdict:
-        return Verdict(rows, ~self.rule.eqNullSafe(True), self.reason)
+    def evaluate(self, rows: DataFrame, alive: Column, helper: str) -> Finding:
+        return Finding(rows, ~self.rule.eqNullSafe(True), self.reason)
 
     def survivors(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.rule)
@@ -127,19 +128,19 @@ class Known(Check):
     def reason(self) -> str:
         return f"Referential integrity: invalid {self.column}"
 
-    def judge(self, rows: DataFrame, alive: Column, helper: str) -> Verdict:
+    def evaluate(self, rows: DataFrame, alive: Column, helper: str) -> Finding:
         value = F.col(self.column)
         if not isinstance(self.values, Lookup):
-            return Verdict(rows, ~value.isin(list(self.values)).eqNullSafe(True), self.reason)
+            return Finding(rows, ~value.isin(list(self.values)).eqNullSafe(True), self.reason)
         if self.values.fits_broadcast:
             marked = self.values.mark(rows, helper, on=[self.column])
-            return Verdict(marked, ~F.col(helper), self.reason)
+            return Finding(marked, ~F.col(helper), self.reason)
         # Too many values are valid to broadcast them. The invalid ones that occur are far fewer,
         # and if they fit, the rows still need no shuffle.
         valid = self.values.table.select(*self.values.keys).toDF(self.column)
         strangers = rows.select(value).distinct().join(valid, self.column, "anti")
         marked = Lookup.of(strangers, self.column, nulls_match=True).mark(rows, helper)
-        return Verdict(marked, F.col(helper), self.reason)
+        return Finding(marked, F.col(helper), self.reason)
 
     def survivors(self, rows: DataFrame) -> DataFrame:
         if isinstance(self.values, Lookup) and self.values.fits_broadcast:
@@ -168,12 +169,12 @@ class Unique(Check):
     def reason(self) -> str:
         return f"Duplicate on key: {list(self.keys)}"
 
-    def judge(self, rows: DataFrame, alive: Column, helper: str) -> Verdict:
+    def evaluate(self, rows: DataFrame, alive: Column, helper: str) -> Finding:
         repeats = repeated_keys(rows.where(alive), self.keys, self.order, helper)
         failed = F.col(helper).isNotNull()
         if self.keep != "none":
             failed &= _position(self.order) != F.col(helper)[self.keep]
-        return Verdict(repeats.join(rows), failed, self.reason)
+        return Finding(repeats.join(rows), failed, self.reason)
 
     def survivors(self, rows: DataFrame) -> DataFrame:
         pick = F.max_by if self.keep == "last" else F.min_by
@@ -203,10 +204,10 @@ class Fences(Check):
             return cls(column, None, None)
         return cls(column, q1 - factor * (q3 - q1), q3 + factor * (q3 - q1))
 
-    def judge(self, rows: DataFrame, alive: Column, helper: str) -> Verdict:
+    def evaluate(self, rows: DataFrame, alive: Column, helper: str) -> Finding:
         shown = ", ".join("None" if x is None else f"{x:.2f}" for x in (self.lower, self.upper))
         failed = _is_outside(rows.schema[self.column], self.lower, self.upper)
-        return Verdict(rows, failed, f"IQR outlier: {self.column} outside [{shown}]")
+        return Finding(rows, failed, f"IQR outlier: {self.column} outside [{shown}]")
 
 
 @dataclass(frozen=True)
@@ -222,10 +223,10 @@ class NoOutliers(Check):
         q1, q3 = column_quantiles(rows, self.column, [0.25, 0.75], exact=self.exact)
         return Fences.around(self.column, q1, q3, self.factor)
 
-    def judge(self, rows: DataFrame, alive: Column, helper: str) -> Verdict:
+    def evaluate(self, rows: DataFrame, alive: Column, helper: str) -> Finding:
         # The quartiles take two passes, which should not repeat all earlier checks.
         values = materialize(rows.where(alive).select(self.column))
-        return self.fences(values).judge(rows, alive, helper)
+        return self.fences(values).evaluate(rows, alive, helper)
 
 
 @dataclass(frozen=True)
@@ -276,7 +277,7 @@ def apply_checks(rows: DataFrame, checks: Sequence[Check]) -> Checked:
     check_no = F.when(F.lit(False), F.lit(None).cast("int"))
     reasons = [F.lit(None).cast("string")]
     for number, check in enumerate(checks, start=1):
-        rows, failed, reason = check.judge(rows, alive, f"_check_{number}")
+        rows, failed, reason = check.evaluate(rows, alive, f"_check_{number}")
         check_no, alive = check_no.when(failed, number), alive & ~failed
         reasons.append(F.lit(reason))
     # The checks run once per row, and a text is put together only for a row that failed.
@@ -298,7 +299,7 @@ def failing_cells(
     """Check columns independently, in one pass, and list every cell that fails its check."""
     cells = []
     for number, check in enumerate(checks):
-        rows, failed, reason = check.judge(rows, F.lit(True), f"_check_{number}")
+        rows, failed, reason = check.evaluate(rows, F.lit(True), f"_check_{number}")
         cell = {"column_name": check.column, "bad_value": F.col(check.column)}
         cells.append(cell | {REASON: F.when(failed, reason)})
     faulty = rows.where(F.coalesce(*[cell[REASON] for cell in cells]).isNotNull())

@@ -21,9 +21,9 @@ log = logging.getLogger(__name__)
 
 def land_inputs(inputs: Inputs, lake: Lake) -> None:
     """Land each dataset from its table or, if it has none, from the CSV files in the folder."""
-    tables = {dataset: inputs.read(dataset.table) for dataset in DATASETS if inputs.has(dataset.table)}
-    _write_all(tables, lake)
-    as_files = [dataset for dataset in DATASETS if dataset not in tables]
+    as_tables = [dataset for dataset in DATASETS if inputs.has(dataset.table)]
+    as_files = [dataset for dataset in DATASETS if dataset not in as_tables]
+    _write_all({dataset: inputs.read(dataset.table) for dataset in as_tables}, lake)
     if as_files:
         land_lines(delivery.read_lines(Folder(inputs.spark, inputs.path)), lake, as_files)
 

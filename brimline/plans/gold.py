@@ -14,7 +14,7 @@ from brimline.sources.lake import MODEL_READY, OUTLET_FEATURES, Lake
 
 
 def build_gold(distributors: DataFrame, lake: Lake) -> DataFrame:
-    """Overwrite the model-ready table and a purely numeric copy, and return the former as stored."""
+    """Overwrite the model-ready table, which is returned, and a copy without the distributor."""
     builder = FeatureBuilder(partial(read_silver, lake), Lookup.of(distributors, "distributor_id"))
     features = lake.write(MODEL_READY, builder.matrix(lambda: load_external(lake, builder.outlets)))
     lake.write(OUTLET_FEATURES, features.drop("distributor_id"))

@@ -20,7 +20,7 @@ from brimline.features.history import (
     monthly_totals,
     purchase_features,
 )
-from brimline.operators.frames import materialize, materialize_counted
+from brimline.operators.frames import materialize_counted
 from brimline.operators.lookup import Lookup
 from brimline.operators.proximity import sum_within
 from brimline.operators.quality import Checked
@@ -33,8 +33,12 @@ from brimline.sources.versioned import VersionedTable, hash_bucket
 
 def change_kind(load: int) -> Column:
     """What the latest load did to a stored row."""
-    touched = F.when(F.col("first_load") == load, "inserted").when(F.col("last_load") == load, "updated")
-    return touched.otherwise("unchanged").alias("change_kind")
+    return (
+        F.when(F.col("first_load") == load, "inserted")
+        .when(F.col("last_load") == load, "updated")
+        .otherwise("unchanged")
+        .alias("change_kind")
+    )
 
 
 class MonthlyTable:
@@ -72,14 +76,14 @@ class FeatureTable:
         self.history.add(checked, load)
         history, loads = self.history.silver.read(), _loaded_in(load)
         if self.features.exists():
-            touched = Lookup.of_keys(checked.passed, "outlet_id")
+            touched = Lookup.of_keys(checked.passed, "outlet_id").join(history, "semi")
             known = self.features.read().select("outlet_id", "first_load")
-            features = purchase_features(touched.join(history, "semi")).join(known, "outlet_id", "left")
+            features = purchase_features(touched).join(known, "outlet_id", "left")
             loads["first_load"] = F.coalesce("first_load", loads["first_load"])
         else:
             features = purchase_features(history)
-        rows = features.withColumns(loads).select("outlet_id", "distributor_id", *HISTORY_COLUMNS, *loads)
-        self.features.upsert(rows, ["outlet_id"], load)
+        columns = ["outlet_id", "distributor_id", *HISTORY_COLUMNS, *loads]
+        self.features.upsert(features.withColumns(loads).select(*columns), ["outlet_id"], load)
 
     def read(self) -> DataFrame:
         return self.features.read()
@@ -93,7 +97,7 @@ class DensityTable:
         self.counts = VersionedTable(folder / "density", hash_bucket(buckets, *area))
 
     def add(self, outlets: DataFrame, load: int) -> None:
-        """Insert the located outlets that are not stored yet, and count them for their neighbours."""
+        """Insert the located outlets that are not stored yet, and update their neighbours."""
         outlets = outlets.select("outlet_id", "latitude", "longitude")
         if not self.counts.exists():
             counted = outlets.join(outlet_density(outlets), "outlet_id")
@@ -104,8 +108,8 @@ class DensityTable:
         if size:
             inserted, updated = concurrently(
                 outlets.sparkSession,
-                lambda: materialize(_counts_of_new(new, stored).withColumns(_loaded_in(load))),
-                lambda: materialize(_raised_counts(stored, new).withColumn("last_load", F.lit(load))),
+                lambda: _counts_of_new(new, stored).withColumns(_loaded_in(load)),
+                lambda: _raised_counts(stored, new).withColumn("last_load", F.lit(load)),
             )
             self.counts.upsert(inserted.unionByName(updated), ["outlet_id"])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimline.estimation.boosting import BoostingSettings, CeilingModel, unconstrained
@@ -18,13 +18,21 @@ from brimline.estimation.ensemble import (
     reinject_missing,
 )
 from brimline.estimation.rules import MEAN_MONTH, P95
-from brimline.operators.frames import log_table, materialize
+from brimline.operators.frames import log_table, materialize, materialize_with
 from brimline.plans.bronze import read_bronze
 from brimline.plans.silver import read_silver
 from brimline.reports import diagnostics
 from brimline.reports.gate import REQUIRED_COLUMNS, audit_predictions
 from brimline.sources.datasets import OUTLETS
-from brimline.sources.lake import ANALYSIS, GATE_REPORT, MODEL_READY, PREDICTIONS, SCORES, Lake, bronze
+from brimline.sources.lake import (
+    ANALYSIS,
+    GATE_REPORT,
+    MODEL_READY,
+    PREDICTIONS,
+    SCORES,
+    Lake,
+    bronze,
+)
 
 log = logging.getLogger(__name__)
 
@@ -66,10 +74,9 @@ def export_predictions(lake: Lake, potential: DataFrame, raw_roster: DataFrame |
         complete = potential.withColumn("reinjected", F.lit(False))
     else:
         complete = reinject_missing(potential, raw_roster)
-    seen = Observation()
-    counted = complete.observe(seen, F.count_if("reinjected").alias("outlets"))
-    lake.write_csv(PREDICTIONS, counted.select(*REQUIRED_COLUMNS))
-    log.info("Re-injected %d quarantined outlets with the median", seen.get["outlets"])
+    complete, seen = materialize_with(complete, reinjected=F.count_if("reinjected"))
+    lake.write_csv(PREDICTIONS, complete.select(*REQUIRED_COLUMNS))
+    log.info("Re-injected %d quarantined outlets with the median", seen["reinjected"])
     log_table(log, "First predictions", diagnostics.preview(complete.select(*REQUIRED_COLUMNS)))
     return complete
 
@@ -82,7 +89,9 @@ def audit_export(
     By default it must cover the bronze roster, and is compared with the gold table if there is one.
     """
     predictions = lake.read_csv(PREDICTIONS)
-    expected_rows = listed_ids(read_bronze(lake, OUTLETS) if raw_roster is None else raw_roster).count()
+    if raw_roster is None:
+        raw_roster = read_bronze(lake, OUTLETS)
+    expected_rows = listed_ids(raw_roster).count()
     if history is None and lake.has(MODEL_READY):
         history = lake.read(MODEL_READY, f"outlet_id string, {MEAN_MONTH} double")
     return lake.write(GATE_REPORT, audit_predictions(predictions, expected_rows, history))

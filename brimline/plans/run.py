@@ -59,13 +59,13 @@ class Run:
         """Run just these stages, on whatever the lake holds."""
         run = self._journal.latest().get("run", 0) + 1
         for stage in stages:
-            state = self._journal.latest()
+            state = self._journal.latest() | self._settings_of(stage)
             earlier = STAGES[: STAGES.index(stage)]
-            still_valid = {s: n for s, n in state.get("finished", {}).items() if s in earlier}
-            self._journal.record(state | self._settings_of(stage) | {"run": run, "finished": still_valid})
+            valid = {name: n for name, n in state.get("finished", {}).items() if name in earlier}
+            self._journal.record(state | {"run": run, "finished": valid})
             log.info("Run %d: starting the %s stage", run, stage)
             self._execute(stage)
-            self._journal.record(self._journal.latest() | {"finished": still_valid | {stage: run}})
+            self._journal.record(self._journal.latest() | {"finished": valid | {stage: run}})
 
     def status(self) -> DataFrame:
         """For each stage, the run that finished it and the rows in its stored output."""
@@ -85,8 +85,9 @@ class Run:
 
     def _settings_of(self, stage: str) -> dict[str, str]:
         """What a restart must share with this run to build on the stage's output."""
-        settings = {"bronze": {"inputs": self.inputs.path}, "model": {"ensemble": repr(self.ensemble)}}
-        return settings.get(stage, {})
+        if stage == "bronze":
+            return {"inputs": self.inputs.path}
+        return {"ensemble": repr(self.ensemble)} if stage == "model" else {}
 
     def _execute(self, stage: str) -> None:
         inputs, lake = self.inputs, self.lake

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimline.cleaning.raw_data import RawData
@@ -64,15 +64,15 @@ def account_for_rows(data: RawData, lake: Lake) -> DataFrame:
         "rejected_rows": lambda dataset: read_quarantine(lake, [dataset]),
     }
     rows = union_all(
-        read(dataset).select(F.lit(number).alias("dataset"), F.lit(side).alias("side"))
-        for number, dataset in enumerate(DATASETS)
-        for side, read in enumerate(sides.values())
-    )
-    scopes = {dataset.name: F.col("dataset") == number for number, dataset in enumerate(DATASETS)}
-    return rows.select(
-        as_rows(
-            {"dataset": name}
-            | {count: F.count_if(scope & (F.col("side") == side)) for side, count in enumerate(sides)}
-            for name, scope in (scopes | {"total": F.lit(True)}).items()
-        )
+        read(dataset).select(F.lit(dataset.name).alias("source"), F.lit(side).alias("side"))
+        for dataset in DATASETS
+        for side, read in sides.items()
     )
+    counts = rows.groupBy("source", "side").count()
+
+    def account(name: str, scope: Column) -> dict[str, Column | str]:
+        parts = {side: F.when(scope & (F.col("side") == side), F.col("count")) for side in sides}
+        return {"dataset": name} | {side: F.zeroifnull(F.sum(n)) for side, n in parts.items()}
+
+    accounts = [account(dataset.name, F.col("source") == dataset.name) for dataset in DATASETS]
+    return counts.select(as_rows([*accounts, account("total", F.lit(True))]))

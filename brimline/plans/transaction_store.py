@@ -44,6 +44,15 @@ class TransactionStore:
             lambda: self.quarantine.append(checked.rejects(TRANSACTIONS.name), batch),
         )
 
+    def replace_files(self, files: DataFrame, checked: Checked) -> None:
+        """Take out all rows that came from ``files``, and add the checked ones."""
+        kept, rejects = checked.passed.drop(*_RAW_TEXT), checked.rejects(TRANSACTIONS.name)
+        concurrently(
+            self.folder.spark,
+            lambda: self.silver.replace(["file_name"], files, kept),
+            lambda: self.quarantine.replace(["file_name"], files, rejects),
+        )
+
     def read(self) -> DataFrame:
         """Both tables as one, in which the clean rows have no reason."""
         return self.silver.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
@@ -55,7 +64,8 @@ class TransactionStore:
         Returns the replayed rows. A second replay changes nothing, and completes a stopped one.
         """
         unknown_outlet = F.col(REASON).eqNullSafe(Known("outlet_id", data.outlet_ids).reason)
-        waiting = self.quarantine.read().where(unknown_outlet).drop(REASON, SOURCE_DATASET, REJECTED_AT)
+        stamps = (REASON, SOURCE_DATASET, REJECTED_AT)
+        waiting = self.quarantine.read().where(unknown_outlet).drop(*stamps)
         checked = data.recipe(TRANSACTIONS, waiting).checked()
         rows, seen = materialize_with(checked.rows, changes=F.count_if(~unknown_outlet))
         if seen["changes"]:
@@ -91,10 +101,5 @@ def load_delivery(
     # Bronze comes first: it is what tells a repeat of a stopped load which files to replace.
     records = materialize(delivery.split_records(lines))
     bronze.replace(["file_name"], reloaded, records)
-    checked = check_records(records, data)
-    concurrently(
-        folder.spark,
-        lambda: store.silver.replace(["file_name"], reloaded, checked.passed.drop(*_RAW_TEXT)),
-        lambda: store.quarantine.replace(["file_name"], reloaded, checked.rejects(TRANSACTIONS.name)),
-    )
+    store.replace_files(reloaded, check_records(records, data))
     return store

@@ -21,7 +21,17 @@ from brimline.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingestion, quality, cleaning, surroundings, features, estimates, learning, reports, operations)
+_MODULES = (
+    ingestion,
+    quality,
+    cleaning,
+    surroundings,
+    features,
+    estimates,
+    learning,
+    reports,
+    operations,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -69,7 +69,8 @@ def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined returns and ghost entries against clean volume, per distributor and month."""
-    return audit.returns_by_month(Network(spark, data_dir).raw.recipe(datasets.TRANSACTIONS).checked())
+    recipe = Network(spark, data_dir).raw.recipe(datasets.TRANSACTIONS)
+    return audit.returns_by_month(recipe.checked())
 
 
 def _clean(spark: SparkSession, data_dir: str, dataset: datasets.Dataset) -> DataFrame:

@@ -32,7 +32,8 @@ def constraint_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean outlet's ceiling, raised by its size and coolers if it is constrained."""
-    return _rule_estimates(spark, data_dir).select("outlet_id", "is_constrained", "uplift", "m3_uplift")
+    estimates = _rule_estimates(spark, data_dir)
+    return estimates.select("outlet_id", "is_constrained", "uplift", "m3_uplift")
 
 
 def peer_frontier(spark: SparkSession, data_dir: str) -> DataFrame:

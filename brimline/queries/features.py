@@ -42,8 +42,7 @@ def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_and_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buying outlet's volume trend, and its last half-year against the first."""
-    momentum = ["txn_volume_trend_slope", "txn_recent_6m_avg", "txn_early_6m_avg", "txn_growth_ratio"]
-    return _histories(spark, data_dir).select("outlet_id", *momentum)
+    return _histories(spark, data_dir).select("outlet_id", *history.MOMENTUM_COLUMNS)
 
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the transaction files, and return silver and quarantine with each row's file and line."""
+    """Load the transaction files, and return silver and quarantine by file and line."""
     network = Network(spark, data_dir)
     store = load_delivery(network.inputs.delivered_lines(), network.raw, network.scratch_folder())
     return store.read().select("file_name", "line_no", *TRANSACTIONS.columns, REASON)

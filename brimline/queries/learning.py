@@ -1,4 +1,4 @@
-"""Queries that fit a model: peer groups, boosted ceilings, censored demand and the full ensemble."""
+"""Queries that fit a model: peer groups, boosted ceilings, censored demand and the ensemble."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ def stable_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outlets in 5, 10, 20 and 40 peer groups, to judge how many the network needs."""
+    """The outlets in 5, 10, 20 and 40 peer groups, to see how many the network needs."""
     sweep = peers.sweep_group_counts(Network(spark, data_dir).peer_features())
     log_table(log, "Fit per number of peer groups", peers.summarize_sweep(sweep).orderBy("k"))
     return sweep.select("k", "outlet_id", "peer_cluster", "distance_sq")
@@ -72,7 +72,7 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ml_ceiling_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learned ceiling beside a baseline, with the ids that end in 0 or 5 kept out of training."""
+    """The learned ceiling beside a baseline, with ids that end in 0 or 5 kept out of training."""
     held_out = F.substring("outlet_id", -1, 1).isin("0", "5")
     scored = boosting.predict_held_out(Network(spark, data_dir).matrix(), held_out)
     log_table(log, "Errors of model and baseline", boosting.held_out_errors(scored))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brimline.estimation.ensemble import RuleBased
+from brimline.estimation.ensemble import PREDICTION, RuleBased
 from brimline.estimation.rules import with_rule_estimates
 from brimline.features.history import monthly_history, months_with_distributor
 from brimline.queries.network import Network
@@ -17,6 +17,11 @@ def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.summarize_predictions(Network(spark, data_dir).potential())
 
 
+def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten predictions by outlet id, for a spot check."""
+    return diagnostics.preview(Network(spark, data_dir).potential().select("outlet_id", PREDICTION))
+
+
 def potential_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether larger outlets get larger predictions."""
     return diagnostics.mean_by_size(Network(spark, data_dir).potential())
@@ -58,10 +63,18 @@ def constraint_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.sweep_thresholds(Network(spark, data_dir).features.sales)
 
 
+def constraint_signal_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each signal of the constraint rule goes with a visible plateau in the history."""
+    network = Network(spark, data_dir)
+    months = network.on_roster(monthly_history(network.purchases()))
+    return validation.check_constraint_signals(months)
+
+
 def ceiling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ceilings from the first two years, tested against the months of the third."""
     network = Network(spark, data_dir)
-    return validation.backtest_ceilings(monthly_history(network.purchases()), network.clean(OUTLETS))
+    months = monthly_history(network.purchases())
+    return validation.backtest_ceilings(months, network.clean(OUTLETS))
 
 
 def seasonality_label_check(spark: SparkSession, data_dir: str) -> DataFrame:

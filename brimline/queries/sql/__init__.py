@@ -13,8 +13,8 @@ from importlib.resources import files
 
 def names() -> list[str]:
     """The names of all SQL files."""
-    entries = files(__name__).iterdir()
-    return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
+    entries = [entry.name for entry in files(__name__).iterdir()]
+    return sorted(entry.removesuffix(".sql") for entry in entries if entry.endswith(".sql"))
 
 
 def statement(name: str) -> str:

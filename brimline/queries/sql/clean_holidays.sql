@@ -7,8 +7,10 @@ WITH parsed AS (
 ), inspected AS (
     SELECT *, concat_ws(', ',
         if(holiday_date IS NULL, '''holiday_date''', NULL),
-        if(coalesce(lower(holiday_name), '') SIMILAR TO '[\t-\r\x85\pZ]*|nan', '''holiday_name''', NULL),
-        if(coalesce(lower(holiday_type), '') SIMILAR TO '[\t-\r\x85\pZ]*|nan', '''holiday_type''', NULL)
+        if(coalesce(lower(holiday_name), '') SIMILAR TO '[\t-\r\x85\pZ]*|nan',
+            '''holiday_name''', NULL),
+        if(coalesce(lower(holiday_type), '') SIMILAR TO '[\t-\r\x85\pZ]*|nan',
+            '''holiday_type''', NULL)
     ) AS gaps
     FROM parsed
 )

@@ -11,5 +11,6 @@ WITH first_pass AS (
     WHERE early IS NULL
 )
 SELECT row_id, coalesce(early,
-    if(volume_liters BETWEEN q1 - 3 * (q3 - q1) AND q3 + 3 * (q3 - q1), 'kept', 'outlier')) AS outcome
+    if(volume_liters BETWEEN q1 - 3 * (q3 - q1) AND q3 + 3 * (q3 - q1), 'kept', 'outlier'))
+        AS outcome
 FROM first_pass, quartiles

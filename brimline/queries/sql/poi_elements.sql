@@ -2,7 +2,8 @@ WITH bodies AS (
     SELECT response_id, from_json(if(json_valid(body), body, NULL), '{"elements": [{
         "type": "VARCHAR", "id": "BIGINT", "lat": "DOUBLE", "lon": "DOUBLE",
         "center": {"lat": "DOUBLE", "lon": "DOUBLE"},
-        "tags": {"amenity": "VARCHAR", "highway": "VARCHAR", "shop": "VARCHAR", "tourism": "VARCHAR"}
+        "tags": {"amenity": "VARCHAR", "highway": "VARCHAR", "shop": "VARCHAR",
+            "tourism": "VARCHAR"}
     }]}').elements AS listed
     FROM poi_responses
     WHERE http_status = 200

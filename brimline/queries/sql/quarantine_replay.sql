@@ -6,5 +6,5 @@ WITH roster_then AS (
         AND coalesce(cooler_count, 0) BETWEEN 0 AND 20
 )
 SELECT row_id, outlet_id, dq_failure_reason IS NULL AS released, dq_failure_reason
-FROM judged_transactions ANTI JOIN roster_then USING (outlet_id)
+FROM checked_transactions ANTI JOIN roster_then USING (outlet_id)
 WHERE received_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' AND form_failure IS NULL

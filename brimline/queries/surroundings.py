@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from brimline.enrichment import density, poi, weather
 from brimline.enrichment.external import complete_roster, external_columns, feature_means
 from brimline.operators.frames import union_all
-from brimline.operators.proximity import count_neighbors
+from brimline.operators.proximity import approximate_neighbors, count_neighbors
 from brimline.plans.external import build_external, load_external
 from brimline.plans.silver import build_silver
 from brimline.queries.network import Network
@@ -45,7 +45,7 @@ def external_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
             lake.write(table, rows)
         loaded = load_external(lake, roster)
         features = external_columns(loaded)
-        lacking = {name: F.lit(None).cast(kind) for name, kind in shown.items() if name not in features}
+        lacking = {name: F.lit(None).cast(shown[name]) for name in shown if name not in features}
         return loaded.withColumns(lacking).select(
             F.lit(scenario).alias("scenario"),
             "outlet_id",
@@ -124,7 +124,7 @@ def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_outlet_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The other outlets within two kilometres, give or take 200 metres."""
     outlets = Network(spark, data_dir).located()
-    return count_neighbors(outlets, "outlet_id", {"approx_outlets_2km": 2.0}, tolerance_km=0.2)
+    return approximate_neighbors(outlets, "outlet_id", "approx_outlets_2km", 2.0, tolerance_km=0.2)
 
 
 def nearest_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:

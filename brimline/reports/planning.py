@@ -37,8 +37,13 @@ def territory_totals(potential: DataFrame) -> DataFrame:
         "potential_liters": F.sum(PREDICTION),
         "recent_liters": F.sum("txn_recent_6m_avg"),
     }
-    levels = {"distributor": F.col("distributor_id"), "province": F.col("province"), "network": "all"}
-    territories = as_rows({"territory_level": level, "territory": x} for level, x in levels.items())
+    territories = as_rows(
+        [
+            {"territory_level": "distributor", "territory": F.col("distributor_id")},
+            {"territory_level": "province", "territory": F.col("province")},
+            {"territory_level": "network", "territory": "all"},
+        ]
+    )
     return (
         potential.groupBy("distributor_id", "province")
         .agg(*[aggregate.alias(name) for name, aggregate in sums.items()])

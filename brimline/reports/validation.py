@@ -8,11 +8,13 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brimline.estimation.censored import visible_cap
 from brimline.estimation.rules import (
     MEAN_MONTH,
     P95,
     ConstraintRule,
     capacity_ceiling,
+    has_history,
     with_rule_estimates,
 )
 from brimline.features.calendar import seasonal_factor, with_month_ratings
@@ -43,7 +45,10 @@ def sweep_thresholds(
                 "total_m3_liters": F.coalesce(F.sum(liters), F.lit(0.0)),
             }
         )
-    both = {"if_constrained": capacity_ceiling(F.lit(True)), "if_free": capacity_ceiling(F.lit(False))}
+    both = {
+        "if_constrained": capacity_ceiling(F.lit(True)),
+        "if_free": capacity_ceiling(F.lit(False)),
+    }
     return features.withColumns(both).select(as_rows(outcomes))
 
 
@@ -55,7 +60,12 @@ def backtest_ceilings(
     history = describe_history(months.where(known), last_month=last_known_month)
     features = history.join(encode_attributes(outlets), "outlet_id").fillna(0)
     compared = months.where(~known).join(with_rule_estimates(features), "outlet_id")
-    ceilings = {"mean": MEAN_MONTH, "p95": P95, "m1_quantile": "m1_quantile", "m3_uplift": "m3_uplift"}
+    ceilings = {
+        "mean": MEAN_MONTH,
+        "p95": P95,
+        "m1_quantile": "m1_quantile",
+        "m3_uplift": "m3_uplift",
+    }
     return compared.select(
         as_rows(
             {
@@ -70,6 +80,22 @@ def backtest_ceilings(
     )
 
 
+def check_constraint_signals(months: DataFrame) -> DataFrame:
+    """For each combination of the two constraint signals, how many outlets really show a cap.
+
+    A steady outlet and a capped one both vary little; only the capped one has a plateau.
+    """
+    rule = ConstraintRule()
+    history = describe_history(months).fillna(0).where(has_history())
+    capped = visible_cap(F.col("volumes")).isNotNull()
+    signals = [rule.low_variation().alias("low_variation"), rule.flat_top().alias("flat_top")]
+    return history.groupBy(*signals).agg(
+        F.count("*").alias("outlets"),
+        F.count_if(capped).alias("outlets_with_plateau"),
+        F.avg(capped.cast("int")).alias("plateau_share"),
+    )
+
+
 def check_seasonal_factors(months: DataFrame, seasonality: DataFrame) -> DataFrame:
     """Each rating's assumed factor beside how much outlets bought in months with that rating.
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 
 class Field(NamedTuple):
-    """A data column: its raw type, its name in a CSV header, and its type if cleaning changes it."""
+    """A data column: its raw type, its name in a CSV header, and any other type once clean."""
 
     name: str
     type: str

@@ -25,6 +25,7 @@ from brimline.sources.files import Folder
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None"]
 CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _PARSERS = {"string": lambda text: text, "int": parse_int, "double": parse_double}
 
 
@@ -36,11 +37,11 @@ def read_lines(folder: Folder) -> DataFrame:
     """
     text = folder.spark.read.options(**CSV_FILES).text(folder.path)
     relative = F.substr(decoded_path(), F.lit(len(folder.absolute().rstrip("/")) + 2))
-    loose = [
-        F.when(relative.rlike(f"^({d.name}|{d.table})[^/]*$"), F.concat(F.lit(d.name + "/"), relative))
-        for d in DATASETS
+    homes = [
+        F.when(relative.rlike(f"^({dataset.name}|{dataset.table})[^/]*$"), dataset.name)
+        for dataset in DATASETS
     ]
-    return number_lines(with_origin(text), file_name=F.coalesce(*loose, relative))
+    return number_lines(with_origin(text), F.concat_ws("/", F.coalesce(*homes), relative))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def number_lines(scanned: DataFrame, file_name: Column) -> DataFrame:
     blocks = (
         lines.groupBy("path", "block")
         .agg(F.count("*").alias("size"), F.min("scan_no").alias("first"))
-        .select("path", "block", file_name.alias("file_name"), (before - F.col("first")).alias("shift"))
+        .withColumns({"file_name": file_name, "shift": before - F.col("first")})
         .withColumn("chosen", F.min("path").over(Window.partitionBy("file_name")))
     )
     numbered = Lookup.of(blocks, "path", "block").join(lines).where("path = chosen")
@@ -146,7 +147,7 @@ def audit_headers(lines: DataFrame) -> DataFrame:
 
 
 def _header() -> Column:
-    return csv_fields(F.regexp_replace("line_text", "^﻿", ""))
+    return csv_fields(F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", ""))
 
 
 def _is_data_line() -> Column:

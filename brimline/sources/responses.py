@@ -26,13 +26,12 @@ _WEATHER_BODY = """daily: struct<
 
 def element_copies(responses: DataFrame) -> DataFrame:
     """Every listed map element that has an identity and a position, with its list ``position``."""
-    listed = responses.where("http_status = 200").select(
-        "response_id", F.posexplode(_json_object(_MAP_BODY)["elements"]).alias("position", "element")
-    )
-    element, zero = F.col("element"), F.lit(0.0)
+    elements = F.posexplode(_json_object(_MAP_BODY)["elements"]).alias("position", "element")
+    listed = responses.where("http_status = 200").select("response_id", elements)
+    element = F.col("element")
     # Ways and relations have only a centre, and the service writes zero for "unknown".
     place = [
-        F.coalesce(F.nullif(element[axis], zero), F.nullif(element["center"][axis], zero)).alias(axis)
+        F.expr(f"coalesce(nullif(element.{axis}, 0), nullif(element.center.{axis}, 0)) AS {axis}")
         for axis in ("lat", "lon")
     ]
     return listed.select(
@@ -59,7 +58,7 @@ def map_elements(responses: DataFrame) -> DataFrame:
 
 
 def weather_answers(responses: DataFrame, period: tuple[date, date] = WEATHER_PERIOD) -> DataFrame:
-    """Each response for a real grid cell, whether it is ``usable``, and its ``days`` in the period."""
+    """Each response for a real grid cell: whether it is ``usable``, and the period's ``days``."""
     lat, lon = F.col("grid_lat"), F.col("grid_lon")
     answer = F.when(F.col("http_status") == 200, _json_object(_WEATHER_BODY))
     parsed = evaluate_once(responses.where(is_finite(lat) & is_finite(lon)), {"answer": answer})

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brimline.operators.frames import empty_frame, materialize, materialize_with
+from brimline.operators.frames import empty_frame, materialize_with
 from brimline.operators.lookup import Lookup
 from brimline.sources.files import Folder, Journal, MissingTable
 
@@ -130,7 +130,7 @@ class VersionedTable:
             placed = placed.hint("rebalance", _PART)
         placed.write.partitionBy(_PART).parquet((self.folder / "data" / write).path)
 
-        kept = {name: part for name, part in state.get("folders", {}).items() if part not in replaced}
+        kept = {name: n for name, n in state.get("folders", {}).items() if n not in replaced}
         batches = state.get("batches", []) + ([] if batch is None else [batch])
         folders = kept | self._parts_of(write)
         self._journal.record(

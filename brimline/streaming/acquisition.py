@@ -1,4 +1,4 @@
-"""Jobs over service responses as they are stored, so that a long acquisition can stop and resume."""
+"""Jobs over service responses as they are stored, so a long acquisition can stop and resume."""
 
 from __future__ import annotations
 
@@ -50,7 +50,8 @@ class PoiCounts(StreamJob):
 
         def packed(copies: DataFrame, name: str, sign: int) -> DataFrame:
             fields = [column for column in offered.columns if column not in ELEMENT_KEY]
-            return copies.select(*ELEMENT_KEY, F.struct(*fields, F.lit(sign).alias("sign")).alias(name))
+            copy = F.struct(*fields, F.lit(sign).alias("sign"))
+            return copies.select(*ELEMENT_KEY, copy.alias(name))
 
         # The structs begin with response and position, so the earlier copy compares as smaller.
         return materialize(
@@ -77,9 +78,9 @@ class WeatherCache(StreamJob):
         answers = summarize_answers(rows).distinct()
         if self.seen.exists():
             answers = answers.join(self.seen.read(), "response_id", "anti")
-        answers = materialize(answers)
+        answers = materialize(answers).withColumn("attempts", F.lit(1))
         # The cells go first: until the ids follow, a repeated batch finds the same new answers.
-        self.cells.merge(_best_per_cell(answers.withColumn("attempts", F.lit(1))), _best_per_cell, batch)
+        self.cells.merge(_best_per_cell(answers), _best_per_cell, batch)
         self.seen.append(answers.select("response_id"), batch)
 
     def read(self) -> DataFrame:

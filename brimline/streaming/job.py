@@ -41,7 +41,7 @@ class StreamJob(ABC):
     def start(
         self, landing: str, *, every: str | None = None, files_per_batch: int = 1_000
     ) -> StreamingQuery:
-        """Poll at an interval such as ``"5 minutes"``, or else stop once all files are processed."""
+        """Poll at an interval such as ``"5 minutes"``, or else stop once all files are done."""
         reader = self.folder.spark.readStream.options(
             recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
         )

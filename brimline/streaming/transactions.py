@@ -19,7 +19,7 @@ from brimline.features.history import (
     merge_totals,
     monthly_totals,
 )
-from brimline.features.matrix import encode_attributes
+from brimline.features.matrix import ATTRIBUTE_COLUMNS, encode_attributes
 from brimline.functions.dates import utc_date
 from brimline.operators.frames import materialize
 from brimline.operators.lookup import Lookup
@@ -85,7 +85,7 @@ class FileIntake(CheckedStreamJob):
         base_name = F.substring_index(delivery.decoded_path(), "/", -1)
         lines = delivery.number_lines(rows, F.concat(F.lit(f"{TRANSACTIONS.name}/"), base_name))
         if self.ledger.exists():
-            lines = Lookup.of(self.ledger.read().select("file_name"), "file_name").join(lines, "anti")
+            lines = Lookup.of_keys(self.ledger.read(), "file_name").join(lines, "anti")
         checked = check_records(delivery.split_records(lines), self.data)
         checked = replace(checked, rows=materialize(checked.rows))
         self.store.add(checked, batch)
@@ -136,7 +136,7 @@ class ConstraintWatch(CheckedStreamJob):
     @computed_once
     def attributes(self) -> DataFrame:
         outlets = encode_attributes(self.data.recipe(OUTLETS).kept())
-        return materialize(outlets.select("outlet_id", "outlet_size_encoded", "outlet_cooler_count"))
+        return materialize(outlets.select("outlet_id", *ATTRIBUTE_COLUMNS))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         totals, buckets = self.totals.stage(monthly_totals(self.clean(rows)))
@@ -171,7 +171,7 @@ class RejectRates(CheckedStreamJob):
         marked = self.data.distributors.mark(self.check(rows).rows, "known")
         single = marked.select(
             utc_date(F.col("received_at")).alias("received_day"),
-            F.when(F.col("known"), F.col("distributor_id")).otherwise("unknown").alias("distributor_id"),
+            F.expr("if(known, distributor_id, 'unknown') AS distributor_id"),
             F.lit(1).alias("total_rows"),
             F.col(CHECK_NO).isNotNull().cast("int").alias("rejected_rows"),
         )
@@ -199,16 +199,14 @@ class DuplicateWatch(StreamJob):
         content = TRANSACTIONS.columns
         rows = nans_to_null(rows, ["volume_liters", "total_bill_value"])
         rows = rows.select("row_id", *content, F.xxhash64(*content).alias("fingerprint"))
-        _, (marks, quarters) = concurrently(
+        rows, quarters = self.history.stage(rows)
+        _, arrived = concurrently(
             self.folder.spark,
             lambda: self.history.append(rows, batch),
-            lambda: self.history.stage(rows.select("fingerprint", "txn_year", "txn_month")),
+            lambda: Lookup.of_keys(rows, "fingerprint"),
         )
-        # Fingerprints narrow the search to a few rows; whole values then decide.
-        seen = self.history.read(quarters)
-        repeated = seen.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-        suspects = Lookup.of_keys(Lookup.of(repeated, "fingerprint").join(marks, "semi"), "fingerprint")
-        related = materialize(suspects.join(seen, "semi"))
+        # Fingerprints narrow the history down to about the batch; whole values then decide.
+        related = arrived.join(self.history.read(quarters), "semi")
         first = F.col("repeat")["first"]
         repeats = (
             repeated_keys(related, content, ["row_id"])

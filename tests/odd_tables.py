@@ -46,7 +46,7 @@ def _numbered(rows: Sequence[tuple]) -> list[tuple]:
     return [(3 * number + 1, *row) for number, row in enumerate(rows)][::-1]
 
 
-def _history(outlet: int, volumes: Mapping[int, float], distributor: str = "DIST_W_01") -> list[tuple]:
+def _history(outlet: int, volumes: dict[int, float], distributor: str = "DIST_W_01") -> list[tuple]:
     rows = []
     for index, volume in volumes.items():
         year, month = 2023 + (index - 1) // 12, (index - 1) % 12 + 1
@@ -92,7 +92,7 @@ def _file(name: str, *lines: str, first: int = 1) -> list[tuple]:
 
 OUTLETS = [
     ("OUT_00001", "Small", "Grocery", 0, EARLY),
-    ("\tOUT_00002 ", " extra LARGE\n", "Grocry ", 20, EARLY),
+    ("\tOUT_00002\u00a0", " extra LARGE\n", "Grocry ", 20, EARLY),
     ("OUT_00003", None, "Grocery", None, EARLY),
     ("OUT_00004", "Large", "Bakry", 4, EARLY),
     ("OUT_00005", None, None, 2, EARLY),
@@ -140,8 +140,9 @@ TRANSACTIONS = [
     _sale(received=datetime(2024, 4, 16, tzinfo=UTC)),
     _sale(sku="SKU_99", received=datetime(2024, 4, 15, 23, 59, 59, tzinfo=UTC)),
     _sale(sku="SKU_49", received=datetime(2026, 1, 1, tzinfo=UTC)),
-    _sale(outlet="　OUT_00001\n", distributor=" DIST_W_01", sku="SKU_00\u0085"),
-    *[_sale(outlet=text) for text in (None, None, "", " ", "NaN", " nan ", "out_00001", "OUT_77777")],
+    _sale(outlet="\u3000OUT_00001\n", distributor=" DIST_W_01", sku="SKU_00\u0085"),
+    *[_sale(outlet=text) for text in (None, None, "", " ", "NaN", " nan ")],
+    *[_sale(outlet=text) for text in ("out_00001", "OUT_77777")],
     _sale(outlet="OUT_" + "9" * 3000),
     *[_sale(sku=text) for text in ("SKU_1", "SKU_001", None)],
     *[_sale(distributor=text) for text in ("dist_w_01", None)],
@@ -176,15 +177,14 @@ HOLIDAYS = [
     ("2025-01-13", "Full Moon", "poya day"),
     ("2024-03-10T02:30:00Z", "Clock Change", "Trade"),
     ("2025-02-01", "Harvest", "Bank"),
-    *[
-        (text, "Unreadable", "Bank")
-        for text in ("2023-02-29", "13/1/2024", "2024-1-5", " 2024-01-05", "2024-01-05T24:00:00Z", None)
-    ],
-    ("2024-01-09", " ", "nAn"),
+    *[(text, "Impossible", "Bank") for text in ("2023-02-29", "13/1/2024", "2024-01-05T24:00:00Z")],
+    *[(text, "Unreadable", "Bank") for text in ("2024-1-5", " 2024-01-05", None)],
+    ("2024-01-09", "\u00a0", "nAn"),
 ]
 _SCHOOL = _element(1, 7.126, 80.001, amenity="school", name='A "quoted"\nname')
 POI_RESPONSES = [
-    (9, LATE, 200, _map(_element(1, 9.899, 81.999, shop="moved"), _element(2, 7.14, 80.0, amenity="atm"))),
+    (9, LATE, 200, _map(_element(1, 9.899, 81.999, shop="moved"))),
+    (8, LATE, 200, _map(_element(2, 7.14, 80.0, amenity="atm"))),
     (4, EARLY, 200, _map(_SCHOOL, _element(1, 8.0, 81.0, tourism="later in the list"), None)),
     (4, EARLY, 200, _map(_SCHOOL, _element(1, 8.0, 81.0, tourism="later in the list"), None)),
     (
@@ -198,7 +198,7 @@ POI_RESPONSES = [
             _element(5, 7.13, 80.0, amenity="driving_school", highway="bus_stop\n"),
             _element(6, -33.9, -179.99, highway="bus_stop"),
             _element(None, 7.1, 80.0, shop="no id"),
-            {"type": "way", "id": 1, "lat": 7.2, "center": {"lat": 1, "lon": 80.3}, "tags": {"shop": "no"}},
+            _element(1, 7.2, None, shop="no") | {"type": "way", "center": {"lat": 1, "lon": 80.3}},
             {"type": "relation", "id": 2**62, "center": {"lat": 9.91, "lon": 82}},
         ),
     ),
@@ -228,7 +228,7 @@ GOOD_LINE = "OUT_00001,2024,3,DIST_W_01,SKU_01,12.5,900"
 EXTRACT_LINES = [
     *_file(
         "transactions/plain.csv",
-        "﻿" + HEADER,
+        "\ufeff" + HEADER,
         GOOD_LINE,
         GOOD_LINE,
         "",
@@ -239,16 +239,17 @@ EXTRACT_LINES = [
         "OUT_00001,2024",
         GOOD_LINE + ",surplus,",
     ),
-    *_file("transactions/plain.csv", "﻿" + HEADER, GOOD_LINE),
+    *_file("transactions/plain.csv", "\ufeff" + HEADER, GOOD_LINE),
     *_file(
         "transactions/re ordered+100%.csv",
-        '"Year",Note,SKU_ID,Outlet_ID,Month,Volume_Liters,Distributor_ID,Total_Bill_Value,Year,Note',
+        '"Year",Note,SKU_ID,Outlet_ID,Month,Volume_Liters,Distributor_ID,Total_Bill_Value,'
+        "Year,Note",
         '2025,"a, ""b""",SKU_03,"OUT_00003",1,2,DIST_S_01,3,1999,""',
     ),
     *_file("transactions/renamed.csv", HEADER.replace("Total_Bill_Value", "bill "), GOOD_LINE),
     *_file("transactions/header_only.csv", HEADER),
     *_file("transactions/no_header.csv", GOOD_LINE, first=5),
-    *_file("seasonality/one.csv", "Distributor_ID,Year,Month,Seasonality_Index", "DIST_W_01,2024,1,NA"),
+    *_file("seasonality/a.csv", "Distributor_ID,Year,Month,Seasonality_Index", "D,2024,1,NA"),
     *_file("notes/readme.csv", "not", "data"),
     *_file("transactions", HEADER, GOOD_LINE),
 ]

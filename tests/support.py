@@ -36,11 +36,12 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     """Both have the same columns and rows, in any row order, up to floating-point noise."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names, (actual.schema, expected.schema)
-    assert [f.type.id for f in actual.schema] == [f.type.id for f in expected.schema], expected.schema
+    kinds = [[field.type.id for field in table.schema] for table in (actual, expected)]
+    assert kinds[0] == kinds[1], (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        wrong = {name: (ours[name], theirs[name]) for name in ours if not _same(ours[name], theirs[name])}
-        assert not wrong, f"{wrong} in {ours}"
+        wrong = {name: theirs[name] for name in ours if not _same(ours[name], theirs[name])}
+        assert not wrong, f"expected {wrong} in {ours}"
 
 
 def by_key(rows: DataFrame, key: str, value: str | None = None) -> dict:

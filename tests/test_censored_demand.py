@@ -34,10 +34,14 @@ def simulated(spark):
         | dict.fromkeys(constant, 0)
     )
     months = pd.DataFrame(
-        {"outlet_id": ids.repeat(36), "time_idx": np.tile(month, OUTLETS), "monthly_volume": bought.ravel()}
-    )[36 * NEW_OUTLETS :].assign(
-        txn_year=lambda m: 2023 + (m.time_idx - 1) // 12, txn_month=lambda m: (m.time_idx - 1) % 12 + 1
-    )
+        {
+            "outlet_id": ids.repeat(36),
+            "txn_year": np.tile(2023 + (month - 1) // 12, OUTLETS),
+            "txn_month": np.tile((month - 1) % 12 + 1, OUTLETS),
+            "time_idx": np.tile(month, OUTLETS),
+            "monthly_volume": bought.ravel(),
+        }
+    )[36 * NEW_OUTLETS :]
     ratings = [("D", year, 1, "Favorable") for year in (2023, 2024, 2025)]
     histories = demand_histories(
         spark.createDataFrame(features),

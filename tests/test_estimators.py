@@ -76,7 +76,8 @@ def test_capacity_uplift_is_bounded(spark):
 
 
 def test_peer_frontier(spark):
-    rows = spark.createDataFrame([(None, 10.0 * n) for n in range(1, 10)], f"peers int, {rules.P95} double")
+    one_group = [(None, 10.0 * n) for n in range(1, 10)]
+    rows = spark.createDataFrame(one_group, f"peers int, {rules.P95} double")
     lifted = by_key(with_peer_frontier(rows, "peers"), rules.P95, "m2_peer")
     assert [lifted[p95] for p95 in sorted(lifted)] == pytest.approx([70] * 7 + [82, 90])
 

@@ -5,6 +5,7 @@ import io
 import random
 import sys
 from datetime import UTC, date, datetime
+from functools import partial
 
 import numpy as np
 import pytest
@@ -20,16 +21,16 @@ def evaluate(spark, expression, values, kind="string"):
 
 def test_strip_removes_all_unicode_white_space_and_nothing_else(spark):
     # Python also counts the four ASCII separator controls as space; Unicode does not.
-    spaces = [c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f"]
+    spaces = set(filter(str.isspace, map(chr, range(sys.maxunicode)))) - set("\x1c\x1d\x1e\x1f")
     padded = [f"{space}a b{space}" for space in spaces]
     assert evaluate(spark, text.strip, padded) == ["a b"] * len(spaces)
-    untouched = [None, "", "é", "~x~", "​x", "\x1cx"]
+    untouched = [None, "", "é", "~x~", "\u200bx", "\x1cx"]
     assert evaluate(spark, text.strip, untouched) == untouched
 
 
 def test_missing_text(spark):
-    cases = {None: True, "": True, " \xa0": True, "NaN": True, " nan": False, "nano": False, "é": False}
-    assert evaluate(spark, text.is_missing_text, cases) == list(cases.values())
+    assert evaluate(spark, text.is_missing_text, [None, "", " \xa0", "NaN"]) == [True] * 4
+    assert evaluate(spark, text.is_missing_text, [" nan", "nano", "é"]) == [False] * 3
 
 
 def test_matches_needs_the_whole_value(spark):
@@ -40,10 +41,9 @@ def test_matches_needs_the_whole_value(spark):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_csv_fields_undo_pythons_csv_writer(spark, quoting):
     chance = random.Random(1)
-    records = [
-        ["".join(chance.choices('a,," é', k=chance.randrange(5))) for _ in range(chance.randint(1, 6))]
-        for _ in range(500)
-    ] + [['",' * 50_000, "after a very long value"]]
+    values = ["".join(chance.choices('a,," é', k=chance.randrange(5))) for _ in range(300)]
+    records = [chance.choices(values, k=chance.randint(1, 6)) for _ in range(500)]
+    records.append(['",' * 50_000, "after a very long value"])
     written = io.StringIO()
     csv.writer(written, quoting=quoting).writerows(records)
     assert evaluate(spark, text.csv_fields, written.getvalue().splitlines()) == records
@@ -83,18 +83,19 @@ def test_dates_are_read_as_utc_in_exactly_three_forms(spark):
 
 def test_one_degree_on_the_equator_and_half_the_globe(spark):
     zero = F.lit(0.0)
-    found = evaluate(spark, lambda lon: geo.haversine_km(zero, zero, zero, lon), [1.0, 180.0], "double")
+    from_origin = partial(geo.haversine_km, zero, zero, zero)
+    found = evaluate(spark, from_origin, [1.0, 180.0], "double")
     assert found == pytest.approx([111.194927, 20015.086796])
 
 
 def test_grid_cells_take_halves_to_even(spark):
-    cells = evaluate(spark, lambda v: geo.grid_cell(v, v)["cell_lat"], [7.125, 7.375, 1e300], "double")
+    latitudes = [7.125, 7.375, 1e300]
+    cells = evaluate(spark, lambda v: geo.grid_cell(v, v)["cell_lat"], latitudes, "double")
     assert cells == [142, 148, None]
 
 
 def test_flags_are_named_plainly_and_never_null(spark):
     flags = categories.flag_names("in_", ["North-Western"])
-    found = evaluate(
-        spark, lambda v: categories.one_hot(v, flags)["in_north_western"], ["North-Western", "x", None]
-    )
+    values = ["North-Western", "x", None]
+    found = evaluate(spark, lambda v: categories.one_hot(v, flags)["in_north_western"], values)
     assert found == [True, False, False]

@@ -33,7 +33,8 @@ def no_roster(odd_data):
 def test_a_file_loaded_again_replaces_its_rows_on_both_sides(spark, odd_data, folder):
     first = delivered(spark, fixed=["broken", GOOD_LINE], emptied=[GOOD_LINE], kept=["broken"])
     load_delivery(first, odd_data, folder)
-    store = load_delivery(delivered(spark, fixed=[GOOD_LINE], emptied=[], new=[GOOD_LINE]), odd_data, folder)
+    second = delivered(spark, fixed=[GOOD_LINE], emptied=[], new=[GOOD_LINE])
+    store = load_delivery(second, odd_data, folder)
 
     assert by_key(store.silver.read(), "file_name", "line_no") == {
         "transactions/fixed.csv": 2,
@@ -52,7 +53,7 @@ def test_a_file_can_be_reloaded_after_its_rows_were_released(spark, odd_data, no
     assert load_delivery(lines, odd_data, folder).read().count() == 3
 
 
-def test_a_stopped_replay_is_completed_and_another_changes_nothing(odd_dir, odd_data, no_roster, folder):
+def test_a_stopped_replay_is_completed_just_once(odd_dir, odd_data, no_roster, folder):
     store = TransactionStore(folder)
     store.add(no_roster.recipe(TRANSACTIONS).checked(), batch=1)
     with stopping_before("quarantine"), pytest.raises(Stopped):
@@ -68,9 +69,8 @@ def test_a_stopped_replay_is_completed_and_another_changes_nothing(odd_dir, odd_
 
 def test_a_stopped_and_repeated_refresh_counts_its_load_once(odd_dir, odd_data, folder):
     table, raw = FeatureTable(folder), odd_data.read(TRANSACTIONS)
-    first, second = (
-        odd_data.recipe(TRANSACTIONS, raw.where(f"row_id % 2 = {half}")).checked() for half in (0, 1)
-    )
+    halves = [raw.where(f"row_id % 2 = {half}") for half in (0, 1)]
+    first, second = (odd_data.recipe(TRANSACTIONS, rows).checked() for rows in halves)
     table.refresh(first, 1)
     with stopping_before("features"), pytest.raises(Stopped):
         table.refresh(second, 2)

@@ -20,7 +20,8 @@ SMALL_MODEL = BoostingSettings(trees=6, learning_rate=0.3)
 
 @pytest.fixture(scope="module")
 def features(spark):
-    return materialize(spark.createDataFrame(run_sql(sql.statement("feature_matrix"), data_dir("sf0.01"))))
+    matrix = run_sql(sql.statement("feature_matrix"), data_dir("sf0.01"))
+    return materialize(spark.createDataFrame(matrix))
 
 
 @pytest.fixture(scope="module")
@@ -42,17 +43,19 @@ def assert_converged(groups, points):
     """Every outlet is nearest to the mean of its own cluster, at the reported distance."""
     clusters = groups.peer_cluster.to_numpy()
     means = [points[clusters == cluster].mean(axis=0) for cluster in np.unique(clusters)]
-    assert groups.distance_sq.tolist() == pytest.approx(squared_distances(points, means).min(axis=1))
+    to_nearest_mean = squared_distances(points, means).min(axis=1)
+    assert groups.distance_sq.tolist() == pytest.approx(to_nearest_mean)
 
 
 def test_stable_groups_equal_plain_kmeans_from_the_largest_segments(stable, points):
     flags = np.column_stack([stable[list(TYPE_FLAGS)], np.ones(len(stable))])
     segments = flags.argmax(axis=1) * 10 + stable.outlet_size_encoded.to_numpy()
-    largest = sorted(set(segments), key=lambda segment: (-(segments == segment).sum(), segment))[:20]
-    centres = [points[segments == segment].mean(axis=0) for segment in largest]
+    ranked = sorted(set(segments), key=lambda segment: (-(segments == segment).sum(), segment))
+    centres = [points[segments == segment].mean(axis=0) for segment in ranked[:20]]
     for _ in range(300):
         nearest = squared_distances(points, centres).argmin(axis=1)
-        centres = [points[nearest == n].mean(axis=0) if n in nearest else c for n, c in enumerate(centres)]
+        for cluster in set(nearest):
+            centres[cluster] = points[nearest == cluster].mean(axis=0)
     assert stable.peer_cluster.tolist() == nearest.tolist()
     assert_converged(stable, points)
 
@@ -123,7 +126,7 @@ def test_with_nothing_to_train_on_the_ceiling_is_the_own_p95(spark, features, fo
     path = (folder / "model").path
     CeilingModel.fit(features, F.lit(False)).save(path)
     model = CeilingModel.load(path)
-    assert model.ceilings(features).where(~F.col("ml_prediction").eqNullSafe(F.col(P95))).count() == 0
+    assert model.ceilings(features).where(f"NOT ml_prediction <=> {P95}").count() == 0
     assert model.top_inputs(spark).count() == 0
 
 

@@ -56,7 +56,7 @@ def test_neighbor_counts(spark, limits):
 
 
 def test_approximate_counts_stay_within_their_tolerance(spark):
-    counts = proximity.count_neighbors(as_frame(spark, POINTS), "id", {"n": 2.0}, tolerance_km=0.2)
+    counts = proximity.approximate_neighbors(as_frame(spark, POINTS), "id", "n", 2.0, 0.2)
     found = np.array(in_order(counts, "n"))
     assert ((BETWEEN <= 1.8).sum(axis=1) <= found).all()
     assert (found <= (BETWEEN <= 2.2).sum(axis=1)).all()
@@ -65,7 +65,8 @@ def test_approximate_counts_stay_within_their_tolerance(spark):
 def test_planar_counts_are_strict_to_the_last_bit(spark):
     lattice = np.array([(7 + 0.006 * a, 80 + 0.006 * b) for a in range(14) for b in range(14)])
     gaps = np.sqrt(((lattice[:, None] - lattice[None]) ** 2).sum(axis=2))
-    counts = proximity.count_planar_neighbors(as_frame(spark, lattice), "id", "n", 0.018, leaf_size=4)
+    points = as_frame(spark, lattice)
+    counts = proximity.count_planar_neighbors(points, "id", "n", 0.018, leaf_size=4)
     assert in_order(counts, "n") == ((gaps < 0.018).sum(axis=1) - 1).tolist()
 
 
@@ -87,7 +88,8 @@ def test_nearest_other_has_no_radius_limit(spark, limits):
 
 @pytest.mark.parametrize(("points", "expected"), [([], []), ([(7.0, 80.0)], [None])])
 def test_nobody_else_to_be_near(spark, points, expected):
-    assert in_order(proximity.nearest_other(as_frame(spark, points), "id"), "distance_km") == expected
+    nearest = proximity.nearest_other(as_frame(spark, points), "id")
+    assert in_order(nearest, "distance_km") == expected
 
 
 def test_nearest_of_each_kind_skips_kinds_without_targets(spark):
@@ -104,14 +106,16 @@ def test_nearest_of_each_kind_skips_kinds_without_targets(spark):
 
 
 def test_each_close_pair_is_listed_once(spark):
-    pairs = sorted(proximity.close_pairs(as_frame(spark, POINTS), "id", 0.5, block_size=16).collect())
+    found = proximity.close_pairs(as_frame(spark, POINTS), "id", 0.5, block_size=16)
+    pairs = sorted(found.collect())
     first, second = np.nonzero(np.triu(BETWEEN <= 0.5))
     assert [pair[:2] for pair in pairs] == list(zip(first, second))
     assert np.allclose([pair[2] for pair in pairs], BETWEEN[first, second], rtol=0, atol=1e-9)
 
 
 def test_reached_points(spark):
-    marked = proximity.mark_reached(as_frame(spark, POINTS), as_frame(spark, TARGETS), 0.3, "hit", ["id"])
+    points, targets = as_frame(spark, POINTS), as_frame(spark, TARGETS)
+    marked = proximity.mark_reached(points, targets, 0.3, "hit", ["id"])
     assert in_order(marked, "hit") == (TO_TARGETS <= 0.3).any(axis=1).tolist()
 
 
@@ -124,14 +128,14 @@ def test_chains_equal_a_flood_fill(spark):
     while not np.array_equal(expected, previous):
         previous, expected = expected, np.where(linked, expected, len(points)).min(axis=1)
 
-    found = chain_points(as_frame(spark, points), "id", 0.5, leaf_size=LEAF).orderBy("id").toPandas()
+    groups = chain_points(as_frame(spark, points), "id", 0.5, leaf_size=LEAF)
+    found = groups.orderBy("id").toPandas()
     assert found["group_id"].tolist() == expected.tolist()
     assert found["group_size"].tolist() == np.bincount(expected)[expected].tolist()
 
 
 def test_no_cell_of_the_tree_holds_more_than_a_leaf(spark):
     tree = proximity.range_tree(proximity.on_sphere(as_frame(spark, POINTS)), 2.0, leaf_size=LEAF)
-    cells = tree.positions.table.groupBy("cell").agg(F.count("*").alias("n"), F.sum("points").alias("p"))
-    largest, points = cells.agg(F.max("n"), F.sum("p")).first()
-    assert largest <= LEAF
-    assert points == len(POINTS)
+    positions = tree.positions.table
+    assert positions.groupBy("cell").count().agg(F.max("count")).first()[0] <= LEAF
+    assert positions.agg(F.sum("points")).first()[0] == len(POINTS)

@@ -39,7 +39,8 @@ def test_an_unknown_policy_is_refused():
 
 
 def test_required_names_every_missing_column(spark):
-    rows = spark.createDataFrame([(1, "x", 1.0), (2, " ", NAN), (3, "x", None)], "row int, a string, b double")
+    values = [(1, "x", 1.0), (2, " ", NAN), (3, "x", None)]
+    rows = spark.createDataFrame(values, "row int, a string, b double")
     expected = {2: "Null/empty in: ['a', 'b']", 3: "Null/empty in: ['b']"}
     assert reasons(rows, quality.Required(["a", "b"])) == expected
 
@@ -58,7 +59,8 @@ def test_bounds_are_inclusive_and_gaps_pass(spark):
 
 
 def test_a_rule_that_cannot_be_decided_fails(spark):
-    found = reasons(numbered(spark, [1, 0, None], "int"), quality.Satisfies(F.col("value") > 0, "Low"))
+    rows = numbered(spark, [1, 0, None], "int")
+    found = reasons(rows, quality.Satisfies(F.col("value") > 0, "Low"))
     assert found == dict.fromkeys([2, 3], "Consistency: Low")
 
 
@@ -71,7 +73,11 @@ def test_outliers(spark, exact):
 
 def test_later_checks_see_only_survivors(spark):
     rows = numbered(spark, [-900, -900, -900, 1, 1, 1, 1, 2, 3, 4, 100], "int")
-    checks = [quality.InRange("value", 0), quality.Unique(["value"], ["row"]), quality.NoOutliers("value")]
+    checks = [
+        quality.InRange("value", 0),
+        quality.Unique(["value"], ["row"]),
+        quality.NoOutliers("value"),
+    ]
     assert reasons(rows, *checks)[11] == "IQR outlier: value outside [-4.00, 10.00]"
     assert apply_checks(rows, checks).funnel().collect() == [
         (1, "range", 11, 3, 8),

@@ -30,7 +30,8 @@ def rows(spark, groups):
     values = pd.concat(pd.DataFrame({"name": name, "value": x}) for name, x in groups.items())
     gaps = [("three", None), ("three", float("nan")), ("only gaps", None)]
     schema = "name string, value double"
-    return materialize(spark.createDataFrame(values, schema).union(spark.createDataFrame(gaps, schema)))
+    parts = [spark.createDataFrame(part, schema) for part in (values, gaps)]
+    return materialize(parts[0].union(parts[1]))
 
 
 @pytest.mark.parametrize("way", WAYS)

@@ -21,7 +21,8 @@ def answers(request, spark, odd_dir):
         folder = odd_dir if tables == "odd" else data_dir(tables)
         return all_queries()[name](spark, folder).toArrow(), run_sql(sql.statement(name), folder)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(case["name"], case["tables"]): pool.submit(answer, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

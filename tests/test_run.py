@@ -53,23 +53,25 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, odd_dir, lak
 def test_a_learned_run_blends_its_methods_and_a_failed_gate_exits_with_1(odd_dir, lake, caplog):
     assert command("run", "--trees=2", "--peer-groups=3", input=odd_dir, lake=lake.root) == 1
     assert "Check id_format failed" in caplog.text
-    for title in ("Failures per check", "Training on", "Percentiles", "Re-injected 5", "First predictions"):
+    for title in ("Failures per check", "Training on", "Percentiles", "Re-injected 5", "First"):
         assert title in caplog.text
 
     analysis = lake.read(ANALYSIS).join(lake.read(MODEL_READY), "outlet_id").collect()
     exported = by_key(lake.read_csv(PREDICTIONS), "outlet_id", PREDICTION)
     assert (len(analysis), len(exported)) == (9, 14)
     for row in analysis:
-        blend = sum(row[name] * weights[row.is_constrained] for name, weights in METHOD_WEIGHTS.items())
+        blend = sum(row[name] * METHOD_WEIGHTS[name][row.is_constrained] for name in METHOD_WEIGHTS)
         january = max(blend * row.dist_seasonality_jan_encoded, row.txn_avg_monthly_volume)
-        assert float(exported[row.outlet_id]) == row[PREDICTION] == pytest.approx(january, abs=0.005)
+        assert row[PREDICTION] == pytest.approx(january, abs=0.005)
+        assert row[PREDICTION] == float(exported[row.outlet_id])
         assert min(row.m2_peer, row.m4_ml_ceiling) >= row.txn_p95_monthly_volume
 
 
 def test_a_run_from_csv_files_alone_passes_the_gate(tmp_path, lake):
-    sales = [(f"OUT_0000{n}", 2025, m, "DIST_W_02", "SKU_01", 90 * n + m, 5) for n in (1, 2) for m in (1, 2)]
+    outlets = [("OUT_00001", "Small", "Kiosk", 1), ("OUT_00002", "NA", "Kiosk", "2.0")]
+    sales = [(f"OUT_0000{n % 2 + 1}", 2025, n, "DIST_W_02", "SKU_01", 90 * n, 5) for n in (1, 2, 3)]
     files = {
-        "outlet_master.csv": [("OUT_00001", "Small", "Kiosk", 1), ("OUT_00002", "NA", "Kiosk", "2.0")] * 2,
+        "outlet_master.csv": outlets * 2,
         "outlet_coordinates/west.csv": [("OUT_00001", 7.0, 80.0), ("OUT_00002", 80.0, 7.001)],
         "transactions_2025.csv": [*sales, ("OUT_00001", "last year")],
     }
@@ -101,7 +103,8 @@ def test_a_stage_without_its_input_exits_with_2(odd_dir, lake, caplog, stage, ta
 def test_a_clean_rerun_leaves_no_earlier_rejects(odd_data, lake):
     build_silver(odd_data, lake, [HOLIDAYS])
     assert read_quarantine(lake, [HOLIDAYS]).count() > 0
-    tidy = RawData(lambda dataset: odd_data.read(dataset).where("row_id = 1"), odd_data.distributor_table)
+    good_rows = odd_data.read(HOLIDAYS).where("row_id = 1")
+    tidy = RawData(lambda dataset: good_rows, odd_data.distributor_table)
     build_silver(tidy, lake, [HOLIDAYS])
     assert read_quarantine(lake, [HOLIDAYS]).count() == 0
 

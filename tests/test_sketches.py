@@ -61,8 +61,9 @@ def test_active_outlets(spark, tables):
     found = reports.approx_active_outlets(spark, tables).collect()
     assert len(found) == len(truth)
     for distributor, period, rows, outlets in found:
-        assert rows == truth.loc[(distributor, period), "size"]
-        assert outlets == pytest.approx(truth.loc[(distributor, period), "nunique"], rel=0.05, abs=2)
+        true_rows, true_outlets = truth.loc[(distributor, period)]
+        assert rows == true_rows
+        assert outlets == pytest.approx(true_outlets, rel=0.05, abs=2)
 
 
 def test_peer_frontier(spark, tables):

@@ -14,6 +14,11 @@ from tests import odd_tables
 from tests.odd_tables import GOOD_LINE, HEADER
 from tests.support import assert_same_table, by_key, run_sql, stopping_before
 
+
+def poi_counts(folder, data):
+    return acquisition.PoiCounts(folder, located(data.recipe(COORDINATES).kept()))
+
+
 # The SQL that states a job's result, how to make the job, and the table that it commits last.
 JOBS = {
     "clean_transactions": (transactions.TransactionRouter, "quarantine"),
@@ -22,10 +27,7 @@ JOBS = {
     "daily_reject_rates": (transactions.RejectRates, "reject_rates"),
     "resent_transactions": (lambda folder, data: transactions.DuplicateWatch(folder), "repeats"),
     "weather_cache": (lambda folder, data: acquisition.WeatherCache(folder), "seen_responses"),
-    "poi_radius_counts": (
-        lambda folder, data: acquisition.PoiCounts(folder, located(data.recipe(COORDINATES).kept())),
-        "elements",
-    ),
+    "poi_radius_counts": (poi_counts, "elements"),
 }
 
 
