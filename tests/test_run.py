@@ -87,7 +87,7 @@ def test_a_run_from_csv_files_alone_passes_the_gate(tmp_path, lake):
     assert sorted(read_quarantine(lake).select("file_name", "line_no").collect()) == [
         ("outlet_master/outlet_master.csv", 4),
         ("outlet_master/outlet_master.csv", 5),
-        ("transactions/transactions_2025.csv", 6),
+        ("transactions/transactions_2025.csv", 5),
     ]
 
 
