@@ -142,7 +142,7 @@ class CellTree:
             parts = [F.coalesce("part", F.when(F.col("distance") <= radii[-1], part)).alias("part")]
 
         # A query has one row per cell that is still open, and its sums so far in a row without one.
-        rows = self._cells_in_reach(queries, radii[-1])
+        rows = self._cells_in_reach(queries.select(key, *AXES), radii[-1])
         rows = rows.selectExpr("*", "NULL AS part", *[f"0L AS _{name}" for name in sums])
         for boxes in self.boxes:
             rows = (
