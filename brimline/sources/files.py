@@ -40,6 +40,11 @@ class Folder:
         system, path = self._resolve()
         return system.makeQualified(path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full path with its scheme, for readers other than Spark."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def size_bytes(self) -> int:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
@@ -61,11 +66,14 @@ class Folder:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a file that does not exist yet."""
         system, path = self._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(content)
         finally:
             stream.close()
 
@@ -81,13 +89,28 @@ class Journal:
     folder: Folder
 
     def latest(self) -> dict[str, Any]:
-        """The last recorded state, which is empty before the first."""
-        names = self.folder.children()
-        return json.loads((self.folder / names[-1]).read_text()) if names else {}
+        """The last recorded state, which is empty before the first.
+
+        Versions have no gaps, so the last is found by bisection and the folder is never listed.
+        """
+        present, absent = 0, 1
+        while self._file(absent).exists():
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._file(middle).exists() else (present, middle)
+        return self.at(present) if present else {}
+
+    def at(self, version: int) -> dict[str, Any]:
+        """The state that was recorded as ``version``, counting from 1."""
+        return json.loads(self._file(version).read_text())
 
     def record(self, state: dict[str, Any]) -> None:
         """Store ``state`` as the successor of the version that it was read from."""
         version = state.get("version", 0) + 1
         draft = self.folder / f"_{uuid.uuid4().hex}"
         draft.write_text(json.dumps(state | {"version": version}))
-        draft.move_to(self.folder / f"{version:010d}.json")
+        draft.move_to(self._file(version))
+
+    def _file(self, version: int) -> Folder:
+        return self.folder / f"{version:010d}.json"
