@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Mapping
@@ -15,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from brimline.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _checkpoint_lock = threading.Lock()
@@ -37,6 +36,8 @@ BROADCAST_BYTES = Limit("spark.brimline.broadcastBytes", 64 * 1024 * 1024)
 ROWS_PER_KEY = Limit("spark.brimline.rowsPerKey", 500_000)
 # The most values that one task may buffer for an exact quantile.
 QUANTILE_BUFFER = Limit("spark.brimline.quantileBuffer", 100_000)
+# About how many outlets share one partition of a new incrementally updated table.
+OUTLETS_PER_BUCKET = Limit("spark.brimline.outletsPerBucket", 1_000)
 
 
 def build_session(
@@ -61,19 +62,14 @@ def build_session(
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, registered on first use.
 
-    Only a local session may go without the setting. It gets a temporary folder that lasts as
-    long as the process; on a cluster, such a folder would vanish with its executor.
+    Spark deletes a checkpoint once nothing refers to it. The rest is left to whoever named the
+    folder, and can go when the application has ended. Without the setting, a new folder on the
+    default file system is used and is deleted at exit. On a cluster, that must not be a local disk.
     """
     context = spark.sparkContext
     with _checkpoint_lock:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder:
-                if not context.master.startswith("local"):
-                    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors share")
-                folder = tempfile.mkdtemp(prefix="brimline-")
-                atexit.register(shutil.rmtree, folder, ignore_errors=True)
-            context.setCheckpointDir(folder)
+            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _own_folder(spark))
         return context.getCheckpointDir()
 
 
@@ -104,6 +100,15 @@ def computed_once(method: Callable[[Any], Any]) -> property:
     return property(get, doc=method.__doc__)
 
 
+def _own_folder(spark: SparkSession) -> str:
+    folder = Folder.temporary(spark) / f"brimline-{uuid.uuid4().hex}"
+    is_one_machine = spark.sparkContext.master.partition("[")[0] == "local"
+    if folder.uri().startswith("file:") and not is_one_machine:
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors share")
+    folder.create_until_exit()
+    return folder.path
+
+
 def _inheriting_job_group(spark: SparkSession, step: Callable[[], Any]) -> Callable[[], Any]:
     # Without pinned threads PySpark hands back its argument in place of a decorator.
     decorate = inheritable_thread_target(spark)

@@ -21,6 +21,11 @@ class Folder:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Folder:
+        """The default file system's place for temporary data, which ``hadoop.tmp.dir`` names."""
+        return cls(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -49,6 +54,13 @@ class Folder:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
+    def create_until_exit(self) -> None:
+        """Make a new folder that is deleted when the application ends."""
+        system, path = self._resolve()
+        if system.exists(path) or not system.mkdirs(path):
+            raise FileExistsError(f"Could not make {self.path}")
+        system.deleteOnExit(path)
+
     def move_to(self, target: Folder) -> None:
         """Rename this path. An existing target is an error and is left alone."""
         system, path = self._resolve()

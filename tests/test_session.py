@@ -1,11 +1,12 @@
 """Where lineage is cut, and how steps run side by side."""
 
 from types import SimpleNamespace
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from brimline.session import checkpoint_folder, computed_once, concurrently
+from brimline.sources.files import Folder
 
 
 def cluster_session(settings):
@@ -19,9 +20,15 @@ def test_a_cluster_uses_the_folder_that_it_names():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_folder(cluster_session({}))
+def test_a_cluster_never_falls_back_to_a_local_folder(spark):
+    with patch.object(Folder, "temporary", return_value=Folder(spark, "file:///tmp")):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            checkpoint_folder(cluster_session({}))
+
+
+def test_an_existing_folder_is_never_marked_for_deletion(folder):
+    with pytest.raises(FileExistsError):
+        folder.create_until_exit()
 
 
 def test_concurrent_steps_share_one_computation(spark):
