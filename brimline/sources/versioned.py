@@ -4,6 +4,9 @@ Plain Parquet cannot be updated in place without a moment in which it is unreada
 writes new folders, for the partitions that it touches only, and then records the list of live
 folders in a journal. Until then readers see the earlier table. A change that names a ``batch``
 is skipped if that batch is already in, which makes retries safe. There is one writer at a time.
+
+A commit costs the same at any age: numbered batches are kept as ranges, and a long list of folders
+is sealed, that is, left in the version that holds it and only referred to from then on.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +25,7 @@ from brimline.operators.lookup import Lookup
 from brimline.sources.files import Folder, Journal, MissingTable
 
 _PART = "part"
+_FOLDERS_PER_VERSION = 1_000
 
 
 def hash_bucket(buckets: int, *columns: str) -> str:
@@ -30,7 +35,7 @@ def hash_bucket(buckets: int, *columns: str) -> str:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """``partition`` is SQL that turns a row's key into one of a few never-null numbers.
+    """``partition`` is SQL that turns a row's key into a never-null number.
 
     It is stored with the first change, and from then on the stored rule applies.
     """
@@ -42,7 +47,19 @@ class VersionedTable:
         return bool(self._journal.latest())
 
     def has_batch(self, batch: int | str | None) -> bool:
-        return batch is not None and batch in self._journal.latest().get("batches", [])
+        state = self._journal.latest()
+        ranges = state.get("batch_ranges", []) if isinstance(batch, int) else []
+        return batch in state.get("batches", []) or any(a <= batch <= b for a, b in ranges)
+
+    @property
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._journal.latest().get("version", 0)
+
+    @property
+    def rule(self) -> str | None:
+        """The partition rule that applies."""
+        return self._journal.latest().get("partition", self.partition)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some."""
@@ -52,14 +69,14 @@ class VersionedTable:
         spark, schema = self.folder.spark, StructType.fromJson(state["schema"])
         paths = [
             (self.folder / name).path
-            for name, part in state["folders"].items()
+            for name, part in self._live_folders(state).items()
             if partitions is None or part in partitions
         ]
         return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
         """Materialize ``rows`` and tell which partitions they belong to."""
-        staged, seen = materialize_with(rows, parts=F.collect_set(F.expr(self._rule or "0")))
+        staged, seen = materialize_with(rows, parts=F.collect_set(F.expr(self.rule or "0")))
         return staged, set(seen["parts"])
 
     def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
@@ -75,12 +92,16 @@ class VersionedTable:
 
         self._rewrite(rows, newest, batch)
 
-    def replace(self, keys: Sequence[str], old: DataFrame, rows: DataFrame) -> None:
+    def replace(
+        self, keys: Sequence[str], old: DataFrame, rows: DataFrame, batch: int | str | None = None
+    ) -> None:
         """Remove all stored rows whose keys occur in ``old``, however many, and add ``rows``."""
+        if self.has_batch(batch):
+            return
         old, touched = self.stage(old) if self.exists() else (old, set())
         if touched:
             rows = Lookup.of_keys(old, *keys).join(self.read(touched), "anti").unionByName(rows)
-        self._commit(rows, touched, batch=None)
+        self._commit(rows, touched, batch)
 
     def merge(
         self,
@@ -93,7 +114,7 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions use, to be retired once nobody reads those."""
-        live = self._journal.latest().get("folders", {})
+        live = self._live_folders(self._journal.latest())
         written = [
             name for write in (self.folder / "data").children() for name in self._parts_of(write)
         ]
@@ -103,9 +124,14 @@ class VersionedTable:
     def _journal(self) -> Journal:
         return Journal(self.folder / "versions")
 
-    @property
-    def _rule(self) -> str | None:
-        return self._journal.latest().get("partition", self.partition)
+    def _live_folders(self, state: dict[str, Any]) -> dict[str, int]:
+        """The partition of each live folder. A sealed one lives until its partition is replaced."""
+        return {
+            name: part
+            for version in state.get("sealed", [])
+            for name, part in self._journal.at(version)["folders"].items()
+            if state["replaced_in"].get(str(part), 0) <= version
+        } | state.get("folders", {})
 
     def _parts_of(self, write: str) -> dict[str, int]:
         names = (self.folder / "data" / write).children()
@@ -130,9 +156,24 @@ class VersionedTable:
             placed = placed.hint("rebalance", _PART)
         placed.write.partitionBy(_PART).parquet((self.folder / "data" / write).path)
 
-        kept = {name: n for name, n in state.get("folders", {}).items() if n not in replaced}
-        batches = state.get("batches", []) + ([] if batch is None else [batch])
-        folders = kept | self._parts_of(write)
-        self._journal.record(
-            state | {"schema": rows.schema.jsonValue(), "folders": folders, "batches": batches}
-        )
+        version, folders = state.get("version", 0), state.get("folders", {})
+        kept = {name: part for name, part in folders.items() if part not in replaced}
+        if len(kept) >= _FOLDERS_PER_VERSION:
+            state["sealed"], kept = [*state.get("sealed", []), version], {}
+        replaced_in = state.get("replaced_in", {}) | {str(part): version + 1 for part in replaced}
+        state |= {"folders": kept | self._parts_of(write), "replaced_in": replaced_in}
+        self._journal.record(_with_batch(state, batch) | {"schema": rows.schema.jsonValue()})
+
+
+def _with_batch(state: dict[str, Any], batch: int | str | None) -> dict[str, Any]:
+    if batch is None:
+        return state
+    if isinstance(batch, str):
+        return state | {"batches": [*state.get("batches", []), batch]}
+    ranges: list[list[int]] = []
+    for first, last in sorted([*state.get("batch_ranges", []), [batch, batch]]):
+        if ranges and first == ranges[-1][1] + 1:
+            ranges[-1][1] = last
+        else:
+            ranges.append([first, last])
+    return state | {"batch_ranges": ranges}
