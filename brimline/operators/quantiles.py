@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimline.functions.numbers import interpolate
-from brimline.operators.frames import materialize, materialize_counted, materialize_with
+from brimline.operators.frames import materialize_counted, materialize_with
 from brimline.operators.lookup import Lookup
+from brimline.operators.running import with_running_totals
 from brimline.session import QUANTILE_BUFFER
 
 # A sketched quantile is off by at most 1/SKETCH_ACCURACY of the ranks.
@@ -58,13 +59,14 @@ def exact_quantiles(
         weighted_percentile = F.percentile("_value", wanted, F.col("_weight"))
         return weighted.groupBy(*by).agg(weighted_percentile.alias("quantiles"))
 
-    picked = []
+    first_rank, picked = F.col("_weight_so_far") - F.col("_weight"), []
     for probability in wanted:
-        position = (F.col("_size") - 1) * probability
-        lower = F.max(F.when(F.col("_rank") <= F.floor(position), F.col("_value")))
-        upper = F.max(F.when(F.col("_rank") <= F.ceil(position), F.col("_value")))
+        position = (F.col("_weight_total") - 1) * probability
+        lower = F.max(F.when(first_rank <= F.floor(position), F.col("_value")))
+        upper = F.max(F.when(first_rank <= F.ceil(position), F.col("_value")))
         picked.append(interpolate(lower, upper, F.max(position)))
-    return _rank_in_slices(weighted, by).groupBy(*by).agg(F.array(*picked).alias("quantiles"))
+    ranked = with_running_totals(weighted, by, "_value", ["_weight"])
+    return ranked.groupBy(*by).agg(F.array(*picked).alias("quantiles"))
 
 
 def column_quantiles(
@@ -110,27 +112,3 @@ def _collapse_outside(
     ]
     moved = F.coalesce(F.greatest(edge[0], *reached), value).alias("_value")
     return values.groupBy(*by, moved).agg(F.count("*").alias("_weight"))
-
-
-def _rank_in_slices(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each value's first 0-based ``_rank`` in its group, and the group's ``_size``.
-
-    The sorted values are cut into even slices. Only the slices' totals meet in one task.
-    """
-    sliced = materialize(
-        weighted.repartitionByRange(*by, "_value").withColumn("_slice", F.spark_partition_id())
-    )
-    group = Window.partitionBy(*by)
-    offsets = (
-        sliced.groupBy(*by, "_slice")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            *by,
-            "_slice",
-            (F.sum("_weight").over(group.orderBy("_slice")) - F.col("_weight")).alias("_offset"),
-            F.sum("_weight").over(group).alias("_size"),
-        )
-    )
-    so_far = F.sum("_weight").over(Window.partitionBy(*by, "_slice").orderBy("_value"))
-    placed = Lookup.of(offsets, *by, "_slice", nulls_match=True).join(sliced)
-    return placed.withColumn("_rank", F.col("_offset") + so_far - F.col("_weight"))
