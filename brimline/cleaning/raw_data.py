@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from typing import TypeVar
 
@@ -32,19 +33,20 @@ class RawData:
     """``read`` supplies a dataset's raw rows. Shared lookups are built when first needed."""
 
     read: Callable[[Dataset], DataFrame]
-    distributor_table: DataFrame
+    read_distributors: Callable[[], Mapping[str, str]]
 
     @classmethod
     def from_tables(cls, inputs: Inputs) -> RawData:
-        return cls(lambda dataset: inputs.read(dataset.table), inputs.distributors())
+        return cls(lambda dataset: inputs.read(dataset.table), inputs.distributors)
 
     @property
     def spark(self) -> SparkSession:
-        return self.distributor_table.sparkSession
+        return self.read(OUTLETS).sparkSession
 
     @computed_once
-    def distributors(self) -> Lookup:
-        return Lookup.of(self.distributor_table, "distributor_id")
+    def distributors(self) -> Mapping[str, str]:
+        """The province of each valid distributor."""
+        return self.read_distributors()
 
     @computed_once
     def outlet_ids(self) -> Lookup:
@@ -56,12 +58,27 @@ class RawData:
         builders = {
             OUTLETS: lambda: recipes.outlet_recipe(raw),
             COORDINATES: lambda: recipes.coordinate_recipe(raw, self.outlet_ids),
-            TRANSACTIONS: lambda: recipes.transaction_recipe(raw, *self._both_lookups()),
+            TRANSACTIONS: lambda: recipes.transaction_recipe(
+                raw, self.outlet_ids, self.distributors
+            ),
             SEASONALITY: lambda: recipes.seasonality_recipe(raw, self.distributors),
             HOLIDAYS: lambda: recipes.holiday_recipe(raw),
         }
         return builders[dataset]()
 
+    def purchases(self) -> DataFrame:
+        """The transactions that pass every check but the one against the roster."""
+        return recipes.transaction_recipe(self.read(TRANSACTIONS), None, self.distributors).kept()
+
+    def as_of(self, cutoff: datetime) -> RawData:
+        """Only what was received before ``cutoff``. Datasets without such a time count whole."""
+
+        def read(dataset: Dataset) -> DataFrame:
+            rows = self.read(dataset)
+            return rows.where(rows["received_at"] < cutoff) if dataset.timed else rows
+
+        return RawData(read, lambda: self.distributors)
+
     def map_checked(
         self, use: Callable[[Dataset, Checked], Result], datasets: Sequence[Dataset] = DATASETS
     ) -> list[Result]:
@@ -71,6 +88,3 @@ class RawData:
             return use(dataset, self.recipe(dataset).checked())
 
         return concurrently(self.spark, *[partial(run, dataset) for dataset in datasets])
-
-    def _both_lookups(self) -> list[Lookup]:
-        return concurrently(self.spark, lambda: self.outlet_ids, lambda: self.distributors)

@@ -5,7 +5,7 @@ The order of the checks is part of the result, because it decides which reason a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -149,7 +149,9 @@ def not_a_ghost() -> Satisfies:
     return Satisfies(F.col("volume_liters") > 0, "Zero volume (ghost entry)")
 
 
-def transaction_recipe(raw: DataFrame, outlet_ids: Lookup | None, distributors: Lookup) -> Recipe:
+def transaction_recipe(
+    raw: DataFrame, outlet_ids: Lookup | None, distributors: Collection[str]
+) -> Recipe:
     """Keep complete, well-formed purchases by known outlets from known distributors.
 
     Repeats and outliers stay: an unusually large month is the best evidence of an outlet's
@@ -171,7 +173,7 @@ def transaction_recipe(raw: DataFrame, outlet_ids: Lookup | None, distributors:
     return Recipe(rows, checks)
 
 
-def seasonality_recipe(raw: DataFrame, distributors: Lookup) -> Recipe:
+def seasonality_recipe(raw: DataFrame, distributors: Collection[str]) -> Recipe:
     """Keep complete ratings by known distributors, up to the year after the history."""
     checks = [
         Required(SEASONALITY.columns),

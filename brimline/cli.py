@@ -9,8 +9,10 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from brimline.cleaning.raw_data import RawData
 from brimline.cleaning.recipes import located
@@ -21,6 +23,8 @@ from brimline.operators.frames import materialize
 from brimline.operators.quality import REASON, Checked
 from brimline.plans.incremental import DensityTable, FeatureTable, MonthlyTable
 from brimline.plans.model import score_outlets, train_model
+from brimline.plans.partitioning import bucket_count
+from brimline.plans.releases import Releases
 from brimline.plans.run import STAGES, Run
 from brimline.plans.transaction_store import TransactionStore, load_delivery
 from brimline.queries.catalog import all_queries
@@ -122,18 +126,30 @@ def replay(spark: SparkSession, options: Namespace) -> None:
 
 def merge_months(spark: SparkSession, options: Namespace) -> None:
     """Merge a load of transactions into the stored monthly totals."""
-    MonthlyTable(Folder(spark, options.store)).merge(_checked_load(spark, options), options.load)
+    checked = _checked_load(_raw_data(spark, options), options)
+    MonthlyTable(Folder(spark, options.store)).merge(checked, options.load)
 
 
 def refresh_features(spark: SparkSession, options: Namespace) -> None:
     """Update the stored purchase features of the outlets that a load touches."""
-    FeatureTable(Folder(spark, options.store)).refresh(_checked_load(spark, options), options.load)
+    data = _raw_data(spark, options)
+    table = FeatureTable(Folder(spark, options.store), bucket_count(data.outlet_ids.table))
+    table.refresh(_checked_load(data, options), options.load)
 
 
 def add_outlets(spark: SparkSession, options: Namespace) -> None:
     """Add newly located outlets to the stored neighbour counts."""
-    outlets = located(_raw_data(spark, options).recipe(COORDINATES).kept())
-    DensityTable(Folder(spark, options.store)).add(outlets, options.load)
+    outlets = materialize(located(_raw_data(spark, options).recipe(COORDINATES).kept()))
+    DensityTable(Folder(spark, options.store), bucket_count(outlets)).add(outlets, options.load)
+
+
+def release(spark: SparkSession, options: Namespace) -> None:
+    """Store the predictions as of a given time, and show the largest moves since another."""
+    releases = Releases(Folder(spark, options.store))
+    releases.build(_raw_data(spark, options), options.as_of)
+    if options.since:
+        moves = releases.compare(options.since, options.as_of)
+        moves.orderBy(F.abs("change_liters").desc(), "outlet_id").show(options.show)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -161,15 +177,20 @@ def _raw_data(spark: SparkSession, options: Namespace) -> RawData:
     return RawData.from_tables(Inputs(spark, options.input))
 
 
-def _checked_load(spark: SparkSession, options: Namespace) -> Checked:
-    rows = spark.read.schema(TRANSACTIONS.table_schema).parquet(options.rows)
-    return _raw_data(spark, options).recipe(TRANSACTIONS, rows).checked()
+def _checked_load(data: RawData, options: Namespace) -> Checked:
+    rows = data.spark.read.schema(TRANSACTIONS.table_schema).parquet(options.rows)
+    return data.recipe(TRANSACTIONS, rows).checked()
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="brimline", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit supplies it")
-    parser.add_argument("--quiet", action="store_true", help="skip the reports in the log")
+    parser.add_argument("--quiet", action="store_true", help="keep the reports out of the log")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[..., None], *paths: str) -> argparse.ArgumentParser:
@@ -200,6 +221,10 @@ def _parser() -> argparse.ArgumentParser:
     ):
         sub.add_argument("--load", type=int, required=True, help="number of this load")
 
+    dated = add(release, "input", "store")
+    dated.add_argument("--as-of", type=_instant, required=True, help="cut-off, by default in UTC")
+    dated.add_argument("--since", type=_instant, help="cut-off of a stored release to compare with")
+
     watch = add(stream, "landing", "input", "store")
     watch.add_argument("name", choices=_STREAMS)
     watch.add_argument("--every", help='interval between batches, such as "5 minutes"')
@@ -209,6 +234,6 @@ def _parser() -> argparse.ArgumentParser:
     named.epilog = "\n".join(f"{name}\n    {q.__doc__}" for name, q in all_queries().items())
     named.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
     named.add_argument("--save", help="new folder for the result, as Parquet")
-    for sub in (audit, named):
+    for sub in (audit, dated, named):
         sub.add_argument("--show", type=int, default=50, help="number of rows to print")
     return parser

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from brimline.enrichment.external import EXTERNAL_PREFIXES
 from brimline.estimation.rules import BEST_MONTH, P95, ConstraintRule, has_history
 from brimline.functions.numbers import clip, is_finite
-from brimline.operators.frames import as_rows, materialize, materialize_with, task_count
+from brimline.operators.frames import as_rows, materialize, materialize_with, training_task_count
 from brimline.operators.quantiles import column_quantiles
 
 log = logging.getLogger(__name__)
@@ -80,7 +80,7 @@ class CeilingModel:
             return cls(PipelineModel([assembler]))
 
         # Every tree level is a job, so tasks are few and full. A fixed layout repeats the fit.
-        tasks = task_count(features.sparkSession, size, fewest_rows=2_000, most_rows=500_000)
+        tasks = training_task_count(size, fewest_rows=2_000, most_rows=500_000)
         training = vectors.where("_train").repartition(tasks, "outlet_id")
         trees = GBTRegressor(
             featuresCol="_vector",
@@ -130,11 +130,14 @@ class CeilingModel:
             }
         )
 
-    def top_inputs(self, spark: SparkSession, count: int = 5) -> DataFrame:
-        """The inputs with the largest share of the model's gain."""
+    def importances(self) -> list[tuple[str, float]]:
+        """Each input with its share of the model's gain, largest first."""
         shares = self.fitted.stages[1].featureImportances.toArray() if self.is_trained else []
-        ranked = sorted(zip(self.inputs, shares), key=lambda pair: (-pair[1], pair[0]))[:count]
-        rows = [(rank, name, float(share)) for rank, (name, share) in enumerate(ranked, start=1)]
+        return sorted(zip(self.inputs, map(float, shares)), key=lambda pair: (-pair[1], pair[0]))
+
+    def top_inputs(self, spark: SparkSession, count: int = 5) -> DataFrame:
+        """The first ``importances`` as a table."""
+        rows = [(rank, *entry) for rank, entry in enumerate(self.importances()[:count], start=1)]
         return spark.createDataFrame(rows, "feature_rank int, feature string, importance double")
 
 

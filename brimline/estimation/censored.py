@@ -13,10 +13,11 @@ A short history leans on similar outlets, and an outlet without any gets their d
 
 from __future__ import annotations
 
+import logging
 import math
 import sys
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -29,8 +30,10 @@ from brimline.features.calendar import JANUARY_FACTOR, seasonal_factor, with_mon
 from brimline.features.history import LAST_MONTH
 from brimline.features.matrix import TYPE_FLAGS
 from brimline.functions.numbers import is_finite, sorted_quantile
-from brimline.operators.frames import materialize, materialize_counted, task_count
-from brimline.operators.summation import cached, sum_over_batches
+from brimline.operators.frames import cached, materialize, materialize_counted, task_count
+from brimline.operators.summation import sum_over_batches
+
+log = logging.getLogger(__name__)
 
 # The batch functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,8 +43,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PLATEAU_QUANTILE, PLATEAU_BAND = 0.9, 0.03
 PLATEAU_MONTHS, PLATEAU_SHARE = 4, 0.2
 
-_MAX_PASSES, _CONVERGED = 25, 2e-3
-_STEPS_PER_OUTLET = 25
 # An outlet's spread starts from the typical one, with the weight of this many months.
 _PRIOR_MONTHS = 2.0
 _LEAST_VARIANCE = 1e-6
@@ -51,10 +52,21 @@ _LOG_TAILS = np.log([math.erfc(score / math.sqrt(2)) / 2 for score in _SCORES])
 _RESULT_SCHEMA = (
     "outlet_id string, months_observed long, capped_months long, cap_liters double, "
     "observed_mean_liters double, demand_mean_liters double, lost_liters double, "
-    "next_month_demand_liters double"
+    "next_month_demand_liters double, converged boolean"
 )
 
 
+@dataclass(frozen=True)
+class Convergence:
+    """Passes go on until no shared effect moves by ``tolerance``, and an outlet's own steps until
+    it moves by a hundredth of that. Whatever hits a limit first is marked as not ``converged``.
+    """
+
+    tolerance: float = 1e-5
+    most_passes: int = 200
+    most_steps: int = 50_000
+
+
 def visible_cap(volumes: Column) -> Column:
     """The level at which an outlet's sorted monthly volumes form a plateau, if they do."""
     top = sorted_quantile(volumes, PLATEAU_QUANTILE)
@@ -100,23 +112,26 @@ class DemandModel:
     month_effects: np.ndarray
     level_variance: float
     month_variance: float
+    convergence: Convergence = Convergence()
+    converged: bool = False
 
     @classmethod
-    def fit(cls, histories: DataFrame) -> DemandModel:
+    def fit(cls, histories: DataFrame, convergence: Convergence = Convergence()) -> DemandModel:
         """Repeat passes over ``demand_histories`` until the effects stop moving."""
         widths = histories.select(F.size("traits"), F.size("next_conditions")).first() or (1, 1)
         traits, conditions = widths
         # With so wide a variance, the first pass takes each outlet's level from its months alone.
-        model = cls(np.zeros(traits), np.zeros(conditions), 1e4, 0.1)
+        model = cls(np.zeros(traits), np.zeros(conditions), 1e4, 0.1, convergence)
         side = traits + conditions + 4
         with cached(histories) as rows:
-            for _ in range(_MAX_PASSES):
+            for _ in range(convergence.most_passes):
                 moments = sum_over_batches(rows, partial(_moments, model), (side, side))
                 if not moments[0, 0]:
                     return cls(np.full(traits, math.nan), model.month_effects, 1.0, 1.0)
-                previous, model = model, _solve(moments, traits)
-                if np.abs(model._as_vector() - previous._as_vector()).max() < _CONVERGED:
-                    break
+                previous, model = model, replace(_solve(moments, traits), convergence=convergence)
+                if np.abs(model._as_vector() - previous._as_vector()).max() < convergence.tolerance:
+                    return replace(model, converged=True)
+        log.warning("The demand model has not converged in %d passes", convergence.most_passes)
         return model
 
     def demand(self, histories: DataFrame) -> DataFrame:
@@ -128,7 +143,8 @@ class DemandModel:
         return histories.mapInArrow(estimate, _RESULT_SCHEMA)
 
     def _as_vector(self) -> np.ndarray:
-        return np.hstack(astuple(self))
+        variances = self.level_variance, self.month_variance
+        return np.hstack([self.trait_effects, self.month_effects, *variances])
 
 
 def _conditions(month: Column, factor: Column) -> Column:
@@ -158,35 +174,54 @@ class _Outlets:
         cap = batch["cap"].to_numpy(zero_copy_only=False)[self.owner]
         self.capped = np.abs(self.volume / cap - 1) <= PLATEAU_BAND
         # Any demand that reaches the band ends up in it, so its lower edge is the true bound.
-        self.log_bound = np.log(cap[self.capped] * (1 - PLATEAU_BAND))
+        self.log_bound = np.log(cap * (1 - PLATEAU_BAND))
         self.shift = self.conditions @ model.month_effects
 
-        expected_level = self.traits @ model.trait_effects
-        self.log_demand, doubt = np.log(self.volume), np.zeros(len(self.volume))
+        self.expected_level = self.traits @ model.trait_effects
+        self.log_demand, self.doubt = np.log(self.volume), np.zeros(len(self.volume))
+        self.level, self.level_doubt = np.full(len(batch), np.inf), np.zeros(len(batch))
         self.variance = np.full(len(batch), model.month_variance)
-        for _ in range(_STEPS_PER_OUTLET):
-            evidence = self.total(self.log_demand - self.shift) / self.variance
-            self.level_doubt = 1 / (self.counts / self.variance + 1 / model.level_variance)
-            self.level = self.level_doubt * (evidence + expected_level / model.level_variance)
-            misses = (self.log_demand - self.shift - self.level[self.owner]) ** 2 + doubt
-            scatter = self.total(misses) + self.counts * self.level_doubt
-            prior = _PRIOR_MONTHS * model.month_variance
-            self.variance = (scatter + prior) / (self.counts + _PRIOR_MONTHS)
-
-            # A capped month is replaced by the mean and variance of the normal tail above it.
-            mean, spread, score = self.capped_months()
-            hazard = np.exp(-(score**2) / 2 - _log_tail(score)) / math.sqrt(2 * math.pi)
-            self.log_demand[self.capped] = mean + spread * hazard
-            doubt[self.capped] = spread**2 * np.maximum(1 + score * hazard - hazard**2, 0.0)
+
+        # Most outlets settle in a few steps; one that is nearly always capped takes thousands.
+        self.moving, open_months = np.ones(len(batch), bool), np.arange(len(self.volume))
+        for _ in range(model.convergence.most_steps):
+            self.moving = self._step(model, open_months) > model.convergence.tolerance / 100
+            open_months = open_months[self.moving[self.owner[open_months]]]
+            if not self.moving.any():
+                break
 
     def total(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.owner, values, len(self.counts))
 
-    def capped_months(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The mean and spread of log demand in each capped month, and its bound as a z-score."""
-        owner = self.owner[self.capped]
-        mean, spread = self.level[owner] + self.shift[self.capped], np.sqrt(self.variance[owner])
-        return mean, spread, np.clip((self.log_bound - mean) / spread, -8.0, 8.0)
+    def tails(self, capped: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The mean and spread of log demand in these capped months, and the bound as a z-score."""
+        owner = self.owner[capped]
+        mean, spread = self.level[owner] + self.shift[capped], np.sqrt(self.variance[owner])
+        return mean, spread, np.clip((self.log_bound[capped] - mean) / spread, -8.0, 8.0)
+
+    def _step(self, model: DemandModel, months: np.ndarray) -> np.ndarray:
+        """Update the moving outlets, whose ``months`` these are, and tell how far each moved."""
+        owner, size = self.owner[months], len(self.counts)
+        own = self.log_demand[months] - self.shift[months]
+        evidence = np.bincount(owner, own, size) / self.variance
+        level_doubt = 1 / (self.counts / self.variance + 1 / model.level_variance)
+        level = level_doubt * (evidence + self.expected_level / model.level_variance)
+        misses = (own - level[owner]) ** 2 + self.doubt[months]
+        scatter = np.bincount(owner, misses, size) + self.counts * level_doubt
+        variance = (scatter + _PRIOR_MONTHS * model.month_variance) / (self.counts + _PRIOR_MONTHS)
+
+        moved = np.maximum(np.abs(level - self.level), np.abs(np.log(variance / self.variance)))
+        self.level = np.where(self.moving, level, self.level)
+        self.level_doubt = np.where(self.moving, level_doubt, self.level_doubt)
+        self.variance = np.where(self.moving, variance, self.variance)
+
+        # A capped month is replaced by the mean and variance of the normal tail above it.
+        capped = months[self.capped[months]]
+        mean, spread, score = self.tails(capped)
+        hazard = np.exp(-(score**2) / 2 - _log_tail(score)) / math.sqrt(2 * math.pi)
+        self.log_demand[capped] = mean + spread * hazard
+        self.doubt[capped] = spread**2 * np.maximum(1 + score * hazard - hazard**2, 0.0)
+        return np.where(self.moving, moved, 0.0)
 
 
 def _moments(model: DemandModel, batch: pa.RecordBatch) -> np.ndarray:
@@ -222,7 +257,7 @@ def _solve(moments: np.ndarray, traits: int) -> DemandModel:
 
 def _demand(model: DemandModel, batch: pa.RecordBatch) -> pa.RecordBatch:
     outlets = _Outlets(model, batch)
-    mean, spread, score = outlets.capped_months()
+    mean, spread, score = outlets.tails(outlets.capped)
     above_cap = np.exp(mean + spread**2 / 2 + _log_tail(score - spread) - _log_tail(score))
     unmet = np.zeros(len(outlets.volume))
     unmet[outlets.capped] = np.maximum(above_cap - outlets.volume[outlets.capped], 0.0)
@@ -244,5 +279,6 @@ def _demand(model: DemandModel, batch: pa.RecordBatch) -> pa.RecordBatch:
             "capped_months": outlets.total(outlets.capped).astype("int64"),
             "cap_liters": batch["cap"],
             **{name: pa.array(x, pa.float64(), from_pandas=True) for name, x in figures.items()},
+            "converged": ~outlets.moving & model.converged,
         }
     )

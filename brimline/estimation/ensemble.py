@@ -14,7 +14,6 @@ from brimline.estimation.rules import MEAN_MONTH, P95, with_rule_estimates
 from brimline.features.calendar import JANUARY_FACTOR
 from brimline.functions.numbers import round_half_even, total
 from brimline.functions.text import strip
-from brimline.operators.frames import log_table
 from brimline.operators.quantiles import column_quantiles
 from brimline.session import concurrently
 
@@ -51,13 +50,12 @@ class Learned:
 
     def methods(self, features: DataFrame) -> DataFrame:
         """Add the four ceilings and ``peer_cluster``. The two learners are fitted side by side."""
-        spark = features.sparkSession
         with_peers, model = concurrently(
-            spark,
+            features.sparkSession,
             lambda: with_peer_frontier(learn_peer_groups(features, self.peers), "peer_cluster"),
             lambda: CeilingModel.fit(features, unconstrained(), settings=self.boosting),
         )
-        log_table(log, "Most important features", model.top_inputs(spark))
+        log.info("Most important features: %s", model.importances()[:5])
         return model.ceilings(with_rule_estimates(with_peers))
 
 

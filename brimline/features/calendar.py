@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,16 @@ def usual_ratings(seasonality: DataFrame, *period: str) -> Lookup:
     return Lookup.of(commonest(seasonality, "seasonality_index", keys), *keys)
 
 
-def january_ratings(seasonality: DataFrame) -> Lookup:
-    """Each distributor's commonest rating of January, over all years."""
-    return usual_ratings(seasonality.where(F.col("season_month") == JANUARY))
+def january_ratings(seasonality: DataFrame) -> dict[str, str]:
+    """The commonest rating of January, over all years, of each distributor in the clean table."""
+    january = seasonality.where(F.col("season_month") == JANUARY)
+    return dict(commonest(january, "seasonality_index", ["distributor_id"]).collect())
 
 
-def with_january_factor(outlets: DataFrame, ratings: Lookup) -> DataFrame:
+def with_january_factor(outlets: DataFrame, ratings: Mapping[str, str]) -> DataFrame:
     """Add the ``jan_label`` of each outlet's distributor, and its factor."""
-    labelled = ratings.join(outlets).withColumnRenamed("seasonality_index", "jan_label")
+    label = encode(F.col("distributor_id"), ratings, default=None).cast("string")
+    labelled = outlets.withColumn("jan_label", label)
     return labelled.withColumn(JANUARY_FACTOR, seasonal_factor(F.col("jan_label")))
 
 

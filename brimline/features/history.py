@@ -136,24 +136,41 @@ def describe_history(
     return months.groupBy("outlet_id", *by).agg(*[f.alias(name) for name, f in features.items()])
 
 
-def months_with_distributor(transactions: DataFrame) -> DataFrame:
-    """The monthly table with each outlet's main distributor and its ``txn_rows``, from one scan.
+def main_distributors(transactions: DataFrame) -> DataFrame:
+    """The distributor on most of each outlet's transactions, and their number, ``txn_rows``.
 
-    The main distributor is on most of the outlet's transactions; ties go to the first id.
+    Ties go to the first id.
     """
+    counts = transactions.groupBy("outlet_id", "distributor_id").count()
+    busiest = F.min_by("distributor_id", F.struct(-F.col("count"), "distributor_id"))
+    return counts.groupBy("outlet_id").agg(
+        busiest.alias("distributor_id"), F.max("count").alias("txn_rows")
+    )
+
+
+def distributor_totals(transactions: DataFrame) -> DataFrame:
+    """``monthly_totals`` per distributor, which hold all that the purchase features need."""
+    return monthly_totals(transactions, ["distributor_id"], {"month_rows": F.count("*")})
+
+
+def merge_distributor_totals(totals: DataFrame) -> DataFrame:
+    return merge_totals(totals, ["distributor_id"], {"month_rows": F.sum("month_rows")})
+
+
+def months_with_distributor(totals: DataFrame) -> DataFrame:
+    """The monthly table from ``distributor_totals``, with the columns of ``main_distributors``."""
     busiest = Window.partitionBy("outlet_id").orderBy(F.desc("txn_rows"), "distributor_id")
-    served = F.sum("txn_rows").over(Window.partitionBy("outlet_id", "distributor_id"))
-    totals = (
-        monthly_totals(transactions, ["distributor_id"], {"txn_rows": F.count("*")})
-        # Both windows, and any later aggregation per outlet, share this one shuffle.
-        .repartition("outlet_id")
+    served = F.sum("month_rows").over(Window.partitionBy("outlet_id", "distributor_id"))
+    # Both windows, and any later aggregation per outlet, share this one shuffle.
+    ranked = (
+        totals.repartition("outlet_id")
         .withColumn("txn_rows", served)
         .withColumns({name: F.first(name).over(busiest) for name in _MAIN_DISTRIBUTOR})
     )
-    return finish_months(merge_totals(totals, _MAIN_DISTRIBUTOR))
+    month_rows = {"month_rows": F.sum("month_rows")}
+    return finish_months(merge_totals(ranked, _MAIN_DISTRIBUTOR, month_rows))
 
 
-def purchase_features(transactions: DataFrame) -> DataFrame:
-    """All history features and the main distributor of each outlet with clean transactions."""
-    months = months_with_distributor(transactions)
-    return describe_history(months, _MAIN_DISTRIBUTOR).drop("volumes")
+def purchase_features(totals: DataFrame) -> DataFrame:
+    """All history features and the main distributor of each outlet in ``distributor_totals``."""
+    return describe_history(months_with_distributor(totals), _MAIN_DISTRIBUTOR).drop("volumes")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brimline.cleaning.raw_data import RawData
 from brimline.cleaning.recipes import located
 from brimline.enrichment.external import external_columns
 from brimline.features.calendar import (
@@ -16,10 +17,14 @@ from brimline.features.calendar import (
     january_ratings,
     with_january_factor,
 )
-from brimline.features.history import HISTORY_COLUMNS, purchase_features
+from brimline.features.history import (
+    HISTORY_COLUMNS,
+    distributor_totals,
+    main_distributors,
+    purchase_features,
+)
 from brimline.functions.categories import encode, flag_names, one_hot
 from brimline.operators.frames import materialize
-from brimline.operators.lookup import Lookup
 from brimline.operators.proximity import count_planar_neighbors
 from brimline.operators.repair import impute_medians, impute_mode, impute_zeros
 from brimline.session import computed_once, concurrently
@@ -81,13 +86,32 @@ class FeatureBuilder:
     """Builds feature tables from clean data, computing each shared part once.
 
     ``clean`` supplies a dataset's clean rows. Transactions may include outlets that are not on
-    the roster; they fall away after they have been aggregated.
+    the roster; they fall away after they have been aggregated. A caller that needs the monthly
+    ``totals`` too sets ``store_totals``, so that the transactions are still read only once.
     """
 
-    def __init__(self, clean: Callable[[Dataset], DataFrame], distributors: Lookup) -> None:
+    def __init__(
+        self,
+        clean: Callable[[Dataset], DataFrame],
+        provinces: Mapping[str, str],
+        *,
+        store_totals: bool = False,
+    ) -> None:
         self.clean = clean
-        self.distributors = distributors
-        self.spark = distributors.table.sparkSession
+        self.provinces = provinces
+        self.transactions = clean(TRANSACTIONS)
+        self.spark = self.transactions.sparkSession
+        totals = distributor_totals(self.transactions)
+        self.totals = materialize(totals) if store_totals else totals
+
+    @classmethod
+    def from_raw(cls, data: RawData, *, store_totals: bool = False) -> FeatureBuilder:
+        """A builder that cleans the raw rows on its way."""
+
+        def clean(dataset: Dataset) -> DataFrame:
+            return data.purchases() if dataset == TRANSACTIONS else data.recipe(dataset).kept()
+
+        return cls(clean, data.distributors, store_totals=store_totals)
 
     @computed_once
     def outlets(self) -> DataFrame:
@@ -96,28 +120,24 @@ class FeatureBuilder:
     @computed_once
     def sales(self) -> DataFrame:
         """Every outlet's attributes and purchase features, with zeros if it has no purchases."""
-        outlets, history = concurrently(
-            self.spark,
-            lambda: encode_attributes(self.outlets),
-            lambda: purchase_features(self.clean(TRANSACTIONS)),
-        )
+        outlets = encode_attributes(self.outlets)
         attributes = outlets.select("outlet_id", "outlet_type", *ATTRIBUTE_COLUMNS)
+        history = purchase_features(self.totals)
         return materialize(attributes.join(history, "outlet_id", "left").fillna(0))
 
-    @computed_once
-    def served(self) -> DataFrame:
-        """``sales``, where an outlet without purchases is given to the most common distributor."""
-        flagged = self.sales.withColumn("imputed", F.col("distributor_id").isNull())
-        return impute_mode(flagged, "distributor_id", LAST_RESORT_DISTRIBUTOR)
-
     @computed_once
     def seasonal(self) -> DataFrame:
-        """``served``, with the January factor and the province of each outlet's distributor."""
-        served, ratings = concurrently(
-            self.spark, lambda: self.served, lambda: january_ratings(self.clean(SEASONALITY))
-        )
-        rows = self.distributors.join(with_january_factor(served, ratings))
-        return rows.withColumns(one_hot(F.col("province"), PROVINCE_FLAGS))
+        """``sales``, with a distributor for every outlet, and its January factor and province."""
+        return self._with_territory(lambda: _everyone_served(self.sales))
+
+    def served(self, outlet_ids: DataFrame) -> DataFrame:
+        """Only the distributor of each of these outlets, for which no history feature is needed."""
+        own = outlet_ids.join(main_distributors(self.transactions), "outlet_id", "left")
+        return _everyone_served(materialize(own.fillna(0)))
+
+    def territories(self, outlet_ids: DataFrame) -> DataFrame:
+        """``served``, with the January factor and the province of the distributor."""
+        return self._with_territory(lambda: self.served(outlet_ids))
 
     @computed_once
     def positions(self) -> DataFrame:
@@ -148,3 +168,17 @@ class FeatureBuilder:
                 *[F.lit(holidays[name]).alias(name) for name in HOLIDAY_COLUMNS],
             )
         )
+
+    def _with_territory(self, served: Callable[[], DataFrame]) -> DataFrame:
+        outlets, ratings = concurrently(
+            self.spark, served, lambda: january_ratings(self.clean(SEASONALITY))
+        )
+        province = encode(F.col("distributor_id"), self.provinces, default=None).cast("string")
+        rows = with_january_factor(outlets, ratings).withColumn("province", province)
+        return rows.withColumns(one_hot(F.col("province"), PROVINCE_FLAGS))
+
+
+def _everyone_served(outlets: DataFrame) -> DataFrame:
+    """Give an outlet without purchases to the most common distributor, and mark it ``imputed``."""
+    flagged = outlets.withColumn("imputed", F.col("distributor_id").isNull())
+    return impute_mode(flagged, "distributor_id", LAST_RESORT_DISTRIBUTOR)

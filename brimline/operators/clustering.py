@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimline.functions.numbers import nan_to_null, total
-from brimline.operators.frames import materialize, materialize_counted, task_count
-from brimline.operators.summation import cached, sum_over_batches
+from brimline.operators.frames import cached, materialize, materialize_counted, training_task_count
+from brimline.operators.summation import sum_over_batches
 from brimline.session import concurrently
 
 # The batch functions travel with their tasks, so executors need not have this package installed.
@@ -63,7 +63,7 @@ class PointSet:
         distinct, size = materialize_counted(
             rows.groupBy(F.array(*columns).alias("point")).agg(F.count("*").alias("weight"))
         )
-        tasks = task_count(rows.sparkSession, size, fewest_rows=4_000, most_rows=1_000_000)
+        tasks = training_task_count(size, fewest_rows=4_000, most_rows=1_000_000)
         # A fixed layout makes seeded starts repeatable. Hashing floats ignores last-digit noise.
         place = F.xxhash64(F.col("point").cast("array<float>"))
         points = materialize(distinct.repartition(tasks, place).sortWithinPartitions(place))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import logging
 import math
 import queue
 import threading
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from brimline.session import checkpoint_folder
 
 _LISTENER_PATIENCE_SECONDS = 2.0
+_NOMINAL_CORES = 64
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,6 +46,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen["size"]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the passes of one block. What is lost is recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` for costly expressions that later filters use several times.
 
@@ -84,11 +97,13 @@ def task_count(spark: SparkSession, rows: int, *, fewest_rows: int, most_rows: i
 
     All cores are used once each would get ``fewest_rows``, and no task gets over ``most_rows``.
     """
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest_rows))
-    return max(1, busy_cores, math.ceil(rows / most_rows))
+    return _tasks(spark.sparkContext.defaultParallelism, rows, fewest_rows, most_rows)
+
+
+def training_task_count(rows: int, *, fewest_rows: int, most_rows: int) -> int:
+    """``task_count`` for a seeded fit, whose answer follows its layout: it ignores the cluster."""
+    return _tasks(_NOMINAL_CORES, rows, fewest_rows, most_rows)
 
 
-def log_table(log: logging.Logger, title: str, report: DataFrame, most_rows: int = 200) -> None:
-    """Write the first rows of a small report to the log. It costs nothing if nobody listens."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", title, report.limit(most_rows).toPandas().to_string(index=False))
+def _tasks(cores: int, rows: int, fewest_rows: int, most_rows: int) -> int:
+    return max(1, min(cores, math.ceil(rows / fewest_rows)), math.ceil(rows / most_rows))

@@ -26,12 +26,16 @@ class Lookup:
     If it fits ``spark.brimline.broadcastBytes`` it is broadcast and the rows are not shuffled at
     all. Otherwise both sides are shuffled, and each hot key is split over as many tasks as its
     rows need. Build it once to use it in many joins.
+
+    Finding the hot keys takes a pass over the rows, unless ``key_counts`` already has the keys
+    with their ``count`` there.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     fits_broadcast: bool
     nulls_match: bool = False
+    key_counts: DataFrame | None = None
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str, nulls_match: bool = False) -> Lookup:
@@ -79,12 +83,17 @@ class Lookup:
         equal += [] if condition is None else [condition]
         if self.fits_broadcast:
             return rows.join(F.broadcast(table), equal, how).drop(*right)
-        return _salted_join(rows, table, left, right, equal, how).drop(*right)
+        if self.key_counts is None:
+            counts = rows.groupBy(_key_hash(left)).count()
+        else:
+            counts = self.key_counts.select(_key_hash(self.keys), "count")
+        return _salted_join(rows, table, counts, left, right, equal, how).drop(*right)
 
 
 def _salted_join(
     rows: DataFrame,
     table: DataFrame,
+    counts: DataFrame,
     left: list[str],
     right: list[str],
     equal: list[Column],
@@ -93,9 +102,9 @@ def _salted_join(
     """Deal the rows of each hot key into slices, and copy its table rows to every slice."""
     rows_per_key = ROWS_PER_KEY.get(rows.sparkSession)
     hot, hot_keys = materialize_counted(
-        rows.groupBy(_key_hash(left))
-        .agg(F.ceil(F.count("*") / rows_per_key).alias("_slices"))
-        .where(F.col("_slices") > 1)
+        counts.where(F.col("count") > rows_per_key)
+        .groupBy("_key_hash")
+        .agg(F.ceil(F.sum("count") / rows_per_key).alias("_slices"))
         .orderBy(F.desc("_slices"))
         .limit(_MOST_SALTED_KEYS)
     )

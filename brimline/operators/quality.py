@@ -10,7 +10,7 @@ from __future__ import annotations
 import operator
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any, ClassVar, Literal, NamedTuple
 
@@ -138,8 +138,9 @@ class Known(Check):
         # Too many values are valid to broadcast them. The invalid ones that occur are far fewer,
         # and if they fit, the rows still need no shuffle.
         valid = self.values.table.select(*self.values.keys).toDF(self.column)
-        strangers = rows.select(value).distinct().join(valid, self.column, "anti")
-        marked = Lookup.of(strangers, self.column, nulls_match=True).mark(rows, helper)
+        counts = materialize(rows.groupBy(value).count())
+        invalid = Lookup.of(counts.join(valid, self.column, "anti"), self.column, nulls_match=True)
+        marked = replace(invalid, key_counts=counts).mark(rows, helper)
         return Finding(marked, F.col(helper), self.reason)
 
     def survivors(self, rows: DataFrame) -> DataFrame:
@@ -318,7 +319,9 @@ def repeated_keys(
         F.count("*").alias("copies"), F.min(position).alias("first"), F.max(position).alias("last")
     )
     repeats = rows.groupBy(*keys).agg(summary.alias(into)).where(F.col(into)["copies"] > 1)
-    return Lookup.of(repeats, *keys, nulls_match=True)
+    lookup = Lookup.of(repeats, *keys, nulls_match=True)
+    counts = lookup.table.select(*keys, F.col(into)["copies"].alias("count"))
+    return replace(lookup, key_counts=counts)
 
 
 def _position(order: Sequence[str]) -> Column:

@@ -30,11 +30,11 @@ def padded_cells(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame
     return rows.select(key, as_rows(cells)).where(F.col("raw_value") != F.col("trimmed_value"))
 
 
-def count_padded_cells(rows: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """How many cells ``strip_columns`` changes in each column."""
-    names = _text_columns(rows, columns)
-    counts = [F.count_if(F.col(name) != strip(F.col(name))).alias(name) for name in names]
-    return rows.agg(*counts).first().asDict() if counts else {}
+def count_cells(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How many of the ``padded_cells`` lie in each of ``columns``, and in ``total``."""
+    counts = {name: F.count_if(F.col("column_name") == name) for name in columns}
+    counts["total"] = F.count("*")
+    return cells.select(as_rows({"column_name": name, "cells": n} for name, n in counts.items()))
 
 
 def nans_to_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

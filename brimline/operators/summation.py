@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +19,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MOST_PARTIAL_SUMS = 64
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' memory for the passes of one fit."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def sum_over_batches(
     rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:

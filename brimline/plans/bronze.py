@@ -12,15 +12,28 @@ from brimline.operators.frames import empty_frame
 from brimline.session import concurrently
 from brimline.sources import delivery
 from brimline.sources.datasets import DATASETS, OUTLETS, TRANSACTIONS, Dataset
-from brimline.sources.files import Folder
+from brimline.sources.files import Folder, MissingTable
 from brimline.sources.inputs import Inputs
 from brimline.sources.lake import Lake, bronze
 
 log = logging.getLogger(__name__)
 
+_ESSENTIAL = (OUTLETS, TRANSACTIONS)
+
+
+def require_essentials(inputs: Inputs) -> None:
+    """Raise ``MissingTable`` unless roster and transactions are there, as tables or as files."""
+    absent = {dataset for dataset in _ESSENTIAL if not inputs.has(dataset.table)}
+    if absent:
+        absent -= delivery.delivered_datasets(Folder(inputs.spark, inputs.path))
+    if absent:
+        names = " or ".join(sorted(dataset.table for dataset in absent))
+        raise MissingTable(f"{inputs.path} holds no {names}; the lake is left as it was")
+
 
 def land_inputs(inputs: Inputs, lake: Lake) -> None:
     """Land each dataset from its table or, if it has none, from the CSV files in the folder."""
+    require_essentials(inputs)
     as_tables = [dataset for dataset in DATASETS if inputs.has(dataset.table)]
     as_files = [dataset for dataset in DATASETS if dataset not in as_tables]
     _write_all({dataset: inputs.read(dataset.table) for dataset in as_tables}, lake)
@@ -53,7 +66,7 @@ def read_bronze(lake: Lake, dataset: Dataset) -> DataFrame:
 
     A run needs the roster and the transactions. Any other dataset counts as empty if it is absent.
     """
-    if not lake.has(bronze(dataset)) and dataset not in (OUTLETS, TRANSACTIONS):
+    if not lake.has(bronze(dataset)) and dataset not in _ESSENTIAL:
         return empty_frame(lake.spark, dataset.table_schema)
     landed = lake.read(bronze(dataset))
     if "field_values" not in landed.columns:

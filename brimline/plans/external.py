@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from brimline.cleaning.recipes import located
 from brimline.enrichment.external import complete_roster, feature_means, weather_and_density
 from brimline.enrichment.poi import POI_COLUMNS, count_nearby
-from brimline.operators.frames import log_table
 from brimline.plans.silver import read_silver
+from brimline.session import concurrently
 from brimline.sources.datasets import COORDINATES, OUTLETS
 from brimline.sources.inputs import Inputs
 from brimline.sources.lake import EXTERNAL_FEATURES, POI_COUNTS, Lake
@@ -31,9 +31,11 @@ def build_external(inputs: Inputs, lake: Lake) -> DataFrame:
     elements = map_elements(inputs.read_optional("poi_responses"))
     sources = [lake.write(POI_COUNTS, count_nearby(outlets, elements))]
     sources += weather_and_density(outlets, inputs.read_optional("weather_responses"))
-    log_table(log, "Means of the external features", feature_means(sources))
-
-    features = lake.write(EXTERNAL_FEATURES, complete_roster(roster, sources))
+    features, _ = concurrently(
+        lake.spark,
+        lambda: lake.write(EXTERNAL_FEATURES, complete_roster(roster, sources)),
+        lambda: lake.report("external_feature_means", feature_means(sources)),
+    )
     lake.write(POI_COUNTS, features)
     return features
 

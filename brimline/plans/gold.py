@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from brimline.features.matrix import FeatureBuilder
-from brimline.operators.lookup import Lookup
 from brimline.plans.external import load_external
 from brimline.plans.silver import read_silver
 from brimline.sources.lake import MODEL_READY, OUTLET_FEATURES, Lake
 
 
-def build_gold(distributors: DataFrame, lake: Lake) -> DataFrame:
+def build_gold(distributors: Mapping[str, str], lake: Lake) -> DataFrame:
     """Overwrite the model-ready table, which is returned, and a copy without the distributor."""
-    builder = FeatureBuilder(partial(read_silver, lake), Lookup.of(distributors, "distributor_id"))
+    builder = FeatureBuilder(partial(read_silver, lake), distributors)
     features = lake.write(MODEL_READY, builder.matrix(lambda: load_external(lake, builder.outlets)))
     lake.write(OUTLET_FEATURES, features.drop("distributor_id"))
     return features

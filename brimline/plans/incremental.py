@@ -15,15 +15,18 @@ from brimline.enrichment.density import DENSITY_RADII_KM, outlet_density
 from brimline.features.history import (
     HISTORY_COLUMNS,
     MONTH_NUMBER,
+    distributor_totals,
     finish_months,
+    merge_distributor_totals,
     merge_totals,
     monthly_totals,
     purchase_features,
 )
-from brimline.operators.frames import materialize_counted
+from brimline.operators.frames import cached, materialize, materialize_counted
 from brimline.operators.lookup import Lookup
 from brimline.operators.proximity import sum_within
 from brimline.operators.quality import Checked
+from brimline.plans.partitioning import by_area, read_near
 from brimline.plans.transaction_store import TransactionStore
 from brimline.session import concurrently
 from brimline.sources.datasets import TRANSACTIONS
@@ -52,36 +55,44 @@ class MonthlyTable:
         """Add a checked load to the totals, late rows included, and quarantine its rejects."""
         span = {"first_load": F.min("first_load"), "last_load": F.max("last_load")}
         totals = monthly_totals(checked.passed.withColumns(_loaded_in(load)), extra=span)
-        concurrently(
-            checked.rows.sparkSession,
-            lambda: self.totals.merge(totals, partial(merge_totals, extra=span), load),
-            lambda: self.quarantine.append(checked.rejects(TRANSACTIONS.name), load),
-        )
+        with cached(checked.rows):
+            self.totals.merge(totals, partial(merge_totals, extra=span), load)
+            self.quarantine.append(checked.rejects(TRANSACTIONS.name), load)
 
     def read(self) -> DataFrame:
         return finish_months(self.totals.read())
 
 
 class FeatureTable:
-    """Purchase features per outlet, beside the clean history that they are computed from."""
+    """Purchase features per outlet, beside the clean history and its mergeable monthly totals.
 
-    def __init__(self, folder: Folder, buckets: int = 8) -> None:
+    Totals and features are partitioned by outlet into ``buckets``; see ``bucket_count``. A load
+    reads only the partitions of its outlets, and never the history.
+    """
+
+    def __init__(self, folder: Folder, buckets: int) -> None:
         self.history = TransactionStore(folder)
+        self.totals = VersionedTable(folder / "totals", hash_bucket(buckets, "outlet_id"))
         self.features = VersionedTable(folder / "features", hash_bucket(buckets, "outlet_id"))
 
     def refresh(self, checked: Checked, load: int) -> None:
         """Add a checked load to the history and recompute only the outlets that it touches."""
         if self.features.has_batch(load):
             return
-        self.history.add(checked, load)
-        history, loads = self.history.silver.read(), _loaded_in(load)
+        if self.features.exists() and not self.totals.exists():
+            # A store from before totals were kept gets them once from its history.
+            self.totals.append(distributor_totals(self.history.silver.read()))
+        with cached(checked.rows):
+            self.history.add(checked, load)
+            new, buckets = self.totals.stage(distributor_totals(checked.passed))
+        self.totals.merge(new, merge_distributor_totals, load)
+        touched = Lookup.of_keys(new, "outlet_id").join(self.totals.read(buckets), "semi")
+        features, loads = purchase_features(touched), _loaded_in(load)
         if self.features.exists():
-            touched = Lookup.of_keys(checked.passed, "outlet_id").join(history, "semi")
-            known = self.features.read().select("outlet_id", "first_load")
-            features = purchase_features(touched).join(known, "outlet_id", "left")
+            features, buckets = self.features.stage(features)
+            known = self.features.read(buckets).select("outlet_id", "first_load")
+            features = features.join(known, "outlet_id", "left")
             loads["first_load"] = F.coalesce("first_load", loads["first_load"])
-        else:
-            features = purchase_features(history)
         columns = ["outlet_id", "distributor_id", *HISTORY_COLUMNS, *loads]
         self.features.upsert(features.withColumns(loads).select(*columns), ["outlet_id"], load)
 
@@ -90,20 +101,30 @@ class FeatureTable:
 
 
 class DensityTable:
-    """Neighbour counts, partitioned by area, so a load rewrites only the areas it touches."""
+    """Neighbour counts, partitioned by area, so a load reads and rewrites only its surroundings."""
 
-    def __init__(self, folder: Folder, buckets: int = 16, area_degrees: float = 1.0) -> None:
-        area = [f"floor({axis} / {area_degrees})" for axis in ("latitude", "longitude")]
-        self.counts = VersionedTable(folder / "density", hash_bucket(buckets, *area))
+    def __init__(self, folder: Folder, buckets: int) -> None:
+        self.counts = VersionedTable(folder / "density", by_area(buckets))
+        self.ids = VersionedTable(folder / "ids", hash_bucket(buckets, "outlet_id"))
 
     def add(self, outlets: DataFrame, load: int) -> None:
         """Insert the located outlets that are not stored yet, and update their neighbours."""
-        outlets = outlets.select("outlet_id", "latitude", "longitude")
-        if not self.counts.exists():
+        outlets, buckets = self.ids.stage(outlets.select("outlet_id", "latitude", "longitude"))
+        if self.ids.exists():
+            outlets = materialize(outlets.join(self.ids.read(buckets), "outlet_id", "anti"))
+        if self.counts.exists():
+            self._merge(outlets, load)
+        else:
             counted = outlets.join(outlet_density(outlets), "outlet_id")
             self.counts.append(counted.withColumns(_loaded_in(load)))
-            return
-        stored = self.counts.read()
+        self.ids.upsert(outlets.select("outlet_id"), ["outlet_id"])
+
+    def read(self) -> DataFrame:
+        return self.counts.read()
+
+    def _merge(self, outlets: DataFrame, load: int) -> None:
+        stored = materialize(read_near(self.counts, outlets, max(DENSITY_RADII_KM.values())))
+        # A load that was stopped before it recorded its ids has left its outlets here.
         new, size = materialize_counted(outlets.join(stored, "outlet_id", "anti"))
         if size:
             inserted, updated = concurrently(
@@ -113,9 +134,6 @@ class DensityTable:
             )
             self.counts.upsert(inserted.unionByName(updated), ["outlet_id"])
 
-    def read(self) -> DataFrame:
-        return self.counts.read()
-
 
 def _loaded_in(load: int) -> dict[str, Column]:
     return {"first_load": F.lit(load), "last_load": F.lit(load)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,12 @@ from brimline.estimation.ensemble import (
     reinject_missing,
 )
 from brimline.estimation.rules import MEAN_MONTH, P95
-from brimline.operators.frames import log_table, materialize, materialize_with
+from brimline.operators.frames import materialize, materialize_with
 from brimline.plans.bronze import read_bronze
 from brimline.plans.silver import read_silver
 from brimline.reports import diagnostics
 from brimline.reports.gate import REQUIRED_COLUMNS, audit_predictions
+from brimline.session import concurrently
 from brimline.sources.datasets import OUTLETS
 from brimline.sources.lake import (
     ANALYSIS,
@@ -37,16 +39,16 @@ from brimline.sources.lake import (
 log = logging.getLogger(__name__)
 
 _DIAGNOSTICS = {
-    "The four methods": diagnostics.compare_methods,
-    "Constrained outlets": diagnostics.summarize_constraints,
-    "Range and history coverage": diagnostics.summarize_predictions,
-    "Mean prediction by size": diagnostics.mean_by_size,
-    "Percentiles": diagnostics.percentiles,
+    "methods": diagnostics.compare_methods,
+    "constrained_outlets": diagnostics.summarize_constraints,
+    "range_and_history_coverage": diagnostics.summarize_predictions,
+    "mean_prediction_by_size": diagnostics.mean_by_size,
+    "percentiles": diagnostics.percentiles,
 }
 
 
 def build_predictions(lake: Lake, ensemble: Ensemble = Learned()) -> DataFrame:
-    """Estimate every outlet of the gold table, and overwrite the analysis and the predictions.
+    """Estimate every outlet of the gold table, and overwrite analysis, predictions and reports.
 
     Returns the analysis, plus the outlets of the bronze roster that had to be re-injected.
     """
@@ -55,12 +57,17 @@ def build_predictions(lake: Lake, ensemble: Ensemble = Learned()) -> DataFrame:
         types = read_silver(lake, OUTLETS).select("outlet_id", "outlet_type")
         features = features.join(types, "outlet_id", "left")
     potential = materialize(estimate(features, ensemble))
-    if log.isEnabledFor(logging.INFO):
-        for title, report in _DIAGNOSTICS.items():
-            log_table(log, title, report(potential))
-
     roster = read_bronze(lake, OUTLETS) if lake.has(bronze(OUTLETS)) else None
-    return export_predictions(lake, write_analysis(lake, potential), roster)
+
+    def report(name: str) -> None:
+        lake.report(name, _DIAGNOSTICS[name](potential))
+
+    complete, *_ = concurrently(
+        lake.spark,
+        lambda: export_predictions(lake, write_analysis(lake, potential), roster),
+        *[partial(report, name) for name in _DIAGNOSTICS],
+    )
+    return complete
 
 
 def write_analysis(lake: Lake, potential: DataFrame) -> DataFrame:
@@ -77,7 +84,7 @@ def export_predictions(lake: Lake, potential: DataFrame, raw_roster: DataFrame |
     complete, seen = materialize_with(complete, reinjected=F.count_if("reinjected"))
     lake.write_csv(PREDICTIONS, complete.select(*REQUIRED_COLUMNS))
     log.info("Re-injected %d quarantined outlets with the median", seen["reinjected"])
-    log_table(log, "First predictions", diagnostics.preview(complete.select(*REQUIRED_COLUMNS)))
+    lake.report("first_predictions", diagnostics.preview(complete.select(*REQUIRED_COLUMNS)))
     return complete
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from brimline.cleaning.raw_data import RawData
 from brimline.estimation.ensemble import Ensemble, Learned
 from brimline.operators.frames import union_all
-from brimline.plans.bronze import land_inputs, read_bronze
+from brimline.plans.bronze import land_inputs, read_bronze, require_essentials
 from brimline.plans.external import build_external
 from brimline.plans.gold import build_gold
 from brimline.plans.model import audit_export, build_predictions
@@ -57,6 +57,8 @@ class Run:
 
     def execute_stages(self, stages: Sequence[str]) -> None:
         """Run just these stages, on whatever the lake holds."""
+        if "bronze" in stages:
+            require_essentials(self.inputs)
         run = self._journal.latest().get("run", 0) + 1
         for stage in stages:
             state = self._journal.latest() | self._settings_of(stage)
@@ -95,7 +97,7 @@ class Run:
             case "bronze":
                 land_inputs(inputs, lake)
             case "silver":
-                build_silver(RawData(partial(read_bronze, lake), inputs.distributors()), lake)
+                build_silver(RawData(partial(read_bronze, lake), inputs.distributors), lake)
             case "external":
                 build_external(inputs, lake)
             case "gold":

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimline.cleaning.raw_data import RawData
-from brimline.operators.frames import as_rows, log_table, union_all
+from brimline.operators.frames import as_rows, cached, union_all
 from brimline.operators.quality import REASON, REJECTED_AT, SOURCE_DATASET, Checked
 from brimline.session import concurrently
 from brimline.sources.datasets import DATASETS, Dataset
 from brimline.sources.lake import Lake, quarantine, silver
 
-log = logging.getLogger(__name__)
-
 # What the rejects of all datasets share. A row has a row_id, or else a file name and line number.
 _REJECT_SCHEMA = (
     f"{SOURCE_DATASET} string, row_id long, file_name string, line_no long, "
@@ -27,23 +24,23 @@ _REJECT_SCHEMA = (
 def build_silver(
     data: RawData, lake: Lake, datasets: Sequence[Dataset] = DATASETS
 ) -> dict[Dataset, DataFrame]:
-    """Overwrite each dataset's clean table and its quarantine, even if that is empty.
+    """Overwrite each dataset's clean table, its quarantine, even if empty, and its failure counts.
 
-    Returns both as stored, in one frame per dataset, in which the clean rows have no reason.
+    Returns the two tables as stored, in one frame per dataset, where the clean rows have no reason.
     """
 
     def write(dataset: Dataset, checked: Checked) -> DataFrame:
-        kept, rejects = concurrently(
-            lake.spark,
-            lambda: lake.write(silver(dataset), checked.passed),
-            lambda: lake.write(quarantine(dataset), checked.rejects(dataset.name)),
-        )
+        # The counting pass reads and checks the raw rows, and both tables are written from it.
+        with cached(checked.rows):
+            lake.report(f"failures_per_check/{dataset.name}", checked.funnel())
+            kept, rejects = concurrently(
+                lake.spark,
+                lambda: lake.write(silver(dataset), checked.passed),
+                lambda: lake.write(quarantine(dataset), checked.rejects(dataset.name)),
+            )
         return kept.unionByName(rejects, allowMissingColumns=True)
 
-    stored = dict(zip(datasets, data.map_checked(write, datasets)))
-    failures = read_quarantine(lake, datasets).groupBy(SOURCE_DATASET, REASON).count()
-    log_table(log, "Failures per check", failures.orderBy(SOURCE_DATASET, REASON))
-    return stored
+    return dict(zip(datasets, data.map_checked(write, datasets)))
 
 
 def read_silver(lake: Lake, dataset: Dataset) -> DataFrame:

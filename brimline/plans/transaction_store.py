@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimline.cleaning.raw_data import RawData
 from brimline.cleaning.recipes import file_order
-from brimline.operators.frames import materialize, materialize_with
+from brimline.operators.frames import cached, materialize, materialize_with
 from brimline.operators.quality import REASON, REJECTED_AT, SOURCE_DATASET, Checked, Known
-from brimline.session import concurrently
+from brimline.plans.partitioning import BY_FILE
 from brimline.sources import delivery
 from brimline.sources.datasets import TRANSACTIONS
 from brimline.sources.files import Folder
-from brimline.sources.versioned import VersionedTable, hash_bucket
+from brimline.sources.versioned import VersionedTable
 
 # Rows that came as text keep these in the quarantine only.
 _RAW_TEXT = ("dataset", "header", "field_values", "malformed")
+# Rejects that wait for the roster have a partition of their own, which is all that a replay reads.
+_UNKNOWN_OUTLET = Known("outlet_id", ()).reason
+_IS_WAITING = f"{REASON} <=> '{_UNKNOWN_OUTLET}'"
+_BY_CHECK = f"int({_IS_WAITING})"
 
 
 @dataclass(frozen=True)
@@ -34,24 +38,20 @@ class TransactionStore:
 
     @property
     def quarantine(self) -> VersionedTable:
-        return VersionedTable(self.folder / "quarantine", self.partition)
+        return VersionedTable(self.folder / "quarantine", self.partition or _BY_CHECK)
 
     def add(self, checked: Checked, batch: int | str) -> None:
         """Append a checked batch. Adding it again, for example after a stop, doubles nothing."""
-        concurrently(
-            self.folder.spark,
-            lambda: self.silver.append(checked.passed.drop(*_RAW_TEXT), batch),
-            lambda: self.quarantine.append(checked.rejects(TRANSACTIONS.name), batch),
-        )
+        with cached(checked.rows):
+            self.silver.append(checked.passed.drop(*_RAW_TEXT), batch)
+            self.quarantine.append(checked.rejects(TRANSACTIONS.name), batch)
 
     def replace_files(self, files: DataFrame, checked: Checked) -> None:
         """Take out all rows that came from ``files``, and add the checked ones."""
-        kept, rejects = checked.passed.drop(*_RAW_TEXT), checked.rejects(TRANSACTIONS.name)
-        concurrently(
-            self.folder.spark,
-            lambda: self.silver.replace(["file_name"], files, kept),
-            lambda: self.quarantine.replace(["file_name"], files, rejects),
-        )
+        self._finish_replay()
+        with cached(checked.rows):
+            self.silver.replace(["file_name"], files, checked.passed.drop(*_RAW_TEXT))
+            self.quarantine.replace(["file_name"], files, checked.rejects(TRANSACTIONS.name))
 
     def read(self) -> DataFrame:
         """Both tables as one, in which the clean rows have no reason."""
@@ -63,38 +63,52 @@ class TransactionStore:
         Those that pass move to silver, and those that now fail a later check get its reason.
         Returns the replayed rows. A second replay changes nothing, and completes a stopped one.
         """
-        unknown_outlet = F.col(REASON).eqNullSafe(Known("outlet_id", data.outlet_ids).reason)
-        stamps = (REASON, SOURCE_DATASET, REJECTED_AT)
-        waiting = self.quarantine.read().where(unknown_outlet).drop(*stamps)
+        self._finish_replay()
+        stamps, unknown_outlet = (REASON, SOURCE_DATASET, REJECTED_AT), F.expr(_IS_WAITING)
+        partitions = [1] if self.quarantine.rule == _BY_CHECK else None
+        waiting = self.quarantine.read(partitions).where(unknown_outlet).drop(*stamps)
         checked = data.recipe(TRANSACTIONS, waiting).checked()
         rows, seen = materialize_with(checked.rows, changes=F.count_if(~unknown_outlet))
         if seen["changes"]:
-            changed, key = replace(checked, rows=rows.where(~unknown_outlet)), file_order(rows)
-            released = changed.passed.drop(*_RAW_TEXT)
-            self.silver.append(released.join(self.silver.read(), key, "anti"))
-            self.quarantine.replace(key, changed.rows, changed.rejects(TRANSACTIONS.name))
+            number = F.lit(self._replays.version + 1)
+            self._replays.append(rows.where(~unknown_outlet).withColumn("replay_no", number))
+            self._finish_replay()
         return rows
 
+    @property
+    def _replays(self) -> VersionedTable:
+        return VersionedTable(self.folder / "replays", "replay_no")
+
+    def _finish_replay(self) -> None:
+        """Apply the last recorded outcome to both tables as a named batch. Silver is not read."""
+        number = self._replays.version
+        batch = f"replay {number}"
+        if number and not self.quarantine.has_batch(batch):
+            changed = Checked(self._replays.read([number]).drop("replay_no"), checks=[])
+            self.silver.append(changed.passed.drop(*_RAW_TEXT), batch)
+            before = changed.rows.withColumn(REASON, F.lit(_UNKNOWN_OUTLET))
+            rejects = changed.rejects(TRANSACTIONS.name)
+            self.quarantine.replace(file_order(before), before, rejects, batch)
+
 
 def check_records(records: DataFrame, data: RawData) -> Checked:
     """Type and check the text records of transaction files."""
     return data.recipe(TRANSACTIONS, delivery.type_records(records, TRANSACTIONS)).checked()
 
 
-def load_delivery(
-    lines: DataFrame, data: RawData, folder: Folder, buckets: int = 8
-) -> TransactionStore:
+def load_delivery(lines: DataFrame, data: RawData, folder: Folder) -> TransactionStore:
     """Load the transaction files of a delivery through bronze into silver and quarantine.
 
     New files are appended. A file that was loaded before replaces its earlier rows, which
-    rewrites only its bucket.
+    reads and rewrites only its own partition.
     """
-    store = TransactionStore(folder, hash_bucket(buckets, "file_name"))
+    store = TransactionStore(folder, BY_FILE)
     bronze = VersionedTable(folder / "bronze", store.partition)
     lines = delivery.lines_of(lines, TRANSACTIONS)
     files = lines.select("file_name").distinct()
     if bronze.exists():
-        reloaded = materialize(files.intersect(bronze.read().select("file_name").distinct()))
+        files, touched = bronze.stage(files)
+        reloaded = materialize(files.intersect(bronze.read(touched).select("file_name").distinct()))
     else:
         reloaded = files.limit(0)
 

@@ -26,7 +26,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         build_silver(network.raw, lake, [TRANSACTIONS, SEASONALITY, HOLIDAYS])
 
     concurrently(spark, places, sales)
-    return build_gold(network.inputs.distributors(), lake)
+    return build_gold(network.raw.distributors, lake)
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +48,14 @@ def trend_and_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seventeen history features and the main distributor of each buying outlet."""
     network = Network(spark, data_dir)
-    features = network.on_roster(history.purchase_features(network.purchases()))
+    features = network.on_roster(history.purchase_features(network.features.totals))
     return features.select("outlet_id", "distributor_id", *history.HISTORY_COLUMNS)
 
 
 def dominant_distributor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributor that serves each clean outlet most often, or the most common one."""
-    served = Network(spark, data_dir).features.served
+    network = Network(spark, data_dir)
+    served = network.features.served(network.raw.outlet_ids.table)
     return served.select("outlet_id", "distributor_id", "txn_rows", "imputed")
 
 
@@ -72,7 +73,7 @@ def geo_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonality_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The January factor and the province of each clean outlet's distributor."""
-    return Network(spark, data_dir).features.seasonal.select(
+    return Network(spark, data_dir).territories().select(
         "outlet_id", "distributor_id", "jan_label", calendar.JANUARY_FACTOR, *matrix.PROVINCE_FLAGS
     )
 

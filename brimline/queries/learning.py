@@ -1,28 +1,30 @@
-"""Queries that fit a model: peer groups, boosted ceilings, censored demand and the ensemble."""
+"""Queries that fit a model: peer groups, boosted ceilings, censored demand and the ensemble.
+
+Those that write reports take a ``lake`` for them, and otherwise use a scratch folder.
+"""
 
 from __future__ import annotations
 
-import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brimline.estimation import boosting, peers
+from brimline.estimation import boosting, peers, recovery
+from brimline.estimation.boosting import BoostingSettings
 from brimline.estimation.censored import DemandModel, demand_histories
-from brimline.estimation.ensemble import ESTIMATE_COLUMNS
+from brimline.estimation.ensemble import ESTIMATE_COLUMNS, METHOD_WEIGHTS, Learned, estimate
 from brimline.estimation.rules import P95, with_rule_estimates
 from brimline.features.calendar import JANUARY_FACTOR
-from brimline.features.history import monthly_history
-from brimline.operators.frames import log_table
+from brimline.features.history import finish_months, merge_totals
+from brimline.operators.frames import materialize
 from brimline.plans import model
 from brimline.queries.network import Network
 from brimline.sources.datasets import OUTLETS, SEASONALITY
-from brimline.sources.lake import MODEL_READY, bronze
-
-log = logging.getLogger(__name__)
+from brimline.sources.lake import MODEL_READY, Lake, bronze
 
 NEWLY_LISTED_SINCE = datetime(2025, 1, 1, tzinfo=UTC)
+_SWEEP_COLUMNS = ("k", "outlet_id", "peer_cluster", "distance_sq")
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +45,12 @@ def stable_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("outlet_id", "peer_cluster", "distance_sq")
 
 
-def peer_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_count_sweep(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """The outlets in 5, 10, 20 and 40 peer groups, to see how many the network needs."""
-    sweep = peers.sweep_group_counts(Network(spark, data_dir).peer_features())
-    log_table(log, "Fit per number of peer groups", peers.summarize_sweep(sweep).orderBy("k"))
-    return sweep.select("k", "outlet_id", "peer_cluster", "distance_sq")
+    network = Network(spark, data_dir)
+    sweep = materialize(peers.sweep_group_counts(network.peer_features()).select(*_SWEEP_COLUMNS))
+    (lake or network.scratch_lake()).report("fit_per_group_count", peers.summarize_sweep(sweep))
+    return sweep
 
 
 def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,29 +60,42 @@ def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifted.select("outlet_id", "peer_cluster", "p95", "peer_p75", "peer_p90", "m2_peer")
 
 
-def ml_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_ceiling(
+    spark: SparkSession, data_dir: str, *, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """The ceiling that boosted trees learn from unconstrained outlets, for all outlets."""
     features = Network(spark, data_dir).matrix()
-    fitted = boosting.CeilingModel.fit(features, boosting.unconstrained())
+    fitted = boosting.CeilingModel.fit(features, boosting.unconstrained(), settings=settings)
     scored = _with_p95(with_rule_estimates(fitted.ceilings(features)))
     return scored.select("outlet_id", "is_constrained", "p95", "ml_prediction", "m4_ml_ceiling")
 
 
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_features(
+    spark: SparkSession, data_dir: str, *, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """The five inputs that matter most to the learned ceiling."""
     features = Network(spark, data_dir).matrix()
-    return boosting.CeilingModel.fit(features, boosting.unconstrained()).top_inputs(spark)
+    fitted = boosting.CeilingModel.fit(features, boosting.unconstrained(), settings=settings)
+    return fitted.top_inputs(spark)
 
 
-def ml_ceiling_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_ceiling_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: BoostingSettings = BoostingSettings(),
+    lake: Lake | None = None,
+) -> DataFrame:
     """The learned ceiling beside a baseline, with ids that end in 0 or 5 kept out of training."""
-    held_out = F.substring("outlet_id", -1, 1).isin("0", "5")
-    scored = boosting.predict_held_out(Network(spark, data_dir).matrix(), held_out)
-    log_table(log, "Errors of model and baseline", boosting.held_out_errors(scored))
+    network = Network(spark, data_dir)
+    scored = materialize(boosting.predict_held_out(network.matrix(), _every_fifth(), settings))
+    (lake or network.scratch_lake()).report("held_out_errors", boosting.held_out_errors(scored))
     return _with_p95(scored).select("outlet_id", "held_out", "p95", "baseline", "ml_prediction")
 
 
-def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, *, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Store a model of the established outlets, then load it to score newly listed ones too."""
     network = Network(spark, data_dir)
     lake, features = network.scratch_lake(), network.matrix()
@@ -87,37 +103,63 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     is_new = F.col("received_at") >= NEWLY_LISTED_SINCE
     listing = network.features.outlets.select("outlet_id", is_new.alias("is_new"))
 
-    model.train_model(features.join(listing.where("NOT is_new"), "outlet_id", "semi"), model_path)
+    established = features.join(listing.where("NOT is_new"), "outlet_id", "semi")
+    model.train_model(established, model_path, settings)
     scores = _with_p95(model.score_outlets(features, model_path, lake)).join(listing, "outlet_id")
     return scores.select("outlet_id", "is_new", "p95", "ml_prediction", "m4_ml_ceiling")
 
 
-def cold_start_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_start_ceiling(
+    spark: SparkSession, data_dir: str, *, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """A ceiling from attributes and surroundings alone, for outlets with little or no history."""
-    scored = boosting.predict_without_history(Network(spark, data_dir).matrix())
+    scored = boosting.predict_without_history(Network(spark, data_dir).matrix(), settings)
     return _with_p95(scored).select("outlet_id", "cohort", "p95", "cold_ceiling")
 
 
 def censored_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean outlet's true monthly demand, and the litres that its cap has cost."""
-    network = Network(spark, data_dir)
+    network = Network(spark, data_dir, store_totals=True)
     factors = network.features.seasonal.select("outlet_id", "distributor_id", JANUARY_FACTOR)
     features = network.peer_features().drop("distributor_id").join(factors, "outlet_id")
-    months = monthly_history(network.purchases())
+    months = finish_months(merge_totals(network.features.totals))
     histories = demand_histories(features, months, network.clean(SEASONALITY))
     return DemandModel.fit(histories).demand(histories)
 
 
-def estimate_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_potential(
+    spark: SparkSession, data_dir: str, *, ensemble: Learned = Learned(), lake: Lake | None = None
+) -> DataFrame:
     """Run the model stage with the full ensemble: a January ceiling for every listed outlet."""
     network = Network(spark, data_dir)
-    lake = network.scratch_lake()
+    lake = lake or network.scratch_lake()
     lake.write(bronze(OUTLETS), network.raw.read(OUTLETS))
     lake.write(MODEL_READY, network.matrix())
-    return model.build_predictions(lake).select(
+    return model.build_predictions(lake, ensemble).select(
         "outlet_id", "reinjected", "is_constrained", "peer_cluster", *ESTIMATE_COLUMNS
     )
 
 
+def ceiling_recovery(
+    spark: SparkSession, data_dir: str, *, ensemble: Learned = Learned(), lake: Lake | None = None
+) -> DataFrame:
+    """Cap a fifth of the free outlets, run the ensemble, and set its ceilings against the truth."""
+    network = Network(spark, data_dir, store_totals=True)
+    months = finish_months(merge_totals(network.features.totals))
+    capped = materialize(recovery.impose_caps(network.matrix(), months, _every_fifth()))
+    potential = materialize(
+        _with_p95(estimate(capped, ensemble)).select(
+            *["outlet_id", "tested", "true_p95", "p95", "is_constrained", "peer_cluster"],
+            *["ml_prediction", *METHOD_WEIGHTS, "raw_potential"],
+        )
+    )
+    (lake or network.scratch_lake()).report("recovery_errors", recovery.recovery_errors(potential))
+    return potential
+
+
+def _every_fifth() -> Column:
+    return F.substring("outlet_id", -1, 1).isin("0", "5")
+
+
 def _with_p95(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed(P95, "p95")

@@ -12,7 +12,7 @@ from brimline.estimation.ensemble import RuleBased, estimate
 from brimline.features.matrix import FeatureBuilder
 from brimline.operators.frames import materialize
 from brimline.session import computed_once, concurrently, scratch_folder
-from brimline.sources.datasets import COORDINATES, TRANSACTIONS, Dataset
+from brimline.sources.datasets import COORDINATES, Dataset
 from brimline.sources.files import Folder
 from brimline.sources.inputs import Inputs
 from brimline.sources.lake import Lake
@@ -22,8 +22,9 @@ from brimline.sources.responses import map_elements
 class Network:
     """One query's view of the outlet network. Each part is computed when it is first needed."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, *, store_totals: bool = False) -> None:
         self.spark = spark
+        self._store_totals = store_totals
         self.inputs = Inputs(spark, data_dir)
         self.raw = RawData.from_tables(self.inputs)
 
@@ -40,8 +41,7 @@ class Network:
         Aggregate them per outlet and pass the result to ``on_roster``: the outcome is that of the
         clean transactions, but no single transaction is ever joined or shuffled.
         """
-        raw = self.raw.read(TRANSACTIONS)
-        return recipes.transaction_recipe(raw, None, self.raw.distributors).kept()
+        return self.raw.purchases()
 
     def on_roster(self, rows: DataFrame) -> DataFrame:
         """The rows of clean outlets, from a table that has only a few rows per outlet."""
@@ -62,10 +62,11 @@ class Network:
 
     @computed_once
     def features(self) -> FeatureBuilder:
-        def source(dataset: Dataset) -> DataFrame:
-            return self.purchases() if dataset == TRANSACTIONS else self.clean(dataset)
+        return FeatureBuilder.from_raw(self.raw, store_totals=self._store_totals)
 
-        return FeatureBuilder(source, self.raw.distributors)
+    def territories(self) -> DataFrame:
+        """Every clean outlet's distributor, with its January factor and province."""
+        return self.features.territories(self.raw.outlet_ids.table)
 
     def surroundings(self) -> list[DataFrame]:
         """The point-of-interest, weather and density tables of the located outlets."""

@@ -12,17 +12,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brimline.cleaning.raw_data import RawData
 from brimline.enrichment.density import DENSITY_RADII_KM
-from brimline.estimation.ensemble import PREDICTION, RuleBased
+from brimline.estimation.ensemble import PREDICTION, Learned, RuleBased
 from brimline.features.history import HISTORY_COLUMNS
-from brimline.operators.frames import materialize
+from brimline.operators.frames import materialize, union_all
 from brimline.operators.quality import REASON
 from brimline.plans.incremental import DensityTable, FeatureTable, MonthlyTable, change_kind
+from brimline.plans.partitioning import bucket_count
+from brimline.plans.releases import Releases
 from brimline.plans.run import Run
 from brimline.plans.transaction_store import TransactionStore
 from brimline.queries.network import Network
-from brimline.sources.datasets import COORDINATES, TRANSACTIONS
+from brimline.sources.datasets import COORDINATES, OUTLETS, TRANSACTIONS
 from brimline.sources.lake import POI_COUNTS, PREDICTIONS
 
 
@@ -30,10 +31,12 @@ class _Stop(Exception):
     """Ends a run on purpose, part of the way through."""
 
 
-def raw_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_predictions(
+    spark: SparkSession, data_dir: str, *, ensemble: Learned = Learned()
+) -> DataFrame:
     """Run all six stages and return the exported predictions file, passed by the gate or not."""
     network = Network(spark, data_dir)
-    run = Run(network.inputs, network.scratch_lake())
+    run = Run(network.inputs, network.scratch_lake(), ensemble)
     run.execute()
     return run.lake.read_csv(PREDICTIONS).select("outlet_id", F.col(PREDICTION).cast("double"))
 
@@ -66,7 +69,7 @@ def monthly_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored purchase features after a second load, and what that load did to each outlet."""
     network = Network(spark, data_dir)
-    table = FeatureTable(network.scratch_folder())
+    table = FeatureTable(network.scratch_folder(), bucket_count(network.raw.outlet_ids.table))
     for load, rows in _loads(network.raw.read(TRANSACTIONS), _start_of(2025, 10)).items():
         table.refresh(network.raw.recipe(TRANSACTIONS, rows).checked(), load)
     return table.read().select("outlet_id", change_kind(2), "distributor_id", *HISTORY_COLUMNS)
@@ -75,8 +78,8 @@ def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbor_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored neighbour counts after the outlets located since 2025 were merged in."""
     network = Network(spark, data_dir)
-    table = DensityTable(network.scratch_folder())
     located = materialize(network.clean(COORDINATES).dropna(subset=["latitude", "longitude"]))
+    table = DensityTable(network.scratch_folder(), bucket_count(located))
     for load, outlets in _loads(located, _start_of(2025, 1)).items():
         table.add(outlets, load)
     return table.read().select("outlet_id", change_kind(2), *DENSITY_RADII_KM)
@@ -86,15 +89,24 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean what was received before 2025, then replay its unknown outlets on today's roster."""
     network = Network(spark, data_dir)
     store = TransactionStore(network.scratch_folder())
-    back_then = RawData(
-        lambda dataset: _loads(network.raw.read(dataset), _start_of(2025, 1))[1],
-        network.raw.distributor_table,
-    )
+    back_then = network.raw.as_of(_start_of(2025, 1))
     store.add(back_then.recipe(TRANSACTIONS).checked(), batch=1)
     replayed = store.replay_unknown_outlets(network.raw)
     return replayed.select("row_id", "outlet_id", F.col(REASON).isNull().alias("released"), REASON)
 
 
+def release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the predictions as of October 2025 and as of now, and show how each outlet's moved."""
+    network = Network(spark, data_dir)
+    releases = Releases(network.scratch_folder())
+    times = union_all(network.raw.read(d).select("received_at") for d in (OUTLETS, TRANSACTIONS))
+    last_second = times.select(F.zeroifnull(F.unix_seconds(F.max("received_at")))).first()[0]
+    previous, current = _start_of(2025, 10), datetime.fromtimestamp(last_second + 1, UTC)
+    for cutoff in (previous, current, current):
+        releases.build(network.raw, cutoff)
+    return releases.compare(previous, current)
+
+
 def _start_of(year: int, month: int) -> datetime:
     return datetime(year, month, 1, tzinfo=UTC)
 

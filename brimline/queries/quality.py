@@ -5,23 +5,21 @@ These queries list the offenders. The same checks give the passing rows through
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brimline.cleaning import recipes
 from brimline.operators import quality
-from brimline.operators.frames import union_all
+from brimline.operators.frames import materialize, union_all
 from brimline.operators.lookup import Lookup
 from brimline.operators.profile import approximate_fences, profile_columns
 from brimline.operators.quality import CHECK_NO, REASON, apply_checks, failing_cells
-from brimline.operators.repair import count_padded_cells, nans_to_null, padded_cells
+from brimline.operators.repair import count_cells, nans_to_null, padded_cells, strip_columns
 from brimline.queries.network import Network
+from brimline.session import concurrently
 from brimline.sources.datasets import COORDINATES, OUTLETS, TRANSACTIONS
 from brimline.sources.inputs import Inputs
-
-log = logging.getLogger(__name__)
+from brimline.sources.lake import Lake
 
 # An outlet is expected to have one row per month and product.
 PURCHASE_KEY = ["outlet_id", "txn_year", "txn_month", "sku_id"]
@@ -92,23 +90,31 @@ def dq_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_checks(rows, [check]).failed.select("row_id", *AMOUNTS, REASON)
 
 
-def dq_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id cells that stripping white space changes."""
-    raw = _transactions(spark, data_dir)
-    if log.isEnabledFor(logging.INFO):
-        counts = count_padded_cells(raw, recipes.TRANSACTION_IDS)
-        log.info("Trimmed %d cells: %s", sum(counts.values()), counts)
-    return padded_cells(raw, recipes.TRANSACTION_IDS, "row_id")
+def dq_trim(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
+    """Store the table with its ids stripped of white space, and list the cells that changed."""
+    lake = lake or Network(spark, data_dir).scratch_lake()
+    raw, ids = _transactions(spark, data_dir), recipes.TRANSACTION_IDS
+    _, cells = concurrently(
+        spark,
+        lambda: lake.write("trimmed/transactions", strip_columns(raw, ids)),
+        lambda: lake.write("trimmed/cells", padded_cells(raw, ids, "row_id")),
+    )
+    lake.report("trimmed_cells", count_cells(cells, ids))
+    return cells
 
 
 def dq_strict_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's outcome if the usual checks were followed by duplicate and outlier checks."""
-    recipe = Network(spark, data_dir).raw.recipe(TRANSACTIONS)
+    usual = Network(spark, data_dir).raw.recipe(TRANSACTIONS).checked()
+    # The stricter checks take several passes, over these few stored columns.
+    tagged = materialize(usual.rows.select("row_id", *PURCHASE_KEY, "volume_liters", CHECK_NO))
+    invalid = tagged.dropna(subset=CHECK_NO).select("row_id", F.lit("invalid").alias("outcome"))
+
     stricter = [quality.Unique(PURCHASE_KEY, ["row_id"]), quality.NoOutliers("volume_liters")]
-    checked = apply_checks(recipe.rows, [*recipe.checks, *stricter])
-    outcomes = ["invalid"] * len(recipe.checks) + [check.kind for check in stricter]
-    outcome = F.coalesce(F.get(F.lit(outcomes), F.col(CHECK_NO) - 1), F.lit("kept"))
-    return checked.rows.select("row_id", outcome.alias("outcome"))
+    checked = apply_checks(tagged.where(F.isnull(CHECK_NO)).drop(CHECK_NO), stricter)
+    kinds = F.lit([check.kind for check in stricter])
+    outcome = F.coalesce(F.get(kinds, F.col(CHECK_NO) - 1), F.lit("kept"))
+    return invalid.unionByName(checked.rows.select("row_id", outcome.alias("outcome")))
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def constraint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of outlets under each January seasonality factor."""
-    return diagnostics.outlets_per_factor(Network(spark, data_dir).features.seasonal)
+    return diagnostics.outlets_per_factor(Network(spark, data_dir).territories())
 
 
 def constraint_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +80,21 @@ def ceiling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonality_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assumed factor of each seasonality rating beside the observed one."""
     network = Network(spark, data_dir)
-    months = network.on_roster(months_with_distributor(network.purchases()))
+    months = network.on_roster(months_with_distributor(network.features.totals))
     return validation.check_seasonal_factors(months, network.clean(SEASONALITY))
 
 
+def training_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model input, how far constrained outlets lie from those that the model learns on."""
+    return validation.measure_training_shift(Network(spark, data_dir).matrix())
+
+
+def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell in which an outlet bought nothing, and the litres that it probably cost."""
+    network = Network(spark, data_dir)
+    return planning.find_gaps(network.on_roster(months_with_distributor(network.features.totals)))
+
+
 def headroom_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's twenty outlets with the most untapped volume."""
     return planning.rank_headroom(Network(spark, data_dir).potential())

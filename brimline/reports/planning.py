@@ -7,10 +7,30 @@ from pyspark.sql import functions as F
 
 from brimline.estimation.ensemble import PREDICTION, seasonal_prediction
 from brimline.features.calendar import seasonal_factor, usual_ratings
+from brimline.features.history import LAST_MONTH
 from brimline.operators.frames import as_rows
 from brimline.operators.profile import distinct_sketch
 
 
+def find_gaps(months: DataFrame, last_month: int = LAST_MONTH) -> DataFrame:
+    """Each unbroken run of empty months after a purchase, priced at the outlet's usual month.
+
+    ``months`` carries each outlet's main ``distributor_id``. A gap that lasts to the end of the
+    history is not ``resumed``.
+    """
+    outlet = Window.partitionBy("outlet_id")
+    start, following = F.col("time_idx") + 1, F.lead("time_idx").over(outlet.orderBy("time_idx"))
+    length = F.coalesce(following, F.lit(last_month + 1)) - start
+    return months.select(
+        "outlet_id",
+        start.alias("gap_start"),
+        length.alias("gap_months"),
+        following.isNotNull().alias("resumed"),
+        "distributor_id",
+        (length * F.avg("monthly_volume").over(outlet)).alias("missed_liters"),
+    ).where("gap_months > 0")
+
+
 def rank_headroom(potential: DataFrame, top: int = 20, least_liters: float = 1.0) -> DataFrame:
     """Each distributor's buying outlets with the most untapped volume.
 

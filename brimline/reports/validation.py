@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brimline.estimation.boosting import model_inputs
 from brimline.estimation.censored import visible_cap
 from brimline.estimation.rules import (
     MEAN_MONTH,
@@ -21,6 +22,7 @@ from brimline.features.calendar import seasonal_factor, with_month_ratings
 from brimline.features.history import LAST_MONTH, describe_history
 from brimline.features.matrix import encode_attributes
 from brimline.operators.frames import as_rows
+from brimline.operators.running import with_running_totals
 from brimline.reports.diagnostics import reaches
 
 
@@ -110,3 +112,52 @@ def check_seasonal_factors(months: DataFrame, seasonality: DataFrame) -> DataFra
         .agg(F.count("*").alias("outlet_months"), F.avg("ratio").alias("observed_factor"))
         .withColumn("assumed_factor", seasonal_factor(F.col("seasonality_index")))
     )
+
+
+def measure_training_shift(features: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """For each model input, how far the constrained outlets lie from the training outlets.
+
+    Gives both sides' sizes and means, their exact Kolmogorov-Smirnov distance, and the number of
+    constrained outlets outside the training range. Values within ``tolerance`` count as equal.
+    What needs a side that is empty is null.
+    """
+    constrained, inputs = ConstraintRule().constrained(), model_inputs(features)
+    sides = {"training": ~constrained, "constrained": constrained}
+    cells = features.select(
+        *[side.alias(name) for name, side in sides.items()],
+        as_rows({"feature": name, "value": F.col(name).cast("double")} for name in inputs),
+    )
+    counts = cells.groupBy("feature", "value").agg(*[F.count_if(s).alias(s) for s in sides])
+
+    # The two distributions are read off just above each value, at points that weigh nothing.
+    value = F.col("value")
+    points = as_rows(
+        [
+            {"value": value, "is_reading": False} | {side: F.col(side) for side in sides},
+            {"value": value + tolerance, "is_reading": True} | dict.fromkeys(sides, 0),
+        ]
+    )
+    merged = (
+        counts.select("feature", points)
+        .groupBy("feature", "value")
+        .agg(F.bool_or("is_reading").alias("is_reading"), *[F.sum(s).alias(s) for s in sides])
+    )
+    curves = with_running_totals(merged, ["feature"], "value", list(sides))
+    trained = F.when(F.col("training") > 0, value)
+    ends = F.min(trained).alias("low"), F.max(trained).alias("high")
+    ranges = curves.groupBy("feature").agg(*ends)
+
+    shares = [F.try_divide(f"{side}_so_far", f"{side}_total") for side in sides]
+    outside = ~value.between(F.col("low") - tolerance, F.col("high") + tolerance)
+    measured = (
+        curves.join(F.broadcast(ranges), "feature")
+        .groupBy("feature")
+        .agg(
+            *[F.sum(side).alias(f"{side}_outlets") for side in sides],
+            *[F.try_divide(F.sum(value * F.col(s)), F.sum(s)).alias(f"{s}_mean") for s in sides],
+            F.max(F.when(F.col("is_reading"), F.abs(shares[0] - shares[1]))).alias("ks_distance"),
+            F.sum(outside.cast("long") * F.nullifzero("constrained")).alias("outside_range"),
+        )
+    )
+    names = features.sparkSession.range(1).select(F.explode(F.lit(inputs)).alias("feature"))
+    return names.join(measured, "feature", "left").fillna(0, [f"{s}_outlets" for s in sides])

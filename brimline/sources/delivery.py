@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from brimline.functions.categories import encode
 from brimline.functions.numbers import parse_double, parse_int
 from brimline.functions.text import csv_fields
-from brimline.operators.frames import evaluate_once
+from brimline.operators.frames import evaluate_once, materialize
 from brimline.operators.lookup import Lookup
 from brimline.sources.datasets import DATASETS, Dataset
 from brimline.sources.files import Folder
@@ -36,12 +36,19 @@ def read_lines(folder: Folder) -> DataFrame:
     and its name begins with the name of the dataset or of its table.
     """
     text = folder.spark.read.options(**CSV_FILES).text(folder.path)
-    relative = F.substr(decoded_path(), F.lit(len(folder.absolute().rstrip("/")) + 2))
-    homes = [
-        F.when(relative.rlike(f"^({dataset.name}|{dataset.table})[^/]*$"), dataset.name)
-        for dataset in DATASETS
-    ]
-    return number_lines(with_origin(text), F.concat_ws("/", F.coalesce(*homes), relative))
+    return number_lines(with_origin(text), _file_name(folder))
+
+
+def delivered_datasets(folder: Folder) -> set[Dataset]:
+    """The datasets for which ``read_lines`` would find a line. No file is opened."""
+    if not folder.exists():
+        return set()
+    files = folder.spark.read.format("binaryFile").options(**CSV_FILES).load(folder.path)
+    paths = files.where("length > 0").select(F.col("_metadata.file_path").alias("path"))
+    owners = paths.withColumn("file_name", _file_name(folder)).select(dataset_of_file())
+    known = owners.toDF("name").where(F.col("name").isin([dataset.name for dataset in DATASETS]))
+    names = {name for (name,) in known.distinct().collect()}
+    return {dataset for dataset in DATASETS if dataset.name in names}
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -53,28 +60,34 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def decoded_path() -> Column:
-    """The ``path`` of ``with_origin`` without scheme, host or URL escapes."""
+def relative_path(folder: Folder) -> Column:
+    """The ``path`` of ``with_origin`` as seen from ``folder``, without URL escapes."""
     path = F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", "")
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(folder.absolute().rstrip("/")) + 2))
 
 
 def number_lines(scanned: DataFrame, file_name: Column) -> DataFrame:
-    """Number the lines of ``with_origin`` from 1 in each file, without moving them.
+    """Number the lines of ``with_origin`` from 1 in each file, without shuffling them.
 
     A large file is scanned in blocks by many tasks. Each block counts its lines, and the running
-    total of those counts says where a block begins. Of two paths with one name, the first is used.
+    total of those counts says where a block begins. Where blocks are cut depends on the size of
+    the cluster at that moment, so counts and lines both come from one stored scan. Two paths with
+    one name are an error.
     """
-    lines = scanned.withColumn("scan_no", F.monotonically_increasing_id())
-    before = F.sum("size").over(Window.partitionBy("path").orderBy("block")) - F.col("size")
+    lines = materialize(scanned.withColumn("scan_no", F.monotonically_increasing_id()))
+    before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
+    is_sole_path = F.col("path") == F.min("path").over(Window.partitionBy("file_name"))
+    ambiguous = F.raise_error(F.concat(F.lit("Two delivered files are named "), "file_name"))
     blocks = (
         lines.groupBy("path", "block")
         .agg(F.count("*").alias("size"), F.min("scan_no").alias("first"))
-        .withColumns({"file_name": file_name, "shift": before - F.col("first")})
-        .withColumn("chosen", F.min("path").over(Window.partitionBy("file_name")))
+        .withColumn("file_name", file_name)
+        .withColumn("shift", F.when(is_sole_path, before - F.col("first")).otherwise(ambiguous))
     )
-    numbered = Lookup.of(blocks, "path", "block").join(lines).where("path = chosen")
-    line_no = F.col("scan_no") + F.col("shift") + 1
+    uncounted = F.raise_error(F.concat(F.lit("A block was not counted in "), "path"))
+    line_no = F.col("scan_no") + F.coalesce("shift", uncounted) + 1
+    numbered = Lookup.of(blocks, "path", "block").join(lines)
     return numbered.select("file_name", line_no.alias("line_no"), "line_text")
 
 
@@ -146,6 +159,15 @@ def audit_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _file_name(folder: Folder) -> Column:
+    relative = relative_path(folder)
+    homes = [
+        F.when(relative.rlike(f"^({dataset.name}|{dataset.table})[^/]*$"), dataset.name)
+        for dataset in DATASETS
+    ]
+    return F.concat_ws("/", F.coalesce(*homes), relative)
+
+
 def _header() -> Column:
     return csv_fields(F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", ""))
 

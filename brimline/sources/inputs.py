@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brimline.operators.frames import empty_frame
 from brimline.sources.datasets import TABLE_SCHEMAS
+from brimline.sources.delivery import read_lines
 from brimline.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,7 @@ DEFAULT_DISTRIBUTORS = {
     "DIST_S_01": "Southern",
     "DIST_S_02": "Southern",
 }
+MOST_DISTRIBUTORS = 5_000
 
 
 @dataclass(frozen=True)
@@ -49,15 +51,27 @@ class Inputs:
         return empty_frame(self.spark, TABLE_SCHEMAS[table])
 
     def delivered_lines(self) -> DataFrame:
-        """The lines of CSV files that were stored as a table. One stored twice counts once."""
-        return self.read("extract_lines").distinct()
-
-    def distributors(self) -> DataFrame:
-        """One row per valid distributor, with its province."""
-        if self.has("distributors"):
-            return self.read("distributors")
-        rows = list(DEFAULT_DISTRIBUTORS.items())
-        return self.spark.createDataFrame(rows, TABLE_SCHEMAS["distributors"])
+        """The lines of the folder's CSV files, or of the table that they were stored in.
+
+        A line that was stored twice counts once.
+        """
+        if self.has("extract_lines"):
+            return self.read("extract_lines").distinct()
+        return read_lines(Folder(self.spark, self.path))
+
+    def distributors(self) -> dict[str, str]:
+        """The province of each valid distributor. They are few, so plans hold them as values."""
+        if not self.has("distributors"):
+            log.warning(
+                "No distributors table in %s; purchases from any but %s will be quarantined",
+                self.path,
+                ", ".join(DEFAULT_DISTRIBUTORS),
+            )
+            return DEFAULT_DISTRIBUTORS
+        rows = self.read("distributors").dropna(subset="distributor_id").take(MOST_DISTRIBUTORS + 1)
+        if len(rows) > MOST_DISTRIBUTORS:
+            raise ValueError(f"{self.path} lists more than {MOST_DISTRIBUTORS} distributors")
+        return dict(rows)
 
     def _location(self, table: str) -> Folder:
         return Folder(self.spark, self.path) / f"{table}.parquet"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from brimline.sources.datasets import Dataset
 from brimline.sources.files import Folder, MissingTable
 
+log = logging.getLogger(__name__)
+
 POI_COUNTS = "external/poi_counts"
 EXTERNAL_FEATURES = "external/features"
 MODEL_READY = "gold/model_ready"
@@ -63,6 +66,16 @@ class Lake:
         self.on_written(name)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Overwrite a report of a few rows under ``reports/``, and show all of it in the log."""
+        stored = self.write(f"reports/{name}", rows)
+        if log.isEnabledFor(logging.INFO):
+            title = name.replace("_", " ").capitalize()
+            log.info("%s\n%s", title, stored.toPandas().to_string(index=False))
+
+    def read_report(self, name: str) -> DataFrame:
+        return self.read(f"reports/{name}")
+
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Overwrite a folder of CSV parts, each with a header."""
         rows.write.mode("overwrite").options(

@@ -5,43 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brimline.enrichment.poi import POI_COLUMNS, count_nearby
+from brimline.enrichment.poi import POI_COLUMNS, RADIUS_KM, count_nearby
 from brimline.enrichment.weather import chosen_answer, summarize_answers
 from brimline.operators.frames import materialize
+from brimline.plans.partitioning import bucket_count, by_area, read_near
 from brimline.sources.files import Folder
 from brimline.sources.responses import CELL_KEY, ELEMENT_KEY, earliest_copies, element_copies
 from brimline.sources.versioned import VersionedTable, hash_bucket
 from brimline.streaming.job import StreamJob
 
+_PLACE = ("outlet_id", "latitude", "longitude")
+
 
 class PoiCounts(StreamJob):
     """Keeps the points of interest, and the counts around each located outlet, current.
 
-    Only what a batch changes is searched for: a new element counts +1, and a stored copy that an
-    earlier-requested one displaces counts -1.
+    Only what a batch changes is searched for, and only in its own areas: a new element counts +1,
+    and a stored copy that an earlier-requested one displaces counts -1.
     """
 
     table = "poi_responses"
 
-    def __init__(self, folder: Folder, outlets: DataFrame, buckets: int = 8) -> None:
+    def __init__(self, folder: Folder, outlets: DataFrame) -> None:
         super().__init__(folder)
-        self.outlets = outlets
+        self.outlets = outlets.select(*_PLACE)
+        buckets = bucket_count(outlets)
         self.elements = VersionedTable(folder / "elements", hash_bucket(buckets, *ELEMENT_KEY))
-        self.counts = VersionedTable(folder / "counts", hash_bucket(buckets, "outlet_id"))
+        self.counts = VersionedTable(folder / "counts", by_area(buckets))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if self.elements.has_batch(batch):
             return
         changes = self._changes(earliest_copies(element_copies(rows)))
-        gains = count_nearby(self.outlets, changes, weight=F.col("sign"))
+        outlets, matters = self.outlets, F.lit(True)
         if self.counts.exists():
-            gains = gains.where(F.exists(F.array(*POI_COLUMNS), lambda gain: gain != 0))
+            places = changes.selectExpr("lat AS latitude", "lon AS longitude")
+            outlets = materialize(read_near(self.counts, places, RADIUS_KM).select(*_PLACE))
+            matters = F.exists(F.array(*POI_COLUMNS), lambda gain: gain != 0)
+        gains = count_nearby(outlets, changes, weight=F.col("sign")).where(matters)
         # The counts go first: until the elements follow, a repeated batch finds the same changes.
-        self.counts.merge(gains, _add_counts, batch)
+        self.counts.merge(outlets.join(gains, "outlet_id"), _add_counts, batch)
         self.elements.upsert(changes.where("sign = 1").drop("sign"), ELEMENT_KEY, batch)
 
     def read(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().select("outlet_id", *POI_COLUMNS)
 
     def _changes(self, offered: DataFrame) -> DataFrame:
         offered, buckets = self.elements.stage(offered)
@@ -88,7 +95,7 @@ class WeatherCache(StreamJob):
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("outlet_id").agg(*[F.sum(name).alias(name) for name in POI_COLUMNS])
+    return counts.groupBy(*_PLACE).agg(*[F.sum(name).alias(name) for name in POI_COLUMNS])
 
 
 def _best_per_cell(answers: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from brimline.operators.frames import materialize
 from brimline.operators.lookup import Lookup
 from brimline.operators.quality import CHECK_NO, Checked, repeated_keys
 from brimline.operators.repair import nans_to_null
+from brimline.plans.partitioning import bucket_count
 from brimline.plans.transaction_store import TransactionStore, check_records
 from brimline.session import computed_once, concurrently
 from brimline.sources import delivery
@@ -68,7 +69,8 @@ class TransactionRouter(CheckedStreamJob):
 class FileIntake(CheckedStreamJob):
     """Cleans transaction CSV files as they land, and keeps a ledger of what each one brought.
 
-    A file is known by its name, so one that is delivered again, to any subfolder, is passed over.
+    A file is known by its path under the landing folder. A path that is delivered again is passed
+    over, even if the landing folder has moved in between.
     """
 
     def __init__(self, folder: Folder, data: RawData) -> None:
@@ -77,13 +79,14 @@ class FileIntake(CheckedStreamJob):
         self.ledger = VersionedTable(folder / "ledger")
 
     def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
-        return delivery.with_origin(reader.options(**delivery.CSV_FILES).text(landing))
+        scanned = delivery.with_origin(reader.options(**delivery.CSV_FILES).text(landing))
+        relative = delivery.relative_path(Folder(self.folder.spark, landing))
+        return scanned.withColumn("path", relative)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if self.ledger.has_batch(batch):
             return
-        base_name = F.substring_index(delivery.decoded_path(), "/", -1)
-        lines = delivery.number_lines(rows, F.concat(F.lit(f"{TRANSACTIONS.name}/"), base_name))
+        lines = delivery.number_lines(rows, F.concat(F.lit(f"{TRANSACTIONS.name}/"), "path"))
         if self.ledger.exists():
             lines = Lookup.of_keys(self.ledger.read(), "file_name").join(lines, "anti")
         checked = check_records(delivery.split_records(lines), self.data)
@@ -128,8 +131,9 @@ class MonthlyRollup(CheckedStreamJob):
 class ConstraintWatch(CheckedStreamJob):
     """Keeps each buying outlet's constraint flag and its two rule-based ceilings current."""
 
-    def __init__(self, folder: Folder, data: RawData, buckets: int = 8) -> None:
+    def __init__(self, folder: Folder, data: RawData) -> None:
         super().__init__(folder, data)
+        buckets = bucket_count(data.outlet_ids.table)
         self.totals = VersionedTable(folder / "monthly", hash_bucket(buckets, "outlet_id"))
         self.watch = VersionedTable(folder / "constraints", hash_bucket(buckets, "outlet_id"))
 
@@ -147,7 +151,8 @@ class ConstraintWatch(CheckedStreamJob):
             lambda: self.attributes,
         )
         history = describe_history(finish_months(touched.join(self.totals.read(buckets), "semi")))
-        states = with_rule_estimates(history.join(attributes, "outlet_id").fillna(0)).select(
+        features = history.join(touched.join(attributes, "semi"), "outlet_id").fillna(0)
+        states = with_rule_estimates(features).select(
             "outlet_id",
             F.col("txn_months_active").alias("months_active"),
             "is_constrained",
@@ -168,10 +173,10 @@ class RejectRates(CheckedStreamJob):
         self.rates = VersionedTable(folder / "reject_rates", "year(received_day)")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        marked = self.data.distributors.mark(self.check(rows).rows, "known")
-        single = marked.select(
+        known = F.col("distributor_id").isin(list(self.data.distributors))
+        single = self.check(rows).rows.select(
             utc_date(F.col("received_at")).alias("received_day"),
-            F.expr("if(known, distributor_id, 'unknown') AS distributor_id"),
+            F.when(known, F.col("distributor_id")).otherwise("unknown").alias("distributor_id"),
             F.lit(1).alias("total_rows"),
             F.col(CHECK_NO).isNotNull().cast("int").alias("rejected_rows"),
         )

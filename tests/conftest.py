@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from brimline.cleaning.raw_data import RawData
+from brimline.operators.frames import materialize
+from brimline.queries import sql
 from brimline.session import build_session
 from brimline.sources.files import Folder
 from brimline.sources.inputs import Inputs
 from brimline.sources.lake import Lake
 from tests import odd_tables
+from tests.support import data_dir, run_sql
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +46,19 @@ def odd_data(spark: SparkSession, odd_dir: str) -> RawData:
     return RawData.from_tables(Inputs(spark, odd_dir))
 
 
+@pytest.fixture(scope="session")
+def features(spark: SparkSession) -> DataFrame:
+    matrix = run_sql(sql.statement("feature_matrix"), data_dir("sf0.01"))
+    return materialize(spark.createDataFrame(matrix))
+
+
+@pytest.fixture(scope="session")
+def points() -> np.ndarray:
+    """The z-scores of those features, by outlet id."""
+    scores = run_sql(sql.statement("standardize"), data_dir("sf0.01")).to_pandas()
+    return scores.set_index("outlet_id").sort_index().to_numpy()
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path))

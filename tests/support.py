@@ -11,15 +11,22 @@ from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from brimline.estimation.boosting import BoostingSettings
 from brimline.sources.datasets import TABLE_SCHEMAS
 from brimline.sources.files import Journal
 
+# Each level of each tree is a Spark job, so the tests grow few trees with large steps.
+SMALL_MODEL = BoostingSettings(trees=6, learning_rate=0.3)
+
 
 def data_dir(size: str) -> str:
     """The folder of the shared input tables of one size, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -60,6 +67,17 @@ def distance_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return 2 * 6371.0 * np.arcsin(np.sqrt(np.minimum(inner, 1.0)))
 
 
+def squared_distances(points: np.ndarray, centres: list[np.ndarray]) -> np.ndarray:
+    return ((points[:, None] - np.array(centres)[None]) ** 2).sum(axis=2)
+
+
+def assert_converged(groups: pd.DataFrame, points: np.ndarray) -> None:
+    """Every outlet is nearest to the mean of its own cluster, at the reported distance."""
+    clusters = groups.peer_cluster.to_numpy()
+    means = [points[clusters == cluster].mean(axis=0) for cluster in np.unique(clusters)]
+    assert np.allclose(groups.distance_sq, squared_distances(points, means).min(axis=1), rtol=1e-6)
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

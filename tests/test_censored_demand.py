@@ -4,12 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from brimline.estimation.censored import DemandModel, demand_histories
+from brimline.estimation.censored import Convergence, DemandModel, demand_histories
 from brimline.features.calendar import JANUARY_FACTOR
 from brimline.features.matrix import TYPE_FLAGS
+from brimline.queries import sql
 from brimline.queries.learning import censored_demand_model
 from brimline.sources.datasets import SEASONALITY
-from tests.support import by_key
+from tests.support import by_key, data_dir, run_sql
 
 OUTLETS, NEW_OUTLETS = 640, 40
 SIZE_EFFECT, YEARLY_GROWTH, NOISE = 0.6, 0.08, 0.3
@@ -93,3 +94,21 @@ def test_odd_tables(spark, odd_dir):
     assert all(0 < row.next_month_demand_liters < 1e4 for row in found.values())
     assert found["OUT_00001"].demand_mean_liters > found["OUT_00001"].observed_mean_liters
     assert found["OUT_00008"].observed_mean_liters is None
+
+
+def test_more_steps_change_no_loss_and_too_few_are_reported(spark, features, caplog):
+    def stated(name):
+        return spark.createDataFrame(run_sql(sql.statement(name), data_dir("sf0.01")))
+
+    ratings = stated("clean_seasonality").where("dq_failure_reason IS NULL")
+    histories = demand_histories(features, stated("monthly_rollup"), ratings)
+
+    def demand(convergence):
+        found = DemandModel.fit(histories, convergence).demand(histories)
+        return found.orderBy("outlet_id").toPandas()
+
+    usual, thorough = demand(Convergence()), demand(Convergence(tolerance=1e-8))
+    assert usual.converged.all() and (usual.lost_liters > 0).sum() > 100
+    assert usual.lost_liters.tolist() == pytest.approx(thorough.lost_liters.tolist(), rel=1e-3)
+    assert not demand(Convergence(most_passes=1)).converged.any()
+    assert "has not converged" in caplog.text

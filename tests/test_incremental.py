@@ -1,16 +1,23 @@
 """Loads that are repeated, corrected or stopped half-way leave every row stored exactly once."""
 
+from contextlib import contextmanager
+from unittest.mock import patch
+
 import pytest
 
 from brimline.cleaning.raw_data import RawData
 from brimline.cleaning.recipes import located
-from brimline.operators.quality import REASON
+from brimline.enrichment.density import outlet_density
+from brimline.operators.quality import REASON, apply_checks
 from brimline.plans.incremental import DensityTable, FeatureTable
+from brimline.plans.partitioning import bucket_count
 from brimline.plans.transaction_store import TransactionStore, load_delivery
 from brimline.queries import sql
+from brimline.session import OUTLETS_PER_BUCKET
 from brimline.sources.datasets import COORDINATES, OUTLETS, TABLE_SCHEMAS, TRANSACTIONS
+from brimline.sources.versioned import VersionedTable
 from tests.odd_tables import GOOD_LINE, HEADER
-from tests.support import Stopped, assert_same_table, by_key, run_sql, stopping_before
+from tests.support import Stopped, assert_same_table, by_key, run_sql, settings, stopping_before
 
 
 def delivered(spark, **files):
@@ -22,19 +29,37 @@ def delivered(spark, **files):
     return spark.createDataFrame(lines, TABLE_SCHEMAS["extract_lines"])
 
 
+@contextmanager
+def sparing(share, *tables):
+    """At least this share of each table's files is neither read nor rewritten inside the block."""
+    stored, touched = [set(table.read().inputFiles()) for table in tables], set()
+    read = VersionedTable.read
+
+    def noting(table, partitions=None):
+        rows = read(table, partitions)
+        touched.update(rows.inputFiles())
+        return rows
+
+    with patch.object(VersionedTable, "read", noting):
+        yield
+    for table, files in zip(tables, stored):
+        assert len((files - touched) & set(table.read().inputFiles())) >= share * len(files) > 0
+
+
 @pytest.fixture(scope="module")
 def no_roster(odd_data):
     def read(dataset):
         return odd_data.read(dataset).limit(0) if dataset == OUTLETS else odd_data.read(dataset)
 
-    return RawData(read, odd_data.distributor_table)
+    return RawData(read, odd_data.read_distributors)
 
 
 def test_a_file_loaded_again_replaces_its_rows_on_both_sides(spark, odd_data, folder):
     first = delivered(spark, fixed=["broken", GOOD_LINE], emptied=[GOOD_LINE], kept=["broken"])
-    load_delivery(first, odd_data, folder)
+    store = load_delivery(first, odd_data, folder)
     second = delivered(spark, fixed=[GOOD_LINE], emptied=[], new=[GOOD_LINE])
-    store = load_delivery(second, odd_data, folder)
+    with sparing(0.5, store.quarantine):
+        load_delivery(second, odd_data, folder)
 
     assert by_key(store.silver.read(), "file_name", "line_no") == {
         "transactions/fixed.csv": 2,
@@ -56,9 +81,12 @@ def test_a_file_can_be_reloaded_after_its_rows_were_released(spark, odd_data, no
 def test_a_stopped_replay_is_completed_just_once(odd_dir, odd_data, no_roster, folder):
     store = TransactionStore(folder)
     store.add(no_roster.recipe(TRANSACTIONS).checked(), batch=1)
+    other_rejects = set(store.quarantine.read([0]).inputFiles())
     with stopping_before("quarantine"), pytest.raises(Stopped):
         store.replay_unknown_outlets(odd_data)
-    store.replay_unknown_outlets(odd_data)
+    with sparing(1.0, store.silver):
+        store.replay_unknown_outlets(odd_data)
+    assert other_rejects <= set(store.quarantine.read().inputFiles())
     expected = run_sql(sql.statement("clean_transactions"), odd_dir)
     assert_same_table(store.read().select(expected.column_names), expected)
 
@@ -68,7 +96,7 @@ def test_a_stopped_replay_is_completed_just_once(odd_dir, odd_data, no_roster, f
 
 
 def test_a_stopped_and_repeated_refresh_counts_its_load_once(odd_dir, odd_data, folder):
-    table, raw = FeatureTable(folder), odd_data.read(TRANSACTIONS)
+    table, raw = FeatureTable(folder, buckets=8), odd_data.read(TRANSACTIONS)
     halves = [raw.where(f"row_id % 2 = {half}") for half in (0, 1)]
     first, second = (odd_data.recipe(TRANSACTIONS, rows).checked() for rows in halves)
     table.refresh(first, 1)
@@ -81,10 +109,41 @@ def test_a_stopped_and_repeated_refresh_counts_its_load_once(odd_dir, odd_data,
 
 
 def test_outlets_offered_again_are_not_counted_again(odd_dir, odd_data, folder):
-    table, outlets = DensityTable(folder), located(odd_data.recipe(COORDINATES).kept())
+    table, outlets = DensityTable(folder, buckets=8), located(odd_data.recipe(COORDINATES).kept())
     table.add(outlets.where("outlet_id = 'OUT_00003'"), 1)
-    table.add(outlets, 2)
+    with stopping_before("ids"), pytest.raises(Stopped):
+        table.add(outlets, 2)
     table.add(outlets, 3)
     expected = run_sql(sql.statement("neighbor_counts"), odd_dir)
     assert_same_table(table.read().select(expected.column_names), expected)
     assert table.read().where("last_load = 3").count() == 0
+
+
+def test_thirty_purchases_leave_most_of_a_large_feature_table_alone(spark, folder):
+    def purchases(outlets, month):
+        values = f"2025, {month}, 'DIST_W_01', 'SKU_01', 10D, 20D".split(", ")
+        rows = spark.range(outlets).selectExpr("id", "format_string('OUT_%05d', id)", *values)
+        return apply_checks(rows.toDF("row_id", *TRANSACTIONS.columns), [])
+
+    with settings(spark, {OUTLETS_PER_BUCKET.setting: 100}):
+        table = FeatureTable(folder, bucket_count(spark.range(10_000)))
+    table.refresh(purchases(10_000, month=1), 1)
+    with sparing(0.7, table.features, table.totals, table.history.silver):
+        table.refresh(purchases(30, month=2), 2)
+    months = table.read().groupBy("txn_months_active").count()
+    assert by_key(months, "txn_months_active", "count") == {1: 9_970, 2: 30}
+
+
+def test_thirty_outlets_leave_most_of_a_large_density_table_alone(spark, folder):
+    # Rows of a hundred outlets, a kilometre apart, on both sides of the antimeridian.
+    grid = spark.range(5_030).selectExpr(
+        "string(id) AS outlet_id",
+        "7D + (id DIV 100) * 0.0093 AS latitude",
+        "pmod(359.9D + id % 100 * 0.0093, 360) - 180 AS longitude",
+    )
+    table = DensityTable(folder, buckets=60)
+    table.add(grid.where("outlet_id < 5000"), 1)
+    with sparing(0.6, table.counts):
+        table.add(grid.where("outlet_id >= 5000"), 2)
+    expected = outlet_density(grid)
+    assert_same_table(table.read().select(expected.columns), expected)

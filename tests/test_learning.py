@@ -1,33 +1,21 @@
 """Peer groups against k-means in NumPy, and the learned ceiling against held-out outlets."""
 
+from unittest.mock import patch
+
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from brimline.estimation import boosting, peers
-from brimline.estimation.boosting import BoostingSettings, CeilingModel, unconstrained
+from brimline.estimation.boosting import CeilingModel, unconstrained
 from brimline.estimation.rules import P95
 from brimline.features.matrix import TYPE_FLAGS
 from brimline.operators.clustering import PointSet
 from brimline.operators.frames import materialize
 from brimline.plans.model import score_outlets, train_model
-from brimline.queries import sql
-from tests.support import by_key, data_dir, run_sql
-
-# Each level of each tree is a Spark job, so these tests grow few trees with large steps.
-SMALL_MODEL = BoostingSettings(trees=6, learning_rate=0.3)
-
-
-@pytest.fixture(scope="module")
-def features(spark):
-    matrix = run_sql(sql.statement("feature_matrix"), data_dir("sf0.01"))
-    return materialize(spark.createDataFrame(matrix))
-
-
-@pytest.fixture(scope="module")
-def points():
-    scores = run_sql(sql.statement("standardize"), data_dir("sf0.01")).to_pandas()
-    return scores.set_index("outlet_id").sort_index().to_numpy()
+from tests.support import SMALL_MODEL, assert_converged, by_key, settings, squared_distances
 
 
 @pytest.fixture(scope="module")
@@ -35,18 +23,6 @@ def stable(features):
     return peers.stable_peer_groups(features).orderBy("outlet_id").toPandas()
 
 
-def squared_distances(points, centres):
-    return ((points[:, None] - np.array(centres)[None]) ** 2).sum(axis=2)
-
-
-def assert_converged(groups, points):
-    """Every outlet is nearest to the mean of its own cluster, at the reported distance."""
-    clusters = groups.peer_cluster.to_numpy()
-    means = [points[clusters == cluster].mean(axis=0) for cluster in np.unique(clusters)]
-    to_nearest_mean = squared_distances(points, means).min(axis=1)
-    assert groups.distance_sq.tolist() == pytest.approx(to_nearest_mean)
-
-
 def test_stable_groups_equal_plain_kmeans_from_the_largest_segments(stable, points):
     flags = np.column_stack([stable[list(TYPE_FLAGS)], np.ones(len(stable))])
     segments = flags.argmax(axis=1) * 10 + stable.outlet_size_encoded.to_numpy()
@@ -138,3 +114,22 @@ def test_a_cold_start_needs_no_history(features):
     assert scored[scored.txn_months_active == 0].cold_ceiling.nunique() > 1
     error, baseline = trained.cold_ceiling - trained[P95], trained[P95].median() - trained[P95]
     assert error.abs().mean() < baseline.abs().mean()
+
+
+def test_learned_values_do_not_depend_on_the_size_of_the_cluster(spark):
+    draw, size = np.random.default_rng(3), 9_000
+    traits = draw.normal(size=(6, 12))[draw.integers(0, 6, size)] + draw.normal(0, 0.3, (size, 12))
+    table = pd.DataFrame(traits, columns=list(peers.PEER_SCORES.values())).assign(
+        outlet_id=[f"OUT_{n:05d}" for n in range(size)], **{P95: draw.lognormal(5, 1, size)}
+    )
+
+    def learn(cores):
+        with patch.object(SparkContext, "defaultParallelism", cores):
+            with settings(spark, {"spark.sql.shuffle.partitions": cores}):
+                rows = materialize(spark.createDataFrame(table).repartition(cores))
+                groups = peers.learn_peer_groups(rows, peers.PeerSettings(groups=7, starts=1))
+                model = CeilingModel.fit(rows, F.lit(True), settings=boosting.BoostingSettings(2))
+                scored = model.predict(peers.with_peer_frontier(groups, "peer_cluster"))
+                return scored.orderBy("outlet_id").select("m2_peer", "ml_prediction").collect()
+
+    assert np.allclose(learn(cores=1), learn(cores=5), rtol=1e-12)

@@ -1,11 +1,15 @@
 """Quality checks and repairs, on hand-worked cases."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from brimline.operators import quality, repair
 from brimline.operators.lookup import Lookup
 from brimline.operators.quality import REASON, apply_checks, passing_rows
+from brimline.queries.quality import dq_trim
+from tests import odd_tables
 from tests.support import assert_same_table, by_key
 
 NAN = float("nan")
@@ -86,6 +90,27 @@ def test_later_checks_see_only_survivors(spark):
     ]
 
 
+def test_listed_offenders_and_passing_rows_add_up_to_the_input(spark):
+    rows = numbered(spark, [1, 1, 7, 30, None, None, -2], "int")
+    checks = [
+        quality.InRange("value", 0, 20),
+        quality.Matches("value", r"\d"),
+        quality.Known("value", [1, 30]),
+    ]
+    listings = [([check], quality.failing_cells(rows, [check], "row")) for check in checks]
+    repeats = quality.repeated_keys(rows, ["value"], ["row"]).join(rows, "inner")
+    for chain, listed in [*listings, ([quality.Unique(["value"], ["row"], "none")], repeats)]:
+        passed = by_key(apply_checks(rows, chain).passed, "row")
+        assert sorted([*passed, *by_key(listed, "row")]) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_trimming_stores_all_rows_and_counts_the_changed_cells(spark, odd_dir, lake):
+    changed = Counter(row.column_name for row in dq_trim(spark, odd_dir, lake=lake).collect())
+    reported = Counter(by_key(lake.read_report("trimmed_cells"), "column_name", "cells"))
+    assert changed and reported == changed + Counter(total=changed.total())
+    assert lake.read("trimmed/transactions").count() == len(odd_tables.TRANSACTIONS)
+
+
 def test_rejects_are_stamped(spark):
     checked = apply_checks(numbered(spark, ["1", "x"], "string"), [quality.Matches("value", r"\d")])
     (reject,) = checked.rejects("sample").collect()
@@ -101,8 +126,9 @@ def test_stripping_skips_numbers_and_counts_its_changes(spark):
     rows = numbered(spark, [" a", "b", None, "\t"], "string")
     stripped = repair.strip_columns(rows, ["row", "value"])
     assert by_key(stripped, "row", "value") == {1: "a", 2: "b", 3: None, 4: ""}
-    assert repair.count_padded_cells(rows, ["row", "value"]) == {"value": 2}
-    assert repair.count_padded_cells(stripped, ["value"]) == {"value": 0}
+    for table, changed in ((rows, 2), (stripped, 0)):
+        counts = repair.count_cells(repair.padded_cells(table, rows.columns, "row"), rows.columns)
+        assert counts.collect() == [("row", 0), ("value", changed), ("total", changed)]
 
 
 def test_group_mode_breaks_ties_alphabetically_and_ignores_null_groups(spark):

@@ -89,6 +89,14 @@ def test_a_run_from_csv_files_alone_passes_the_gate(tmp_path, lake):
         ("outlet_master/outlet_master.csv", 5),
         ("transactions/transactions_2025.csv", 5),
     ]
+    failures = lake.read_report("failures_per_check/transactions")
+    assert by_key(failures, "check_no", "rows_failed") == {1: 1} | dict.fromkeys(range(2, 10), 0)
+
+    # A rerun on a folder without inputs is refused before it touches anything.
+    before = sorted(Path(lake.root).rglob("*"))
+    (tmp_path / "nothing").mkdir()
+    assert command("run", "--rule-based", input=tmp_path / "nothing", lake=lake.root) == 2
+    assert sorted(Path(lake.root).rglob("*")) == before
 
 
 @pytest.mark.parametrize(
@@ -104,7 +112,7 @@ def test_a_clean_rerun_leaves_no_earlier_rejects(odd_data, lake):
     build_silver(odd_data, lake, [HOLIDAYS])
     assert read_quarantine(lake, [HOLIDAYS]).count() > 0
     good_rows = odd_data.read(HOLIDAYS).where("row_id = 1")
-    tidy = RawData(lambda dataset: good_rows, odd_data.distributor_table)
+    tidy = RawData(lambda dataset: good_rows, odd_data.read_distributors)
     build_silver(tidy, lake, [HOLIDAYS])
     assert read_quarantine(lake, [HOLIDAYS]).count() == 0
 

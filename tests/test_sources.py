@@ -2,15 +2,17 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from brimline.sources import delivery
+from brimline.queries import ingestion, sql
+from brimline.sources import delivery, versioned
 from brimline.sources.files import Journal, MissingTable
 from brimline.sources.inputs import Inputs
 from brimline.sources.versioned import VersionedTable
-from tests.support import by_key, settings
+from tests.support import assert_same_table, by_key, data_dir, run_sql, settings
 
 
 def pairs(spark, values):
@@ -38,6 +40,32 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, folder):
     )
 
 
+def test_no_line_is_lost_if_the_split_size_changes_after_the_scan(spark, folder):
+    lines = [f"line {number}" for number in range(1, 5001)]
+    (folder / "transactions/large.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 9_000}):
+        numbered = delivery.read_lines(folder)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        assert by_key(numbered, "line_no", "line_text") == dict(enumerate(lines, start=1))
+
+
+def test_two_files_with_one_name_are_refused(folder):
+    for name in ("transactions_1.csv", "transactions/transactions_1.csv"):
+        (folder / name).write_text(name)
+    with pytest.raises(PySparkException, match="Two delivered files are named"):
+        delivery.read_lines(folder)
+
+
+@pytest.mark.parametrize("query", [ingestion.bronze_ingest, ingestion.csv_scan])
+def test_real_files_give_the_rows_of_their_stored_lines(spark, folder, query):
+    stored = pd.read_parquet(Path(data_dir("sf0.01"), "extract_lines.parquet")).drop_duplicates()
+    for name, rows in stored.groupby("file_name"):
+        lines = dict(zip(rows.line_no, rows.line_text))
+        (folder / name).write_text("\n".join(lines.get(n + 1, "") for n in range(max(lines))))
+    expected = run_sql(sql.statement(query.__name__), data_dir("sf0.01"))
+    assert_same_table(query(spark, folder.path), expected)
+
+
 def test_an_export_survives_awkward_ids(spark, lake):
     # Damaged ids, made up for the test.
     rows = [("", "1"), (None, "2"), (' a,"b"\r\nc\\', "3"), ("#x", None), ("null", "5")]
@@ -52,9 +80,10 @@ def test_a_half_written_table_counts_as_missing(lake):
         lake.read("gold")
 
 
-def test_inputs_that_may_be_absent(spark, folder):
+def test_inputs_that_may_be_absent(spark, folder, caplog):
     inputs = Inputs(spark, folder.path)
-    assert inputs.distributors().count() == 10
+    assert len(inputs.distributors()) == 10
+    assert "No distributors table" in caplog.text
     assert inputs.read_optional("poi_responses").count() == 0
 
 
@@ -104,6 +133,16 @@ class TestVersionedTable:
         assert by_key(table.read(), "key", "value") == {1: 10, 2: 20, 3: 30}
         assert not table.has_batch(2)
 
+    def test_the_state_does_not_grow_with_the_batches(self, spark, table, monkeypatch):
+        monkeypatch.setattr(versioned, "_FOLDERS_PER_VERSION", 3)
+        for batch in (0, 1, 3, 4, 2, 5):
+            table.append(pairs(spark, {10 + batch: batch}), batch)
+        table.upsert(pairs(spark, {12: -1}), ["key"])
+        state = Journal(table.folder / "versions").latest()
+        assert state["batch_ranges"] == [[0, 5]] and len(state["folders"]) <= 3
+        expected = {1: 10, 2: 20, 3: 30} | {10 + batch: batch for batch in range(6)} | {12: -1}
+        assert by_key(table.read(), "key", "value") == expected
+
     def test_reading_before_any_write(self, folder):
         with pytest.raises(MissingTable):
             VersionedTable(folder / "nothing").read()

@@ -52,24 +52,26 @@ def test_order_and_restarts_do_not_matter(odd_dir, odd_data, folder, result):
     assert_same_table(restarted.read().select(expected.column_names), expected)
 
 
-def test_a_file_counts_once_however_often_it_lands(odd_data, folder):
-    job, landing = transactions.FileIntake(folder / "job", odd_data), folder / "landing"
+def test_each_path_counts_once_however_often_it_lands(odd_data, folder):
+    job = transactions.FileIntake(folder / "job", odd_data)
 
     def land(name, *lines):
-        (landing / name).write_text("\n".join([HEADER, *lines]))
+        (folder / name).write_text("\n".join([HEADER, *lines]))
 
-    land("monday/a.csv", GOOD_LINE, "", "broken", GOOD_LINE)
-    land("monday_again/a.csv", GOOD_LINE, "", "broken", GOOD_LINE)
-    land("monday/empty.csv")
+    land("landing/east/jan.csv", GOOD_LINE, "", "broken", GOOD_LINE)
+    land("landing/west/jan.csv", "", GOOD_LINE)
+    land("landing/east/empty.csv")
     with stopping_before("ledger"), pytest.raises(StreamingQueryException, match="Stopped"):
-        job.catch_up(landing.path)
-    land("tuesday/a.csv", GOOD_LINE)
-    land("tuesday/b 1.csv", "broken")
-    job.catch_up(landing.path)
+        job.catch_up((folder / "landing").path)
+    job.catch_up((folder / "landing").path)
+    land("moved/east/jan.csv", GOOD_LINE, "", "broken", GOOD_LINE)
+    land("moved/b 1.csv", "broken")
+    job.catch_up((folder / "moved").path)
 
     assert sorted(job.read().collect()) == [
-        ("transactions/a.csv", 3, 2, 1, 25.0),
         ("transactions/b 1.csv", 1, 0, 1, 0.0),
+        ("transactions/east/jan.csv", 3, 2, 1, 25.0),
+        ("transactions/west/jan.csv", 1, 1, 0, 12.5),
     ]
-    assert by_key(job.store.silver.read(), "line_no").keys() == {2, 5}
+    assert by_key(job.store.silver.read(), "line_no").keys() == {2, 3, 5}
     assert job.store.quarantine.read().count() == 2
