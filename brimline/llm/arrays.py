@@ -59,7 +59,7 @@ def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``as_binary``."""
-    values = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype)
+    values = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False).tolist()), dtype)
     return values, offsets_of(value_bytes(column) // values.itemsize)
 
 

@@ -25,11 +25,9 @@ class Analyzer:
 
     @classmethod
     def of(cls, tokenizer: TokenizerFile, end_id: int) -> Analyzer:
-        """If the tokenizer does not mark the ends of words, each token counts as a word."""
-        suffix = tokenizer.settings()["model"].get("end_of_word_suffix") or ""
-        ends_word = [token.endswith(suffix) for token in tokenizer.tokens()]
-        ends_word += [True] * (end_id + 1 - len(ends_word))
-        return cls(np.array(ends_word), scramble(np.arange(len(ends_word))).astype(np.uint32))
+        ends_word = tokenizer.word_ends()
+        ends_word = np.pad(ends_word, (0, max(end_id + 1 - len(ends_word), 0)))
+        return cls(ends_word, scramble(np.arange(len(ends_word))).astype(np.uint32))
 
     def terms(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The term of every word, and the documents' offsets among them. An end id is a word."""

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from brimline.llm.arrays import as_lists, flatten, offsets_of
 from brimline.llm.runtime import Columns, id_and_text, map_slices
-from brimline.llm.tokens import ID_LISTS, Encoder, TokenizerFile, WordMemory
+from brimline.llm.tokens import ID_LISTS, TokenizerFile
+from brimline.llm.word_memory import Encoder
 
 # A pair of ids, with its rank and the id that it merges into.
 Merges = dict[tuple[int, int], tuple[int, int]]
@@ -181,7 +182,8 @@ def _merge_table(listed: list[str | list[str]], vocabulary: dict[str, int]) -> M
 
 @lru_cache(maxsize=1)
 def _encoder(file: TokenizerFile) -> Encoder:
-    return WordMemory(_IndexEncoder(file)) if file.is_wordwise() else _IndexEncoder(file)
+    encoder = _IndexEncoder(file)
+    return file.word_memory(encoder) or encoder
 
 
 @lru_cache(maxsize=1)

@@ -15,14 +15,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimline.llm.arrays import as_binary, offsets_of, owners
 from brimline.llm.components import component_roots
 from brimline.llm.grouping import attach_totals, group_totals, with_group_totals
 from brimline.llm.lsh_forest import Forest
-from brimline.llm.runtime import Columns, id_and_text, map_groups, map_slices, stored, text_or_empty
+from brimline.llm.runtime import (
+    Columns,
+    id_and_text,
+    map_groups,
+    map_slices,
+    sliced,
+    stored,
+    text_or_empty,
+)
 from brimline.llm.shingles import shingle_sets
 
 # A text counts as at least this many shingles, which bounds the number of texts in a block too.
@@ -178,7 +186,11 @@ def _verify(tile: pa.Table, threshold: float, shingle_words: int) -> Columns:
     block, numbers, copies = (tile[name].to_numpy() for name in ("block", "text_no", "copies"))
     left = np.flatnonzero(block == tile["low_block"][0].as_py())
     right = np.flatnonzero(block == tile["high_block"][0].as_py())
-    sets = shingle_sets(tile["text"], shingle_words)
+    sets = [
+        found
+        for batch in sliced(tile.combine_chunks().to_batches())
+        for found in shingle_sets(batch["text"], shingle_words)
+    ]
     sizes = np.array([len(found) for found in sets])
     common = _intersection_sizes(sets, left, right)
     similar = common / (sizes[left, None] + sizes[right] - common) >= threshold

@@ -21,7 +21,7 @@ from brimline.session import scratch_folder
 from brimline.sources.files import Folder
 
 # Array code needs some twenty times its input as working memory, so it gets this much at a time.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 Columns = Mapping[str, Any]
 
@@ -56,8 +56,10 @@ def map_partitions(
     layout = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(_sliced(batches)):
+        for columns in function(sliced(batches)):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        # An idle worker should not hold on to memory that the executor needs for other stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -78,6 +80,13 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(function(group), layout), schema)
 
 
+def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``SLICE_BYTES``. A larger row is never cut."""
+    for batch in batches:
+        for run in runs_of_weight(sum(map(value_bytes, batch.columns)), SLICE_BYTES):
+            yield batch[run]
+
+
 @cache
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that they need not have it installed."""
@@ -101,9 +110,3 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
 
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(T.DataType.fromDDL(schema))
-
-
-def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for run in runs_of_weight(sum(map(value_bytes, batch.columns)), SLICE_BYTES):
-            yield batch[run]

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from brimline.llm.runtime import Columns, id_and_text, map_partitions, map_slice
 from brimline.llm.tokens import END_OF_DOCUMENT, TokenizerFile, closed_documents
 from brimline.sources.files import Folder
 
+_SLICES_PER_SEGMENT = 4
 # Positions find their segment through an equi-join on stretches of this many tokens.
 _STRETCH = 1 << 20
 _SEGMENTS = "part int, file string, byte_offset long, n_bytes long, n_documents long, n_tokens long"
@@ -101,19 +102,21 @@ class TokenFiles:
 def _write_range(
     slices: Iterator[pa.RecordBatch], uri: str, tokenizer: TokenizerFile, end_id: int
 ) -> Iterator[Columns]:
-    """Write one segment per slice. The segments are reported once their file is closed."""
+    """Write a range of documents to one file. Its segments are reported once it is closed."""
     part = TaskContext.get().partitionId()
     name = f"tokens-{part:06d}-{uuid.uuid4().hex}.dac"
     system, folder = FileSystem.from_uri(uri)
     written, file = [], None
     with ExitStack() as stack:
-        for batch in slices:
+        for batches in iter(lambda: list(islice(slices, _SLICES_PER_SEGMENT)), []):
             if file is None:
                 system.create_dir(folder)
                 file = stack.enter_context(system.open_output_stream(f"{folder}/{name}"))
-            ids, offsets = closed_documents(batch["text"], tokenizer, end_id)
-            content = encode_segment(batch["doc_id"], ids, np.diff(offsets))
-            written.append((part, name, file.tell(), len(content), len(batch), len(ids)))
+            doc_ids = pa.concat_arrays([batch["doc_id"] for batch in batches])
+            ids, offsets = zip(*[closed_documents(b["text"], tokenizer, end_id) for b in batches])
+            lengths = np.concatenate([np.diff(some) for some in offsets])
+            content = encode_segment(doc_ids, np.concatenate(ids), lengths)
+            written.append((part, name, file.tell(), len(content), len(doc_ids), lengths.sum()))
             file.write(content)
     if written:
         names = ("part", "file", "byte_offset", "n_bytes", "n_documents", "n_tokens")

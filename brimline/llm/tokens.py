@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+import string
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 from typing import Any
 
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from brimline.llm.arrays import as_lists, flatten
+from brimline.llm.word_memory import Encoder, WordMemory
 
 # The id that closes each document in packed sequences and token files.
 END_OF_DOCUMENT = 1
@@ -27,16 +28,16 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORDWISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
-_REMEMBERED_WORDS = 1 << 21
-_STRINGS_PER_CALL = 2048
-
-Encoder = Callable[[pa.Array], pa.ListArray]
+_WORDWISE_PRE_TOKENIZERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_WORDS_PER_CALL = 200
 
 
 @dataclass(frozen=True)
@@ -71,66 +72,57 @@ class TokenizerFile:
         known |= {added["id"]: added["content"] for added in settings["added_tokens"]}
         return [known.get(number, "") for number in range(max(known) + 1)]
 
-    def is_wordwise(self) -> bool:
-        """Whether a text's ids are certain to be those of its words, one after the other."""
+    def word_ends(self) -> np.ndarray:
+        """Whether each id ends a word. If the tokenizer does not mark that, every id does."""
+        suffix = self.settings()["model"].get("end_of_word_suffix") or ""
+        return np.array([token.endswith(suffix) for token in self.tokens()])
+
+    def word_memory(self, encode: Encoder) -> WordMemory | None:
+        """A memory for ``encode``, if a text's ids must be those of its words in a row."""
         settings = self.settings()
-        normalizers = _steps(settings["normalizer"], "normalizers")
-        return (
-            all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-            and _steps(settings["pre_tokenizer"], "pretokenizers")[:1] == [_WORDWISE_SPLIT]
-            and all(a["content"].split() == [a["content"]] for a in settings["added_tokens"])
+        added = "".join(token["content"] for token in settings["added_tokens"])
+        is_wordwise = (
+            all(s in _WORDWISE_NORMALIZERS for s in _steps(settings["normalizer"], "normalizers"))
+            and _steps(settings["pre_tokenizer"], "pretokenizers") == _WORDWISE_PRE_TOKENIZERS
+            and not any(token["single_word"] for token in settings["added_tokens"])
+            and not any(map(str.isspace, added))
         )
+        marks = "".join(mark for mark in string.punctuation if mark not in added)
+        return WordMemory(encode, marks) if is_wordwise else None
 
 
-class WordMemory:
-    """Encodes texts word by word, and passes to ``encode`` only the words that it has not met.
-
-    When it is full it keeps the half that it met first, which holds the common words.
-    """
-
-    def __init__(self, encode: Encoder, capacity: int = _REMEMBERED_WORDS) -> None:
-        self._encode = encode
-        self._capacity = capacity
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], ID_LISTS)
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        words, text_offsets = flatten(pc.ascii_split_whitespace(texts))
-        coded = words.dictionary_encode()
-        ids, word_offsets = flatten(self._ids_of(coded.dictionary).take(coded.indices))
-        return as_lists(ids, word_offsets[text_offsets])
-
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        if len(self._words) > self._capacity:
-            kept = self._capacity // 2
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        # Searching the memory in the batch, not the reverse, keeps the hash table small.
-        wanted = pc.index_in(self._words, value_set=distinct)
-        places = np.full(len(distinct), -1)
-        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-        unmet = np.flatnonzero(places < 0)
-        places[unmet] = len(self._words) + np.arange(len(unmet))
-        new_words = distinct.take(unmet)
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._ids, self._encode(new_words)]),
-        )
-        return self._ids.take(places)
+class _Library:
+    """The tokenizers library over Arrow arrays, without special tokens."""
 
+    def __init__(self, file: TokenizerFile) -> None:
+        self._encode = partial(file.load().encode_batch_fast, add_special_tokens=False)
+        self._word_ends = file.word_ends()
 
-@lru_cache(maxsize=1)
-def library_encoder(file: TokenizerFile) -> Encoder:
-    """Encodes as the library does without special tokens. A worker keeps it between tasks."""
-    tokenizer = file.load()
+    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([self._encode([text])[0].ids for text in texts.to_pylist()], ID_LISTS)
+
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word, so words of letters alone go in many at a time."""
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain, parts = words.filter(is_plain), [self.encode_texts(words.filter(~is_plain))]
+        for start in range(0, len(plain), _WORDS_PER_CALL):
+            parts.append(self._encode_together(plain[start : start + _WORDS_PER_CALL]))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        text = " ".join(words.to_numpy(zero_copy_only=False))
+        ids = np.array(self._encode([text])[0].ids, np.int32)
+        ends = np.flatnonzero(self._word_ends[ids]) + 1
+        if len(ends) != len(words):
+            return self.encode_texts(words)
+        return as_lists(ids, np.append(0, ends))
 
-    def encode(strings: pa.Array) -> pa.ListArray:
-        ids = []
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[start : start + _STRINGS_PER_CALL].to_pylist()
-            ids += [e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return pa.array(ids, ID_LISTS)
 
-    return WordMemory(encode) if file.is_wordwise() else encode
+@lru_cache(maxsize=1)
+def library_encoder(file: TokenizerFile) -> Encoder:
+    """Encodes whole texts as the library does. A worker keeps it between tasks."""
+    library = _Library(file)
+    return file.word_memory(library.encode_words) or library.encode_texts
 
 
 def closed_documents(

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimline.functions.numbers import total
-from brimline.llm.arrays import as_lists, runs_of_weight, tally, value_bytes
+from brimline.llm.arrays import as_lists, tally
 from brimline.llm.runtime import (
-    SLICE_BYTES,
     Columns,
     id_and_text,
     map_partitions,
     ship_package,
+    sliced,
     stored,
     text_or_empty,
 )
@@ -189,10 +188,9 @@ def _features(text: Column, view: Column, lexicon: Lexicon) -> Column:
 
 
 def _vectors(texts: pa.Array, views: pa.Array, lexicon: Lexicon) -> pa.Array:
-    of_slice = partial(dense_features, lexicon=lexicon)
     parts = [
-        np.column_stack(list(of_slice(texts[run], views[run].to_numpy()).values()))
-        for run in runs_of_weight(value_bytes(texts), SLICE_BYTES)
+        np.column_stack(list(dense_features(some[0], some[1].to_numpy(), lexicon).values()))
+        for some in sliced([pa.record_batch({"text": texts, "view": views})])
     ]
     matrix = np.concatenate(parts)
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

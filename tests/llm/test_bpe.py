@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from brimline.llm import bpe, queries
-from brimline.llm.tokens import ID_LISTS, TokenizerFile, WordMemory
+from brimline.llm.tokens import ID_LISTS, TokenizerFile
+from brimline.llm.word_memory import WordMemory
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import by_key, data_dir
 
@@ -39,7 +40,8 @@ def test_a_full_memory_forgets_words_without_changing_results():
         return pa.array([[len(word)] for word in words.to_pylist()], ID_LISTS)
 
     memory = WordMemory(lengths, capacity=4)
-    for text in ["a bb ccc dddd eeeee ffffff", "ffffff a", "ggggggg bb dddd"] * 2:
+    alike = " ".join(["a\0", "a", *["x" * size for size in range(21, 27)]])
+    for text in ["a bb ccc dddd eeeee ffffff", "ffffff a", "ggggggg bb dddd", "", alike, alike] * 2:
         assert memory(pa.array([text])).to_pylist() == [[len(word) for word in text.split()]]
 
 

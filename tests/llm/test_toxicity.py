@@ -12,7 +12,7 @@ from brimline.llm import queries
 from brimline.llm.toxicity import ToxicityModel, Training
 from brimline.llm.toxicity_features import Lexicon, dense_features
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
-from tests.support import by_key, data_dir
+from tests.support import data_dir
 
 LABELS = "doc_id long, toxic int"
 
