@@ -9,7 +9,7 @@ the last window of a shard needs padding.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,6 +32,7 @@ from brimline.llm.runtime import (
 from brimline.llm.tokens import END_OF_DOCUMENT, TokenizerFile, closed_documents
 
 _ROUTES = 1 << 14
+_TERM_RANGES = 1024
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "score double, ids binary"
@@ -115,13 +116,28 @@ def _document_frequency(tokenized: DataFrame, analyzer: Analyzer) -> np.ndarray:
         for batch in slices:
             found = analyzer.terms(*from_binary(batch["ids"], _stored_type(analyzer)))
             documents += np.bincount(term_frequencies(*found)[1], minlength=TERMS)
-        yield {"term": np.flatnonzero(documents), "documents": documents[documents > 0]}
+        yield _term_ranges(documents)
 
-    counted = map_partitions(tokenized.select("ids"), count, "term int, documents long")
-    totals = counted.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
-    frequency = np.zeros(TERMS, np.int64)
-    frequency[totals["term"].to_numpy()] = totals["documents"].to_numpy()
-    return frequency
+    def add_up(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        yield _term_ranges(_summed(slices))
+
+    schema = "term_range int, documents binary"
+    counted = map_partitions(tokenized.select("ids"), count, schema).repartition("term_range")
+    return _summed(map_partitions(counted, add_up, schema).toArrow().to_batches())
+
+
+def _term_ranges(documents: np.ndarray) -> Columns:
+    """Counts travel as dense ranges of terms, which is far cheaper than a row for each term."""
+    dense = documents.reshape(_TERM_RANGES, -1)
+    used = np.flatnonzero(dense.any(axis=1))
+    return {"term_range": used, "documents": [dense[number].tobytes() for number in used]}
+
+
+def _summed(term_ranges: Iterable[pa.RecordBatch]) -> np.ndarray:
+    dense = np.zeros((_TERM_RANGES, TERMS // _TERM_RANGES), np.int64)
+    for row in (row for batch in term_ranges for row in batch.to_pylist()):
+        dense[row["term_range"]] += np.frombuffer(row["documents"], np.int64)
+    return dense.ravel()
 
 
 def _with_shard(tokenized: DataFrame, tokens: int, shard_tokens: int) -> DataFrame:
