@@ -74,18 +74,15 @@ class Block:
 class _Element(NamedTuple):
     tag: str
     zone: Zone
+    number: int = 0
+    text_before: int = 0
+    landmarks_before: int = 0
 
 
 def blocks_of(html: str) -> list[Block]:
     """The blocks that have any text, in page order. Broken markup is read as far as it goes."""
-    page = _Page()
-    for text, tag, attributes in _tokens(html):
-        page.add_text(text)
-        if attributes is None:
-            page.close(tag)
-        else:
-            page.open(tag, attributes)
-    return page.blocks
+    page = _Page(html, wrappers=set())
+    return (_Page(html, page.wrappers) if page.wrappers else page).blocks
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
@@ -102,21 +99,38 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
 
 
 class _Page:
-    """The open elements and the unfinished block while a page is read."""
+    """One reading of a page.
 
-    def __init__(self) -> None:
+    A layout wrapper is often a form, or is named after the sidebar that it also holds. It shows
+    itself by holding a landmark and most of the text. The marks of known ``wrappers`` are ignored.
+    """
+
+    def __init__(self, html: str, wrappers: set[int]) -> None:
         self.blocks: list[Block] = []
+        self.wrappers = wrappers
         self._stack = [_Element("", Zone.UNMARKED)]
         self._open: Counter[str] = Counter()
         self._parts: list[tuple[str, bool, Zone]] = []
         self._after_break = False
+        self._text = self._landmarks = 0
+        self._framed_landmarks: dict[int, int] = {}
+        for number, (text, tag, attributes) in enumerate(_tokens(html)):
+            self.add_text(text)
+            if attributes is None:
+                self.close(tag)
+            else:
+                self.open(tag, attributes, number)
+        while len(self._stack) > 1:
+            self.close(self._stack[-1].tag)
+        self.wrappers |= {n for n, text in self._framed_landmarks.items() if 2 * text > self._text}
 
     def add_text(self, raw: str) -> None:
         if raw:
+            self._text += len(raw.strip())
             self._parts.append((unescape(raw), self._open["a"] > 0, self._stack[-1].zone))
             self._after_break &= raw.isspace()
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, number: int) -> None:
         if tag in _BLOCKS or (tag == "br" and self._after_break):
             self._finish_block()
         if tag in _BLOCKS:
@@ -127,27 +141,30 @@ class _Page:
         while tag in _ENDED_BY.get(self._stack[-1].tag, ()):
             self.close(self._stack[-1].tag)
         if tag not in _VOID and tag not in _RAW and not attributes.endswith(('"/', "'/", " /")):
-            self._stack.append(_Element(tag, self._zone_of(tag, attributes)))
+            zone = self._zone_of(tag, attributes, is_wrapper=number in self.wrappers)
+            self._stack.append(_Element(tag, zone, number, self._text, self._landmarks))
             self._open[tag] += 1
+            self._landmarks += tag in ("h1", "main")
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._finish_block()
         still_open = self._open[tag]
         while still_open and self._open[tag] == still_open:
-            self._open[self._stack.pop().tag] -= 1
+            element = self._stack.pop()
+            self._open[element.tag] -= 1
+            if element.zone is Zone.FRAME and self._landmarks > element.landmarks_before:
+                self._framed_landmarks[element.number] = self._text - element.text_before
 
-    def _zone_of(self, tag: str, attributes: str) -> Zone:
+    def _zone_of(self, tag: str, attributes: str, is_wrapper: bool) -> Zone:
         outer = self._stack[-1].zone
         if tag in ("html", "body"):
             return outer
         words, hidden = _hints(attributes) if attributes else (set(), False)
-        if hidden or tag in _FRAME_TAGS:
-            return Zone.FRAME
-        # Layout wrappers are often forms or named after the sidebar that they also hold.
-        if tag == "main":
+        if tag == "main" and not hidden:
             return Zone.CONTENT
-        if outer is Zone.FRAME or not words.isdisjoint(_FRAME_WORDS):
+        is_marked = tag in _FRAME_TAGS or not words.isdisjoint(_FRAME_WORDS)
+        if hidden or outer is Zone.FRAME or (is_marked and not is_wrapper):
             return Zone.FRAME
         if tag == "header":
             return Zone.FRAME if outer is Zone.UNMARKED else Zone.ARTICLE_HEADER

@@ -52,6 +52,10 @@ PAGES = {
         f"<body class=sidebar><div class=sidebar-wrap><main>{FIRST}</main><div>{OTHER}</div></div>",
         [FIRST],
     ),
+    "a form around the whole page": (
+        f"<form><div id=sidebar-left><h1>Title</h1><p>{FIRST}<div class=comment>{OTHER}",
+        ["Title", FIRST],
+    ),
     "no markup at all": (FIRST, [FIRST]),
     "nothing but a frame": (f"<nav>{LINKS}</nav></div></p><a", []),
 }
