@@ -7,11 +7,11 @@ the records that must move are those of the edited slots.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +35,9 @@ class SlotMap:
     def slots(self) -> int:
         return len(self.shard_of_slot)
 
+    def shard_of(self, slot: Column) -> Column:
+        return F.from_json(F.lit(json.dumps(self.shard_of_slot)), "array<int>")[slot]
+
     def rebalanced(self, slot_bytes: np.ndarray, shards: int, tolerance: float = 0.001) -> SlotMap:
         """Move slots until the shards differ by ``tolerance`` of their mean, or no move helps."""
         if not 0 < shards <= self.slots:
@@ -110,14 +113,10 @@ class Sharding:
             F.xxhash64("text").alias("_tie"),
             *[column.alias(name) for name, column in carried.items()],
         )
-        owners = pa.table(
-            [range(slot_map.slots), slot_map.shard_of_slot],
-            pa.schema({"virtual_slot": pa.int32(), "shard": pa.int32()}),
-        )
         slots = (
             rows.groupBy("virtual_slot")
             .agg(F.count("*").alias("_rows"))
-            .join(F.broadcast(documents.sparkSession.createDataFrame(owners)), "virtual_slot")
+            .withColumn("shard", slot_map.shard_of(F.col("virtual_slot")))
             .withColumn("_first", sum_before("_rows", ["shard"], ["virtual_slot"]))
         )
         in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "_tie"))
@@ -125,6 +124,12 @@ class Sharding:
         placed = rows.join(F.broadcast(slots), "virtual_slot")
         return placed.select("doc_id", "size", "virtual_slot", "shard", position, *carried)
 
+    def write(self, documents: DataFrame, slot_map: SlotMap, path: str) -> None:
+        """Write all columns to ``shard=N`` folders under a new path, replacing any ``shard``."""
+        placed = documents.withColumn("shard", slot_map.shard_of(self._virtual_slot()))
+        # Every task adds a file to each shard, so no text is shuffled and no shard is one task.
+        placed.write.partitionBy("shard").parquet(path)
+
     def _virtual_slot(self) -> Column:
         keyless = F.coalesce(*[F.col(name).cast("string") for name in self.key]).isNull()
         hashed = F.when(keyless, F.xxhash64("text")).otherwise(F.xxhash64(*self.key))

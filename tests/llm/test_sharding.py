@@ -36,6 +36,12 @@ def test_a_new_shard_is_a_new_version_that_moves_little(spark, folder):
     assert {row["virtual_slot"] for row in moved} == {slot for slot, _, _ in four.moves_to(five)}
     assert sum(row["size"] for row in moved) < 0.205 * sum(loads.values())
 
+    sharding.write(table, five, (folder / "shards").path)
+    written = by_key(spark.read.parquet((folder / "shards").path), "doc_id")
+    assert {n: (row["text"], row["shard"]) for n, row in written.items()} == {
+        n: (text, after[n]["shard"]) for n, text in rows
+    }
+
 
 def test_removing_shards_deals_out_their_slots():
     sizes = np.random.default_rng(0).integers(0, 1000, 4096)
