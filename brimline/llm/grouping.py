@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brimline.llm.runtime import stored
-
 # A group is dealt into as many slices as a long has bits. Adaptive execution splits them further.
 _SLICES = 64
 
@@ -39,24 +37,20 @@ def with_group_totals(rows: DataFrame, keys: list[str], salt: str, **totals: Col
     return attach_totals(rows, group_totals(rows, keys, salt, **totals), keys, salt)
 
 
-def with_total_before(rows: DataFrame, order: list[str], weight: str, name: str) -> DataFrame:
-    """Add the sum of ``weight`` over all rows that come earlier in a unique ``order``.
+def with_total_before(rows: DataFrame, part: str, order: str, weight: str, name: str) -> DataFrame:
+    """Add the sum of ``weight`` over all rows that come earlier by ``part`` and then by ``order``.
 
-    Ranges of the order are summed side by side. Only their totals, one per task, meet in one place.
+    The parts are summed side by side, and only their totals meet in one place. There must be no
+    more of them than a stage has tasks. ``rows`` is read twice.
     """
-    ranged = stored(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges"
-    )
     starts = (
-        ranged.groupBy("_range")
+        rows.groupBy(part)
         .agg(F.sum(weight).alias("total"))
-        .select("_range", sum_before("total", [], ["_range"]).alias("_start"))
-    )
-    return (
-        ranged.join(F.broadcast(starts), "_range")
-        .withColumn(name, F.col("_start") + sum_before(weight, ["_range"], order))
-        .drop("_range", "_start")
+        .select(part, sum_before("total", [], [part]).alias("_start"))
     )
+    placed = rows.join(F.broadcast(starts), part)
+    before = F.col("_start") + sum_before(weight, [part], [order])
+    return placed.withColumn(name, before).drop("_start")
 
 
 def sum_before(weight: str, within: list[str], order: list[str]) -> Column:

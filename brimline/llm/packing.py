@@ -33,6 +33,9 @@ from brimline.llm.tokens import END_OF_DOCUMENT, TokenizerFile, closed_documents
 
 _ROUTES = 1 << 14
 _TERM_RANGES = 1024
+_SHARDS_PER_PART = 10_000
+# A short document weighs more than its tokens, so that a shard holds about this many at most.
+_DOCUMENTS_PER_SHARD = 16_384
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "score double, ids binary"
@@ -65,16 +68,19 @@ def pack(documents: DataFrame, tokenizer: TokenizerFile, packing: Packing = Pack
         map_slices(
             id_and_text(documents),
             partial(_tokenize, tokenizer=tokenizer, analyzer=analyzer, end_id=packing.end_id),
-            "doc_id long, tokens long, words long, route int, ids binary",
+            "doc_id long, repeat long, tokens long, words long, route int, ids binary",
         ),
         "tokenized",
     )
-    count, tokens, words = tokenized.agg(F.count("*"), F.sum("tokens"), F.sum("words")).first()
+    least_weight = F.lit(packing.shard_tokens // _DOCUMENTS_PER_SHARD)
+    tokenized = tokenized.withColumn("weight", F.greatest("tokens", least_weight))
+    count, weight, words = tokenized.agg(F.count("*"), F.sum("weight"), F.sum("words")).first()
     corpus = CorpusStatistics.of(_document_frequency(tokenized, analyzer), count, words or 0)
 
-    sharded = _with_shard(tokenized, tokens or 1, packing.shard_tokens)
+    sharded = _with_shard(tokenized, weight or 1, packing.shard_tokens)
     windows = sharded.groupBy("shard").agg(F.ceil(F.sum("tokens") / packing.window).alias("n"))
-    firsts = with_total_before(windows, ["shard"], "n", "first_sequence")
+    windows = windows.withColumn("part", F.floor(F.col("shard") / _SHARDS_PER_PART))
+    firsts = with_total_before(windows, "part", "shard", "n", "first_sequence")
     shards = sharded.join(firsts, "shard").select("shard", "first_sequence", "doc_id", "ids")
     fill = partial(_pack_shard, analyzer=analyzer, corpus=corpus, packing=packing)
     return map_groups(shards, ["shard"], fill, _PIECES)
@@ -99,8 +105,10 @@ def _tokenize(
 ) -> Columns:
     ids, offsets = closed_documents(batch["text"], tokenizer, end_id)
     terms, term_offsets = analyzer.terms(ids, offsets)
+    doc_ids = batch["doc_id"].to_pandas()
     return {
         "doc_id": batch["doc_id"],
+        "repeat": doc_ids.groupby(doc_ids, dropna=False).cumcount(),
         "tokens": np.diff(offsets),
         "words": np.diff(term_offsets),
         "route": np.minimum.reduceat(terms, term_offsets[:-1]) % _ROUTES,
@@ -140,19 +148,19 @@ def _summed(term_ranges: Iterable[pa.RecordBatch]) -> np.ndarray:
     return dense.ravel()
 
 
-def _with_shard(tokenized: DataFrame, tokens: int, shard_tokens: int) -> DataFrame:
-    """Lay the routes end to end by their tokens, and cut that line into equal shards.
+def _with_shard(tokenized: DataFrame, weight: int, shard_tokens: int) -> DataFrame:
+    """Lay the routes end to end by their weight, and cut that line into equal shards.
 
     A document falls on a hashed point of its route's stretch. So small routes share a shard, and a
     hot one, such as that of a mass of copies, is spread over as many as it needs.
     """
     routes = (
         tokenized.groupBy("route")
-        .agg(F.sum("tokens").alias("stretch"))
+        .agg(F.sum("weight").alias("stretch"))
         .withColumn("begin", sum_before("stretch", [], ["route"]))
     )
-    width = math.ceil(tokens / math.ceil(tokens / shard_tokens))
-    point = F.col("begin") + F.pmod(F.xxhash64("doc_id", "tokens", "words"), F.col("stretch"))
+    width = math.ceil(weight / math.ceil(weight / shard_tokens))
+    point = F.col("begin") + F.pmod(F.xxhash64("doc_id", "repeat", "tokens"), F.col("stretch"))
     placed = tokenized.join(F.broadcast(routes), "route")
     return placed.select(F.floor(point / width).alias("shard"), "doc_id", "tokens", "ids")
 

@@ -30,6 +30,7 @@ from brimline.llm.tokens import END_OF_DOCUMENT, TokenizerFile, closed_documents
 from brimline.sources.files import Folder
 
 _SLICES_PER_SEGMENT = 4
+_MANIFEST_FILES = 8
 # Positions find their segment through an equi-join on stretches of this many tokens.
 _STRETCH = 1 << 20
 _SEGMENTS = "part int, file string, byte_offset long, n_bytes long, n_documents long, n_tokens long"
@@ -59,10 +60,10 @@ class TokenFiles:
             partial(_write_range, uri=self.folder.uri(), tokenizer=tokenizer, end_id=end_id),
             _SEGMENTS,
         )
-        placed = with_total_before(
-            stored(segments, "segments"), ["part", "byte_offset"], "n_tokens", "start"
-        )
-        placed.write.parquet((self.folder / "manifest").path)
+        # A row stands for megabytes of tokens, so a few files hold the manifest of any corpus.
+        written = stored(segments.repartition(_MANIFEST_FILES), "segments")
+        placed = with_total_before(written, "part", "byte_offset", "n_tokens", "start")
+        placed.repartition(_MANIFEST_FILES).write.parquet((self.folder / "manifest").path)
 
     def manifest(self) -> DataFrame:
         """One row per segment: its file, bytes, documents and tokens, and the tokens before it."""

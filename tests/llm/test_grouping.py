@@ -17,9 +17,9 @@ def test_a_hot_group_is_dealt_into_all_slices_and_a_lone_row_into_one(spark):
 
 
 def test_total_before_equals_a_running_sum(spark):
-    rows = spark.range(500).selectExpr("id", "id % 7 AS weight").repartition(4)
+    rows = spark.range(500).selectExpr("id", "id DIV 64 AS part", "id % 7 AS weight").repartition(4)
     expected = dict(zip(range(500), accumulate((n % 7 for n in range(500)), initial=0)))
-    assert by_key(with_total_before(rows, ["id"], "weight", "sum"), "id", "sum") == expected
+    assert by_key(with_total_before(rows, "part", "id", "weight", "sum"), "id", "sum") == expected
 
 
 def test_components_of_a_shuffled_chain_and_a_star(spark):

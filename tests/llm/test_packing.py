@@ -52,6 +52,13 @@ def test_windows_hold_one_topic(spark, tokenizer):
     assert sum(mixed) <= 6 < len(mixed) / 5
 
 
+def test_a_mass_of_empty_rows_is_spread_over_shards(spark, tokenizer):
+    table = spark.range(40_000).selectExpr("bigint(NULL) AS doc_id", "string(NULL) AS text")
+    filled = by_key(sequences(pack(table, tokenizer)), "sequence_id", "n_tokens").values()
+    assert sum(filled) == 40_000
+    assert sum(tokens < 2048 for tokens in filled) == 3
+
+
 def test_ties_go_to_the_smaller_id(spark, tokenizer):
     pieces = pack(documents(spark, [(n, "same words") for n in (5, 3, 9, 1)]), tokenizer)
     assert [piece["doc_id"] for piece in pieces.orderBy("offset").collect()] == [1, 3, 5, 9]
