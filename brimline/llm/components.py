@@ -9,22 +9,26 @@ from brimline.llm.grouping import with_group_totals
 from brimline.llm.runtime import stored
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, files: int) -> DataFrame:
     """Map each ``node`` of the edges ``(a, b)`` to its component's smallest node, the ``root``.
 
     Roots themselves get no row. No step adds edges, and the number of steps grows with the
-    logarithm of a component's size even if it is one long chain.
+    logarithm of a component's size even if it is one long chain. Each step is stored in ``files``.
     """
-    edges = _simplified(edges)
+
+    def store(step: DataFrame) -> DataFrame:
+        return stored(step.repartition(files), "edges")
+
+    edges = store(_simplified(edges))
     while not _only_stars(edges):
-        edges = _simplified(_small_star(stored(_large_star(edges), "edges")))
+        edges = store(_simplified(_small_star(store(_large_star(edges)))))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, from its larger end to its smaller, without loops."""
     directed = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-    return stored(directed.distinct(), "edges")
+    return directed.distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

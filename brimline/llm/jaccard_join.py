@@ -32,6 +32,7 @@ from brimline.llm.runtime import (
     text_or_empty,
 )
 from brimline.llm.shingles import shingle_sets
+from brimline.operators.frames import task_count
 
 # A text counts as at least this many shingles, which bounds the number of texts in a block too.
 _LEAST_WEIGHT = 1024
@@ -65,12 +66,19 @@ def jaccard_join(
         ),
         "sketches",
     )
-    texts = _distinct_texts(sketches)
+    # Later tables get as many files as the corpus needs, not one for each shuffle partition.
+    files = task_count(rows.sparkSession, sketches.count(), fewest_rows=50_000, most_rows=500_000)
+
+    def store(table: DataFrame, label: str) -> DataFrame:
+        return stored(table.repartition(files), label)
+
+    texts = store(_distinct_texts(sketches), "texts")
     depths = forest.ascend(dict(texts.groupBy("probe_step").count().collect()))
-    tiles = _tiles(_shared_nodes(texts, forest, depths), block_shingles)
-    verified = stored(
+    shared = store(_shared_nodes(texts, forest, depths), "nodes")
+    placed = store(_with_block(shared, block_shingles), "blocks")
+    verified = store(
         map_groups(
-            _with_words(tiles, texts, rows),
+            _with_words(_tiles(placed), texts, rows),
             ["low_block", "high_block"],
             partial(_verify, threshold=forest.threshold, shingle_words=shingle_words),
             "text_no long, root long, links long",
@@ -78,7 +86,8 @@ def jaccard_join(
         "links",
     )
 
-    classes = texts.join(_classes(verified, texts), "text_no", "left").select(
+    roots = component_roots(verified.selectExpr("text_no AS a", "root AS b"), files)
+    classes = texts.join(_classes(verified, roots, texts), "text_no", "left").select(
         "digest",
         "_occupied",
         F.coalesce("first", _precedence()).alias("first"),
@@ -134,7 +143,7 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     numbered = totals.select(
         F.monotonically_increasing_id().alias("text_no"), "digest", "copies", "_occupied", "first.*"
     )
-    return stored(numbered.drop("unnamed"), "texts")
+    return numbered.drop("unnamed")
 
 
 def _shared_nodes(texts: DataFrame, forest: Forest, depths: list[int]) -> DataFrame:
@@ -143,12 +152,11 @@ def _shared_nodes(texts: DataFrame, forest: Forest, depths: list[int]) -> DataFr
         "text_no", "size", F.explode(forest.prefixes("labels", depths)).alias("node")
     )
     nodes = group_totals(entries, ["node"], "text_no", n=F.count("*"), lowest=F.min("text_no"))
-    shared = attach_totals(entries, nodes.where("n > 1"), ["node"], "text_no")
-    return stored(shared.drop("n"), "nodes")
+    return attach_totals(entries, nodes.where("n > 1"), ["node"], "text_no").drop("n")
 
 
-def _tiles(shared: DataFrame, block_shingles: int) -> DataFrame:
-    """Each candidate text with its ``block`` and the ``partners``, the blocks that it must meet.
+def _with_block(shared: DataFrame, block_shingles: int) -> DataFrame:
+    """Put each candidate text in one ``block``.
 
     A text follows the lowest text below any of its nodes, which keeps a small group in one block.
     A large following is dealt into as many blocks as its weight needs.
@@ -161,7 +169,11 @@ def _tiles(shared: DataFrame, block_shingles: int) -> DataFrame:
     blocks = with_group_totals(followers, ["leader"], "text_no", total=F.sum("weight")).select(
         "text_no", F.xxhash64("leader", part).alias("block")
     )
-    placed = stored(shared.join(blocks, "text_no").select("text_no", "node", "block"), "blocks")
+    return shared.join(blocks, "text_no").select("text_no", "node", "block")
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Each candidate text with its ``block`` and the ``partners``, the blocks that it must meet."""
     return (
         with_group_totals(placed, ["node"], "text_no", blocks=F.collect_set("block"))
         .groupBy("text_no", "block")
@@ -236,9 +248,8 @@ def _roots(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _classes(verified: DataFrame, texts: DataFrame) -> DataFrame:
+def _classes(verified: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
     """For each text that has links, their number and the first document of its component."""
-    roots = component_roots(verified.selectExpr("text_no AS a", "root AS b"))
     linked = (
         verified.groupBy("text_no")
         .agg(F.sum("links").alias("links"))

@@ -25,5 +25,6 @@ def test_total_before_equals_a_running_sum(spark):
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *[(199, leaf) for leaf in range(100, 199)], (500, 500)]
-    roots = by_key(component_roots(spark.createDataFrame(edges, "a long, b long")), "node", "root")
+    table = spark.createDataFrame(edges, "a long, b long")
+    roots = by_key(component_roots(table, files=2), "node", "root")
     assert roots == dict.fromkeys(range(1, 40), 0) | dict.fromkeys(range(101, 200), 100)
