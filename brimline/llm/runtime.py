@@ -52,7 +52,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``function`` in slices of about ``SLICE_BYTES``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +75,7 @@ def map_groups(
     rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Give each group to ``function`` as a whole. The caller must have bounded their size."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = _arrow_schema(schema)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(function(group), layout), schema)
 
@@ -88,8 +88,9 @@ def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Once per session, send the executors this package and lower the size of Arrow batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES)
     package = __name__.partition(".")[0]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

@@ -25,7 +25,7 @@ from brimline.llm.runtime import (
     Columns,
     id_and_text,
     map_partitions,
-    ship_package,
+    prepare_workers,
     sliced,
     stored,
     text_or_empty,
@@ -116,7 +116,7 @@ class ToxicityModel:
     def _scored(self, documents: DataFrame, kept: Column) -> DataFrame:
         if self.trees is None:
             return documents.select(kept.alias("kept"), F.lit(self.base_rate).alias("score"))
-        ship_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         features = _features(text_or_empty(), F.lit(_WHOLE_VIEW), self.lexicon)
         rows = documents.select(kept.alias("kept"), features.alias("features"))
         return self.calibration.transform(_with_raw_score(rows, self.trees))
