@@ -40,6 +40,10 @@ _CALIBRATION_FOLD = 0
 _WHOLE_VIEW = _FOLDS
 _CELLS = [f"{label}_{fold}" for fold in range(_FOLDS) for label in ("clean", "toxic")]
 _TRAINING_ROWS_PER_TASK = 50_000
+# Abuse repeats itself, so repeated uses are evidence, but no one document can vouch for a term.
+_USES_PER_DOCUMENT = 4
+_DEVIATIONS = 3
+_CALIBRATION_PRIOR_ROWS = 21
 
 
 @dataclass(frozen=True)
@@ -94,10 +98,11 @@ class ToxicityModel:
             seed=0,
         ).fit(table.where(F.col("fold") != _CALIBRATION_FOLD))
         withheld = _with_raw_score(table.where(F.col("fold") == _CALIBRATION_FOLD), trees)
-        # The two ends are pinned, so a fold that lacks a class cannot flatten the curve.
-        ends = table.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS raw", "id AS label")
+        # A few rows that agree with the trees keep a small fold from bending the curve at will.
+        level = F.col("id") / (_CALIBRATION_PRIOR_ROWS - 1)
+        prior = table.sparkSession.range(0, _CALIBRATION_PRIOR_ROWS, 1, 1).select(level, level)
         isotonic = IsotonicRegression(featuresCol="raw", predictionCol="score")
-        calibration = isotonic.fit(withheld.select("raw", "label").union(ends))
+        calibration = isotonic.fit(withheld.select("raw", "label").union(prior))
         return cls(lexicon, trees, calibration, base_rate)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -160,25 +165,27 @@ def _learn_lexicon(examples: DataFrame, size: int) -> Lexicon:
 
 
 def _toxic_share(left_out: int) -> Column:
-    """The lower Wilson bound, at two deviations, of the toxic share of a term's documents."""
+    """The lower Wilson bound of the share of a term's uses that lie in toxic documents."""
     folds = [fold for fold in range(_FOLDS) if fold != left_out]
     toxic, clean = (total(F.col(f"{label}_{f}") for f in folds) for label in ("toxic", "clean"))
-    spread = F.sqrt(toxic * clean / F.greatest(toxic + clean, F.lit(1)) + 1)
-    return (toxic + 2 - 2 * spread) / (toxic + clean + 4)
+    uses, doubt = toxic + clean, _DEVIATIONS**2
+    spread = F.sqrt(toxic * clean / F.greatest(uses, F.lit(1)) + doubt / 4)
+    return (toxic + doubt / 2 - _DEVIATIONS * spread) / (uses + doubt)
 
 
 def _count_terms(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """For each term of a slice, the number of its documents in each fold and class."""
+    """For each term of a slice, the number of its uses in each fold and class."""
     for batch in slices:
         tokens = Tokens(batch["text"])
         cell = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
         for length in STEM_LENGTHS:
             coded = tokens.terms(length).dictionary_encode()
             term = coded.indices.fill_null(-1).to_numpy()[tokens.codes].astype(np.int64)
-            present = tally((term * len(batch) + tokens.text_of)[term >= 0])[0]
+            present, uses = tally((term * len(batch) + tokens.text_of)[term >= 0])
             term, text = np.divmod(present, len(batch))
             terms = len(coded.dictionary)
-            counts = np.bincount(cell[text] * terms + term, minlength=len(_CELLS) * terms)
+            counted = np.minimum(uses, _USES_PER_DOCUMENT)
+            counts = np.bincount(cell[text] * terms + term, counted, len(_CELLS) * terms)
             yield {"term": coded.dictionary} | dict(zip(_CELLS, counts.reshape(len(_CELLS), terms)))
 
 

@@ -24,7 +24,7 @@ SECOND_PERSON = """you your yours yourself you're u ur dein deine dich dir euch
 
 # A word is known to the lexicon as itself (0) and by its beginnings of these lengths.
 STEM_LENGTHS = (0, 3, 4, 5, 6, 7)
-# A lexicon entry is weak, medium or strong by the share of toxic documents that it vouches for.
+# A lexicon entry is weak, medium or strong by the share of its uses that are surely toxic.
 TIERS = {"weak": 0.3, "medium": 0.5, "strong": 0.75}
 _NEAR_WORDS = 5
 
