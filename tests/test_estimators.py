@@ -5,7 +5,7 @@ import pytest
 from brimline.estimation import ensemble, rules
 from brimline.estimation.ensemble import PREDICTION
 from brimline.estimation.peers import with_peer_frontier
-from brimline.features.history import purchase_features
+from brimline.features.history import distributor_totals, purchase_features
 from brimline.sources.datasets import TRANSACTIONS
 from tests.support import by_key
 
@@ -47,7 +47,8 @@ def test_history_of_three_scattered_months(spark):
         "txn_recent_6m_avg": 30,
         "txn_growth_ratio": 1,
     }
-    (found,) = purchase_features(spark.createDataFrame(sales, TRANSACTIONS.clean_schema)).collect()
+    totals = distributor_totals(spark.createDataFrame(sales, TRANSACTIONS.clean_schema))
+    (found,) = purchase_features(totals).collect()
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
