@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brimline.operators.frames import materialize, materialize_with, union_all
-from brimline.operators.lookup import Lookup
+from brimline.operators.lookup import Lookup, total_bytes
 from brimline.session import concurrently
 
 AXES = ("x", "y", "z")
@@ -27,6 +27,7 @@ AXES = ("x", "y", "z")
 SPLIT = 4
 
 _LEVELS_PER_PASS = 6
+_CELL_BYTES = 56
 # Cells this far down are about as small as the precision of a position, so they aren't cut again.
 _DEEPEST_LEVEL = 24
 
@@ -87,9 +88,11 @@ class CellTree:
         Without ``side``, level 0 is a single cell around all points.
         """
         sums = {"points": F.lit(1), **(weights or {})}
+        merged = points.groupBy(*by, *AXES).agg(*[F.sum(w).alias(name) for name, w in sums.items()])
         sites, seen = materialize_with(
-            points.groupBy(*by, *AXES).agg(*[F.sum(w).alias(name) for name, w in sums.items()]),
+            merged,
             size=F.count("*"),
+            size_bytes=total_bytes(merged) + _CELL_BYTES * F.count("*"),
             corner=F.expr("array(min(x), min(y), min(z))"),
             span=F.expr("greatest(max(x) - min(x), max(y) - min(y), max(z) - min(z))"),
         )
@@ -103,13 +106,14 @@ class CellTree:
         if seen["size"] > leaf_size:
             crowded, depth = _crowded_cells(sites, grid, by, leaf_size)
         if not depth:
-            return cls(grid, [], _positions(sites.withColumn("cell", grid.cell("0")), by, sums))
+            flat = _positions(sites.withColumn("cell", grid.cell("0")), by, sums)
+            return cls(grid, [], Lookup.of_stored(flat, seen["size_bytes"], *by, "cell"))
 
         placed = _place_sites(sites, grid, Lookup.of(crowded, *by, "cell"), depth)
         boxes, positions = concurrently(
             points.sparkSession,
             lambda: _boxes(placed.where("crowded"), by, sums),
-            lambda: _positions(placed.where("NOT crowded"), by, sums),
+            lambda: Lookup.of(_positions(placed.where("NOT crowded"), by, sums), *by, "cell"),
         )
         return cls(grid, [boxes.where(f"cell.level = {n}") for n in range(depth)], positions)
 
@@ -236,9 +240,9 @@ def _place_sites(sites: DataFrame, grid: Grid, crowded: Lookup, depth: int) -> D
     return crowded.mark(placed.where("level = 0 OR opened"), "crowded")
 
 
-def _positions(placed: DataFrame, by: Sequence[str], weights: Iterable[str]) -> Lookup:
+def _positions(placed: DataFrame, by: Sequence[str], weights: Iterable[str]) -> DataFrame:
     place = [f"{axis} AS at_{axis}" for axis in AXES]
-    return Lookup.of(placed.selectExpr(*by, "cell", *place, *weights), *by, "cell")
+    return placed.selectExpr(*by, "cell", *place, *weights)
 
 
 def _boxes(placed: DataFrame, by: Sequence[str], weights: Iterable[str]) -> Lookup:

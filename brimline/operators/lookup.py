@@ -40,9 +40,13 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, *keys: str, nulls_match: bool = False) -> Lookup:
         """Materialize and measure ``table``. With ``nulls_match``, null keys equal each other."""
-        stored, seen = materialize_with(table, size=F.expr(f"sum({_row_bytes(table.schema)})"))
-        fits = (seen["size"] or 0) <= BROADCAST_BYTES.get(table.sparkSession)
-        return cls(stored, keys, fits, nulls_match)
+        stored, seen = materialize_with(table, size=total_bytes(table))
+        return replace(cls.of_stored(stored, seen["size"], *keys), nulls_match=nulls_match)
+
+    @classmethod
+    def of_stored(cls, table: DataFrame, size_bytes: int, *keys: str) -> Lookup:
+        """A table that is cheap to read and whose size is known. It needs no job of its own."""
+        return cls(table, keys, size_bytes <= BROADCAST_BYTES.get(table.sparkSession))
 
     @classmethod
     def of_keys(cls, rows: DataFrame, *keys: str) -> Lookup:
@@ -90,6 +94,11 @@ class Lookup:
         return _salted_join(rows, table, counts, left, right, equal, how).drop(*right)
 
 
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate for roughly the memory that the rows of ``table`` take."""
+    return F.expr(f"coalesce(sum({_row_bytes(table.schema)}), 0)")
+
+
 def _salted_join(
     rows: DataFrame,
     table: DataFrame,

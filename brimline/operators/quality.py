@@ -252,20 +252,15 @@ class Checked:
 
     def funnel(self) -> DataFrame:
         """How many rows each check saw, failed and passed, from one pass over the data."""
-        outcomes = self.rows.groupBy(CHECK_NO).count()
         stopped_at = F.coalesce(CHECK_NO, F.lit(len(self.checks) + 1))
-
-        def rows_where(condition: Column) -> Column:
-            return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
-        return outcomes.select(
+        return self.rows.select(
             as_rows(
                 {
                     "check_no": number,
                     "check_kind": check.kind,
-                    "rows_in": rows_where(stopped_at >= number),
-                    "rows_failed": rows_where(stopped_at == number),
-                    "rows_passed": rows_where(stopped_at > number),
+                    "rows_in": F.count_if(stopped_at >= number),
+                    "rows_failed": F.count_if(stopped_at == number),
+                    "rows_passed": F.count_if(stopped_at > number),
                 }
                 for number, check in enumerate(self.checks, start=1)
             )
