@@ -140,7 +140,8 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
         copies=F.count("*"),
         first=F.min(_precedence("size", "labels", "probe_step")),
     )
-    numbered = totals.select(
+    # Sorting makes a retried task give out the same numbers.
+    numbered = totals.sortWithinPartitions("digest").select(
         F.monotonically_increasing_id().alias("text_no"), "digest", "copies", "_occupied", "first.*"
     )
     return numbered.drop("unnamed")
@@ -195,6 +196,7 @@ def _with_words(tiles: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFram
 
 def _verify(tile: pa.Table, threshold: float, shingle_words: int) -> Columns:
     """Compare the texts of a tile's two blocks, or of its one block with each other."""
+    tile = tile.sort_by("text_no")
     block, numbers, copies = (tile[name].to_numpy() for name in ("block", "text_no", "copies"))
     left = np.flatnonzero(block == tile["low_block"][0].as_py())
     right = np.flatnonzero(block == tile["high_block"][0].as_py())

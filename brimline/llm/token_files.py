@@ -60,8 +60,9 @@ class TokenFiles:
             partial(_write_range, uri=self.folder.uri(), tokenizer=tokenizer, end_id=end_id),
             _SEGMENTS,
         )
-        # A row stands for megabytes of tokens, so a few files hold the manifest of any corpus.
-        written = stored(segments.repartition(_MANIFEST_FILES), "segments")
+        # A row stands for megabytes of tokens, so a few files hold the manifest of any corpus. The
+        # rows of a part travel together, and so all come from one attempt.
+        written = stored(segments.repartition(F.col("part") % _MANIFEST_FILES), "segments")
         placed = with_total_before(written, "part", "byte_offset", "n_tokens", "start")
         placed.repartition(_MANIFEST_FILES).write.parquet((self.folder / "manifest").path)
 
