@@ -1,11 +1,12 @@
 """Self-join of documents on the Jaccard similarity of their word n-grams.
 
 1. Documents with the same n-grams collapse into one *text*, however many they are.
-2. An LSH forest proposes texts that lie below the same trie node.
-3. Those texts are cut into blocks of bounded size. Two blocks that meet below some node form a
-   tile, and one task verifies a tile exactly. It returns link counts and a spanning forest, so
-   that no step ever lists the pairs of a large group.
-4. The spanning forests are merged into classes.
+2. An LSH forest proposes texts that lie below the same trie node, and so forms groups.
+3. In a large group, the texts very near its centre form a *core*. The triangle inequality links
+   them all, so a mass of near copies costs one comparison each.
+4. Groups are cut into blocks of bounded size. Two blocks that must meet form a tile, and one task
+   verifies a tile exactly. It returns link counts and a spanning forest, never a list of pairs.
+5. The spanning forests are merged into classes.
 """
 
 from __future__ import annotations
@@ -18,25 +19,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brimline.llm.arrays import as_binary, offsets_of, owners
+from brimline.llm.arrays import as_binary
 from brimline.llm.components import component_roots
 from brimline.llm.grouping import attach_totals, group_totals, with_group_totals
+from brimline.llm.jaccard_tiles import core_members, verify_tile
 from brimline.llm.lsh_forest import Forest
-from brimline.llm.runtime import (
-    Columns,
-    id_and_text,
-    map_groups,
-    map_slices,
-    sliced,
-    stored,
-    text_or_empty,
-)
+from brimline.llm.runtime import Columns, id_and_text, map_groups, map_slices, stored, text_or_empty
 from brimline.llm.shingles import shingle_sets
 from brimline.operators.frames import task_count
 
 # A text counts as at least this many shingles, which bounds the number of texts in a block too.
 _LEAST_WEIGHT = 1024
-_SHINGLES_PER_PRODUCT = 2048
+_SAMPLES_PER_CENTRE = 3
 
 
 def jaccard_join(
@@ -75,16 +69,20 @@ def jaccard_join(
     texts = store(_distinct_texts(sketches), "texts")
     depths = forest.ascend(dict(texts.groupBy("probe_step").count().collect()))
     shared = store(_shared_nodes(texts, forest, depths), "nodes")
-    placed = store(_with_block(shared, block_shingles), "blocks")
-    verified = store(
-        map_groups(
-            _with_words(_tiles(placed), texts, rows),
-            ["low_block", "high_block"],
-            partial(_verify, threshold=forest.threshold, shingle_words=shingle_words),
-            "text_no long, root long, links long",
-        ),
-        "links",
+    candidates = store(_candidates(shared, texts, rows), "candidates")
+
+    exactly = {"threshold": forest.threshold, "shingle_words": shingle_words}
+    sampled = _in_large_groups(candidates, block_shingles)
+    cores = map_slices(sampled, partial(core_members, **exactly), "text_no long")
+    members = store(_with_block(candidates, store(cores, "cores"), block_shingles), "members")
+    compared = map_groups(
+        _tiles(shared, members, candidates),
+        ["low_block", "high_block"],
+        partial(verify_tile, **exactly),
+        "text_no long, root long, links long",
     )
+    implied = members.where("group.is_core").select("text_no", "root", "links")
+    verified = store(compared.unionByName(implied), "links")
 
     roots = component_roots(verified.selectExpr("text_no AS a", "root AS b"), files)
     classes = texts.join(_classes(verified, roots, texts), "text_no", "left").select(
@@ -156,98 +154,75 @@ def _shared_nodes(texts: DataFrame, forest: Forest, depths: list[int]) -> DataFr
     return attach_totals(entries, nodes.where("n > 1"), ["node"], "text_no").drop("n")
 
 
-def _with_block(shared: DataFrame, block_shingles: int) -> DataFrame:
-    """Put each candidate text in one ``block``.
+def _candidates(shared: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts that share a node, with their words and their group's ``leader``.
 
-    A text follows the lowest text below any of its nodes, which keeps a small group in one block.
-    A large following is dealt into as many blocks as its weight needs.
+    A text follows the lowest text below any of its nodes, which keeps a small group together.
     """
     followers = shared.groupBy("text_no").agg(
         F.min("lowest").alias("leader"),
         F.greatest(F.max("size"), F.lit(_LEAST_WEIGHT)).alias("weight"),
     )
-    part = F.pmod(F.hash("text_no"), F.ceil(F.col("total") / block_shingles))
-    blocks = with_group_totals(followers, ["leader"], "text_no", total=F.sum("weight")).select(
-        "text_no", F.xxhash64("leader", part).alias("block")
-    )
-    return shared.join(blocks, "text_no").select("text_no", "node", "block")
+    row_key = F.struct("doc_id", "text_hash").alias("row_key")
+    wanted = followers.join(texts.select("text_no", "copies", row_key), "text_no")
+    fetched = rows.select(row_key, "text").join(wanted, "row_key")
+    return fetched.drop("row_key").dropDuplicates(["text_no"])
 
 
-def _tiles(placed: DataFrame) -> DataFrame:
-    """Each candidate text with its ``block`` and the ``partners``, the blocks that it must meet."""
-    return (
-        with_group_totals(placed, ["node"], "text_no", blocks=F.collect_set("block"))
-        .groupBy("text_no", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners"))
+def _in_large_groups(candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """The texts of the groups that overflow one block, each with a few ``samples`` of its group."""
+    draws = [F.min_by("text", F.xxhash64("text_no", F.lit(n))) for n in range(_SAMPLES_PER_CENTRE)]
+    groups = group_totals(
+        candidates, ["leader"], "text_no", total=F.sum("weight"), samples=F.array(*draws)
     )
+    large = groups.where(F.col("total") > block_shingles)
+    return attach_totals(candidates, large, ["leader"], "text_no")
 
 
-def _with_words(tiles: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Fetch the words of each candidate text and copy it to its tiles."""
-    row_key = F.struct("doc_id", "text_hash").alias("row_key")
-    wanted = tiles.join(texts.select("text_no", "copies", row_key), "text_no")
-    fetched = rows.select(row_key, "text").join(wanted, "row_key").dropDuplicates(["text_no"])
-    return fetched.withColumn("partner", F.explode("partners")).select(
-        F.least("block", "partner").alias("low_block"),
-        F.greatest("block", "partner").alias("high_block"),
-        *["block", "text_no", "copies", "text"],
+def _with_block(candidates: DataFrame, cores: DataFrame, block_shingles: int) -> DataFrame:
+    """Set each core apart as a ``group`` of its own, and deal every group into blocks.
+
+    Also gives the ``links`` and the ``root`` that a text has within its group if that is a core.
+    """
+    marked = candidates.join(cores.withColumn("is_core", F.lit(True)), "text_no", "left")
+    grouped = with_group_totals(
+        marked.fillna(False),
+        ["leader", "is_core"],
+        "text_no",
+        blocks=F.ceil(F.sum("weight") / block_shingles),
+        documents=F.sum("copies"),
+        root=F.min("text_no"),
+    )
+    group = F.struct("leader", "is_core", "blocks")
+    return grouped.select(
+        *["text_no", "root", group.alias("group")],
+        F.xxhash64(group, F.pmod(F.hash("text_no"), F.col("blocks"))).alias("block"),
+        (F.col("documents") - F.col("copies")).alias("links"),
     )
 
 
-def _verify(tile: pa.Table, threshold: float, shingle_words: int) -> Columns:
-    """Compare the texts of a tile's two blocks, or of its one block with each other."""
-    tile = tile.sort_by("text_no")
-    block, numbers, copies = (tile[name].to_numpy() for name in ("block", "text_no", "copies"))
-    left = np.flatnonzero(block == tile["low_block"][0].as_py())
-    right = np.flatnonzero(block == tile["high_block"][0].as_py())
-    sets = [
-        found
-        for batch in sliced(tile.combine_chunks().to_batches())
-        for found in shingle_sets(batch["text"], shingle_words)
-    ]
-    sizes = np.array([len(found) for found in sets])
-    common = _intersection_sizes(sets, left, right)
-    similar = common / (sizes[left, None] + sizes[right] - common) >= threshold
-
-    linked = np.zeros((len(sets), len(sets)), bool)
-    linked[np.ix_(left, right)] = similar
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
-    links = linked @ copies
-    some = links > 0
-    return {"text_no": numbers[some], "root": numbers[_roots(linked)][some], "links": links[some]}
-
-
-def _intersection_sizes(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Count common shingles as a product of incidence matrices over the shingles that repeat."""
-    members = np.concatenate(sets)
-    order = np.argsort(members)
-    holder = owners(offsets_of(np.array([len(found) for found in sets])))[order]
-    again = np.diff(members[order]) == 0
-    first = np.concatenate([[True], ~again])
-    repeats = ~first | np.append(again, False)
-    holder, column = holder[repeats], np.cumsum(first[repeats]) - 1
-
-    common = np.zeros((len(left), len(right)))
-    columns = int(first[repeats].sum())
-    for start in range(0, columns, _SHINGLES_PER_PRODUCT):
-        stop = min(start + _SHINGLES_PER_PRODUCT, columns)
-        run = slice(*np.searchsorted(column, [start, stop]))
-        incidence = np.zeros((len(sets), stop - start), np.float32)
-        incidence[holder[run], column[run] - start] = 1
-        common += incidence[left] @ incidence[right].T
-    return common
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row of its component."""
-    roots = np.full(len(linked), -1)
-    for start in range(len(linked)):
-        reached = np.array([start] if roots[start] < 0 else [], int)
-        while len(reached):
-            roots[reached] = start
-            reached = np.flatnonzero(linked[reached].any(axis=0) & (roots < 0))
-    return roots
+def _tiles(shared: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Copy each text to the blocks of every group that it meets below a node, but its own core."""
+    placed = shared.join(members, "text_no").select("text_no", "node", "group")
+    met = (
+        with_group_totals(placed, ["node"], "text_no", groups=F.collect_set("group"))
+        .groupBy("text_no")
+        .agg(F.array_distinct(F.flatten(F.collect_set("groups"))).alias("groups"))
+    )
+    numbers = F.sequence(F.lit(0).cast("long"), F.col("other.blocks") - 1)
+    partner = F.xxhash64("other", "number")
+    return (
+        candidates.join(members, "text_no")
+        .join(met, "text_no")
+        .withColumn("other", F.explode("groups"))
+        .where("NOT (group.is_core AND other = group)")
+        .withColumn("number", F.explode(numbers))
+        .select(
+            F.least("block", partner).alias("low_block"),
+            F.greatest("block", partner).alias("high_block"),
+            *["block", "text_no", "copies", "text"],
+        )
+    )
 
 
 def _classes(verified: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:

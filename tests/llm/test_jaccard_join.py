@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -48,6 +49,17 @@ def test_matches_brute_force_when_groups_span_many_blocks(spark):
     assert joined(classes) == brute_force(rows)
 
 
+def test_a_mass_of_close_copies_needs_no_tile(spark):
+    def refuse(tile, **settings):
+        raise AssertionError("A tile was compared")
+
+    base = prose(1, 300)
+    rows = [(n, edited(base, n, 1)) for n in range(1500)]
+    with patch("brimline.llm.jaccard_join.verify_tile", refuse):
+        classes = jaccard_join(documents(spark, rows))
+    assert joined(classes) == {(n, 0, 1499): 1 for n in range(1500)}
+
+
 def test_odd_rows_and_one_survivor_per_class(spark):
     rows = [*ODD_ROWS, (20, "ONE"), (21, prose(10, 30)), (22, edited(ODD_ROWS[-1][1], 1, 50))]
     table = documents(spark, rows)
