@@ -62,8 +62,8 @@ class BlockRules:
             return Label.SHORT
         words = block.text.lower().split()
         density = sum(map(self.stop_words.__contains__, words)) / len(words)
-        if density < self.low_stop_density:
-            is_open = in_article or block.zone is Zone.CONTENT or block.link_density == 0
+        if density < self.low_stop_density and not in_article:
+            is_open = block.zone is Zone.CONTENT or block.link_density == 0
             return Label.SHORT if is_open else Label.BAD
         if density >= self.high_stop_density and len(block.text) >= self.long_length:
             return Label.GOOD

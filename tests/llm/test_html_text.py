@@ -35,8 +35,8 @@ PAGES = {
         ["Title", FIRST, "Short", KEYWORDS],
     ),
     "a list of links in an article goes with its heading": (
-        f"<article><p>{FIRST}</p><h3>Read on</h3>{LINKS}</article>",
-        [FIRST],
+        f"<article><p>{FIRST}</p><p>{KEYWORDS}</p><h3>Read on</h3>{LINKS}</article>",
+        [FIRST, KEYWORDS],
     ),
     "references, white space, breaks and inline markup": (
         "<article><p> a&amp;b&nbsp;&#233;&#x41; \n &lt;p&gt; in<b>line</b><br>c "
