@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,11 +23,12 @@ from pyspark.sql import functions as F
 
 from brimline.llm.arrays import as_lists, flatten, offsets_of
 from brimline.llm.runtime import Columns, id_and_text, map_slices
-from brimline.llm.tokens import ID_LISTS, TokenizerFile
+from brimline.llm.tokens import TokenizerFile
 from brimline.llm.word_memory import Encoder
 
-# A pair of ids, with its rank and the id that it merges into.
-Merges = dict[tuple[int, int], tuple[int, int]]
+Pair = tuple[int, int]
+# Each pair of ids, with its rank and the id that it merges into.
+Merges = dict[Pair, tuple[int, int]]
 
 _BORDER, _MERGED_AWAY = -1, -2
 _UNSUPPORTED_MODEL_OPTIONS = (
@@ -65,46 +68,51 @@ class PairIndex:
 
     def __init__(self, words: Iterable[list[int]], merges: Merges) -> None:
         self._merges = merges
-        self._symbols = [_BORDER, *chain.from_iterable([*word, _BORDER] for word in words)]
-        self._before = list(range(-1, len(self._symbols) - 1))
-        self._after = list(range(1, len(self._symbols) + 1))
-        self._positions: dict[tuple[int, int], list[int]] = {}
-        self._active: list[tuple[tuple[int, int], tuple[int, int]]] = []
-        for position, pair in enumerate(zip(self._symbols, self._symbols[1:])):
-            self._file(pair, position)
-
-    def merged_words(self) -> list[list[int]]:
+        self._symbols = [_BORDER]
+        for word in words:
+            self._symbols += word
+            self._symbols.append(_BORDER)
+        places = list(range(len(self._symbols)))
+        self._before, self._after = [0, *places], places[1:]
+        self._positions: dict[Pair, list[int]] = {}
+        self._active: list[tuple[int, int, Pair]] = []
+        found = defaultdict(list)
+        for position, pair in zip(places, pairwise(self._symbols)):
+            found[pair].append(position)
+        for pair, positions in found.items():
+            self._file(pair, positions)
+
+    def merged_words(self) -> pa.ListArray:
         """Apply every active rank, lowest first, and return the words in their given order."""
         while self._active:
-            (_, merged), pair = heapq.heappop(self._active)
+            _, merged, pair = heapq.heappop(self._active)
             self._merge_everywhere(pair, merged)
-        words: list[list[int]] = []
-        for symbol in self._symbols:
-            if symbol == _BORDER:
-                words.append([])
-            elif symbol != _MERGED_AWAY:
-                words[-1].append(symbol)
-        return words[:-1]
-
-    def _file(self, pair: tuple[int, int], position: int) -> None:
+        symbols = np.array(self._symbols, np.int32)
+        return as_lists(symbols[symbols >= 0], np.cumsum(symbols >= 0)[symbols == _BORDER])
+
+    def _file(self, pair: Pair, positions: list[int]) -> None:
         if pair in self._positions:
-            self._positions[pair].append(position)
+            self._positions[pair] += positions
         elif pair in self._merges:
-            self._positions[pair] = [position]
-            heapq.heappush(self._active, (self._merges[pair], pair))
+            self._positions[pair] = positions
+            heapq.heappush(self._active, (*self._merges[pair], pair))
 
-    def _merge_everywhere(self, pair: tuple[int, int], merged: int) -> None:
+    def _merge_everywhere(self, pair: Pair, merged: int) -> None:
         symbols, before, after = self._symbols, self._before, self._after
         first, second = pair
+        by_preceding, by_following = defaultdict(list), defaultdict(list)
         # Going from left to right settles overlaps, as in "aaa". Stale positions are passed over.
         for left in sorted(self._positions.pop(pair)):
-            right = after[left]
-            if symbols[left] == first and symbols[right] == second:
+            if symbols[left] == first and symbols[right := after[left]] == second:
+                preceding, following = before[left], after[right]
                 symbols[left], symbols[right] = merged, _MERGED_AWAY
-                following = after[left] = after[right]
-                before[following] = left
-                self._file((symbols[before[left]], merged), before[left])
-                self._file((merged, symbols[following]), left)
+                after[left], before[following] = following, left
+                by_preceding[symbols[preceding]].append(preceding)
+                by_following[symbols[following]].append(left)
+        for symbol, positions in by_preceding.items():
+            self._file((symbol, merged), positions)
+        for symbol, positions in by_following.items():
+            self._file((merged, symbol), positions)
 
 
 class _IndexEncoder:
@@ -112,7 +120,8 @@ class _IndexEncoder:
 
     def __init__(self, file: TokenizerFile) -> None:
         settings, library = file.settings(), file.load()
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        self._normalize = library.normalizer.normalize_str if library.normalizer else str
+        self._split = library.pre_tokenizer.pre_tokenize_str
         self._vocabulary = settings["model"]["vocab"]
         self._suffix = settings["model"].get("end_of_word_suffix") or ""
         self._merges = _merge_table(settings["model"]["merges"], self._vocabulary)
@@ -121,26 +130,30 @@ class _IndexEncoder:
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def __call__(self, strings: pa.Array) -> pa.ListArray:
-        pieces = [self._pieces(string) for string in strings.to_pylist()]
-        words = [piece for piece in set(chain.from_iterable(pieces)) if isinstance(piece, str)]
-        merged = PairIndex(map(self._symbols, words), self._merges).merged_words()
-        ids = dict(zip(words, merged)) | {number: [number] for number in self._added.values()}
-        return pa.array([[n for piece in some for n in ids[piece]] for some in pieces], ID_LISTS)
-
-    def _pieces(self, string: str) -> list[str | int]:
+        distinct: dict[str | int, int] = {}
+        places, ends = [], [0]
+        for string in strings.to_numpy(zero_copy_only=False):
+            for piece in self._pieces(string):
+                places.append(distinct.setdefault(piece, len(distinct)))
+            ends.append(len(places))
+        merged = PairIndex(map(self._symbols, distinct), self._merges).merged_words()
+        ids, offsets = flatten(merged.take(np.array(places, int)))
+        return as_lists(ids, offsets[ends])
+
+    def _pieces(self, string: str) -> Iterator[str | int]:
         """The words of a string, and the ids of the added tokens between them."""
-        pieces: list[str | int] = []
         for part in self._added_pattern.split(string):
             if part in self._added:
-                pieces.append(self._added[part])
-                continue
-            part = self._normalizer.normalize_str(part) if self._normalizer else part
-            pieces += [word for word, _ in self._splitter.pre_tokenize_str(part)]
-        return pieces
-
-    def _symbols(self, word: str) -> list[int]:
-        letters = [*word[:-1], word[-1] + self._suffix]
-        return [self._vocabulary[letter] for letter in letters if letter in self._vocabulary]
+                yield self._added[part]
+            else:
+                for word, _ in self._split(self._normalize(part)):
+                    yield word
+
+    def _symbols(self, piece: str | int) -> list[int]:
+        if isinstance(piece, int):
+            return [piece]
+        found = map(self._vocabulary.get, [*piece[:-1], piece[-1] + self._suffix])
+        return [symbol for symbol in found if symbol is not None]
 
 
 class _Decoder:

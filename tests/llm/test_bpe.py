@@ -32,7 +32,8 @@ def test_encodes_and_decodes_as_the_library_does(spark, name):
 def test_index_applies_ranks_in_order_and_overlaps_from_the_left():
     merges = {(2, 3): (0, 10), (1, 2): (1, 11), (1, 1): (2, 12), (12, 10): (3, 13)}
     words = [[1, 2, 3], [1, 1, 1], [], [1, 1, 2, 3], [1], [1, 2]]
-    assert bpe.PairIndex(words, merges).merged_words() == [[1, 10], [12, 1], [], [13], [1], [11]]
+    merged = bpe.PairIndex(words, merges).merged_words()
+    assert merged.to_pylist() == [[1, 10], [12, 1], [], [13], [1], [11]]
 
 
 def test_a_full_memory_forgets_words_without_changing_results():
