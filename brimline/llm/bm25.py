@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,27 +64,36 @@ class CorpusStatistics:
 class ShardIndex:
     """Postings of all terms of a shard's documents, which are numbered from 0."""
 
-    def __init__(self, terms: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics) -> None:
-        self._size = len(offsets) - 1
-        documents, terms, counts = term_frequencies(terms, offsets)
-        damping = _K1 * (1 - _B + _B * np.diff(offsets) / corpus.mean_length)
-        weights = corpus.idf[terms] * counts * (_K1 + 1) / (counts + damping[documents])
-
-        by_term = np.sort(terms << 32 | np.arange(len(terms))) & 0xFFFFFFFF
-        self._posting_lengths = np.bincount(terms, minlength=TERMS)
-        self._posting_starts = offsets_of(self._posting_lengths)
+    def __init__(
+        self, analyzed: Iterable[tuple[np.ndarray, np.ndarray]], corpus: CorpusStatistics
+    ) -> None:
+        """``analyzed`` gives the documents a slice at a time, as ``Analyzer.terms`` does."""
+        self._size, parts = 0, []
+        for words, offsets in analyzed:
+            documents, terms, counts = term_frequencies(words, offsets)
+            damping = _K1 * (1 - _B + _B * np.diff(offsets) / corpus.mean_length)
+            weights = corpus.idf[terms] * counts * (_K1 + 1) / (counts + damping[documents])
+            parts.append((np.int32(documents + self._size), np.int32(terms), np.float32(weights)))
+            self._size += len(offsets) - 1
+        documents, terms, weights = map(np.concatenate, zip(*parts))
+
+        by_term = np.argsort(terms)
         self._posted_documents, self._posted_weights = documents[by_term], weights[by_term]
+        self._list_lengths = tally(terms)[1]
+        self._list_starts = offsets_of(self._list_lengths)
+        lists = np.empty_like(terms)
+        lists[by_term] = owners(self._list_starts)
 
         # A term that no other document of the shard has cannot retrieve anything.
-        useful = self._posting_lengths[terms] > 1
-        self._terms, self._weights = terms[useful], weights[useful]
-        self._term_offsets = np.searchsorted(documents[useful], np.arange(self._size + 1))
+        useful = (self._list_lengths > 1)[lists]
+        self._own_lists, self._own_weights = lists[useful], weights[useful]
+        self._own_offsets = offsets_of(np.bincount(documents[useful], minlength=self._size))
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
         """Every document's score for a query made of the seed's most telling terms."""
-        own = slice(*self._term_offsets[seed : seed + 2])
-        query = self._terms[own]
+        own = slice(*self._own_offsets[seed : seed + 2])
+        query = self._own_lists[own]
         if len(query) > query_terms:
-            query = query[np.argsort(-self._weights[own], kind="stable")[:query_terms]]
-        hits = ranges(self._posting_starts[query], self._posting_lengths[query])
+            query = query[np.argsort(-self._own_weights[own], kind="stable")[:query_terms]]
+        hits = ranges(self._list_starts[query], self._list_lengths[query])
         return np.bincount(self._posted_documents[hits], self._posted_weights[hits], self._size)

@@ -27,6 +27,7 @@ from brimline.llm.runtime import (
     map_groups,
     map_partitions,
     map_slices,
+    sliced,
     stored,
 )
 from brimline.llm.tokens import END_OF_DOCUMENT, TokenizerFile, closed_documents
@@ -100,6 +101,12 @@ def _stored_type(analyzer: Analyzer) -> str:
     return "<u2" if len(analyzer.ends_word) <= 1 << 16 else "<u4"
 
 
+def _analyzed(
+    slices: Iterable[pa.RecordBatch], analyzer: Analyzer
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (analyzer.terms(*from_binary(batch["ids"], _stored_type(analyzer))) for batch in slices)
+
+
 def _tokenize(
     batch: pa.RecordBatch, tokenizer: TokenizerFile, analyzer: Analyzer, end_id: int
 ) -> Columns:
@@ -121,8 +128,7 @@ def _document_frequency(tokenized: DataFrame, analyzer: Analyzer) -> np.ndarray:
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         documents = np.zeros(TERMS, np.int64)
-        for batch in slices:
-            found = analyzer.terms(*from_binary(batch["ids"], _stored_type(analyzer)))
+        for found in _analyzed(slices, analyzer):
             documents += np.bincount(term_frequencies(*found)[1], minlength=TERMS)
         yield _term_ranges(documents)
 
@@ -169,9 +175,9 @@ def _pack_shard(
     shard: pa.Table, analyzer: Analyzer, corpus: CorpusStatistics, packing: Packing
 ) -> Columns:
     shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-    ids, offsets = from_binary(shard["ids"], _stored_type(analyzer))
-    sizes = np.diff(offsets)
-    index = ShardIndex(*analyzer.terms(ids, offsets), corpus)
+    index = ShardIndex(_analyzed(sliced(shard.to_batches()), analyzer), corpus)
+    ids = [np.frombuffer(value.as_buffer(), _stored_type(analyzer)) for value in shard["ids"]]
+    sizes = np.array([len(some) for some in ids])
     order, scores = map(np.array, zip(*_retrieval_order(index, sizes.tolist(), packing)))
 
     # In that order the documents form one stream, which is cut where a document or a window ends.
@@ -179,7 +185,7 @@ def _pack_shard(
     cuts = np.union1d(begins, np.arange(0, begins[-1], packing.window))
     turn = np.searchsorted(begins, cuts[:-1], side="right") - 1
     sequence, offset = np.divmod(cuts[:-1], packing.window)
-    stream = np.concatenate([ids[offsets[at] : offsets[at + 1]] for at in order], dtype="<u4")
+    stream = np.concatenate([ids[at] for at in order], dtype="<u4")
     return {
         "doc_id": shard["doc_id"].take(order[turn]),
         "start": cuts[:-1] - begins[turn],

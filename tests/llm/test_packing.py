@@ -68,7 +68,8 @@ def test_scores_are_bm25():
     texts = [[1, 2, 2, 3], [2, 4], [1, 1, 5, 6, 7], [8]]
     holders = Counter(term for text in texts for term in set(text))
     corpus = CorpusStatistics.of(np.bincount(list(holders.elements()), minlength=TERMS), 4, 12)
-    index = ShardIndex(np.concatenate(texts), np.array([0, 4, 6, 11, 12]), corpus)
+    halves = [(texts[0] + texts[1], [0, 4, 6]), (texts[2] + texts[3], [0, 5, 6])]
+    index = ShardIndex([(np.array(terms), np.array(offsets)) for terms, offsets in halves], corpus)
 
     def weight(term, text):
         idf = math.log(1 + (4 - holders[term] + 0.5) / (holders[term] + 0.5))
