@@ -37,6 +37,7 @@ log = logging.getLogger(__name__)
 
 # The batch functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[cached.__module__])
 
 # A cap shows as a plateau at the top: enough months, and a large enough share of all, within a
 # narrow band around the 90th percentile. The percentile ignores a rare bulk order above the cap.

@@ -1,8 +1,12 @@
 """The censored model recovers demand that the test knows but hides behind caps."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from brimline.estimation.censored import Convergence, DemandModel, demand_histories
 from brimline.features.calendar import JANUARY_FACTOR
@@ -88,6 +92,11 @@ def test_next_month_is_forecast_with_and_without_history(simulated):
     assert error[:NEW_OUTLETS].mean() < 0.25
 
 
+def test_the_model_can_be_loaded_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['brimline'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(DemandModel), check=True)
+
+
 def test_odd_tables(spark, odd_dir):
     found = by_key(censored_demand_model(spark, odd_dir), "outlet_id")
     assert len(found) == 9
