@@ -15,7 +15,7 @@ from brimline.llm.packing import pack
 from brimline.llm.runtime import text_or_empty
 from brimline.llm.search import quantize, top_k
 from brimline.llm.sharding import Sharding
-from brimline.llm.spotsigs import matching_pairs
+from brimline.llm.spot_matching import matching_classes
 from brimline.llm.token_files import TokenFiles
 from brimline.llm.tokens import TokenizerFile
 from brimline.llm.toxicity import REJECT_AT, ToxicityModel
@@ -134,8 +134,8 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents whose spot signatures are at least 0.8 alike."""
-    return matching_pairs(read_table(spark, folder, "documents"))
+    """Each document's class among those whose spot signatures are at least 0.8 alike."""
+    return matching_classes(read_table(spark, folder, "documents"))
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:

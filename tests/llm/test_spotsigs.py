@@ -1,11 +1,14 @@
 import re
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from brimline.llm.spotsigs import SpotSigs, fingerprints, likeness, matching_pairs
+from brimline.llm import spot_matching
+from brimline.llm.spot_matching import matching_classes
+from brimline.llm.spotsigs import SpotSigs, fingerprints, likeness
 from brimline.llm.stop_words import STOP_WORDS
 from tests.llm.corpus import ODD_ROWS, documents, edited, plan_of, prose
 
@@ -53,27 +56,53 @@ def test_odd_rows_get_fingerprints_without_python(spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(signed))
 
 
+def brute_force(rows, threshold):
+    """The multiset of id and class, from comparing all pairs."""
+    sets, groups = [spots(text) for _, text in rows], [{row} for row in range(len(rows))]
+    for a, b in combinations(range(len(rows)), 2):
+        if b not in groups[a] and sets[a] and jaccard(sets[a], sets[b]) >= threshold:
+            merged = groups[a] | groups[b]
+            groups = [merged if row in merged else group for row, group in enumerate(groups)]
+    names = [min({rows[row][0] for row in group} - {None}, default=None) for group in groups]
+    return Counter((doc_id, name) for (doc_id, _), name in zip(rows, names))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruned_matching_finds_what_all_pairs_do(spark, threshold):
-    story = prose(1, 400)
+    story, saga = prose(1, 400), prose(20, 1500).split()
     texts = [
         *[story] * 30,
         *[edited(story, seed, seed) for seed in range(1, 40)],
         *[story[:cut] for cut in range(600, len(story), 70)],
         *[prose(seed, 100) for seed in range(2, 20)],
+        *[" ".join(saga[step * step // 2 :][:200]) for step in range(50)],
+        # Four of five signatures in common: exactly the higher threshold.
+        "b c d f",
+        "g b c d f",
     ]
-    sets = {100 + n: spots(text) for n, text in enumerate(texts)}
-    leader = {n: min(m for m in sets if sets[m] == sets[n]) for n in sets}
-    leaders = sorted(set(leader.values()))
-    between = {(b, a): jaccard(sets[a], sets[b]) for a, b in combinations(leaders, 2)}
-    expected = {pair: share for pair, share in between.items() if share >= threshold}
-    expected |= {(n, first): 1.0 for n, first in leader.items() if n != first}
+    rows = [*enumerate(texts, 100), *ODD_ROWS, (101, story), (None, story)]
+    spot_sigs = SpotSigs(threshold=threshold)
+    found = matching_classes(documents(spark, rows), spot_sigs, block_postings=8)
+    assert Counter(map(tuple, found.collect())) == brute_force(rows, threshold)
 
-    table = documents(spark, [*enumerate(texts, 100), *ODD_ROWS[:8], (101, story), (None, story)])
-    found = matching_pairs(table, SpotSigs(threshold=threshold)).collect()
-    assert len(found) == len(expected)
-    assert {(a, b): share for a, b, share in found} == pytest.approx(expected)
+
+def test_no_link_depends_on_the_typical_members(spark):
+    story = prose(1, 300)
+    rows = [(seed, edited(story, seed, 2 + seed % 14)) for seed in range(60)]
+    no_pairs = spark.createDataFrame([], "a long, b long")
+    with patch.object(spot_matching, "_with_typical_member", return_value=no_pairs):
+        found = matching_classes(documents(spark, rows), block_postings=8)
+    assert Counter(map(tuple, found.collect())) == brute_force(rows, 0.8)
+
+
+def test_a_mass_of_near_copies_costs_a_few_comparisons_each(spark):
+    story = prose(1, 300)
+    rows = [(n, f"{story} of edit{n}") for n in range(1500)]
+    with patch.object(spot_matching, "_verified", wraps=spot_matching._verified) as verified:
+        found = matching_classes(documents(spark, rows))
+    assert sorted(map(tuple, found.collect())) == [(n, 0) for n in range(1500)]
+    assert sum(call.args[0].count() for call in verified.call_args_list) < 2 * len(rows)
 
 
 def test_empty_table(spark):
-    assert matching_pairs(documents(spark, [])).count() == 0
+    assert matching_classes(documents(spark, [])).count() == 0
