@@ -158,3 +158,43 @@ class DualTreeSearch:
         kept = np.lexsort((all_ids, ~all_scores))[:, : self._k]
         self.scores[group] = np.take_along_axis(all_scores, kept, axis=1)
         self.matches[group] = np.take_along_axis(all_ids, kept, axis=1)
+
+
+class Regions:
+    """The top level of a cover tree over more data than one task holds, from a sample of it.
+
+    Each of up to ``count`` centres is the sampled point farthest from the earlier ones.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, count: int, leaf_size: int) -> None:
+        ids, firsts = np.unique(ids, return_index=True)
+        self._sample, self._leaf_size = CoverTree(ids, vectors[firsts], leaf_size), leaf_size
+        points, chosen = self._sample.points, []
+        distances = np.full(len(points), np.inf)
+        while len(chosen) < count and distances.max() > 0:
+            chosen.append(distances.argmax())
+            distances = np.minimum(distances, np.linalg.norm(points - points[chosen[-1]], axis=1))
+        self.centres = points[chosen]
+
+    def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's region, and its distance from that centre."""
+        width = max(vectors.shape[1], self.centres.shape[1])
+        points, centres = (_with_width(some, width) for some in (vectors, self.centres))
+        regions = (points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+        return regions, np.linalg.norm(points - centres[regions], axis=1)
+
+    def in_reach(
+        self, ids: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int
+    ) -> np.ndarray:
+        """For each query and region, whether a point there can equal the sample's k-th score."""
+        cut = _with_width(queries, self.centres.shape[1])
+        search = DualTreeSearch(CoverTree(ids, cut, self._leaf_size), self._sample, k)
+        floors = np.empty((len(ids), 1))
+        floors[np.argsort(ids, kind="stable")] = search.scores[:, -1:]
+        reach = radii + _SLACK * (np.linalg.norm(self.centres, axis=1) + radii)
+        return cut @ self.centres.T + np.outer(np.linalg.norm(queries, axis=1), reach) >= floors
+
+
+def _with_width(vectors: np.ndarray, width: int) -> np.ndarray:
+    """The vectors cut to ``width`` components, or filled with zeros."""
+    return np.pad(vectors[:, :width], [(0, 0), (0, max(width - vectors.shape[1], 0))])

@@ -1,11 +1,14 @@
-"""Exact top-k search by integer inner product.
+"""Exact top-k search by integer inner product, with cover trees that span the cluster.
 
-Queries and data are hashed into blocks of bounded size. One task builds a cover tree for a block
-of each and searches the two together. Only each block's best ``k`` per query are shuffled on.
+The top level of the data's tree is a set of *regions*, each a centre with a covering radius. A
+query is sent only to the regions whose radius lets them reach a k-th score that it already has.
+There, queries and data are hashed into blocks of bounded size, and one task builds the lower levels
+for a block of each and searches the two trees together. Only its best ``k`` per query move on.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from functools import partial
 
@@ -15,9 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brimline.llm.arrays import flatten, owners
-from brimline.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
-from brimline.llm.runtime import Columns, map_groups
+from brimline.llm.arrays import as_lists, flatten, offsets_of, owners
+from brimline.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch, Regions
+from brimline.llm.runtime import Columns, map_groups, map_slices, stored
+from brimline.operators.frames import empty_frame
+
+_CELL = ["region", "query_block", "data_block"]
+_MOST_REGIONS = 1024
+_MOST_TASKS = 1 << 16
+# A random draw aims this far above the size of the sample, so that it never comes back empty.
+_SPARE_DRAWS = 64
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -35,7 +45,13 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def top_k(
-    queries: DataFrame, data: DataFrame, k: int, *, block_rows: int = 8192, leaf_size: int = 256
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    *,
+    block_rows: int = 8192,
+    leaf_size: int = 256,
+    sample_rows: int = 4096,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best rows.
 
@@ -43,26 +59,25 @@ def top_k(
     its own id, and gets fewer rows if there are fewer candidates. Ties go to the smaller
     ``vec_id``. Shorter vectors are filled with zeros. Rows that share an id count as one, with
     their best score. If either table is empty, so is the result.
+
+    The centres, and each query's first k-th score, come from at most ``sample_rows`` rows of the
+    data. Every row is indexed, and the sample affects only how much is pruned.
     """
-    query_blocks, data_blocks = (
-        max(math.ceil(rows.count() / block_rows), 1) for rows in (queries, data)
-    )
-    asking = queries.select(
-        _block(query_blocks).alias("query_block"),
-        _every(data_blocks).alias("data_block"),
-        *["vec_id", "vector", F.lit(True).alias("is_query")],
-    )
-    offered = data.select(
-        _every(query_blocks).alias("query_block"),
-        _block(data_blocks).alias("data_block"),
-        *["vec_id", "vector", F.lit(False).alias("is_query")],
+    rows = data.count()
+    if not rows:
+        return empty_frame(data.sparkSession, "query_id long, rank int, vec_id long, score long")
+    queries, data = (side.select("vec_id", "vector") for side in (queries, data))
+    share = min((sample_rows + _SPARE_DRAWS) / rows, 1.0)
+    sample = data.sample(share, seed=0).limit(sample_rows).toArrow()
+    count = min(math.ceil(rows / block_rows), _MOST_REGIONS)
+    regions = Regions(sample["vec_id"].to_numpy(), _matrix(sample["vector"]), count, leaf_size)
+
+    found = map_groups(
+        _cells(queries, data, regions, k, block_rows),
+        _CELL,
+        partial(_search_cell, k=k, leaf_size=leaf_size),
+        "query_id long, vec_id long, score long",
     )
-    cell = ["query_block", "data_block"]
-    # The work of a cell far outweighs its bytes, so cells are not left to be merged by size.
-    cells = asking.unionByName(offered).repartition(min(query_blocks * data_blocks, 1 << 16), *cell)
-    search = partial(_search_cell, k=k, leaf_size=leaf_size)
-    found = map_groups(cells, cell, search, "query_id long, vec_id long, score long")
-
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.repartition("query_id")
@@ -73,12 +88,65 @@ def top_k(
     )
 
 
-def _block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+def _cells(
+    queries: DataFrame, data: DataFrame, regions: Regions, k: int, block_rows: int
+) -> DataFrame:
+    """Bring each block of a region's data together with each block of the queries sent there."""
+    place = partial(_place, regions=regions)
+    vectors = "vec_id long, vector array<long>"
+    placed = stored(map_slices(data, place, f"{vectors}, region int, distance double"), "vectors")
+    radii, held = _by_region(placed, regions, F.max("distance"), F.count("*"))
+
+    route = partial(_route, regions=regions, radii=radii, k=k)
+    routed = stored(map_slices(queries, route, f"{vectors}, regions array<int>"), "queries")
+    visits = routed.withColumn("region", F.explode("regions"))
+    (asked,) = _by_region(visits, regions, F.count("*"))
+
+    query_blocks, data_blocks = (np.ceil(n / block_rows).astype(int) for n in (asked, held))
+    cells = query_blocks * data_blocks
+    asking = visits.where(_of_region(cells) > 0).select(
+        _block(query_blocks).alias("query_block"),
+        _every(data_blocks).alias("data_block"),
+        *["region", "vec_id", "vector", F.lit(True).alias("is_query")],
+    )
+    offered = placed.where(_of_region(cells) > 0).select(
+        _every(query_blocks).alias("query_block"),
+        _block(data_blocks).alias("data_block"),
+        *["region", "vec_id", "vector", F.lit(False).alias("is_query")],
+    )
+    # The work of a cell far outweighs its bytes, so cells are not left to be merged by size.
+    return asking.unionByName(offered).repartition(int(cells.sum().clip(1, _MOST_TASKS)), *_CELL)
+
+
+def _place(batch: pa.RecordBatch, regions: Regions) -> Columns:
+    region, distance = regions.nearest(_matrix(batch["vector"]))
+    return dict(zip(batch.column_names, batch.columns), region=region, distance=distance)
+
+
+def _route(batch: pa.RecordBatch, regions: Regions, radii: np.ndarray, k: int) -> Columns:
+    reached = regions.in_reach(batch["vec_id"].to_numpy(), _matrix(batch["vector"]), radii, k)
+    lists = as_lists(np.int32(np.nonzero(reached)[1]), offsets_of(reached.sum(axis=1)))
+    return dict(zip(batch.column_names, batch.columns), regions=lists)
+
+
+def _by_region(rows: DataFrame, regions: Regions, *totals: Column) -> np.ndarray:
+    """For each aggregate, its value in every region, which is 0 where there are no rows."""
+    table = np.zeros((len(regions.centres), len(totals)))
+    for region, *values in rows.groupBy("region").agg(*totals).collect():
+        table[region] = values
+    return table.T
+
+
+def _of_region(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<long>")[F.col("region")]
+
+
+def _block(blocks: np.ndarray) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "vector"), _of_region(blocks))
 
 
-def _every(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _every(blocks: np.ndarray) -> Column:
+    return F.explode(F.sequence(F.lit(0), _of_region(blocks) - 1))
 
 
 def _search_cell(cell: pa.Table, k: int, leaf_size: int) -> Columns:
@@ -99,7 +167,7 @@ def _search_cell(cell: pa.Table, k: int, leaf_size: int) -> Columns:
     }
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values, offsets = flatten(vectors)
     matrix = np.zeros((len(vectors), np.diff(offsets).max()), np.int64)
     row = owners(offsets)

@@ -1,11 +1,13 @@
 import math
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from brimline.llm import queries
-from brimline.llm.cover_tree import CoverTree, DualTreeSearch
+from brimline.llm.cover_tree import CoverTree, DualTreeSearch, Regions
+from brimline.llm.runtime import map_groups
 from brimline.llm.search import quantize, top_k
 from tests.llm.corpus import run_sql, with_clashes
 from tests.support import assert_same_table, by_key, data_dir
@@ -76,6 +78,35 @@ def test_blocks_and_odd_vectors_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("spread", [0, 3, 200])
+@pytest.mark.parametrize("sampled, width", [(3, 6), (300, 6), (300, 4)])
+def test_no_region_with_one_of_the_best_or_a_tie_is_pruned(spread, sampled, width):
+    vectors, ids = clustered(2000, spread), np.random.default_rng(0).permutation(2000)
+    regions = Regions(ids[:sampled], vectors[:sampled, :width], 30, leaf_size=8)
+    vectors[:sampled, width:] = 0
+    region, distance = regions.nearest(vectors)
+    radii = np.zeros(len(regions.centres))
+    np.maximum.at(radii, region, distance)
+
+    scores = vectors[:400] @ vectors.T
+    np.fill_diagonal(scores, -(10**12))
+    query, match = np.nonzero(scores >= np.sort(scores)[:, [-5]])
+    assert regions.in_reach(ids[:400], vectors[:400], radii, 5)[query, region[match]].all()
+
+
+def test_most_pairs_of_clustered_vectors_never_meet_in_a_task(spark):
+    rows = list(enumerate(clustered(3000, 5).tolist()))
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    with patch("brimline.llm.search.map_groups", wraps=map_groups) as searched:
+        found = top_k(vectors.where("vec_id % 50 = 0"), vectors, 5, block_rows=100, sample_rows=500)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows[::50], rows, 5)
+
+    cells, keys = searched.call_args.args[:2]
+    sizes = cells.groupBy(*keys).pivot("is_query", [True, False]).count().fillna(0).toPandas()
+    assert sizes["true"] @ sizes["false"] < 0.15 * 60 * 3000
+    assert sizes["false"].max() < 150
+
+
 def test_few_or_no_candidates(spark):
     vectors = quantize(spark.createDataFrame([(0, [1.0]), (1, [-1.0])], EMBEDDINGS))
     assert by_key(top_k(vectors, vectors, 5), "query_id", "vec_id") == {0: 1, 1: 0}
