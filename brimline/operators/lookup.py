@@ -121,14 +121,16 @@ def _salted_join(
         return rows.join(table.hint("merge"), equal, how)
 
     slices = F.coalesce("_slices", F.lit(1))
-    # The salt comes from the row's content, so a retried task deals its rows the same way.
+    # The salt ignores the order of the rows, so a retried task deals them the same way. It takes
+    # in the task's number, so that even identical rows are spread as widely as they arrive.
     content = [field.name for field in rows.schema if "map<" not in field.dataType.simpleString()]
+    salt = F.pmod(F.xxhash64(*content, F.spark_partition_id()), slices)
     # Equal keys of different types, such as int and long, would hash differently.
     same_types = [F.col(b).try_cast(dict(rows.dtypes)[a]) for a, b in zip(left, right)]
     dealt = (
         rows.select("*", _key_hash(left))
         .join(F.broadcast(hot), "_key_hash", "left")
-        .select(*rows.columns, F.pmod(F.xxhash64(*content), slices).alias("_row_slice"))
+        .select(*rows.columns, salt.alias("_row_slice"))
     )
     copied = (
         table.select("*", _key_hash(same_types))

@@ -43,6 +43,15 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, facts, table):
     assert max(sizes) < 1_500
 
 
+def test_identical_rows_of_a_hot_key_are_spread_too(spark, table):
+    copies = spark.range(0, 6_000, 1, 48).select(F.lit(0).alias("key"))
+    with settings(spark, SALTED | {"spark.sql.adaptive.enabled": False}):
+        joined = Lookup.of_keys(table, "key").mark(copies, "known")
+        sizes = joined.groupBy(F.spark_partition_id(), "known").count().collect()
+    assert sum(row["count"] for row in sizes if row["known"]) == 6_000
+    assert max(row["count"] for row in sizes) < 2_000
+
+
 def test_few_rows_of_long_text_are_too_big_to_broadcast(spark):
     wide = spark.range(3).withColumn("texts", F.array(F.repeat(F.lit("x"), 10_000)))
     with settings(spark, {BROADCAST_BYTES.setting: 20_000}):
