@@ -34,6 +34,23 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+
+
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """For each element, how many equal ones come right before it."""
+    starts = run_starts(values)
+    return np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in any of some intervals, whose ends are exclusive."""
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(steps[:size]) > 0
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     return np.unique(values, return_counts=True)
@@ -46,6 +63,14 @@ def flatten(lists: pa.ListArray | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray
     return lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space, and the offsets of the texts among them."""
+    words, offsets = flatten(pc.ascii_split_whitespace(texts))
+    # White space at either end of a text leaves an empty word there.
+    real = pc.binary_length(words).to_numpy() > 0
+    return words.filter(real), offsets_of(real)[offsets]
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

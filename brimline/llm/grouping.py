@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brimline.operators.frames import materialize_with
+from brimline.operators.lookup import Lookup, total_bytes
+
 # A group is dealt into as many slices as a long has bits. Adaptive execution splits them further.
 _SLICES = 64
 
@@ -37,6 +42,14 @@ def with_group_totals(rows: DataFrame, keys: list[str], salt: str, **totals: Col
     return attach_totals(rows, group_totals(rows, keys, salt, **totals), keys, salt)
 
 
+def crowded_keys(rows: DataFrame, key: str, most_rows: int) -> Lookup | None:
+    """The keys that have more than ``most_rows`` rows, each with its ``count``, if there are any."""
+    counts = rows.groupBy(key).count().where(F.col("count") > most_rows)
+    counts, seen = materialize_with(counts, size=total_bytes(counts))
+    crowded = replace(Lookup.of_stored(counts, seen["size"], key), key_counts=counts)
+    return crowded if seen["size"] else None
+
+
 def with_total_before(rows: DataFrame, part: str, order: str, weight: str, name: str) -> DataFrame:
     """Add the sum of ``weight`` over all rows that come earlier by ``part`` and then by ``order``.
 

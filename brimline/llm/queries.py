@@ -15,6 +15,7 @@ from brimline.llm.packing import pack
 from brimline.llm.runtime import text_or_empty
 from brimline.llm.search import quantize, top_k
 from brimline.llm.sharding import Sharding
+from brimline.llm.simhash import hamming_components, simhashes
 from brimline.llm.spot_matching import matching_classes
 from brimline.llm.token_files import TokenFiles
 from brimline.llm.tokens import TokenizerFile
@@ -166,3 +167,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For each embedding whose id is a multiple of 50, the five best of all the others."""
     vectors = quantize(read_table(spark, folder, "embeddings"))
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash, and its component among fingerprints at most four bits apart."""
+    components = hamming_components(simhashes(read_table(spark, folder, "documents")))
+    return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

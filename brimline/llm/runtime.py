@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from brimline.llm.arrays import runs_of_weight, value_bytes
+from brimline.llm.arrays import run_starts, runs_of_weight, value_bytes
 from brimline.session import scratch_folder
 from brimline.sources.files import Folder
 
 # Array code needs some twenty times its input as working memory, so it gets this much at a time.
 SLICE_BYTES = 1024 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -87,10 +88,27 @@ def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[run]
 
 
+def whole_groups(slices: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Cut rows that are sorted by ``key`` only between groups, whose size must be bounded."""
+    pending: list[pa.RecordBatch] = []
+    for batch in slices:
+        last_group = int(run_starts(batch[key].to_numpy())[-1])
+        if last_group:
+            yield pa.Table.from_batches([*pending, batch[:last_group]])
+            pending = []
+        pending.append(batch[last_group:])
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 @cache
 def prepare_workers(spark: SparkSession) -> None:
-    """Once per session, send the executors this package and lower the size of Arrow batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES)
+    """Once per session, send the executors this package and see that Arrow batches are small.
+
+    Spark has only a session-wide batch size, so it is set here unless the caller has set it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
     package = __name__.partition(".")[0]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
