@@ -1,4 +1,4 @@
-"""Cuts a page into blocks of text, and notes what its markup says about each."""
+"""Cuts a page into blocks of text, and notes which marked elements hold them."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from enum import Enum, auto
 from html import unescape
-from typing import NamedTuple
+from itertools import takewhile
+
+from brimline.llm.html_marks import Mark, mark_of
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that start a new block, that have no content, and whose content is not markup.
@@ -19,17 +20,6 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("iframe noscript script style textarea title".split())
-# Elements and roles that frame a page, and the words that mark such parts in a class or an id.
-_FRAME_TAGS = frozenset(
-    "aside button dialog footer form label menu nav object select svg template".split()
-)
-_FRAME_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Elements whose end tag may be left out before a sibling of these kinds.
 _ENDED_BY = {
     "a": {"a"},
@@ -48,41 +38,44 @@ _MARKUP = re.compile(
     | <[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW}
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
-class Zone(Enum):
-    """The part of the page that the markup puts an element in."""
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element holds the blocks from ``first`` up to ``end``."""
 
-    UNMARKED = auto()
-    CONTENT = auto()
-    ARTICLE = auto()
-    ARTICLE_HEADER = auto()
-    FRAME = auto()
+    tag: str
+    mark: Mark | None
+    first: int
+    end: int = 0
+    has_end_tag: bool = False
+    holds_main: bool = False
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, slots=True)
 class Block:
+    """``tag`` is that of its heading or else of its own element, whose parent is ``container``."""
+
+    number: int
     text: str
     link_density: float
-    zone: Zone
-    is_heading: bool
+    tag: str
+    container: Element
 
+    @property
+    def is_heading(self) -> bool:
+        return self.tag in HEADINGS
 
-class _Element(NamedTuple):
-    tag: str
-    zone: Zone
-    number: int = 0
-    text_before: int = 0
-    landmarks_before: int = 0
 
+def read_page(html: str) -> tuple[list[Block], list[Element]]:
+    """The blocks that have any text, and the marked elements that hold any, both in page order.
 
-def blocks_of(html: str) -> list[Block]:
-    """The blocks that have any text, in page order. Broken markup is read as far as it goes."""
-    page = _Page(html, wrappers=set())
-    return (_Page(html, page.wrappers) if page.wrappers else page).blocks
+    Broken markup is read as far as it goes. Of an inline element's marks only ``UNREAD`` counts, so
+    a class name never cuts words out of a sentence.
+    """
+    reader = _Reader(html)
+    return reader.blocks, [element for element in reader.marked if element.end > element.first]
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
@@ -98,39 +91,30 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
     yield html[at:], "body", None
 
 
-class _Page:
-    """One reading of a page.
-
-    A layout wrapper is often a form, or is named after the sidebar that it also holds. It shows
-    itself by holding a landmark and most of the text. The marks of known ``wrappers`` are ignored.
-    """
-
-    def __init__(self, html: str, wrappers: set[int]) -> None:
+class _Reader:
+    def __init__(self, html: str) -> None:
         self.blocks: list[Block] = []
-        self.wrappers = wrappers
-        self._stack = [_Element("", Zone.UNMARKED)]
+        self.marked: list[Element] = []
+        page = Element("", None, 0)
+        self._stack, self._block_level = [page], [page, page]
         self._open: Counter[str] = Counter()
-        self._parts: list[tuple[str, bool, Zone]] = []
-        self._after_break = False
-        self._text = self._landmarks = 0
-        self._framed_landmarks: dict[int, int] = {}
-        for number, (text, tag, attributes) in enumerate(_tokens(html)):
+        self._parts: list[tuple[str, bool]] = []
+        self._unread, self._after_break = 0, False
+        for text, tag, attributes in _tokens(html):
             self.add_text(text)
             if attributes is None:
                 self.close(tag)
             else:
-                self.open(tag, attributes, number)
-        while len(self._stack) > 1:
-            self.close(self._stack[-1].tag)
-        self.wrappers |= {n for n, text in self._framed_landmarks.items() if 2 * text > self._text}
+                self.open(tag, attributes)
+        for element in self._stack:
+            element.end = len(self.blocks)
 
     def add_text(self, raw: str) -> None:
-        if raw:
-            self._text += len(raw.strip())
-            self._parts.append((unescape(raw), self._open["a"] > 0, self._stack[-1].zone))
+        if raw and not self._unread:
+            self._parts.append((unescape(raw), self._open["a"] > 0))
             self._after_break &= raw.isspace()
 
-    def open(self, tag: str, attributes: str, number: int) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or (tag == "br" and self._after_break):
             self._finish_block()
         if tag in _BLOCKS:
@@ -140,11 +124,19 @@ class _Page:
             self._after_break = True
         while tag in _ENDED_BY.get(self._stack[-1].tag, ()):
             self.close(self._stack[-1].tag)
-        if tag not in _VOID and tag not in _RAW and not attributes.endswith(('"/', "'/", " /")):
-            zone = self._zone_of(tag, attributes, is_wrapper=number in self.wrappers)
-            self._stack.append(_Element(tag, zone, number, self._text, self._landmarks))
-            self._open[tag] += 1
-            self._landmarks += tag in ("h1", "main")
+        if tag in _VOID or tag in _RAW or attributes.endswith(('"/', "'/", " /")):
+            return
+        element = Element(tag, mark_of(tag, attributes), len(self.blocks))
+        if element.mark is Mark.MAIN:
+            for outer in takewhile(lambda outer: not outer.holds_main, reversed(self._stack)):
+                outer.holds_main = True
+        self._stack.append(element)
+        self._open[tag] += 1
+        self._unread += element.mark is Mark.UNREAD
+        if tag in _BLOCKS:
+            self._block_level.append(element)
+            if element.mark and tag not in HEADINGS:
+                self.marked.append(element)
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -152,50 +144,18 @@ class _Page:
         still_open = self._open[tag]
         while still_open and self._open[tag] == still_open:
             element = self._stack.pop()
+            if element.tag in _BLOCKS:
+                self._finish_block()
+                self._block_level.pop()
             self._open[element.tag] -= 1
-            if element.zone is Zone.FRAME and self._landmarks > element.landmarks_before:
-                self._framed_landmarks[element.number] = self._text - element.text_before
-
-    def _zone_of(self, tag: str, attributes: str, is_wrapper: bool) -> Zone:
-        outer = self._stack[-1].zone
-        if tag in ("html", "body"):
-            return outer
-        words, hidden = _hints(attributes) if attributes else (set(), False)
-        if tag == "main" and not hidden:
-            return Zone.CONTENT
-        is_marked = tag in _FRAME_TAGS or not words.isdisjoint(_FRAME_WORDS)
-        if hidden or outer is Zone.FRAME or (is_marked and not is_wrapper):
-            return Zone.FRAME
-        if tag == "header":
-            return Zone.FRAME if outer is Zone.UNMARKED else Zone.ARTICLE_HEADER
-        if tag == "article":
-            return Zone.ARTICLE
-        if outer is Zone.UNMARKED and not words.isdisjoint(_CONTENT_WORDS):
-            return Zone.CONTENT
-        return outer
+            self._unread -= element.mark is Mark.UNREAD
+            element.end, element.has_end_tag = len(self.blocks), element.tag == tag
 
     def _finish_block(self) -> None:
-        """Inline parts of the frame, such as a button in a paragraph, are cut out of the block."""
         parts, self._parts = self._parts, []
-        zones = [zone for text, _, zone in parts if text.strip()]
-        if not zones:
-            return
-        zone = next((zone for zone in zones if zone is not Zone.FRAME), Zone.FRAME)
-        parts = [part for part in parts if (part[2] is Zone.FRAME) == (zone is Zone.FRAME)]
-        text = " ".join("".join(text for text, _, _ in parts).split())
-        linked = sum(len(" ".join(text.split())) for text, in_link, _ in parts if in_link)
-        is_heading = any(self._open[tag] for tag in HEADINGS)
-        self.blocks.append(Block(text, linked / len(text), zone, is_heading))
-
-
-def _hints(attributes: str) -> tuple[set[str], bool]:
-    """The words of an element's class, id and role, and whether the element is hidden.
-
-    Names that describe a state or a topic, such as ``has-sidebar``, say nothing of the element.
-    """
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    own = [n for n in names if not n.startswith(("has-", "with-", "no-", "tag-", "category-"))]
-    style = values.get("style", "").replace(" ", "").lower()
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
-    return {word.lower() for word in _NAME_PARTS.findall(" ".join(own))}, hidden
+        text = " ".join("".join(text for text, _ in parts).split())
+        if text:
+            linked = sum(len(" ".join(text.split())) for text, in_link in parts if in_link)
+            container, own = self._block_level[-2:]
+            tag = min((tag for tag in HEADINGS if self._open[tag]), default=own.tag)
+            self.blocks.append(Block(len(self.blocks), text, linked / len(text), tag, container))

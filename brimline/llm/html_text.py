@@ -1,26 +1,35 @@
 """The main text of web pages, by two passes of block rules (after Pomikálek, 2011).
 
-The first pass judges each block alone, by its length, stop-word density and link density. The
-second gives each ambiguous block a label from its nearest decided neighbours. Markup, where a page
-has any, sets the odds: blocks of the frame are out, and inside an article the benefit of the doubt
-goes to the text.
+The first pass judges every block alone, by its length, stop-word density and link density. The
+second gives each ambiguous block a label from its nearest decided neighbours.
+
+Markup has the last word only where it is unmistakable: on frame elements such as ``nav`` and on
+readers' comments. Elements that are named as furniture, and what lies outside ``main``, are left
+out if the article is found elsewhere. Any other class word, and ``article`` itself, only settles
+blocks that their own text leaves ambiguous.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from enum import Enum, auto
+from enum import Enum, IntEnum, auto
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brimline.llm.html_blocks import Block, Zone, blocks_of
+from brimline.llm.html_blocks import Block, Element, read_page
+from brimline.llm.html_marks import Mark
 from brimline.llm.runtime import Columns, map_slices, text_or_empty
 from brimline.llm.stop_words import STOP_WORDS
 
+_PARAGRAPHS = frozenset("blockquote dd dt li p pre td th".split())
+_SENTENCE_END = re.compile(r"""[.!?…。！？؟।]["'”’»)]*$""")
+
 
 class Label(Enum):
     GOOD = auto()
@@ -29,6 +38,18 @@ class Label(Enum):
     SHORT = auto()
 
 
+_PROSE = (Label.GOOD, Label.NEARLY_GOOD)
+_DECIDED = (Label.GOOD, Label.BAD)
+
+
+class Support(IntEnum):
+    """What the nearest decided block on one side says. A ``CLOSE`` one shares the container."""
+
+    NONE = 0
+    FAR = 1
+    CLOSE = 2
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """Lengths are in characters, and densities are shares of a block's words or characters."""
@@ -38,34 +59,38 @@ class BlockRules:
     long_length: int = 200
     low_stop_density: float = 0.08
     high_stop_density: float = 0.16
+    low_link_density: float = 0.25
     max_link_density: float = 0.5
 
     def main_text(self, html: str) -> str:
         """The good blocks of one page in their order, with an empty line between them."""
-        blocks, in_article = _contenders(blocks_of(html))
-        labels = [self.judge(block, in_article) for block in blocks]
-        # The ends of a part that is marked as content vouch for it; those of a bare page do not.
-        marked = any(block.zone is Zone.CONTENT for block in blocks)
-        edge = Label.GOOD if in_article or marked else Label.BAD
-        kept = _inherit(blocks, labels, edge)
-        return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
-
-    def judge(self, block: Block, in_article: bool) -> Label:
-        """The first pass. In an article, few stop words leave a block open: it may be a table."""
-        if block.zone is Zone.FRAME:
-            return Label.BAD
-        if block.link_density > self.max_link_density and not (in_article and block.is_heading):
-            return Label.BAD
-        if not in_article and "©" in block.text and len(block.text) < self.long_length:
+        blocks, elements = read_page(html)
+        page = _Page(blocks, self.first_pass(blocks), elements)
+        kept = page.second_pass(trust_names=True)
+        if all(block.is_heading for block in kept):
+            kept = page.second_pass(trust_names=False)
+        return "\n\n".join(block.text for block in kept)
+
+    def first_pass(self, blocks: Sequence[Block]) -> list[Label]:
+        """Judge each block. On a page in an unknown language, stop words are no evidence."""
+        words = [block.text.lower().split() for block in blocks]
+        stops = [sum(map(self.stop_words.__contains__, some)) for some in words]
+        prose = [at for at, block in enumerate(blocks) if self.judge(block, 1) in _PROSE]
+        known = sum(stops[at] - self.low_stop_density * len(words[at]) for at in prose) >= 0
+        return [
+            self.judge(block, count / len(some) if known else 1)
+            for block, count, some in zip(blocks, stops, words)
+        ]
+
+    def judge(self, block: Block, stop_density: float) -> Label:
+        """Few stop words and few links leave a block as open as a short one: it may be a table."""
+        if block.link_density > self.max_link_density:
             return Label.BAD
         if len(block.text) < self.short_length:
             return Label.SHORT
-        words = block.text.lower().split()
-        density = sum(map(self.stop_words.__contains__, words)) / len(words)
-        if density < self.low_stop_density and not in_article:
-            is_open = block.zone is Zone.CONTENT or block.link_density == 0
-            return Label.SHORT if is_open else Label.BAD
-        if density >= self.high_stop_density and len(block.text) >= self.long_length:
+        if stop_density < self.low_stop_density:
+            return Label.BAD if block.link_density > self.low_link_density else Label.SHORT
+        if stop_density >= self.high_stop_density and len(block.text) >= self.long_length:
             return Label.GOOD
         return Label.NEARLY_GOOD
 
@@ -75,7 +100,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Character references are decoded, and white space inside a block becomes one space. A null or
     empty page, or one without main text, gives an empty text. Null ids and addresses pass through,
-    other columns are ignored, and there is one row out for each row in.
+    other columns are ignored, and there is one row out for each row in, repeated or not.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html").alias("html"))
     return map_slices(rows, partial(_extract, rules=rules), "page_id long, url string, text string")
@@ -86,58 +111,155 @@ def _extract(batch: pa.RecordBatch, rules: BlockRules) -> Columns:
     return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
 
 
-def _contenders(blocks: list[Block]) -> tuple[list[Block], bool]:
-    """The blocks of the most specific marked part that holds a fair share of the page's text.
+class _Page:
+    """A page after the first pass. A block's *region* is the article or content that holds it."""
 
-    Also tells whether that part is an article. Of an article's own header only headings contend.
-    """
-    blocks = [b for b in blocks if b.zone is not Zone.ARTICLE_HEADER or b.is_heading]
+    def __init__(self, blocks: list[Block], labels: list[Label], elements: list[Element]) -> None:
+        self._blocks, self._labels, self._elements = blocks, labels, elements
+        articles = self._outermost(self._marked(Mark.ARTICLE))
+        holds_article = self._holding(articles)
+        others = [e for e in self._marked(Mark.MAIN, Mark.CONTENT) if not holds_article(e)]
+        self._regions = [own or other for own, other in zip(articles, self._outermost(others))]
 
-    def plain_text(zones: Iterable[Zone]) -> float:
-        return sum(len(b.text) * (1 - b.link_density) for b in blocks if b.zone in zones)
+    def second_pass(self, trust_names: bool) -> list[Block]:
+        """The blocks to keep. Furniture within a region does not part the blocks around it."""
+        furniture = self._furniture(trust_names)
+        blocks = [b for b in self._blocks if not (furniture[b.number] and self._regions[b.number])]
+        labels = [Label.BAD if furniture[b.number] else self._label_in_place(b) for b in blocks]
+        labels = self._settle_nearly_good(blocks, self._settle_titles(blocks, labels))
 
-    article = {Zone.ARTICLE, Zone.ARTICLE_HEADER}
-    everything = plain_text(article | {Zone.CONTENT, Zone.UNMARKED})
-    for zones in (article, article | {Zone.CONTENT}):
-        if plain_text(zones) > everything / 10:
-            return [block for block in blocks if block.zone in zones], zones is article
-    return blocks, False
+        kept = []
+        sides = zip(self._support(blocks, labels), _nearest(labels, _DECIDED))
+        for block, label, ((before, after), (_, following)) in zip(blocks, labels, sides):
+            if label is not Label.SHORT:
+                keep = label is Label.GOOD
+            elif block.is_heading:
+                leads_on = following is not None and labels[following] is Label.GOOD
+                keep = after or (leads_on and blocks[following].tag != "h1") or (before and not kept)
+            else:
+                is_paragraph = _is_sentence(block) or block.tag in _PARAGRAPHS
+                keep = before and (after or _is_sentence(block))
+                keep = keep or (is_paragraph and Support.CLOSE in (before, after))
+            if keep:
+                kept.append(block)
+        return kept
 
+    def _furniture(self, trust_names: bool) -> list[bool]:
+        """Which blocks the markup rules out. Of an article's header, that is only the byline."""
+        blocks, labels = self._blocks, self._labels
+        reads = [label in _PROSE or _is_sentence(block) for block, label in zip(blocks, labels)]
+        holds_prose = self._holding(reads)
+        holds_good = self._holding(label is Label.GOOD for label in labels)
+        holds_title = self._holding(block.tag == "h1" for block in blocks)
+        mains = self._marked(Mark.MAIN)
+        in_main = self._outermost(mains)
 
-def _inherit(blocks: list[Block], labels: list[Label], edge: Label) -> list[bool]:
-    """The second pass: whether to keep each block.
+        def rules_out(element: Element) -> bool:
+            if element.holds_main:
+                return False
+            is_wrapper = holds_title(element) and holds_prose(element)
+            match element.mark:
+                case Mark.HEADER if self._regions[element.first] or in_main[element.first]:
+                    return False
+                case Mark.FRAME | Mark.HEADER:
+                    return element.has_end_tag or not is_wrapper
+                case Mark.COMMENTS:
+                    return not is_wrapper
+                case Mark.NAMED:
+                    return not is_wrapper and (trust_names or not holds_good(element))
+            return element.mark is Mark.HINTED and not holds_prose(element)
 
-    A nearly good block needs one good neighbour, unless the page has nothing better. A short block
-    then needs two, or one if it reads as a sentence. A heading goes with the block that follows.
-    """
-    nothing_better = Label.GOOD not in labels
-    settled = [
-        (Label.GOOD if before or after or nothing_better else Label.BAD)
-        if label is Label.NEARLY_GOOD
-        else label
-        for label, (before, after) in zip(labels, _good_neighbours(labels, edge))
-    ]
-    kept = []
-    for block, label, (before, after) in zip(blocks, settled, _good_neighbours(settled, edge)):
-        if label is not Label.SHORT:
-            kept.append(label is Label.GOOD)
-        elif block.is_heading:
-            kept.append(after or (before and not kept))
-        elif block.text.endswith((".", "!", "?")) and block.link_density == 0:
-            kept.append(before or after)
-        else:
-            kept.append(before and after)
-    return kept
-
-
-def _good_neighbours(labels: list[Label], edge: Label) -> list[tuple[bool, bool]]:
-    """For each block, whether the nearest decided block before it is good, and the one after."""
-
-    def sweep(ordered: Iterable[Label]) -> list[bool]:
-        nearest, seen = edge, []
-        for label in ordered:
-            seen.append(nearest is Label.GOOD)
-            nearest = label if label in (Label.GOOD, Label.BAD) else nearest
+        ruled_out = self._outermost(filter(rules_out, self._elements))
+        in_header = self._outermost(self._marked(Mark.HEADER))
+        return [
+            bool(
+                ruled_out[at]
+                or (trust_names and mains and not in_main[at])
+                or (in_header[at] and not reads[at] and not block.is_heading)
+            )
+            for at, block in enumerate(blocks)
+        ]
+
+    def _label_in_place(self, block: Block) -> Label:
+        """An article's heading may be a link, and a brief copyright line outside one is bad."""
+        label = self._labels[block.number]
+        if self._regions[block.number]:
+            return Label.SHORT if block.is_heading and label is Label.BAD else label
+        return Label.BAD if label is not Label.GOOD and "©" in block.text else label
+
+    def _settle_titles(self, blocks: list[Block], labels: list[Label]) -> list[Label]:
+        """A title is good in a region, before prose, and on a page that has no prose after it."""
+        last_prose = max((at for at, label in enumerate(labels) if label in _PROSE), default=-1)
+        settled = list(labels)
+        for at, (_, following) in enumerate(_nearest(labels, (*_PROSE, Label.BAD))):
+            if blocks[at].tag == "h1" and labels[at] is not Label.BAD:
+                leads_on = at >= last_prose or labels[following] in _PROSE
+                if leads_on or self._regions[blocks[at].number]:
+                    settled[at] = Label.GOOD
+        return settled
+
+    def _settle_nearly_good(self, blocks: list[Block], labels: list[Label]) -> list[Label]:
+        """Outside a region they need a good neighbour, unless nothing else could be the story.
+
+        Even then, the story does not begin before its title.
+        """
+        good = [block for block, label in zip(blocks, labels) if label is Label.GOOD]
+        has_story = any(b.tag == "h1" if self._regions[b.number] else not b.is_heading for b in good)
+        title = next((block.number for block in good if block.tag == "h1"), 0)
+        settled = list(labels)
+        for at, (block, support) in enumerate(zip(blocks, self._support(blocks, labels))):
+            if labels[at] is Label.NEARLY_GOOD:
+                is_story = self._regions[block.number] or (not has_story and block.number >= title)
+                settled[at] = Label.GOOD if is_story or any(support) else Label.BAD
+        return settled
+
+    def _support(self, blocks: list[Block], labels: list[Label]) -> list[tuple[Support, Support]]:
+        """The edge of a region speaks for the blocks inside, and a title for those after it."""
+
+        def support(block: Block, at: int | None) -> Support:
+            region = self._regions[block.number]
+            if at is None or self._regions[blocks[at].number] is not region:
+                return Support.CLOSE if region else Support.NONE
+            other = blocks[at]
+            before_title = other.tag == "h1" and other.number > block.number and not region
+            if labels[at] is Label.BAD or before_title:
+                return Support.NONE
+            is_close = other.container.first <= block.number < other.container.end
+            return Support.CLOSE if is_close else Support.FAR
+
+        neighbours = zip(blocks, _nearest(labels, _DECIDED))
+        return [(support(b, before), support(b, after)) for b, (before, after) in neighbours]
+
+    def _marked(self, *marks: Mark) -> list[Element]:
+        return [element for element in self._elements if element.mark in marks]
+
+    def _outermost(self, elements: Iterable[Element]) -> list[Element | None]:
+        """For each block, the first of some elements in page order that holds it."""
+        holders: list[Element | None] = [None] * len(self._blocks)
+        for element in elements:
+            if holders[element.first] is None:
+                holders[element.first : element.end] = [element] * (element.end - element.first)
+        return holders
+
+    def _holding(self, flags: Iterable[object]) -> Callable[[Element], bool]:
+        """A test for whether an element holds any of the flagged blocks."""
+        before = [0, *accumulate(map(bool, flags))]
+        return lambda element: before[element.end] > before[element.first]
+
+
+def _is_sentence(block: Block) -> bool:
+    return block.link_density == 0 and bool(_SENTENCE_END.search(block.text[-4:]))
+
+
+def _nearest(labels: list[Label], wanted: Sequence[Label]) -> list[tuple[int | None, int | None]]:
+    """For each block, where the nearest one with a wanted label lies before it, and after it."""
+
+    def sweep(places: Iterable[int]) -> list[int | None]:
+        nearest, seen = None, []
+        for at in places:
+            seen.append(nearest)
+            nearest = at if labels[at] in wanted else nearest
         return seen
 
-    return list(zip(sweep(labels), reversed(sweep(reversed(labels)))))
+    places = range(len(labels))
+    return list(zip(sweep(places), reversed(sweep(reversed(places)))))

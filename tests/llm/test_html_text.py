@@ -1,19 +1,24 @@
 """The pages here are made up for the tests, some with deliberately broken markup."""
 
 import html
+import random
 import re
 from collections import Counter
+from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
 from brimline.llm import queries
 from brimline.llm.html_text import BlockRules, extract_main_text
+from brimline.llm.stop_words import STOP_WORDS
 from tests.llm.corpus import prose, with_clashes
 from tests.support import by_key, data_dir
 
 FIRST, SECOND, OTHER = (prose(seed, 60) for seed in range(3))
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>World news</a></ul>"
 KEYWORDS = " | ".join(["kalomi"] * 30)
+RUSSIAN = " ".join(["Утром шёл дождь, и река поднялась."] * 8)
 
 PAGES = {
     "bare page: short blocks inherit from their neighbours": (
@@ -56,6 +61,43 @@ PAGES = {
         f"<form><div id=sidebar-left><h1>Title</h1><p>{FIRST}<div class=comment>{OTHER}",
         ["Title", FIRST],
     ),
+    "a state in the class of an article below its title": (
+        f"<h1>Title</h1><article class='post comments-open'><p>{FIRST}<p>Short</article>{LINKS}",
+        ["Title", FIRST, "Short"],
+    ),
+    "sections whose topics sound like furniture": (
+        f"<article><p>{FIRST}<section id=related-work><h2 id=related>Related work</h2><p>{SECOND}"
+        "</section><section id=binary-search><h2>Search</h2><p>It halves.</section>"
+        f"<section id=cookies><p>{OTHER}</section><div class=x-share-row>Tell a friend</div>",
+        [FIRST, "Related work", SECOND, "Search", "It halves.", OTHER],
+    ),
+    "the containers of a page builder": (
+        "<article><h1>Title</h1><div class=elementor-widget-container><h2>Part</h2></div>"
+        f"<div class=elementor-widget-container><p>{FIRST}<ul><li>Item</ul></div></article>",
+        ["Title", "Part", FIRST, "Item"],
+    ),
+    "a post in a widget": (
+        f"<div class='widget Blog'><h3>Title</h3><p>{FIRST}</div><div class=sidebar>{OTHER}</div>",
+        ["Title", FIRST],
+    ),
+    "the only story of a page, whatever its name": (
+        f"<h1>Title</h1><div class=promo><p>{FIRST}</div><div id=comments><p>{OTHER}</div>",
+        ["Title", FIRST],
+    ),
+    "a class in a sentence": (
+        f"<p>{FIRST} <span class=alert>do not</span> {SECOND}",
+        [f"{FIRST} do not {SECOND}"],
+    ),
+    "a lead in the article's header": (
+        f"<article><header><h1>Title</h1><p>By someone<p>{FIRST}</header><p>{SECOND}</article>",
+        ["Title", FIRST, SECOND],
+    ),
+    "a language without known stop words": (
+        f"{LINKS}<div>Вход</div>{LINKS}<div><h2>Глава</h2><p>{RUSSIAN}<p>Да<p>{RUSSIAN}</div>{LINKS}",
+        ["Глава", RUSSIAN, "Да", RUSSIAN],
+    ),
+    "a menu that is never closed": (f"<nav>{LINKS}<h1>Title</h1><p>{FIRST}", ["Title", FIRST]),
+    "nothing but a notice": (f"{LINKS}<div class=cookie-notice>{OTHER[:150]}</div>", []),
     "no markup at all": (FIRST, [FIRST]),
     "nothing but a frame": (f"<nav>{LINKS}</nav></div></p><a", []),
 }
@@ -67,6 +109,59 @@ def test_block_rules(case):
     assert BlockRules().main_text(page) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize("paragraph", [FIRST, f"{FIRST[:120]}x"], ids=["long", "middling"])
+@pytest.mark.parametrize("title", ["", "<h1>Title</h1>"])
+def test_a_teaser_never_displaces_the_story(title, paragraph):
+    for length, teaser_length in product([1, 2, 8, 10, 50], [1, 30]):
+        teaser = f"<article><h3><a href=/n>Next</a></h3>{f'<p>{OTHER}' * teaser_length}</article>"
+        story = f"<div>{title}{f'<p>{paragraph}' * length}</div>"
+        for page in (story + teaser, teaser + LINKS + story):
+            assert BlockRules().main_text(page).count(paragraph) == length
+
+
+def plain_two_passes(blocks):
+    """The kept texts of unmarked blocks, given as text and whether all of it is a link."""
+
+    def first(text, linked):
+        density = sum(word in STOP_WORDS for word in text.split()) / len(text.split())
+        if linked or len(text) < 70 or density < 0.08:
+            return "bad" if linked else "short"
+        return "good" if len(text) >= 200 and density >= 0.16 else "nearly good"
+
+    def inherit(labels, ambiguous, enough):
+        def is_good(side):
+            return next((label for label in side if label in ("good", "bad")), "bad") == "good"
+
+        good = [enough(map(is_good, (labels[:at][::-1], labels[at:]))) for at in range(len(labels))]
+        return [("bad", "good")[g] if own == ambiguous else own for own, g in zip(labels, good)]
+
+    labels = inherit(inherit([first(*block) for block in blocks], "nearly good", any), "short", all)
+    return [text for (text, _), label in zip(blocks, labels) if label == "good"]
+
+
+def test_unmarked_pages_match_a_plain_two_pass_classifier():
+    for draw in map(random.Random, range(300)):
+        sizes = draw.choices([2, 8, 18, 30, 70], k=12)
+        blocks = [(prose(draw.random(), size), draw.random() < 0.3) for size in sizes]
+        blocks += [(FIRST, False), (KEYWORDS, False)]
+        draw.shuffle(blocks)
+        page = "".join(f"<div>{'<a>' * linked}{text}</div>" for text, linked in blocks)
+        assert BlockRules().main_text(page) == "\n\n".join(plain_two_passes(blocks))
+
+
+def article_of(page):
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = [" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article)]
+    return "\n\n".join(filter(None, blocks))
+
+
+def test_sample_pages_need_no_semantic_tags_or_class_names():
+    pages = pq.read_table(f"{data_dir('sf0.1')}/pages.parquet")["html"].to_pylist()
+    bare = [re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages]
+    exact = sum(BlockRules().main_text(b) == article_of(page) for b, page in zip(bare, pages))
+    assert exact >= 0.99 * len(pages)
+
+
 def test_odd_pages(spark):
     long = f"<article>{f'<div><b><p>{FIRST}' * 5000}{'</i><' * 50_000}"
     rows = [(1, None, None), (None, "u", ""), (3, "u", FIRST), (3, "u", FIRST), (4, "u", long)]
@@ -81,7 +176,5 @@ def test_query_returns_the_article_of_every_page(spark):
     folder = data_dir("sf0.1")
     result = by_key(queries.main_texts(spark, folder), "page_id")
     for page in queries.read_table(spark, folder, "pages").collect():
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = [" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article)]
-        text = "\n\n".join(filter(None, blocks))
+        text = article_of(page["html"])
         assert tuple(result[page["page_id"]]) == (page["page_id"], page["url"], text, len(text))
