@@ -12,6 +12,8 @@ _BASE = 1.3
 _SLACK = 1e-9
 _SCORES_PER_STEP = 1 << 18
 NO_SCORE = np.iinfo(np.int64).min
+# A score beyond this, either way, is held at it. That keeps its rank among all scores that fit.
+LIMIT = np.iinfo(np.int64).max
 
 
 class CoverTree:
@@ -25,8 +27,7 @@ class CoverTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> None:
         by_id = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[by_id], vectors[by_id]
-        self.points = self.vectors.astype(float)
+        self.ids, self.points = ids[by_id], vectors[by_id].astype(float)
         self.order = np.arange(len(ids))
         nodes, rows = [(0, 0, len(ids))], []
         for centre, start, size in nodes:
@@ -143,7 +144,7 @@ class DualTreeSearch:
         if self._doubles_are_exact:
             scores = (queries.points[group] @ data.points[candidates].T).astype(np.int64)
         else:
-            scores = queries.vectors[group] @ data.vectors[candidates].T
+            scores = _large_scores(queries.points[group], data.points[candidates])
         self.scored_pairs += scores.size
         scores[queries.ids[group, None] == data.ids[candidates]] = NO_SCORE
 
@@ -160,6 +161,16 @@ class DualTreeSearch:
         self.matches[group] = np.take_along_axis(all_ids, kept, axis=1)
 
 
+def _large_scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Inner products in 64-bit integers, and in unbounded ones for each pair that may overflow."""
+    left, right = (np.int64(side.clip(-(2.0**62), 2.0**62)) for side in (queries, data))
+    scores = left @ right.T
+    for row, column in np.argwhere(np.abs(queries) @ np.abs(data).T >= 2.0**62):
+        exact = sum(int(a) * int(b) for a, b in zip(queries[row], data[column]))
+        scores[row, column] = max(-LIMIT, min(exact, LIMIT))
+    return scores
+
+
 class Regions:
     """The top level of a cover tree over more data than one task holds, from a sample of it.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brimline.llm.arrays import as_lists, flatten, offsets_of, owners
-from brimline.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch, Regions
+from brimline.llm.cover_tree import LIMIT, NO_SCORE, CoverTree, DualTreeSearch, Regions
 from brimline.llm.runtime import Columns, map_groups, map_slices, stored
 from brimline.operators.frames import empty_frame
 
@@ -33,14 +33,17 @@ _SPARE_DRAWS = 64
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, which is ``floor(scale * x)`` of each ``embedding`` component.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if
-    the vector is so long that its inner product with itself would not fit a long.
+    The whole numbers are kept as doubles, which hold those of any float exactly. Rows take no part
+    if their id or vector is null, or if a component is null or not finite.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # A null, NaN or infinite component makes this sum fail the comparison below as well.
-    reach = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (reach < 2.0**63))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled)
+
+    finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
+    vector = F.transform("embedding", whole)
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -58,7 +61,8 @@ def top_k(
     Both tables are as ``quantize`` returns them; other columns are ignored. A query never finds
     its own id, and gets fewer rows if there are fewer candidates. Ties go to the smaller
     ``vec_id``. Shorter vectors are filled with zeros. Rows that share an id count as one, with
-    their best score. If either table is empty, so is the result.
+    their best score. If either table is empty, so is the result. Scores are exact for vectors of
+    any size. The search fails only if a score that it must return lies at or beyond a long's limits.
 
     The centres, and each query's first k-th score, come from at most ``sample_rows`` rows of the
     data. Every row is indexed, and the sample affects only how much is pruned.
@@ -66,7 +70,8 @@ def top_k(
     rows = data.count()
     if not rows:
         return empty_frame(data.sparkSession, "query_id long, rank int, vec_id long, score long")
-    queries, data = (side.select("vec_id", "vector") for side in (queries, data))
+    vector = F.col("vector").cast("array<double>")
+    queries, data = (side.select("vec_id", vector) for side in (queries, data))
     share = min((sample_rows + _SPARE_DRAWS) / rows, 1.0)
     sample = data.sample(share, seed=0).limit(sample_rows).toArrow()
     count = min(math.ceil(rows / block_rows), _MOST_REGIONS)
@@ -79,12 +84,15 @@ def top_k(
         "query_id long, vec_id long, score long",
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    message = "The score of vector %d for query %d does not fit a long"
+    overflow = F.raise_error(F.format_string(message, "vec_id", "query_id"))
     return (
         found.repartition("query_id")
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("score", F.when(F.abs("score") < LIMIT, F.col("score")).otherwise(overflow))
     )
 
 
@@ -93,7 +101,7 @@ def _cells(
 ) -> DataFrame:
     """Bring each block of a region's data together with each block of the queries sent there."""
     place = partial(_place, regions=regions)
-    vectors = "vec_id long, vector array<long>"
+    vectors = "vec_id long, vector array<double>"
     placed = stored(map_slices(data, place, f"{vectors}, region int, distance double"), "vectors")
     radii, held = _by_region(placed, regions, F.max("distance"), F.count("*"))
 
@@ -153,9 +161,9 @@ def _search_cell(cell: pa.Table, k: int, leaf_size: int) -> Columns:
     is_query = cell["is_query"].to_numpy()
     if is_query.all() or not is_query.any():
         return {"query_id": [], "vec_id": [], "score": []}
-    rows = np.column_stack([cell["vec_id"].to_numpy(), _matrix(cell["vector"])])
+    rows = np.column_stack([cell["vec_id"].to_numpy(), _matrix(cell["vector"]).view(np.int64)])
     asking, offered = (np.unique(side, axis=0) for side in (rows[is_query], rows[~is_query]))
-    queries, data = (CoverTree(side[:, 0], side[:, 1:], leaf_size) for side in (asking, offered))
+    queries, data = (CoverTree(s[:, 0], s[:, 1:].view(float), leaf_size) for s in (asking, offered))
     # Further vectors under one id may take places that other ids need, so there are more places.
     places = k + len(offered) - pc.count_distinct(offered[:, 0]).as_py()
     search = DualTreeSearch(queries, data, places)
@@ -169,7 +177,7 @@ def _search_cell(cell: pa.Table, k: int, leaf_size: int) -> Columns:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values, offsets = flatten(vectors)
-    matrix = np.zeros((len(vectors), np.diff(offsets).max()), np.int64)
+    matrix = np.zeros((len(vectors), np.diff(offsets).max()))
     row = owners(offsets)
     matrix[row, np.arange(len(values)) - offsets[row]] = values.to_numpy()
     return matrix

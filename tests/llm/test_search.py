@@ -68,7 +68,7 @@ def test_blocks_and_odd_vectors_match_brute_force(spark):
         *[(301, []), (302, [0.0, 0.0, 0.0]), (303, [-0.001]), (304, [1.0, 1.0, 1.0, 9.0])],
         *[(305, [1_000_001.0, 1 / 256]), (310, [1_000_003.0, 1 / 256])],
     ]
-    unusable = zip(range(400, 425, 5), [None, [1.0, None], [math.nan], [-math.inf], [1e30]])
+    unusable = zip(range(400, 420, 5), [None, [1.0, None], [math.nan], [-math.inf]])
     table = spark.createDataFrame([*usable, *unusable, (None, [1.0])], EMBEDDINGS)
     vectors = quantize(with_clashes(table))
     whole = [(n, [math.floor(256 * x) for x in vector]) for n, vector in usable]
@@ -107,6 +107,19 @@ def test_most_pairs_of_clustered_vectors_never_meet_in_a_task(spark):
     assert sizes["false"].max() < 150
 
 
+def test_huge_vectors_take_part_and_only_a_returned_overflow_fails(spark):
+    huge = 2.0**100
+    rows = [(0, [1.0, 0.0, 0.0]), (1, [2e7, 0.0, 0.0]), (2, [0.5, huge, huge]), (3, [-huge])]
+    rows += [(4, [0.75, huge, -huge]), (5, [0.25, 2.0**-8, 2.0**-8]), (6, [-(2.0**-120)])]
+    vectors = quantize(spark.createDataFrame(rows, EMBEDDINGS))
+    whole = [(n, [math.floor(256 * x) for x in vector]) for n, vector in rows]
+    found = sorted(map(tuple, top_k(vectors.where("vec_id % 4 = 0"), vectors, 5).collect()))
+    assert found == brute_force(whole[::4], whole, 5)
+    assert found[0] == (0, 1, 1, 256 * 256 * 20_000_000)
+    with pytest.raises(Exception, match="vector 3 for query 0 does not fit"):
+        top_k(vectors.where("vec_id = 0"), vectors, 6).collect()
+
+
 def test_few_or_no_candidates(spark):
     vectors = quantize(spark.createDataFrame([(0, [1.0]), (1, [-1.0])], EMBEDDINGS))
     assert by_key(top_k(vectors, vectors, 5), "query_id", "vec_id") == {0: 1, 1: 0}
