@@ -15,6 +15,9 @@ TERM_BITS = 20
 TERMS = 1 << TERM_BITS
 # The customary BM25 constants for saturation and for length normalization.
 _K1, _B = 1.2, 0.75
+# A list with more than one in this many documents is also kept as a row of weights for all of them,
+# which is far quicker to add up.
+_DOCUMENTS_PER_DENSE_POSTING = 12
 
 
 @dataclass(frozen=True)
@@ -84,16 +87,22 @@ class ShardIndex:
         lists = np.empty_like(terms)
         lists[by_term] = owners(self._list_starts)
 
+        is_long = self._list_lengths * _DOCUMENTS_PER_DENSE_POSTING > self._size
+        self._dense_row = np.where(is_long, np.cumsum(is_long) - 1, -1)
+        self._dense = np.zeros((is_long.sum(), self._size), np.float32)
+        in_long = is_long[lists]
+        self._dense[self._dense_row[lists[in_long]], documents[in_long]] = weights[in_long]
+
         # A term that no other document of the shard has cannot retrieve anything.
         useful = (self._list_lengths > 1)[lists]
-        self._own_lists, self._own_weights = lists[useful], weights[useful]
+        self._own_lists = lists[useful]
         self._own_offsets = offsets_of(np.bincount(documents[useful], minlength=self._size))
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's score for a query made of the seed's most telling terms."""
-        own = slice(*self._own_offsets[seed : seed + 2])
-        query = self._own_lists[own]
-        if len(query) > query_terms:
-            query = query[np.argsort(-self._own_weights[own], kind="stable")[:query_terms]]
-        hits = ranges(self._list_starts[query], self._list_lengths[query])
-        return np.bincount(self._posted_documents[hits], self._posted_weights[hits], self._size)
+    def scores(self, seed: int) -> np.ndarray:
+        """Every other document's score for a query made of all the seed's distinct terms."""
+        query = self._own_lists[slice(*self._own_offsets[seed : seed + 2])]
+        rows = self._dense_row[query]
+        short = query[rows < 0]
+        hits = ranges(self._list_starts[short], self._list_lengths[short])
+        posted = np.bincount(self._posted_documents[hits], self._posted_weights[hits], self._size)
+        return posted + self._dense[rows[rows >= 0]].sum(axis=0, dtype=float)

@@ -45,11 +45,10 @@ _PIECES = (
 
 @dataclass(frozen=True)
 class Packing:
-    """``shard_tokens`` bounds a task's memory; a seed's query has ``query_terms`` of its terms."""
+    """``shard_tokens`` bounds a task's memory, and is how far a seed looks for neighbours."""
 
     window: int = 2048
     shard_tokens: int = 1 << 21
-    query_terms: int = 32
     end_id: int = END_OF_DOCUMENT
 
 
@@ -62,7 +61,8 @@ def pack(documents: DataFrame, tokenizer: TokenizerFile, packing: Packing = Pack
     of its sequence, and null for the seed itself.
 
     A null or empty text is the end id alone. A long document runs over as many sequences as it
-    needs. Repeated rows are all packed, and equal scores go to the smaller ``doc_id``.
+    needs. Repeated rows are all packed, and equal scores go to the smaller ``doc_id``. Other
+    columns are ignored, and an empty table gives no pieces.
     """
     analyzer = Analyzer.of(tokenizer, packing.end_id)
     tokenized = stored(
@@ -212,4 +212,4 @@ def _retrieval_order(
         opens_window = filled == 0 or filled + sizes[best] > packing.window
         filled = (filled + sizes[best]) % packing.window
         if opens_window:
-            scores = np.where(used, -1, index.scores(best, packing.query_terms))
+            scores = np.where(used, -1, index.scores(best))

@@ -76,7 +76,47 @@ def test_scores_are_bm25():
         return idf * text.count(term) * 2.2 / (text.count(term) + 1.2 * (0.25 + 0.25 * len(text)))
 
     expected = [sum(weight(term, text) for term in (1, 2, 3)) for text in texts[1:]]
-    assert index.scores(0, query_terms=32)[1:] == pytest.approx(expected, rel=1e-6)
+    assert index.scores(0)[1:] == pytest.approx(expected, rel=1e-6)
+
+
+def plain_packing(texts, sizes, window):
+    """Each document and its score in turn, from scoring all unused ones against the whole seed."""
+    bags = [Counter(words) for words in texts]
+    holders, mean = Counter(w for bag in bags for w in bag), np.mean([len(t) for t in texts])
+
+    def score(seed, other):
+        damping = 1.2 * (0.25 + 0.75 * len(texts[other]) / mean)
+        return sum(
+            math.log(1 + (len(bags) - holders[word] + 0.5) / (holders[word] + 0.5))
+            * (count * 2.2 / (count + damping))
+            for word, count in bags[other].items()
+            if word in bags[seed]
+        )
+
+    unused, seed, filled, order = list(range(1, len(texts))), 0, sizes[0] % window, [(0, 0.0)]
+    while unused:
+        best = max(unused, key=lambda other: (score(seed, other), -other))
+        order.append((best, score(seed, best)))
+        unused.remove(best)
+        seed = best if filled == 0 or filled + sizes[best] > window else seed
+        filled = (filled + sizes[best]) % window
+    return order
+
+
+def test_order_and_scores_equal_those_of_a_plain_greedy_packer(spark, tokenizer, closed_ids):
+    # Every word is a single token here, so the ids themselves are the terms.
+    words = [w.removesuffix("</w>") for w in sorted(tokenizer.load().get_vocab())[20_000::40]]
+    words = [word for word in words if word.isalpha() and len(closed_ids(word)) == 2][:300]
+    often = [1 / (rank + 3) for rank in range(len(words))]
+    texts = [" ".join(random.Random(n).choices(words, often, k=20 + n * 7 % 150)) for n in range(90)]
+    ids = [closed_ids(text) for text in texts]
+    expected = plain_packing(ids, list(map(len, ids)), 512)
+
+    packed = pack(documents(spark, enumerate(texts)), tokenizer, Packing(window=512))
+    found = packed.where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert [piece["doc_id"] for piece in found] == [doc_id for doc_id, _ in expected]
+    for piece, (_, score) in zip(found, expected):
+        assert piece["score"] == (pytest.approx(score, rel=1e-5) if piece["offset"] else None)
 
 
 def test_empty_table(spark, tokenizer):
