@@ -15,13 +15,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brimline.functions.numbers import total
 from brimline.llm.expressions import let, running
 from brimline.llm.label_model import estimate_accuracies, train_classifier
-from brimline.llm.pii_patterns import FORMATS, LABELERS, SHAPES, TRAITS, format_spans, shape_spans
-from brimline.llm.runtime import text_or_empty
+from brimline.llm.pii_patterns import FORMATS, LABELERS, SHAPES, TRAITS, candidate_spans
+from brimline.llm.runtime import stored, text_or_empty
 
 EXACT_KINDS = [form.kind for form in FORMATS]
-KINDS = [*EXACT_KINDS, *SHAPES]
+KINDS = [form.kind for form in (*FORMATS, *SHAPES)]
 FEATURES = [*(labeler.name for labeler in LABELERS), *TRAITS, *KINDS]
 
 
@@ -36,11 +37,14 @@ class SpanClassifier:
     @classmethod
     def fit(cls, documents: DataFrame) -> SpanClassifier:
         """Learn from all spans of all documents. With none, the labelers' prior accuracy stands."""
-        text = text_or_empty()
-        spans = documents.select(F.explode(F.concat(format_spans(text), shape_spans(text))))
-        patterns = sorted(spans.groupBy(_features(F.col("col"))).count().collect())
-        features = np.array([pattern for pattern, _ in patterns], float).reshape(-1, len(FEATURES))
-        counts = np.array([count for _, count in patterns], float)
+        return cls.of_candidates(documents.select(_candidates()))
+
+    @classmethod
+    def of_candidates(cls, rows: DataFrame) -> SpanClassifier:
+        spans = rows.select(F.explode("candidates.features").alias("features"))
+        counted = sorted(spans.groupBy("features").count().collect())
+        patterns, counts = np.array(counted, np.int64).reshape(-1, 2).T
+        features = patterns[:, None] >> np.arange(len(FEATURES)) & 1
 
         polarity = np.array([labeler.vote for labeler in LABELERS])
         accuracy = estimate_accuracies(features[:, : len(LABELERS)] * polarity, counts)
@@ -48,51 +52,54 @@ class SpanClassifier:
         accuracies = {labeler.name: float(share) for labeler, share in zip(LABELERS, accuracy)}
         return cls(accuracies, dict(zip(FEATURES, weights.tolist())), bias)
 
-    def spans(self, text: Column) -> Column:
-        """``start``, ``end`` and ``kind`` of each span of a text that is not null, by start."""
+    def choose(self, candidates: Column) -> Column:
+        """``start``, ``end`` and ``kind`` of the exact and the accepted spans, by start.
 
-        def entry(span: Column, exact: bool) -> Column:
-            fields = [F.lit(not exact).alias("added"), span["end"], span["kind"]]
-            return F.struct(span["start"], *fields).cast(
-                "struct<start: int, added: boolean, end: int, kind: string>"
+        Overlaps are settled only now, so a rejected candidate never hides another.
+        """
+
+        def in_order(span: Column) -> Column:
+            added = ~span["kind"].isin(EXACT_KINDS)
+            longest_first = F.when(added, -span["end"]).alias("longest_first")
+            return F.struct(
+                *[span["start"].alias("start"), added.alias("added"), longest_first],
+                *[span["end"].alias("end"), span["kind"].alias("kind")],
             )
 
         def without_covered(spans: Column) -> Column:
             def uncovered(reach: Column) -> Column:
-                return F.filter(spans, lambda s, at: ~s["added"] | (s["start"] >= reach[at]))
+                return F.filter(spans, lambda s, at: ~s["added"] | (s["end"] > reach[at]))
 
             return let(_reach(spans), uncovered)
 
-        accepted = F.filter(shape_spans(text), lambda span: self._margin(span) >= 0)
-        together = F.concat(
-            F.transform(format_spans(text), lambda span: entry(span, exact=True)),
-            F.transform(accepted, lambda span: entry(span, exact=False)),
-        )
-        kept = let(F.sort_array(together), without_covered)
-        return F.transform(kept, lambda span: span.dropFields("added"))
+        accepted = F.filter(candidates, lambda s: s["kind"].isin(EXACT_KINDS) | self._accepts(s))
+        kept = let(F.sort_array(F.transform(accepted, in_order)), without_covered)
+        return F.transform(kept, lambda span: span.dropFields("added", "longest_first"))
 
-    def _margin(self, span: Column) -> Column:
+    def _accepts(self, span: Column) -> Column:
         weights = F.lit([self.weights[name] for name in FEATURES])
-        terms = F.zip_with(_features(span), weights, lambda on, weight: on.cast("int") * weight)
-        return F.aggregate(terms, F.lit(self.bias), lambda total, term: total + term)
+        terms = F.transform(weights, lambda weight, bit: weight * F.bit_get(span["features"], bit))
+        return F.aggregate(terms, F.lit(self.bias), lambda margin, term: margin + term) >= 0
 
 
-def find_spans(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
+def find_spans(documents: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
     """``doc_id`` and the ``spans`` of each whole text, in code points with exclusive ends.
 
-    A null or empty text has none. There is one row out for each row in. Spans of different exact
-    formats may overlap, and equal starts are ordered by end; an added span never begins inside
-    another span.
+    Without a ``classifier``, one is fitted on these documents, whose texts are still searched only
+    once. A null or empty text has no spans. There is one row out for each row in, and other columns
+    are ignored. Spans may overlap, but an added one never lies wholly inside an earlier one. Of
+    equal starts the exact spans come first, by their ends.
     """
-    return documents.select("doc_id", classifier.spans(text_or_empty()).alias("spans"))
+    rows = _with_spans(documents, F.col("doc_id"), classifier)
+    return rows.select(F.col("kept").alias("doc_id"), "spans")
 
 
-def redact(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
-    """Replace each span in ``text`` by its kind, as in ``[EMAIL]``, and keep all other columns.
+def redact(documents: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
+    """Replace each of ``find_spans`` by its kind, as in ``[EMAIL]``, and keep all other columns.
 
     Overlapping spans get one mark. A text without spans, or a null one, is left as it is.
     """
-    text = F.col("text")
+    text = F.col("kept.text")
 
     def rebuilt(spans: Column, reach: Column) -> Column:
         def up_to_mark(span: Column, at: Column) -> Column:
@@ -103,15 +110,30 @@ def redact(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
         rest = F.substr(text, F.element_at(reach, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
 
-    found = classifier.spans(text_or_empty())
-    redacted = let(found, lambda spans: let(_reach(spans), lambda reach: rebuilt(spans, reach)))
-    return documents.withColumn("text", redacted)
+    redacted = let(F.col("spans"), lambda found: let(_reach(found), lambda r: rebuilt(found, r)))
+    rows = _with_spans(documents, F.struct("*"), classifier)
+    return rows.select(F.inline(F.array(F.col("kept").withField("text", redacted))))
+
+
+def _with_spans(documents: DataFrame, kept: Column, classifier: SpanClassifier | None) -> DataFrame:
+    rows = documents.select(kept.alias("kept"), _candidates())
+    if classifier is None:
+        rows = stored(rows, "candidates")
+        classifier = SpanClassifier.of_candidates(rows)
+    return rows.select("kept", classifier.choose(F.col("candidates")).alias("spans"))
+
+
+def _candidates() -> Column:
+    """The place and the kind of each candidate span, with a bit for each of its ``FEATURES``."""
 
+    def described(span: Column) -> Column:
+        tests = [*(labeler.fires for labeler in LABELERS), *TRAITS.values()]
+        flags = [*(test(span) for test in tests), *(span["kind"] == kind for kind in KINDS)]
+        bits = total(F.when(flag, 1 << bit).otherwise(0) for bit, flag in enumerate(flags))
+        place = [span[field].alias(field) for field in ("start", "end", "kind")]
+        return F.struct(*place, bits.alias("features"))
 
-def _features(span: Column) -> Column:
-    tests = [*(labeler.fires for labeler in LABELERS), *TRAITS.values()]
-    flags = [F.coalesce(test(span), F.lit(False)) for test in tests]
-    return F.array(*flags, *[span["kind"] == kind for kind in KINDS])
+    return F.transform(candidate_spans(text_or_empty()), described).alias("candidates")
 
 
 def _reach(spans: Column) -> Column:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brimline.llm.expressions import matches
+from brimline.llm.expressions import let, matches
 from brimline.llm.stop_words import STOP_WORDS
 
 Test = Callable[[Column], Column]
 
-# Gazetteers: frequent given names, kinds of street, top-level domains and prefixes of access keys.
+# Gazetteers: frequent given names, kinds of street, top-level domains, and the prefixes of access
+# keys, of card issuers and of countries' telephone numbers.
 GIVEN_NAMES = """Ahmed Alice Andrew Anna Antonio Barbara Carlos Carmen Charles Claire Daniel David
     Elena Elizabeth Emily Emma Fatima Francisco François Hans Isabel James Jane Javier Jean Jennifer
     Jessica John José Joseph Juan Julia Karen Klaus Laura Linda Lisa Luis Lukas Manuel Maria María
@@ -22,20 +23,23 @@ GIVEN_NAMES = """Ahmed Alice Andrew Anna Antonio Barbara Carlos Carmen Charles C
 STREET_KINDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Road Square Street Way".split()
 DOMAINS = "com de edu es eu fr gov info io net org uk".split()
 KEY_PREFIXES = "AIza AKIA ASIA gho_ ghp_ github_pat_ sk- sk_live_ xoxb- xoxp-".split()
+CARD_PREFIXES = "34 35 37 4 51 52 53 54 55 6011 62 65".split()
+CALLING_CODES = "1 7 31 33 34 39 41 44 49 52 55 61 81 86 91".split()
 
 # Words that announce a name, and so are no part of it.
 _NAME_CUES = "Mr Mrs Ms Dr Prof Dear Contact Herr Frau Madame Monsieur Señor Señora".split()
 _CAPITALIZED = r"\p{Lu}\p{Ll}{1,30}+"
+_DIGIT = "[0-9]"
 
 
 @dataclass(frozen=True)
 class Format:
-    """An exact format. Only a text that contains ``needs`` is searched for ``pattern``."""
+    """A kind of span. Only a text that has the simple pattern ``needs`` is searched for it."""
 
     kind: str
     needs: str
     pattern: str
-    is_valid: Test
+    is_valid: Test = lambda value: F.lit(True)
 
 
 @dataclass(frozen=True)
@@ -79,43 +83,62 @@ FORMATS = (
         "email",
         "@",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        lambda value: F.lit(True),
     ),
     Format(
         "ip",
-        ".",
+        _DIGIT,
         r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
         lambda value: value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$))++$"),
     ),
     Format(
         "card",
-        "",
+        _DIGIT,
         r"[0-9](?:[\x20-]?[0-9])++",
         lambda value: F.when(F.length(_digits(value)).between(16, 19), _passes_luhn(value)),
     ),
     Format(
         "phone",
-        "+",
+        _DIGIT,
         r"\+[0-9][\x20().0-9-]+[0-9]",
         lambda value: F.length(_digits(value)).between(8, 15),
     ),
 )
 
-# Shapes that may be personal data. Where several fit, the first names the span.
-SHAPES = {
-    "mailbox": r"[\w.+-]{1,64}+(?: ?[\[(]at[\])] ?| at )[\w-]{1,63}+"
-    r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{1,63}+){1,5}",
-    "host": r"(?:[0-9A-Fa-f]{1,4}+:){7}[0-9A-Fa-f]{1,4}",
-    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
-    "account": r"\d(?:[ -]?\d){12,18}",
-    "ssn": r"\d{3}-\d{2}-\d{4}",
-    "telephone": r"(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}",
-    "birthdate": r"\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4}",
-    "address": rf"\d{{1,5}}+(?: {_CAPITALIZED}){{2,4}}",
-    "name": rf"(?=\p{{Lu}})(?!{_any_of(_NAME_CUES)} ){_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}",
-    "secret": r"(?=[\w-]{16})[A-Za-z]?[a-z_-]{0,32}+[0-9A-Z][\w-]*+|(?<=assword=)[^\s\"']{6,}+",
-}
-_ANY_SHAPE = rf"(?<![\p{{L}}\p{{N}}]){_any_of(list(SHAPES.values()))}(?![\p{{L}}\p{{N}}])"
+
+def _shape(kind: str, needs: str, pattern: str) -> Format:
+    return Format(kind, needs, rf"(?<![\p{{L}}\p{{N}}])(?:{pattern})(?![\p{{L}}\p{{N}}])")
+
+
+# Shapes that may be personal data. Each is searched for on its own, so none can swallow another.
+SHAPES = (
+    _shape(
+        "mailbox",
+        r"at(?:[\])]| [\w-]++(?:\.\w| ?[\[(]?dot))",
+        r"[\w.+-]{1,64}+(?: ?[\[(]at[\])] ?| at )[\w-]{1,63}+"
+        r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{1,63}+){1,5}",
+    ),
+    _shape("host", ":", r"(?:[0-9A-Fa-f]{1,4}+:){7}[0-9A-Fa-f]{1,4}"),
+    _shape(
+        "iban",
+        _DIGIT,
+        r"[A-Z]{2}\d{2}(?:(?! [A-Z]{2}\d{2}) ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+    ),
+    _shape("account", _DIGIT, r"\d{4}[ -]?\d{6}[ -]?\d{4,5}|\d(?:[ -]?\d){12,18}"),
+    _shape("ssn", _DIGIT, r"\d{3}-\d{2}-\d{4}"),
+    _shape("telephone", _DIGIT, r"(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![.-]\d)"),
+    _shape("birthdate", _DIGIT, r"\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4}"),
+    _shape("address", _DIGIT, rf"\d{{1,5}}+(?: {_CAPITALIZED}){{2,4}}"),
+    _shape(
+        "name",
+        " ",
+        rf"(?=\p{{Lu}})(?!{_any_of(_NAME_CUES)} ){_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}",
+    ),
+    _shape(
+        "secret",
+        r"\w",
+        r"(?=[\w-]{16})[A-Za-z]?[a-z_-]{0,32}+[0-9A-Z][\w-]*+|(?<=assword=)[^\s\"']{6,}+",
+    ),
+)
 
 # What is written shortly before a span of each kind.
 _CUES = {
@@ -130,25 +153,21 @@ _CUES = {
 }
 
 
-def format_spans(text: Column) -> Column:
-    """The valid matches of all exact formats, format by format and then by start."""
+def candidate_spans(text: Column) -> Column:
+    """The valid matches of all formats and shapes. Those of different kinds may overlap."""
 
-    def of(form: Format) -> Column:
-        searched = F.when(text.contains(form.needs), text).otherwise("")
+    def of(form: Format, searched: Column) -> Column:
         valid = F.filter(matches(searched, form.pattern), lambda m: form.is_valid(m["value"]))
         return F.transform(valid, lambda match: match.withField("kind", F.lit(form.kind)))
 
-    return F.concat(*map(of, FORMATS))
-
-
-def shape_spans(text: Column) -> Column:
-    """The candidates for the classifier, by start. They do not overlap each other."""
+    def needing(needs: str, forms: Sequence[Format]) -> Column:
+        searched = F.when(text.rlike(needs), text).otherwise("")
+        return let(searched, lambda once: F.concat(*[of(form, once) for form in forms]))
 
-    def named(match: Column) -> Column:
-        fits = [F.when(match["value"].rlike(f"^(?:{p})$"), kind) for kind, p in SHAPES.items()]
-        return match.withField("kind", F.coalesce(*fits, F.lit("secret")))
-
-    return F.transform(matches(text, _ANY_SHAPE), named)
+    by_need: dict[str, list[Format]] = {}
+    for form in (*FORMATS, *SHAPES):
+        by_need.setdefault(form.needs, []).append(form)
+    return F.concat(*[needing(needs, forms) for needs, forms in by_need.items()])
 
 
 def _by_kind(field: str, patterns: dict[str, str]) -> Test:
@@ -164,12 +183,18 @@ def _by_kind(field: str, patterns: dict[str, str]) -> Test:
 def _checksum(span: Column) -> Column:
     """Whether the check digits are right, or null for a kind that has none."""
     value = span["value"]
-    return F.when(span["kind"] == "account", _passes_luhn(value)).when(
+    return F.when(span["kind"].isin("card", "account"), _passes_luhn(value)).when(
         span["kind"] == "iban", _passes_mod_97(value)
     )
 
 
+# The labelers also vote on the exact formats. A labeler's accuracy shows only where others vote on
+# the same spans, and those are the spans of which a corpus has most.
 _STANDARD_LAYOUTS = {
+    "email": r"^[A-Za-z]++(?:[._-][A-Za-z]++)?\d*+@",
+    "ip": r"^(?!0\.|127\.|255\.)",
+    "card": r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$",
+    "phone": r"^\+\d{1,3}(?:[ .-]\(?\d{1,8}\)?){2,5}$",
     "mailbox": r"[\[(]at[\])]| dot ",
     "host": "^[23f]",
     "ssn": r"^(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)",
@@ -178,7 +203,9 @@ _STANDARD_LAYOUTS = {
 _LISTED = {
     "name": f"(?:^| ){_any_of(GIVEN_NAMES)} ",
     "address": rf" {_any_of(STREET_KINDS)}\b",
-    "mailbox": rf"\W{_any_of(DOMAINS)}$",
+    **dict.fromkeys(["email", "mailbox"], rf"\W{_any_of(DOMAINS)}$"),
+    "card": f"^{_any_of(CARD_PREFIXES)}",
+    "phone": rf"^\+{_any_of(CALLING_CODES)}",
     "secret": f"^{_any_of(KEY_PREFIXES)}",
 }
 _ANNOUNCED = {
@@ -191,7 +218,12 @@ _IMPERSONAL = r"(?i)\b(?:version|isbn|invoice|order|serial|commit|checksum|sha\d
 LABELERS = (
     Labeler("exact_format", 1, lambda span: span["kind"].isin([form.kind for form in FORMATS])),
     Labeler("standard_layout", 1, _by_kind("value", _STANDARD_LAYOUTS)),
-    Labeler("checksum_holds", 1, lambda span: _checksum(span) & span["value"].rlike("^3[47]|^\\D")),
+    Labeler(
+        "checksum_holds",
+        1,
+        # One digit string in ten passes by chance, so a loose one must also begin like a card.
+        lambda span: _checksum(span) & ((span["kind"] != "account") | span["value"].rlike("^3[47]")),
+    ),
     Labeler("checksum_fails", -1, lambda span: ~_checksum(span)),
     Labeler("repetitive", -1, lambda span: span["value"].rlike(r"^(\S+) \1\b|(.)\2{7}")),
     Labeler("gazetteer", 1, _by_kind("value", _LISTED)),

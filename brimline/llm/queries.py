@@ -103,7 +103,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
-    return pii.find_spans(documents, pii.SpanClassifier.fit(documents)).select(
+    return pii.find_spans(documents).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.EXACT_KINDS],
         F.sha2(listed(pii.EXACT_KINDS), 256).alias("base_sha256"),
