@@ -1,7 +1,9 @@
 """Self-join of documents on the Jaccard similarity of their word n-grams.
 
 1. Documents with the same n-grams collapse into one *text*, however many they are.
-2. An LSH forest proposes texts that lie below the same trie node, and so forms groups.
+2. An LSH forest proposes texts that lie below the same trie node. A shared template crowds a node
+   with texts that are not alike. Those meet only where they also share a rare shingle, as any two
+   similar texts must. Texts that meet form groups.
 3. In a large group, the texts very near its centre form a *core*. The triangle inequality links
    them all, so a mass of near copies costs one comparison each.
 4. Groups are cut into blocks of bounded size. Two blocks that must meet form a tile, and one task
@@ -16,10 +18,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brimline.llm.arrays import as_binary
+from brimline.llm.arrays import as_binary, as_lists, offsets_of
 from brimline.llm.components import component_roots
 from brimline.llm.grouping import attach_totals, group_totals, with_group_totals
 from brimline.llm.jaccard_tiles import core_members, verify_tile
@@ -27,10 +29,12 @@ from brimline.llm.lsh_forest import Forest
 from brimline.llm.runtime import Columns, id_and_text, map_groups, map_slices, stored, text_or_empty
 from brimline.llm.shingles import shingle_sets
 from brimline.operators.frames import task_count
+from brimline.operators.lookup import Lookup
 
 # A text counts as at least this many shingles, which bounds the number of texts in a block too.
 _LEAST_WEIGHT = 1024
 _SAMPLES_PER_CENTRE = 3
+_ROUNDING = 1e-6
 
 
 def jaccard_join(
@@ -39,6 +43,7 @@ def jaccard_join(
     shingle_words: int = 5,
     forest: Forest = Forest(),
     block_shingles: int = 1 << 19,
+    node_texts: int = 16,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``n_links``, ``text_hash``, ``is_first``.
 
@@ -49,7 +54,8 @@ def jaccard_join(
 
     A null or wordless text is similar to nothing and is its own class. A text shorter than one
     shingle is similar only to the same words. Repeated rows are copies of each other, and a class
-    without any id has a null ``class_id``. Texts of any length are compared whole.
+    without any id has a null ``class_id``. Texts of any length are compared whole. Other columns
+    are ignored, and an empty table gives no rows. A node with more than ``node_texts`` is crowded.
     """
     rows = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
     sketches = stored(
@@ -57,7 +63,7 @@ def jaccard_join(
             rows,
             partial(_sketch, forest=forest, shingle_words=shingle_words),
             "doc_id long, text_hash long, digest binary, size long, labels binary, probe_step long",
-        ),
+        ).withColumn("row_no", F.monotonically_increasing_id()),
         "sketches",
     )
     # Later tables get as many files as the corpus needs, not one for each shuffle partition.
@@ -68,15 +74,21 @@ def jaccard_join(
 
     texts = store(_distinct_texts(sketches), "texts")
     depths = forest.ascend(dict(texts.groupBy("probe_step").count().collect()))
-    shared = store(_shared_nodes(texts, forest, depths), "nodes")
-    candidates = store(_candidates(shared, texts, rows), "candidates")
+    nodes = store(_shared_nodes(texts, forest, depths), "nodes")
+    candidates = store(_candidates(nodes, texts, rows), "candidates")
 
     exactly = {"threshold": forest.threshold, "shingle_words": shingle_words}
-    sampled = _in_large_groups(candidates, block_shingles)
+    rare = _shared_rare_shingles(candidates.where(F.col("crowd") > node_texts), **exactly)
+    shared = store(nodes.where(F.col("n") <= node_texts).unionByName(rare), "meetings")
+    # A text follows the lowest text that it meets, which keeps a small group together.
+    leaders = shared.groupBy("text_no").agg(F.min("lowest").alias("leader"))
+    followers = store(candidates.drop("text").join(leaders, "text_no"), "followers")
+
+    sampled = _in_large_groups(followers, candidates, block_shingles)
     cores = map_slices(sampled, partial(core_members, **exactly), "text_no long")
-    members = store(_with_block(candidates, store(cores, "cores"), block_shingles), "members")
+    members = store(_with_block(followers, store(cores, "cores"), block_shingles), "members")
     compared = map_groups(
-        _tiles(shared, members, candidates),
+        _tiles(shared, members, candidates, node_texts),
         ["low_block", "high_block"],
         partial(verify_tile, **exactly),
         "text_no long, root long, links long",
@@ -91,23 +103,34 @@ def jaccard_join(
         F.coalesce("first", _precedence()).alias("first"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    worded = sketches.where("size > 0").select("doc_id", "text_hash", "digest")
+    worded = sketches.where("size > 0").select("doc_id", "text_hash", "digest", "row_no")
     wordless = sketches.where("size = 0").selectExpr(
         "doc_id", "doc_id AS class_id", "0L AS n_links", "text_hash", "true AS is_first"
     )
-    classified = attach_totals(worded, classes, ["digest"], "doc_id").withColumns(
+    classified = attach_totals(worded, classes, ["digest"], "row_no").withColumns(
         {"class_id": F.col("first.doc_id"), "is_first": F.col("first") == _precedence()}
     )
     return wordless.unionByName(classified.select(wordless.columns))
 
 
 def drop_near_duplicates(documents: DataFrame, classes: DataFrame) -> DataFrame:
-    """Keep one row, with all its columns, of the first document of each ``jaccard_join`` class."""
-    text_hash = F.xxhash64(text_or_empty()).alias("text_hash")
-    row_key = F.struct(F.col("doc_id").cast("long"), text_hash).alias("row_key")
-    rows = documents.select(F.struct("*").alias("document"), row_key).dropDuplicates(["row_key"])
-    firsts = classes.where("is_first").select(F.struct("doc_id", "text_hash").alias("row_key"))
-    return rows.join(firsts.distinct(), "row_key").select("document.*")
+    """Keep one row, with all its columns, of the first document of each ``jaccard_join`` class.
+
+    Only the keys of the rows that must go are looked up. While those fit a broadcast, no document
+    is shuffled unless it is an exact repeat, id and all, of one that stays.
+    """
+    key = ["doc_id", "text_hash"]
+    fates = classes.groupBy(*key).agg(F.bool_or("is_first").alias("stays"), F.count("*").alias("n"))
+    surplus = Lookup.of(fates.where("NOT stays OR n > 1").drop("n"), *key, nulls_match=True)
+    rows = documents.select(
+        F.struct("*").alias("document"),
+        F.col("doc_id").cast("long"),
+        F.xxhash64(text_or_empty()).alias("text_hash"),
+    )
+    kept, repeated = surplus.join(rows, "anti"), surplus.where("stays")
+    if not repeated.table.isEmpty():
+        kept = kept.unionByName(repeated.join(rows, "semi").dropDuplicates(key))
+    return kept.select("document.*")
 
 
 def _precedence(*carried: str) -> Column:
@@ -134,7 +157,7 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     totals = group_totals(
         sketches.where("size > 0"),
         ["digest"],
-        "doc_id",
+        "row_no",
         copies=F.count("*"),
         first=F.min(_precedence("size", "labels", "probe_step")),
     )
@@ -145,46 +168,74 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     return numbered.drop("unnamed")
 
 
+def _shared(entries: DataFrame, useful: Column) -> DataFrame:
+    """The entries of each ``node`` that has several texts and for which ``useful`` holds.
+
+    They carry the node's number of texts ``n``, its ``lowest`` text and the ``slices`` that it fills.
+    """
+    totals = {"n": F.count("*"), "lowest": F.min("text_no"), "useful": useful}
+    nodes = group_totals(entries, ["node"], "text_no", **totals).where("n > 1 AND useful")
+    nodes = nodes.withColumn("slices", F.col("_occupied")).drop("useful")
+    return attach_totals(entries.select("text_no", "node"), nodes, ["node"], "text_no")
+
+
 def _shared_nodes(texts: DataFrame, forest: Forest, depths: list[int]) -> DataFrame:
     """A row for each text and trie node that it shares with another text."""
-    entries = texts.select(
-        "text_no", "size", F.explode(forest.prefixes("labels", depths)).alias("node")
-    )
-    nodes = group_totals(entries, ["node"], "text_no", n=F.count("*"), lowest=F.min("text_no"))
-    return attach_totals(entries, nodes.where("n > 1"), ["node"], "text_no").drop("n")
+    prefixes = texts.select("text_no", F.explode(forest.prefixes("labels", depths)).alias("prefix"))
+    return _shared(prefixes.select("text_no", F.xxhash64("prefix").alias("node")), F.lit(True))
 
 
-def _candidates(shared: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """The texts that share a node, with their words and their group's ``leader``.
-
-    A text follows the lowest text below any of its nodes, which keeps a small group together.
-    """
-    followers = shared.groupBy("text_no").agg(
-        F.min("lowest").alias("leader"),
-        F.greatest(F.max("size"), F.lit(_LEAST_WEIGHT)).alias("weight"),
-    )
+def _candidates(nodes: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts that share a node, with their words and the ``crowd`` below their fullest node."""
     row_key = F.struct("doc_id", "text_hash").alias("row_key")
-    wanted = followers.join(texts.select("text_no", "copies", row_key), "text_no")
+    weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
+    crowds = nodes.groupBy("text_no").agg(F.max("n").alias("crowd"))
+    wanted = crowds.join(texts.select("text_no", "copies", weight, row_key), "text_no")
     fetched = rows.select(row_key, "text").join(wanted, "row_key")
     return fetched.drop("row_key").dropDuplicates(["text_no"])
 
 
-def _in_large_groups(candidates: DataFrame, block_shingles: int) -> DataFrame:
+def _shared_rare_shingles(crowded: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Rare shingles as nodes, such that any two similar texts share one (Xiao et al., 2008).
+
+    Rank the shingles of a text that others have too, from the most common down. Two texts share at
+    most as many shingles as the rank of the rarest one that both have. To be similar, they need the
+    threshold's share of either text, and a still larger share of the smaller one.
+    """
+
+    def shingled(batch: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(batch["text"], shingle_words)
+        sizes = np.array([len(found) for found in sets])
+        shingles = as_lists(np.concatenate(sets).view(np.int64), offsets_of(sizes))
+        return {"text_no": batch["text_no"], "size": sizes, "shingles": shingles}
+
+    schema = "text_no long, size long, shingles array<long>"
+    sets = map_slices(crowded.select("text_no", "text"), shingled, schema)
+    entries = sets.select("text_no", "size", F.explode("shingles").alias("node"))
+    counts = group_totals(entries, ["node"], "text_no", n=F.count("*")).where("n > 1")
+    rank = F.row_number().over(Window.partitionBy("text_no").orderBy(F.desc("n"), "node"))
+    ranked = attach_totals(entries, counts, ["node"], "text_no").select(
+        "text_no", "node", ((rank + _ROUNDING) / F.col("size")).alias("share")
+    )
+    rare = stored(ranked.where(F.col("share") >= threshold), "rare-shingles")
+    return _shared(rare, F.max("share") >= 2 * threshold / (1 + threshold))
+
+
+def _in_large_groups(followers: DataFrame, candidates: DataFrame, block_shingles: int) -> DataFrame:
     """The texts of the groups that overflow one block, each with a few ``samples`` of its group."""
+    weighed = with_group_totals(followers, ["leader"], "text_no", total=F.sum("weight"))
+    large = weighed.where(F.col("total") > block_shingles).select("text_no", "leader")
+    worded = large.join(candidates.select("text_no", "text"), "text_no")
     draws = [F.min_by("text", F.xxhash64("text_no", F.lit(n))) for n in range(_SAMPLES_PER_CENTRE)]
-    groups = group_totals(
-        candidates, ["leader"], "text_no", total=F.sum("weight"), samples=F.array(*draws)
-    )
-    large = groups.where(F.col("total") > block_shingles)
-    return attach_totals(candidates, large, ["leader"], "text_no")
+    return with_group_totals(worded, ["leader"], "text_no", samples=F.array(*draws))
 
 
-def _with_block(candidates: DataFrame, cores: DataFrame, block_shingles: int) -> DataFrame:
+def _with_block(followers: DataFrame, cores: DataFrame, block_shingles: int) -> DataFrame:
     """Set each core apart as a ``group`` of its own, and deal every group into blocks.
 
     Also gives the ``links`` and the ``root`` that a text has within its group if that is a core.
     """
-    marked = candidates.join(cores.withColumn("is_core", F.lit(True)), "text_no", "left")
+    marked = followers.join(cores.withColumn("is_core", F.lit(True)), "text_no", "left")
     grouped = with_group_totals(
         marked.fillna(False),
         ["leader", "is_core"],
@@ -196,32 +247,38 @@ def _with_block(candidates: DataFrame, cores: DataFrame, block_shingles: int) ->
     group = F.struct("leader", "is_core", "blocks")
     return grouped.select(
         *["text_no", "root", group.alias("group")],
-        F.xxhash64(group, F.pmod(F.hash("text_no"), F.col("blocks"))).alias("block"),
+        F.pmod(F.hash("text_no"), F.col("blocks")).alias("number"),
         (F.col("documents") - F.col("copies")).alias("links"),
     )
 
 
-def _tiles(shared: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Copy each text to the blocks of every group that it meets below a node, but its own core."""
-    placed = shared.join(members, "text_no").select("text_no", "node", "group")
-    met = (
-        with_group_totals(placed, ["node"], "text_no", groups=F.collect_set("group"))
-        .groupBy("text_no")
-        .agg(F.array_distinct(F.flatten(F.collect_set("groups"))).alias("groups"))
+def _tiles(
+    shared: DataFrame, members: DataFrame, candidates: DataFrame, node_texts: int
+) -> DataFrame:
+    """Copy each text to every block that it meets below a node, but to none of its own core.
+
+    Below a crowded node only whole groups are told apart, so the work is not repeated per block.
+    """
+    placed = shared.join(members.select("text_no", "group", "number"), "text_no")
+    present = placed.select(
+        "node",
+        F.col("slices").alias("_occupied"),
+        F.col("group").alias("other"),
+        F.when(F.col("n") <= node_texts, F.col("number")).alias("met"),
     )
-    numbers = F.sequence(F.lit(0).cast("long"), F.col("other.blocks") - 1)
-    partner = F.xxhash64("other", "number")
-    return (
-        candidates.join(members, "text_no")
-        .join(met, "text_no")
-        .withColumn("other", F.explode("groups"))
+    numbers = F.sequence(F.zeroifnull("met"), F.coalesce("met", F.col("other.blocks") - 1))
+    visits = (
+        attach_totals(placed, present.distinct(), ["node"], "text_no")
         .where("NOT (group.is_core AND other = group)")
+        .select("text_no", F.xxhash64("group", "number").alias("block"), "other", "met")
+        .distinct()
         .withColumn("number", F.explode(numbers))
-        .select(
-            F.least("block", partner).alias("low_block"),
-            F.greatest("block", partner).alias("high_block"),
-            *["block", "text_no", "copies", "text"],
-        )
+        .select("text_no", "block", F.xxhash64("other", "number").alias("partner"))
+    )
+    return candidates.join(visits.repartition("text_no").distinct(), "text_no").select(
+        F.least("block", "partner").alias("low_block"),
+        F.greatest("block", "partner").alias("high_block"),
+        *["block", "text_no", "copies", "text"],
     )
 
 

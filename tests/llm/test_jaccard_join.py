@@ -8,6 +8,7 @@ import pytest
 from brimline.llm import queries
 from brimline.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from brimline.llm.lsh_forest import Forest
+from brimline.llm.runtime import map_groups
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, run_sql
 from tests.support import assert_same_table, data_dir
 
@@ -60,6 +61,32 @@ def test_a_mass_of_close_copies_needs_no_tile(spark):
     assert joined(classes) == {(n, 0, 1499): 1 for n in range(1500)}
 
 
+def templated(count, own_words):
+    """Pages of one site, each with a near copy. Different pages stay below the threshold."""
+    template, pages = prose(0, 130), range(count // 2)
+    own = [" ".join(f"p{page}w{at}" for at in range(own_words)) for page in pages]
+    return list(enumerate(f"{template} {text}{end}" for text in own for end in ("", " again")))
+
+
+@pytest.mark.parametrize("own_words", [70, 20])
+def test_copies_of_templated_texts_grow_in_proportion(spark, own_words):
+    copied = []
+    for count in (500, 2000):
+        with patch("brimline.llm.jaccard_join.map_groups", wraps=map_groups) as comparing:
+            classes = jaccard_join(documents(spark, templated(count, own_words)))
+        assert joined(classes) == {(n, n - n % 2, 1): 1 for n in range(count)}
+        copied.append(comparing.call_args.args[0].count())
+    assert copied[1] <= 5 * copied[0] <= 10 * 500
+
+
+def test_rare_shingles_lose_no_link_around_the_threshold(spark):
+    template = prose(0, 134).split()
+    texts = [" ".join([*template[n % 7 :], prose(n, n % 40)]) for n in range(1, 200)]
+    rows = list(enumerate([*texts, "a b c d e f g h", "a b c d e f g h i"]))
+    classes = jaccard_join(documents(spark, rows), block_shingles=32 * 1024, node_texts=1)
+    assert joined(classes) == brute_force(rows)
+
+
 def test_odd_rows_and_one_survivor_per_class(spark):
     rows = [*ODD_ROWS, (20, "ONE"), (21, prose(10, 30)), (22, edited(ODD_ROWS[-1][1], 1, 50))]
     table = documents(spark, rows)
