@@ -8,6 +8,7 @@ lexicon of the other folds. One fold is also withheld from the trees, to calibra
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimline.functions.numbers import total
-from brimline.llm.arrays import as_lists, tally
+from brimline.llm.arrays import as_lists, flatten, tally
 from brimline.llm.runtime import (
     Columns,
     id_and_text,
@@ -32,6 +33,8 @@ from brimline.llm.runtime import (
 )
 from brimline.llm.toxicity_features import STEM_LENGTHS, TIERS, Lexicon, Tokens, dense_features
 
+log = logging.getLogger(__name__)
+
 REJECT_AT = 0.5
 
 _FOLDS = 5
@@ -40,8 +43,8 @@ _CALIBRATION_FOLD = 0
 _WHOLE_VIEW = _FOLDS
 _CELLS = [f"{label}_{fold}" for fold in range(_FOLDS) for label in ("clean", "toxic")]
 _TRAINING_ROWS_PER_TASK = 50_000
-# Abuse repeats itself, so repeated uses are evidence, but no one document can vouch for a term.
-_USES_PER_DOCUMENT = 4
+# Evidence is summed in whole fractions of a use, so that the order of the sum cannot matter.
+_ONE_USE = 1024
 _DEVIATIONS = 3
 _CALIBRATION_PRIOR_ROWS = 21
 
@@ -49,11 +52,10 @@ _CALIBRATION_PRIOR_ROWS = 21
 @dataclass(frozen=True)
 class Training:
     """The model is fitted on at most ``sample_rows`` labelled documents, picked by a hash of their
-    ids, and its lexicon keeps the ``lexicon_terms`` best terms. These bound all that is broadcast.
+    ids. That also bounds the lexicon, which has every term that their evidence supports.
     """
 
     sample_rows: int = 50_000
-    lexicon_terms: int = 20_000
     trees: int = 20
     depth: int = 4
     step: float = 0.3
@@ -80,7 +82,7 @@ class ToxicityModel:
         sizes = {(f, t): n for f, t, n in examples.groupBy("fold", "label").count().collect()}
         count = sum(sizes.values())
         base_rate = sum(n for (_, toxic), n in sizes.items() if toxic) / max(count, 1)
-        lexicon = _learn_lexicon(examples, training.lexicon_terms)
+        lexicon = _learn_lexicon(examples)
         if len({toxic for fold, toxic in sizes if fold != _CALIBRATION_FOLD}) < 2:
             return cls(lexicon, None, None, base_rate)
 
@@ -108,13 +110,22 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and the ``score``, from 0 to 1, of each whole text. Nothing is shuffled.
 
-        Only the text counts, so equal texts tie. A null text is scored as an empty one, and there
-        is one row out for each row in.
+        Only the text counts, so equal texts tie. A null text is scored as an empty one, other
+        columns are ignored, and there is one row out for each row in.
         """
         return self._scored(documents, F.col("doc_id")).selectExpr("kept AS doc_id", "score")
 
     def drop_toxic(self, documents: DataFrame, reject_at: float = REJECT_AT) -> DataFrame:
-        """The documents that score below ``reject_at``, with all their columns."""
+        """The documents that score below ``reject_at``, with all their columns.
+
+        A model without trees cannot tell documents apart, and so rejects none. If that is because
+        every label says toxic, the labels are taken to be faulty and ``ValueError`` is raised.
+        """
+        if self.trees is None:
+            if self.base_rate == 1:
+                raise ValueError("All labelled documents are toxic; label some clean ones too")
+            log.warning("Too few toxic and clean labels to learn from; no document is dropped")
+            return documents
         scored = self._scored(documents, F.struct("*"))
         return scored.where(F.col("score") < reject_at).select("kept.*")
 
@@ -145,36 +156,37 @@ def _examples(documents: DataFrame, labels: DataFrame, sample_rows: int) -> Data
     return stored(distinct, "examples")
 
 
-def _learn_lexicon(examples: DataFrame, size: int) -> Lexicon:
-    schema = ", ".join(["term string", *[f"{cell} int" for cell in _CELLS]])
+def _learn_lexicon(examples: DataFrame) -> Lexicon:
+    schema = ", ".join(["term string", *[f"{cell} long" for cell in _CELLS]])
     counts = (
         map_partitions(examples.select("text", "fold", "label"), _count_terms, schema)
         .groupBy("term")
         .agg(*[F.sum(cell).alias(cell) for cell in _CELLS])
     )
     weights = F.array(*[_toxic_share(view) for view in range(_WHOLE_VIEW + 1)])
-    best = (
-        counts.select("term", weights.alias("weights"), F.array_max(weights).alias("peak"))
-        .where(F.col("peak") >= min(TIERS.values()))
-        .orderBy(F.desc("peak"), "term")
-        .limit(size)
-        .collect()
-    )
-    table = np.array([row["weights"] for row in best], np.float32).reshape(-1, _WHOLE_VIEW + 1)
-    return Lexicon([row["term"] for row in best], table)
+    weighed = counts.select("term", weights.alias("weights"))
+    supported = weighed.where(F.array_max("weights") >= min(TIERS.values())).toArrow()
+    table = np.float32(flatten(supported["weights"])[0]).reshape(-1, _WHOLE_VIEW + 1)
+    return Lexicon(supported["term"].to_pylist(), table)
 
 
 def _toxic_share(left_out: int) -> Column:
     """The lower Wilson bound of the share of a term's uses that lie in toxic documents."""
     folds = [fold for fold in range(_FOLDS) if fold != left_out]
-    toxic, clean = (total(F.col(f"{label}_{f}") for f in folds) for label in ("toxic", "clean"))
+    toxic, clean = (
+        total(F.col(f"{label}_{fold}") for fold in folds) / _ONE_USE for label in ("toxic", "clean")
+    )
     uses, doubt = toxic + clean, _DEVIATIONS**2
     spread = F.sqrt(toxic * clean / F.greatest(uses, F.lit(1)) + doubt / 4)
     return (toxic + doubt / 2 - _DEVIATIONS * spread) / (uses + doubt)
 
 
 def _count_terms(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """For each term of a slice, the number of its uses in each fold and class."""
+    """For each term of a slice, the evidence of its uses in each fold and class.
+
+    Abuse repeats itself, so every use counts, but within a document it takes twice the uses to add
+    as much again.
+    """
     for batch in slices:
         tokens = Tokens(batch["text"])
         cell = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
@@ -184,7 +196,7 @@ def _count_terms(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             present, uses = tally((term * len(batch) + tokens.text_of)[term >= 0])
             term, text = np.divmod(present, len(batch))
             terms = len(coded.dictionary)
-            counted = np.minimum(uses, _USES_PER_DOCUMENT)
+            counted = np.rint(_ONE_USE * (1 + np.log2(uses)))
             counts = np.bincount(cell[text] * terms + term, counted, len(_CELLS) * terms)
             yield {"term": coded.dictionary} | dict(zip(_CELLS, counts.reshape(len(_CELLS), terms)))
 

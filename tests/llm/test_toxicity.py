@@ -1,14 +1,16 @@
 """The insulting texts here are made up for the tests."""
 
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from brimline.llm import queries
+from brimline.llm import queries, toxicity
 from brimline.llm.toxicity import ToxicityModel, Training
 from brimline.llm.toxicity_features import Lexicon, dense_features
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
@@ -67,6 +69,70 @@ def test_without_both_classes_every_score_is_the_base_rate(spark, labels, score)
     assert {row["score"] for row in model.score(table).collect()} == {score}
 
 
+def test_one_class_of_labels_never_empties_a_corpus(spark):
+    table = documents(spark, [(n, text_of(n)) for n in range(20)])
+
+    def kept(toxic):
+        labels = spark.createDataFrame([(n, toxic) for n in range(10)], LABELS)
+        return ToxicityModel.fit(table, labels).drop_toxic(table).count()
+
+    assert kept(toxic=0) == 20
+    with pytest.raises(ValueError, match="All labelled documents are toxic"):
+        kept(toxic=1)
+
+
+def terms_of(word):
+    return [word, *(f"{word[:length]} " for length in range(3, 8) if len(word) >= length)]
+
+
+def test_the_lexicon_has_every_term_that_a_plain_count_supports(spark):
+    coined = ["".join(letters) for letters in permutations("bcdfghklmn", 5)][:21_000]
+    rows = [(n, text_of(n), int(n % 5 == 0)) for n in range(200)]
+    rows += [(200, " ".join(coined * 2), 1), (201, " ".join(coined * 3 + ["grobo"] * 50), 1)]
+    evidence = defaultdict(lambda: [0, 0])
+    for _, text, toxic in rows:
+        for term, uses in Counter(t for word in text.split() for t in terms_of(word)).items():
+            evidence[term][toxic] += 1 + math.log2(uses)
+    bounds = {
+        term: (toxic + 4.5 - 3 * math.sqrt(toxic * clean / (toxic + clean) + 2.25))
+        / (toxic + clean + 9)
+        for term, (clean, toxic) in evidence.items()
+    }
+    examples = spark.createDataFrame(rows, "n int, text string, label int")
+    lexicon = toxicity._learn_lexicon(examples.withColumn("fold", F.col("n") % 5))
+    learned = dict(zip(lexicon.terms, lexicon.weights[:, -1]))
+    assert learned.keys() >= {term for term, bound in bounds.items() if bound >= 0.301} >= {*coined}
+    assert max(abs(weight - bounds[term]) for term, weight in learned.items()) < 1e-3
+
+
+def test_features_equal_a_word_by_word_count():
+    weights = {"grob ": 0.8, "grobo": 0.55, "zank": 0.35}
+    pieces = "you YOU, idiot! grobo grobi zank zanky the Hi ok?? A".split()
+    texts = [random.Random(n).choices(pieces, k=1 + n % 15) for n in range(200)]
+    lexicon = Lexicon(list(weights), np.array([[weight] for weight in weights.values()]))
+    found = dense_features(pa.array(map(" ".join, texts)), np.zeros(200, int), lexicon)
+    for number, tokens in enumerate(texts):
+        bare = [token.strip(",!?") for token in tokens]
+        words = [word.lower() for word in bare]
+        stems = [max(weights.get(term, 0) for term in terms_of(word)) for word in words]
+        gaps = [
+            min((abs(at - other) for other, w in enumerate(words) if w == "you"), default=math.inf)
+            for at, word in enumerate(words)
+            if word == "idiot" or stems[at] >= 0.5
+        ]
+        expected = {
+            "insult_density": words.count("idiot") / len(words),
+            "weak_word_count": sum(word in weights for word in words),
+            "strong_stem_density": sum(weight >= 0.75 for weight in stems) / len(words),
+            "stem_peak": max(stems),
+            "second_person_closeness": 1 / min(gaps, default=math.inf),
+            "aimed_count": sum(gap <= 5 for gap in gaps),
+            "capitals_rate": sum(word.isupper() and len(word) > 1 for word in bare) / len(words),
+            "punctuation_rate": (len("".join(tokens)) - len("".join(bare))) / len(words),
+        }
+        assert {name: found[name][number] for name in expected} == pytest.approx(expected)
+
+
 def test_query_is_accurate_on_held_out_rows_even_if_their_labels_lie(spark, tmp_path):
     folder = data_dir("sf0.1")
     labels = queries.read_table(spark, folder, "labels")
