@@ -34,7 +34,8 @@ def matching_classes(
     of about ``block_postings`` entries.
     """
     digest = F.unhex(F.md5(F.col("signatures").cast("string")))
-    signed = stored(fingerprints(documents, spot_sigs).withColumn("digest", digest), "fingerprints")
+    marks = {"digest": digest, "row_no": F.monotonically_increasing_id()}
+    signed = stored(fingerprints(documents, spot_sigs).withColumns(marks), "fingerprints")
     files = task_count(signed.sparkSession, signed.count(), fewest_rows=50_000, most_rows=500_000)
 
     def store(table: DataFrame, label: str) -> DataFrame:
@@ -55,7 +56,7 @@ def matching_classes(
         rooted.select("set_no", "root", "first"), ["root"], "set_no", class_id=F.min("first")
     )
     classes = sets.join(named, "set_no").select("digest", "_occupied", "class_id")
-    matched = attach_totals(spotted.select("doc_id", "digest"), classes, ["digest"], "doc_id")
+    matched = attach_totals(spotted.select("doc_id", *marks), classes, ["digest"], "row_no")
     alone = signed.where(F.size("signatures") == 0).selectExpr("doc_id", "doc_id AS class_id")
     return alone.unionByName(matched.select(alone.columns))
 
@@ -63,7 +64,7 @@ def matching_classes(
 def _distinct_sets(spotted: DataFrame) -> DataFrame:
     """One numbered row per distinct fingerprint, with the ``first`` document that has it."""
     alike = {name: F.first(name) for name in ("length_partition", "signatures")}
-    totals = group_totals(spotted, ["digest"], "doc_id", first=F.min("doc_id"), **alike)
+    totals = group_totals(spotted, ["digest"], "row_no", first=F.min("doc_id"), **alike)
     # Sorting makes a retried task give out the same numbers.
     return totals.sortWithinPartitions("digest").withColumns(
         {"set_no": F.monotonically_increasing_id(), "size": F.size("signatures")}

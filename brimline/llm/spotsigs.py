@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from brimline.llm.expressions import indices, let
 from brimline.llm.runtime import text_or_empty
 from brimline.llm.stop_words import STOP_WORDS
+from brimline.llm.succession import with_next
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -87,8 +88,39 @@ def likeness(left: Column, right: Column) -> Column:
 def fingerprints(documents: DataFrame, spot_sigs: SpotSigs = SpotSigs()) -> DataFrame:
     """``doc_id``, the ``signatures`` of each whole text and their ``length_partition``.
 
-    Equal texts get equal signatures, a null or empty text gets none, and there is one row out for
-    each row in.
+    Equal texts get equal signatures, a null or empty text gets none, other columns are ignored,
+    and there is one row out for each row in.
     """
     signed = documents.select("doc_id", spot_sigs.signatures(text_or_empty()).alias("signatures"))
     return signed.withColumn("length_partition", spot_sigs.length_partition(F.col("signatures")))
+
+
+def compare_with_next(
+    documents: DataFrame, spot_sigs: SpotSigs = SpotSigs(), spread: Column | None = None
+) -> DataFrame:
+    """The ``fingerprints`` and the ``text`` of each document, and how like the next one it is.
+
+    Adds ``next_text``, the likeness ``near_next`` and whether it ``matches_next``. Which document
+    is next, also for repeated and null ids, and what ``spread`` does is told by ``with_next``.
+    """
+    own, following = F.col("signatures"), F.col("next.signatures")
+    paired = with_next(documents, {"signatures": spot_sigs.signatures(F.col("text"))}, spread)
+    return paired.select(
+        *["doc_id", "text", own, spot_sigs.length_partition(own).alias("length_partition")],
+        F.col("next.text").alias("next_text"),
+        likeness(own, following).alias("near_next"),
+        spot_sigs.matches(own, following).alias("matches_next"),
+    )
+
+
+def compare_with_version(
+    signed: DataFrame, version: str, spot_sigs: SpotSigs = SpotSigs()
+) -> DataFrame:
+    """Compare each row's ``signatures`` with those of another version of its text.
+
+    For the text column ``version``, this adds or replaces ``<version>_signatures`` and the likeness
+    ``near_<version>``. A null version is empty. All other columns stay, and nothing is shuffled.
+    """
+    theirs = f"{version}_signatures"
+    both = signed.withColumn(theirs, spot_sigs.signatures(text_or_empty(version)))
+    return both.withColumn(f"near_{version}", likeness(F.col("signatures"), F.col(theirs)))

@@ -4,13 +4,21 @@ from itertools import combinations
 from unittest.mock import patch
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from brimline.llm import spot_matching
+from brimline.llm import queries, spot_matching
 from brimline.llm.spot_matching import matching_classes
-from brimline.llm.spotsigs import SpotSigs, fingerprints, likeness
+from brimline.llm.spotsigs import (
+    SpotSigs,
+    compare_with_next,
+    compare_with_version,
+    fingerprints,
+    likeness,
+)
 from brimline.llm.stop_words import STOP_WORDS
 from tests.llm.corpus import ODD_ROWS, documents, edited, plan_of, prose
+from tests.support import data_dir, settings
 
 
 def spots(text, chain_length=2, distance=1):
@@ -106,3 +114,35 @@ def test_a_mass_of_near_copies_costs_a_few_comparisons_each(spark):
 
 def test_empty_table(spark):
     assert matching_classes(documents(spark, [])).count() == 0
+
+
+TWICE_NAMED = [*ODD_ROWS[:-1], *[(n // 2, prose(n % 150, 20)) for n in range(200)], *[(3, "")] * 40]
+
+
+@pytest.mark.parametrize(
+    ("rows", "partitions"),
+    [(TWICE_NAMED, 1), (TWICE_NAMED[::-1], 7), (ODD_ROWS[-1:], 2), ([], 2)],
+    ids=["forwards", "backwards", "single", "empty"],
+)
+def test_the_next_document_does_not_depend_on_order_or_partitions(spark, rows, partitions):
+    def place(row):
+        signed_hash = xxhash.xxh64_intdigest((row[1] or "").encode(), 42) ^ 1 << 63
+        return row[0] is not None, row[0] or 0, signed_hash
+
+    ring = [(doc_id, text or "") for doc_id, text in sorted(rows, key=place, reverse=True)]
+    expected = Counter(
+        (doc_id, text, other, *[jaccard(spots(text), spots(other))] * 2)
+        for (doc_id, text), (_, other) in zip(ring, ring[1:] + ring[:1])
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        compared = compare_with_version(compare_with_next(documents(spark, rows)), "next_text")
+        found = compared.select("doc_id", "text", "next_text", "near_next", "near_next_text")
+        assert Counter(map(tuple, found.collect())) == expected
+    assert not re.search("Python|Pandas|Arrow", plan_of(compared))
+
+
+def test_query_matches_brute_force(spark):
+    folder = data_dir("sf0.001")
+    rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
+    found = queries.fingerprint_matches(spark, folder).collect()
+    assert Counter(map(tuple, found)) == brute_force(rows, 0.8)
