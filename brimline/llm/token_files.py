@@ -8,6 +8,7 @@ executor leaves behind is never read. Tasks open the folder through ``pyarrow.fs
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -49,8 +50,10 @@ class TokenFiles:
 
         A null or empty text is the end id alone. Rows that share an id are all stored, in the
         order of a hash of their texts, and rows without an id come first. A document is never
-        split between segments. A folder that already holds a corpus is refused.
+        split between segments. Other columns are ignored, and an empty table gives an empty
+        manifest. A folder that already holds a corpus, or that tasks cannot open, is refused.
         """
+        open_folder(self.folder.uri())
         if (self.folder / "manifest").exists():
             raise FileExistsError(f"{self.folder.path} already holds token files")
         order = [F.col("doc_id"), F.xxhash64("text")]
@@ -101,13 +104,21 @@ class TokenFiles:
         return map_slices(located, look_up, "position long, token_id long")
 
 
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a Hadoop address. The two name S3 differently."""
+    try:
+        return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"Token files need a folder that PyArrow can open, not {uri}") from error
+
+
 def _write_range(
     slices: Iterator[pa.RecordBatch], uri: str, tokenizer: TokenizerFile, end_id: int
 ) -> Iterator[Columns]:
     """Write a range of documents to one file. Its segments are reported once it is closed."""
     part = TaskContext.get().partitionId()
     name = f"tokens-{part:06d}-{uuid.uuid4().hex}.dac"
-    system, folder = FileSystem.from_uri(uri)
+    system, folder = open_folder(uri)
     written, file = [], None
     with ExitStack() as stack:
         for batches in iter(lambda: list(islice(slices, _SLICES_PER_SEGMENT)), []):
@@ -127,7 +138,7 @@ def _write_range(
 
 @contextmanager
 def _opened(uri: str, name: str, byte_offset: int) -> Iterator[Segment]:
-    system, folder = FileSystem.from_uri(uri)
+    system, folder = open_folder(uri)
     with system.open_input_file(f"{folder}/{name}") as file:
         yield Segment(lambda offset, size: file.read_at(size, byte_offset + offset))
 

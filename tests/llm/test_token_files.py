@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 from brimline.llm import queries
 from brimline.llm.dac import Segment, encode_segment
-from brimline.llm.token_files import TokenFiles
+from brimline.llm.token_files import TokenFiles, open_folder
 from tests.llm.corpus import ODD_ROWS, documents, ids_of, prose
 from tests.support import by_key, data_dir, settings
 
@@ -72,3 +73,11 @@ def test_query_checksums(spark, closed_ids):
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(map(tuple, queries.token_file_index(spark, folder).collect())) == expected
+
+
+def test_hadoop_addresses_of_s3_are_understood_and_unknown_schemes_refused():
+    with patch("brimline.llm.token_files.FileSystem") as systems:
+        open_folder("s3a://bucket/tokens")
+    systems.from_uri.assert_called_once_with("s3://bucket/tokens")
+    with pytest.raises(ValueError, match="PyArrow can open"):
+        open_folder("ftp://host/tokens")
