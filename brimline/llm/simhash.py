@@ -61,11 +61,12 @@ def hamming_components(
     Repeated rows are copies of each other, and a component without any id has a null
     ``component_id``. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = stored(fingerprints.select("doc_id", "fingerprint"), "simhashes")
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    rows = stored(fingerprints.select("doc_id", "fingerprint", row_no), "simhashes")
     size = rows.count()
     files = task_count(rows.sparkSession, size, fewest_rows=50_000, most_rows=1_000_000)
     known = rows.where("fingerprint IS NOT NULL")
-    nodes = group_totals(known, ["fingerprint"], "doc_id", first=F.min("doc_id"))
+    nodes = group_totals(known, ["fingerprint"], "row_no", first=F.min("doc_id"))
     nodes = stored(nodes.repartition(files), "nodes")
 
     roots = _roots(_entries(nodes, ring, ring.keyed_length(size)), ring, block_nodes, files)
@@ -73,7 +74,7 @@ def hamming_components(
     named = with_group_totals(rooted, ["root"], "fingerprint", component_id=F.min("first"))
     named = named.selectExpr("fingerprint", "slices AS _occupied", "component_id")
     alone = rows.where("fingerprint IS NULL").withColumn("component_id", F.col("doc_id"))
-    return alone.unionByName(attach_totals(known, named, ["fingerprint"], "doc_id"))
+    return alone.unionByName(attach_totals(known, named, ["fingerprint"], "row_no")).drop("row_no")
 
 
 def _fingerprint(batch: pa.RecordBatch, shingle_words: int) -> Columns:

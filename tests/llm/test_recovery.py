@@ -52,6 +52,7 @@ def losing_shuffle_output(spark):
         queries.token_file_index,
         queries.shard_assignments,
         queries.nearest_embeddings,
+        queries.simhash_components,
     ],
 )
 def test_same_rows_after_lost_shuffle_output(spark, query):
