@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences: no toxicity, near duplicates or personal data.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
-All but the last return the columns of ``docs``. A null or empty text passes through unless the
-toxicity model rejects it, and is packed as the end id alone. Repeated rows are near duplicates,
-other columns are carried up to the packing, and an empty table gives no sequences.
+All but the last return exactly the columns of ``docs``, whatever their names. Every stage reads
+texts of any length whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brimline.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from brimline.llm.packing import pack
-from brimline.llm.pii import SpanClassifier, redact
+from brimline.llm.pii import redact
 from brimline.llm.queries import is_held_out, read_table, with_piece_checksum
 from brimline.llm.runtime import stored
 from brimline.llm.tokens import TokenizerFile
@@ -21,24 +20,45 @@ from brimline.llm.toxicity import ToxicityModel
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop those that the model rejects."""
+    """Learn toxicity from the labelled documents, and drop those that the model rejects.
+
+    A null text is scored as an empty one, a row without an id has no label, and equal texts share
+    their fate. Without toxic labels nothing is dropped; with nothing but those, this raises.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return ToxicityModel.fit(docs, labels).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of exact and near copies."""
+    """Keep the document with the smallest id from each group of exact and near copies.
+
+    A row without an id comes last, and a hash of the text settles equal ids. Of repeated rows one
+    stays. Null and wordless texts are like no other text, and stay.
+    """
     return drop_near_duplicates(docs, jaccard_join(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring ``n_chars`` up to date."""
-    redacted = redact(docs, SpanClassifier.fit(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by marks. Every row stays, and null and empty texts are left alone.
+
+    An ``n_chars`` that gave the length of the old text gives that of the new one. Any other column
+    of that name is not touched.
+    """
+    rows = redact(docs.select(F.struct("*").alias("row"), "text"))
+    row = F.col("row").withField("text", F.col("text"))
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
+        stated = F.col("row.n_chars")
+        length = F.when(stated == F.length("row.text"), F.length("text")).otherwise(stated)
+        row = row.withField("n_chars", length)
+    return rows.select(F.inline(F.array(row)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack. Each row is one piece of a sequence, with its ids and their checksum."""
+    """Tokenize and pack. Each row is one piece of a sequence, with its ids and their checksum.
+
+    A null or empty text is the end id alone, and a long one fills as many sequences as it needs.
+    Repeated rows and rows without an id are all packed, and tied neighbours go by their ids.
+    """
     return with_piece_checksum(pack(docs, TokenizerFile.read()))
 
 
