@@ -45,7 +45,7 @@ def encode(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text, with no special tokens added.
 
     A null or empty text has no ids. Special tokens that are spelled out in a text get their own
-    ids. There is one row out for each row in, so repeated rows repeat.
+    ids. There is one row out for each row in, so repeated rows repeat. Other columns are ignored.
     """
     _require_plain_bpe(tokenizer)
     function = partial(_encode_slice, tokenizer=tokenizer)

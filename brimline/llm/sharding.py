@@ -104,7 +104,8 @@ class Sharding:
         """``doc_id``, ``size``, ``virtual_slot``, ``shard``, ``position`` and carried columns.
 
         Only these are shuffled. Positions run from 0 without gaps in each shard, by virtual slot,
-        id and text, and repeated rows get one each. No task numbers more than whole slots.
+        id and text, and repeated rows get one each. No task numbers more than whole slots. Other
+        columns are ignored, and an empty table gives no rows.
         """
         rows = documents.select(
             "doc_id",

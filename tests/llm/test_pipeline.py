@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, edited, ids_of, prose
@@ -32,3 +33,26 @@ def test_each_stage_takes_effect(spark, tmp_path, closed_ids, rows, survivors):
         for entry in enumerate(ids_of(piece["ids"]), piece["start"])
     )
     assert packed == Counter((n, *e) for n, text in survivors for e in enumerate(closed_ids(text)))
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [("toxicity", ODD_ROWS), ("near_duplicates", set(ODD_ROWS)), ("personal_data", ODD_ROWS)],
+)
+def test_a_stage_alone_keeps_odd_rows_and_exactly_their_columns(spark, tmp_path, stage, kept):
+    pq.write_table(pa.table({"doc_id": [7, 8], "toxic": [0, None]}), tmp_path / "labels.parquet")
+    table = documents(spark, ODD_ROWS).withColumns({"a.b": F.lit(None).cast("int"), "row": F.lit(1)})
+    result = dict(corpus_pipeline.STAGES)[stage](spark, table, str(tmp_path))
+    assert result.dtypes == table.dtypes
+    assert Counter(row[:2] for row in result.collect()) == Counter(kept)
+
+
+@pytest.mark.parametrize(
+    ("stated", "expected"),
+    [("bigint(length(text))", len(REDACTED[1])), ("7", 7), ("'many'", "many"), ("int(NULL)", None)],
+)
+def test_only_a_true_length_follows_the_redaction(spark, stated, expected):
+    table = documents(spark, [PRIVATE]).withColumn("n_chars", F.expr(stated))
+    result = corpus_pipeline.redact_personal_data(spark, table, "")
+    assert result.dtypes == table.dtypes
+    assert result.select("text", "n_chars").collect() == [(REDACTED[1], expected)]

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from brimline.llm import queries
 from brimline.llm.sharding import Sharding, SlotMap
@@ -43,6 +44,33 @@ def test_a_new_shard_is_a_new_version_that_moves_little(spark, folder):
     }
 
 
+def test_places_equal_those_of_a_plain_slot_map(spark, folder):
+    sizes = {n: 1 + n * n % 211 for n in range(-50, 400)}
+    slots = {n: xxhash.xxh64_intdigest(np.int64(n).tobytes(), 42) % 64 for n in sizes}
+    weights = [sum(size for n, size in sizes.items() if slots[n] == slot) for slot in range(64)]
+
+    def loads(owners):
+        return [sum(w for w, owner in zip(weights, owners) if owner == shard) for shard in range(5)]
+
+    owners, moved = None, [slot % 5 for slot in range(64)]
+    while moved != owners:
+        owners, lightest = moved, int(np.argmin(loads(moved)))
+        moves = [[*owners[:slot], lightest, *owners[slot + 1 :]] for slot in range(64)]
+        if np.ptp(loads(owners)) > 0.001 * np.mean(loads(owners)):
+            moved = min([owners, *moves], key=lambda some: sum(x * x for x in loads(some)))
+    in_order = sorted(sizes, key=slots.get)
+    expected = {
+        (n, slots[n], shard, position)
+        for shard in range(5)
+        for position, n in enumerate(n for n in in_order if owners[slots[n]] == shard)
+    }
+
+    table = documents(spark, [(n, "x" * (size - 1)) for n, size in sizes.items()])
+    sharding = Sharding(Journal(folder), slots=64)
+    placed = sharding.assign(table, sharding.rebalance(table, 5)).drop("size")
+    assert set(map(tuple, placed.collect())) == expected
+
+
 def test_removing_shards_deals_out_their_slots():
     sizes = np.random.default_rng(0).integers(0, 1000, 4096)
     eight = SlotMap.round_robin(8).rebalanced(sizes, 8)
