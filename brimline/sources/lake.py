@@ -1,28 +1,50 @@
-"""The output root of the batch stages. Each table is a folder that a run overwrites whole."""
+"""The output root of the batch stages. Each table is a plain folder that any reader can open.
+
+Nothing is written in place. A *change* stages its tables in a folder of its own, and is then
+published: the list of renames that put them in place is recorded in one atomic step and carried
+out. A failure before that step leaves all earlier tables as they were. After it, whoever opens the
+lake next completes the renames. What a change replaces is set aside and never deleted.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from brimline.operators.lookup import Lookup
 from brimline.sources.datasets import Dataset
 from brimline.sources.files import Folder, MissingTable
 
 log = logging.getLogger(__name__)
 
+DISTRIBUTORS = "bronze/distributors"
+MAP_ELEMENTS = "external/map_elements"
+WEATHER_CELLS = "external/weather_cells"
 POI_COUNTS = "external/poi_counts"
 EXTERNAL_FEATURES = "external/features"
+MONTHLY_TOTALS = "gold/monthly_totals"
 MODEL_READY = "gold/model_ready"
 OUTLET_FEATURES = "gold/outlet_features"
 ANALYSIS = "gold/potential_analysis"
+ENSEMBLE = "models/ensemble"
 PREDICTIONS = "output/predictions"
 SCORES = "output/scores"
+CONTRIBUTIONS = "output/contributions"
 GATE_REPORT = "output/gate_report"
 
+_CHANGES, _PUBLISHING, _FINISHED = "_changes", "_publishing", "_SUCCESS"
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_renaming = threading.Lock()
 
 
 def bronze(dataset: Dataset) -> str:
@@ -41,7 +63,8 @@ def quarantine(dataset: Dataset) -> str:
 class Lake:
     """Parquet tables and CSV exports under one root, addressed by their relative path.
 
-    ``on_written`` is told the name of each finished table, for example to update a catalogue.
+    ``on_written`` is told the name of each published table, for example to update a catalogue.
+    A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -53,18 +76,35 @@ class Lake:
 
     def has(self, name: str) -> bool:
         """Whether the table was written to its end. A half-written one does not count."""
-        return (self.folder(name) / "_SUCCESS").exists()
+        return bool(self._parts(name))
+
+    def paths(self, name: str) -> list[str]:
+        """Where the table can be read."""
+        parts = self._parts(name)
+        if not parts:
+            raise MissingTable(f"{name} is missing under {self.root}; run the stage that writes it")
+        return [self.folder(part).path for part in parts]
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
+    def size_bytes(self, name: str) -> int:
+        return sum(self.folder(part).size_bytes() for part in self._parts(name))
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self._finished(name))
+        return reader.parquet(*self.paths(name))
+
+    def read_report(self, name: str) -> DataFrame:
+        return self.read(f"reports/{name}")
+
+    def read_csv(self, name: str) -> DataFrame:
+        """Read an export back as text, with whatever columns it has."""
+        # By default a quoted empty string would come back as null, like an absent value.
+        reader = self.spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue="\0")
+        return reader.csv(self.paths(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table, even with no rows, and return it as stored."""
-        path = self.folder(name).path
-        rows.write.mode("overwrite").parquet(path)
-        self.on_written(name)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self.store(name, lambda folder: rows.write.parquet(folder.path))
+        return self.read(name, rows.schema)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Overwrite a report of a few rows under ``reports/``, and show all of it in the log."""
@@ -73,23 +113,164 @@ class Lake:
             title = name.replace("_", " ").capitalize()
             log.info("%s\n%s", title, stored.toPandas().to_string(index=False))
 
-    def read_report(self, name: str) -> DataFrame:
-        return self.read(f"reports/{name}")
-
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Overwrite a folder of CSV parts, each with a header."""
-        rows.write.mode("overwrite").options(
+        writer = rows.write.options(
             **_CSV_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        ).csv(self.folder(name).path)
-        self.on_written(name)
+        )
+        self.store(name, lambda folder: writer.csv(folder.path))
 
-    def read_csv(self, name: str) -> DataFrame:
-        """Read an export back as text, with whatever columns it has."""
-        # By default a quoted empty string would come back as null, like an absent value.
-        reader = self.spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue="\0")
-        return reader.csv(self._finished(name))
+    def store(self, name: str, fill: Callable[[Folder], None]) -> None:
+        """Overwrite a folder with whatever ``fill`` puts into a new one."""
+        with self.change() as change:
+            change.store(name, fill)
 
-    def _finished(self, name: str) -> str:
-        if not self.has(name):
-            raise MissingTable(f"{name} is missing under {self.root}; run the stage that writes it")
-        return self.folder(name).path
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """A view of the lake whose writes are published together, unless the block raises.
+
+        Frames that read a changed table are no longer valid once the block has ended.
+        """
+        change = Change(self.spark, self.root)
+        yield change
+        # The list appears under its final name only when it is complete.
+        draft = self.folder(f"{change.home}/draft")
+        draft.write_text(json.dumps(change.renames()))
+        draft.move_to(self.folder(_PUBLISHING) / change.name)
+        self._finish_publishing()
+        for name in change.edits:
+            self.on_written(name)
+
+    def superseded_folders(self) -> list[str]:
+        """What was replaced or never published, oldest first. It can go when no job is writing."""
+        self._finish_publishing()
+        return [(self.folder(_CHANGES) / name).path for name in self.folder(_CHANGES).children()]
+
+    def _parts(self, name: str) -> list[str]:
+        self._finish_publishing()
+        return [name] if (self.folder(name) / _FINISHED).exists() else []
+
+    def _finish_publishing(self) -> None:
+        with _renaming:
+            for name in self.folder(_PUBLISHING).children():
+                record = self.folder(_PUBLISHING) / name
+                for source, target in json.loads(record.read_text()):
+                    if not self.folder(target).exists():
+                        self.folder(source).move_to(self.folder(target))
+                record.move_to(self.folder(f"{_CHANGES}/{name}/renames.json"))
+
+
+@dataclass
+class _Edit:
+    """The folder that a table will be, less some of its files and plus those of other folders."""
+
+    base: str
+    dropped: set[str] = field(default_factory=set)
+    added: list[str] = field(default_factory=list)
+
+
+def _change_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+@dataclass(frozen=True)
+class Change(Lake):
+    """The lake as it will be once the writes that went through this view are published."""
+
+    name: str = field(default_factory=_change_name)
+    edits: dict[str, _Edit] = field(default_factory=dict)
+
+    @property
+    def home(self) -> str:
+        return f"{_CHANGES}/{self.name}"
+
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """A change within a change is part of it."""
+        yield self
+
+    def store(self, name: str, fill: Callable[[Folder], None]) -> None:
+        self._enter(name, self._staged(fill), append=False)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without touching its files, and return just those, as stored."""
+        staged = self._staged(lambda folder: rows.write.parquet(folder.path))
+        self._enter(name, staged, append=True)
+        return self._read_parts([staged], rows.schema)
+
+    def split(
+        self, rows: DataFrame, names: Sequence[str], choice: Column, *, append: bool = False
+    ) -> list[DataFrame]:
+        """Deal ``rows`` to several tables in a single pass, and return each one's share as stored.
+
+        ``choice`` is a row's place in ``names``. A table that gets no rows is written as empty.
+        """
+        writer = rows.withColumn("table_no", choice).write.partitionBy("table_no")
+        staged = self._staged(lambda folder: writer.parquet(folder.path))
+        parts = [f"table_no={number}" for number in range(len(names))]
+        if strays := set(self.folder(staged).children()) - set(parts):
+            raise ValueError(f"Rows chose none of {len(names)} tables: {sorted(strays)}")
+        for name, part in zip(names, parts):
+            if not (self.folder(staged) / part).exists():
+                rows.limit(0).write.parquet((self.folder(staged) / part).path)
+            self._enter(name, f"{staged}/{part}", append)
+        return [self._read_parts([f"{staged}/{part}"], rows.schema) for part in parts]
+
+    def take(self, name: str, keys: Lookup) -> DataFrame:
+        """Remove and return the rows with these keys, rewriting only the files that hold any.
+
+        This must be the change's first edit of the table.
+        """
+        if name in self.edits:
+            raise ValueError(f"{name} has already been edited in this change")
+        table = self.read(name)
+        holders = keys.join(table.select(*keys.keys, F.col("_metadata.file_name")), "semi")
+        files = {file for (file,) in holders.select("file_name").distinct().collect()}
+        if not files:
+            return table.limit(0)
+        affected = self._read_parts([f"{name}/{file}" for file in sorted(files)], table.schema)
+        self.append(name, keys.join(affected, "anti"))
+        self.edits[name].dropped = files
+        return keys.join(affected, "semi")
+
+    def renames(self) -> list[tuple[str, str]]:
+        """What publishes this change. Each target is free until its own rename has been done."""
+        renames = []
+        for name, edit in self.edits.items():
+            old = f"{self.home}/old/{name}"
+            if edit.base != name:
+                renames += [(name, old)] if self.folder(name).exists() else []
+                renames.append((edit.base, name))
+            renames += [(f"{name}/{file}", f"{old}/{file}") for file in sorted(edit.dropped)]
+            for part in edit.added:
+                renames += [(f"{part}/{f}", f"{name}/{f}") for f in self.folder(part).children()]
+        return renames
+
+    def _staged(self, fill: Callable[[Folder], None]) -> str:
+        staged = f"{self.home}/new/{uuid.uuid4().hex[:12]}"
+        fill(self.folder(staged))
+        return staged
+
+    def _enter(self, name: str, staged: str, append: bool) -> None:
+        if append and self.has(name):
+            self.edits.setdefault(name, _Edit(name)).added.append(staged)
+            return
+        if not (self.folder(staged) / _FINISHED).exists():
+            (self.folder(staged) / _FINISHED).write_text("")
+        self.edits[name] = _Edit(staged)
+
+    def _parts(self, name: str) -> list[str]:
+        edit = self.edits.get(name)
+        if edit is None:
+            return super()._parts(name)
+        if not edit.dropped and not edit.added:
+            return [edit.base]
+        return [
+            f"{part}/{file}"
+            for part in (edit.base, *edit.added)
+            for file in self.folder(part).children()
+            if file not in edit.dropped
+        ]
+
+    def _read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[self.folder(part).path for part in parts])
