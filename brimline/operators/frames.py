@@ -25,19 +25,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and compute global aggregates over them in the same pass."""
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[DataFrame], dict]]:
+    """Let the next action on ``rows`` also compute global aggregates, and give a way to get them.
+
+    The figures come over the listener bus, which drops events under load, and Spark would wait for
+    them for ever. In that case they are computed anew, from the rows that the getter is given.
+    """
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    stored = materialize(rows.observe(observation, *named))
-    # The figures come over the listener bus, which drops events under load, and Spark would wait
-    # for them for ever. In that case the stored rows are read again.
-    arrived: queue.SimpleQueue[dict[str, Any]] = queue.SimpleQueue()
-    threading.Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
-    try:
-        return stored, arrived.get(timeout=_LISTENER_PATIENCE_SECONDS)
-    except queue.Empty:
-        return stored, stored.agg(*named).first().asDict()
+
+    def figures(same_rows: DataFrame) -> dict[str, Any]:
+        arrived: queue.SimpleQueue[dict[str, Any]] = queue.SimpleQueue()
+        threading.Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+        try:
+            return arrived.get(timeout=_LISTENER_PATIENCE_SECONDS)
+        except queue.Empty:
+            return same_rows.agg(*named).first().asDict()
+
+    return rows.observe(observation, *named), figures
+
+
+def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and compute global aggregates over them in the same pass."""
+    rows, figures = observed(rows, **metrics)
+    stored = materialize(rows)
+    return stored, figures(stored)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -82,6 +94,11 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def literal_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """A table of one row that needs neither a shuffle nor a Python worker."""
+    return spark.range(1, numPartitions=1).select(*[v.alias(name) for name, v in values.items()])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any, ClassVar, Literal, NamedTuple
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brimline.functions.text import is_missing_text, matches
-from brimline.operators.frames import as_rows, evaluate_once, materialize
+from brimline.operators.frames import as_rows, evaluate_once, literal_row, materialize
 from brimline.operators.lookup import Lookup
 from brimline.operators.quantiles import column_quantiles
 
@@ -247,20 +247,37 @@ class Checked:
 
     def rejects(self, dataset: str) -> DataFrame:
         """The failed rows as a quarantine stores them, with their dataset and the time."""
+        return self.stamped(dataset).where(F.col(CHECK_NO).isNotNull()).drop(CHECK_NO)
+
+    def stamped(self, dataset: str) -> DataFrame:
+        """All rows, of which the failed ones name their dataset and the time."""
         stamps = {SOURCE_DATASET: F.lit(dataset), REJECTED_AT: F.current_timestamp()}
-        return self.failed.withColumns(stamps)
+        failed = F.col(CHECK_NO).isNotNull()
+        return self.rows.withColumns({name: F.when(failed, x) for name, x in stamps.items()})
 
-    def funnel(self) -> DataFrame:
-        """How many rows each check saw, failed and passed, from one pass over the data."""
+    def survivor_counts(self) -> dict[str, Column]:
+        """Aggregates for the number of rows at the start and after each check."""
         stopped_at = F.coalesce(CHECK_NO, F.lit(len(self.checks) + 1))
-        return self.rows.select(
+        return {f"after_{n}": F.count_if(stopped_at > n) for n in range(len(self.checks) + 1)}
+
+    def funnel(self, counted: Mapping[str, int] | None = None) -> DataFrame:
+        """How many rows each check saw, failed and passed.
+
+        That takes one pass over the data, unless the ``survivor_counts`` were ``counted`` already.
+        """
+        if counted is None:
+            counts = self.rows.agg(*[n.alias(name) for name, n in self.survivor_counts().items()])
+        else:
+            values = {name: F.lit(n).cast("long") for name, n in counted.items()}
+            counts = literal_row(self.rows.sparkSession, **values)
+        return counts.select(
             as_rows(
                 {
                     "check_no": number,
                     "check_kind": check.kind,
-                    "rows_in": F.count_if(stopped_at >= number),
-                    "rows_failed": F.count_if(stopped_at == number),
-                    "rows_passed": F.count_if(stopped_at > number),
+                    "rows_in": F.col(f"after_{number - 1}"),
+                    "rows_failed": F.col(f"after_{number - 1}") - F.col(f"after_{number}"),
+                    "rows_passed": F.col(f"after_{number}"),
                 }
                 for number, check in enumerate(self.checks, start=1)
             )

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brimline.cleaning.raw_data import RawData
-from brimline.operators.frames import as_rows, cached, union_all
+from brimline.operators.frames import as_rows, observed, union_all
 from brimline.operators.quality import REASON, REJECTED_AT, SOURCE_DATASET, Checked
 from brimline.session import concurrently
 from brimline.sources.datasets import DATASETS, Dataset
-from brimline.sources.lake import Lake, quarantine, silver
+from brimline.sources.lake import Change, Lake, quarantine, silver
 
 # What the rejects of all datasets share. A row has a row_id, or else a file name and line number.
 _REJECT_SCHEMA = (
@@ -21,26 +23,50 @@ _REJECT_SCHEMA = (
 )
 
 
+class Routed(NamedTuple):
+    """What one pass over checked rows has stored, and the failures per check that it counted."""
+
+    kept: DataFrame
+    rejects: DataFrame
+    funnel: DataFrame
+
+
 def build_silver(
     data: RawData, lake: Lake, datasets: Sequence[Dataset] = DATASETS
 ) -> dict[Dataset, DataFrame]:
     """Overwrite each dataset's clean table, its quarantine, even if empty, and its failure counts.
 
+    All of them are published together, so a failure leaves the earlier ones, which still agree.
     Returns the two tables as stored, in one frame per dataset, where the clean rows have no reason.
     """
+    with lake.change() as change:
+
+        def write(dataset: Dataset, checked: Checked) -> StructType:
+            routed = route(checked, dataset, change)
+            change.report(funnel_report(dataset), routed.funnel)
+            return routed.rejects.schema
+
+        schemas = data.map_checked(write, datasets)
+    return {
+        dataset: lake.read(silver(dataset), schema).union(lake.read(quarantine(dataset), schema))
+        for dataset, schema in zip(datasets, schemas)
+    }
+
+
+def route(checked: Checked, dataset: Dataset, change: Change, *, append: bool = False) -> Routed:
+    """Send every row to the clean table or the quarantine, and count the failures on the way.
+
+    The two tables are the partitions of a single write, so the rows are read and checked once and
+    are never cached. The columns that describe a rejection are null in the clean table.
+    """
+    rows, counted = observed(checked.stamped(dataset.name), **checked.survivor_counts())
+    tables, outcome = [silver(dataset), quarantine(dataset)], F.col(REASON).isNotNull().cast("int")
+    kept, rejects = change.split(rows, tables, outcome, append=append)
+    return Routed(kept, rejects, checked.funnel(counted(kept.union(rejects))))
+
 
-    def write(dataset: Dataset, checked: Checked) -> DataFrame:
-        # The counting pass reads and checks the raw rows, and both tables are written from it.
-        with cached(checked.rows):
-            lake.report(f"failures_per_check/{dataset.name}", checked.funnel())
-            kept, rejects = concurrently(
-                lake.spark,
-                lambda: lake.write(silver(dataset), checked.passed),
-                lambda: lake.write(quarantine(dataset), checked.rejects(dataset.name)),
-            )
-        return kept.unionByName(rejects, allowMissingColumns=True)
-
-    return dict(zip(datasets, data.map_checked(write, datasets)))
+def funnel_report(dataset: Dataset) -> str:
+    return f"failures_per_check/{dataset.name}"
 
 
 def read_silver(lake: Lake, dataset: Dataset) -> DataFrame:

@@ -48,6 +48,8 @@ def build_session(
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
+            # A task can then write clean and rejected rows side by side, without sorting them.
+            "spark.sql.maxConcurrentOutputFileWriters": "3",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

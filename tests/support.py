@@ -13,11 +13,13 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from brimline.estimation.boosting import BoostingSettings
-from brimline.sources.datasets import TABLE_SCHEMAS
+from brimline.sources.datasets import TABLE_SCHEMAS, TRANSACTIONS
 from brimline.sources.files import Journal
+from brimline.sources.inputs import Inputs
 
 # Each level of each tree is a Spark job, so the tests grow few trees with large steps.
 SMALL_MODEL = BoostingSettings(trees=6, learning_rate=0.3)
@@ -94,6 +96,24 @@ def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def counting_fact_rows(spark: SparkSession) -> Iterator[Accumulator]:
+    """Count every raw transaction that any job reads."""
+    seen, read = spark.sparkContext.accumulator(0), Inputs.read
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def counted(inputs, table):
+        rows = read(inputs, table)
+        return rows.mapInArrow(count, rows.schema) if table == TRANSACTIONS.table else rows
+
+    with patch.object(Inputs, "read", counted):
+        yield seen
+
+
 class Stopped(Exception):
     """Stands for a crash of the application."""
 

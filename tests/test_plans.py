@@ -1,7 +1,6 @@
 """How often the fact table is read, and what the plans must not contain."""
 
 import re
-from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
@@ -10,32 +9,12 @@ from pyspark.sql import DataFrameWriter
 from brimline.queries import cleaning, quality, sql
 from brimline.queries.catalog import all_queries
 from brimline.session import BROADCAST_BYTES, ROWS_PER_KEY
-from brimline.sources.datasets import TRANSACTIONS
-from brimline.sources.inputs import Inputs
 from tests import odd_tables
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, counting_fact_rows, run_sql, settings
 
 NO_BROADCAST = {BROADCAST_BYTES.setting: -1, ROWS_PER_KEY.setting: 1}
 
 
-@contextmanager
-def counting_fact_rows(spark):
-    """Count every raw transaction that any job reads."""
-    seen, read = spark.sparkContext.accumulator(0), Inputs.read
-
-    def count(batches):
-        for batch in batches:
-            seen.add(len(batch))
-            yield batch
-
-    def counted(inputs, table):
-        rows = read(inputs, table)
-        return rows.mapInArrow(count, rows.schema) if table == TRANSACTIONS.table else rows
-
-    with patch.object(Inputs, "read", counted):
-        yield seen
-
-
 def plans_of(spark, name, folder):
     """The plan of a query's result, and of everything that it stores on its way."""
     frames, frame = [], type(spark.range(0))
@@ -72,6 +51,13 @@ def test_scans_of_the_fact_table(spark, odd_dir, query, limits, scans):
     assert seen.value == scans * len(odd_tables.TRANSACTIONS)
 
 
+@pytest.mark.parametrize("name", ["clean_transactions", "silver_layer"])
+def test_the_silver_stage_caches_nothing(spark, odd_dir, name):
+    plans = plans_of(spark, name, odd_dir)
+    assert re.search(r"CollectMetrics .*after_9", plans)
+    assert "InMemory" not in plans
+
+
 @pytest.mark.parametrize("name", ["dominant_distributor", "seasonality_factor", "factor_counts"])
 def test_distributor_queries_compute_no_history_features(spark, odd_dir, name):
     assert not re.search("monthly_volume|Window", plans_of(spark, name, odd_dir))
