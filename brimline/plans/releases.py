@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,14 @@ from brimline.sources.datasets import OUTLETS
 from brimline.sources.files import Folder, MissingTable
 from brimline.sources.versioned import VersionedTable
 
+_BY_CUTOFF = "unix_micros(cutoff)"
+
 
 class Releases:
-    """One row per release and listed outlet. A stored release never changes."""
+    """One row per release and listed outlet. Each release is a partition, and never changes."""
 
     def __init__(self, folder: Folder) -> None:
-        self.table = VersionedTable(folder / "releases")
+        self.table = VersionedTable(folder / "releases", _BY_CUTOFF)
 
     def build(self, data: RawData, cutoff: datetime) -> None:
         """Store what the rows received before ``cutoff`` predict, unless that is stored already."""
@@ -47,7 +49,9 @@ class Releases:
     def read(self, cutoff: datetime) -> DataFrame:
         if not self.table.has_batch(_name(cutoff)):
             raise MissingTable(f"No release as of {_name(cutoff)} in {self.table.folder.path}")
-        return self.table.read().where(F.col("cutoff") == cutoff)
+        age = cutoff.astimezone(UTC) - datetime.fromtimestamp(0, UTC)
+        own = [age // timedelta(microseconds=1)] if self.table.rule == _BY_CUTOFF else None
+        return self.table.read(own).where(F.col("cutoff") == cutoff)
 
     def compare(self, previous: datetime, current: datetime) -> DataFrame:
         """How each outlet's potential moved, and how many newly kept purchases lie behind that."""

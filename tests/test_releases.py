@@ -56,11 +56,14 @@ def test_the_earlier_release_is_that_of_the_earlier_inputs(spark, tmp_path):
         assert list(row) == pytest.approx(expected, abs=0.011)
 
 
-def test_building_a_release_again_changes_nothing(odd_dir, folder):
+def test_a_release_keeps_its_own_files_whatever_is_built_later(odd_dir, folder):
     command = ["release", f"--input={odd_dir}", f"--store={folder.path}", "--as-of=2025-10-01"]
     assert main(command) == 0
     files = Releases(folder).read(CUTOFF).inputFiles()
     assert main([*command, "--since=2025-10-01T02:00+02:00"]) == 0
     assert Releases(folder).read(CUTOFF).inputFiles() == files
+    assert main([*command[:-1], "--as-of=2025-10-01T00:00:00.000001"]) == 0
+    assert Releases(folder).read(CUTOFF).inputFiles() == files
+    assert len(Releases(folder).table.read().inputFiles()) > len(files) > 0
     with pytest.raises(MissingTable):
         Releases(folder).read(datetime(2024, 1, 1, tzinfo=UTC))
