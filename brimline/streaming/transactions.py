@@ -21,7 +21,7 @@ from brimline.features.history import (
 )
 from brimline.features.matrix import ATTRIBUTE_COLUMNS, encode_attributes
 from brimline.functions.dates import utc_date
-from brimline.operators.frames import materialize
+from brimline.operators.frames import materialize, materialize_with
 from brimline.operators.lookup import Lookup
 from brimline.operators.quality import CHECK_NO, Checked, repeated_keys
 from brimline.operators.repair import nans_to_null
@@ -38,6 +38,7 @@ from brimline.streaming.job import StreamJob
 CLOSING_DAY = 16
 # The quarter that an unchecked row says it is from, or 0 if that is outside the history.
 _CLAIMED_QUARTER = f"if({MONTH_NUMBER} BETWEEN 1 AND {LAST_MONTH}, ceil({MONTH_NUMBER} / 3), 0)"
+_BATCH_AND_QUARTER = f"batch * {LAST_MONTH // 3 + 1} + {_CLAIMED_QUARTER}"
 
 
 class CheckedStreamJob(StreamJob):
@@ -189,29 +190,34 @@ class RejectRates(CheckedStreamJob):
 class DuplicateWatch(StreamJob):
     """Finds raw transactions that are sent again, however much later and in whatever order.
 
-    Copies agree in year and month, so a batch is compared only with the stored quarters that it
-    touches. The history is only ever appended to.
+    The history has a partition for each batch and quarter, and a narrow index tells in which of
+    them a fingerprint lies. Copies agree in year and month, so a batch probes only the quarters of
+    the index that it touches, and opens only the partitions of the history that hold a match.
     """
 
     table = TRANSACTIONS.table
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.history = VersionedTable(folder / "history", _CLAIMED_QUARTER)
+        self.history = VersionedTable(folder / "history", _BATCH_AND_QUARTER)
+        self.index = VersionedTable(folder / "fingerprints", "quarter")
         self.repeats = VersionedTable(folder / "repeats", _CLAIMED_QUARTER)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         content = TRANSACTIONS.columns
+        marks = {"fingerprint": F.xxhash64(*content), "batch": F.lit(batch).cast("long")}
         rows = nans_to_null(rows, ["volume_liters", "total_bill_value"])
-        rows = rows.select("row_id", *content, F.xxhash64(*content).alias("fingerprint"))
-        rows, quarters = self.history.stage(rows)
+        rows, seen = materialize_with(
+            rows.select("row_id", *content).withColumns(marks),
+            quarters=F.collect_set(F.expr(_CLAIMED_QUARTER)),
+        )
         _, arrived = concurrently(
             self.folder.spark,
-            lambda: self.history.append(rows, batch),
+            lambda: self._remember(rows, batch),
             lambda: Lookup.of_keys(rows, "fingerprint"),
         )
-        # Fingerprints narrow the history down to about the batch; whole values then decide.
-        related = arrived.join(self.history.read(quarters), "semi")
+        # Fingerprints narrow the history down to likely copies; whole values then decide.
+        related = self._with_shared_fingerprint(arrived, seen["quarters"])
         first = F.col("repeat")["first"]
         repeats = (
             repeated_keys(related, content, ["row_id"])
@@ -224,6 +230,24 @@ class DuplicateWatch(StreamJob):
     def read(self) -> DataFrame:
         return self.repeats.read().select("row_id", "first_row_id")
 
+    def _remember(self, rows: DataFrame, batch: int) -> None:
+        entry = ["fingerprint", f"{_CLAIMED_QUARTER} AS quarter", f"{self.history.rule} AS place"]
+        if self.history.exists() and not self.index.exists():
+            # A store from before the index was kept gets it once from its history.
+            self.index.append(self.history.read().selectExpr(*entry))
+        self.index.append(rows.selectExpr(*entry), batch)
+        self.history.append(rows, batch)
+
+    def _with_shared_fingerprint(self, arrived: Lookup, quarters: list[int]) -> DataFrame:
+        """The stored rows whose fingerprint has just arrived and is not theirs alone."""
+        matches = materialize(
+            arrived.join(self.index.read(quarters), "semi").groupBy("fingerprint", "place").count()
+        )
+        totals = matches.groupBy("fingerprint").agg(F.sum("count").alias("copies"))
+        shared = Lookup.of(totals.where("copies > 1"), "fingerprint")
+        (places,) = shared.join(matches, "semi").agg(F.collect_set("place")).first()
+        return materialize(shared.join(self.history.read(set(places)), "semi"))
+
 
 def _daily_rates(counts: DataFrame) -> DataFrame:
     return counts.groupBy("received_day", "distributor_id").agg(

@@ -1,6 +1,7 @@
 """Each streaming job ends with the batch answer, though rows come backwards and a batch crashes."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -75,3 +76,19 @@ def test_each_path_counts_once_however_often_it_lands(odd_data, folder):
     ]
     assert by_key(job.store.silver.read(), "line_no").keys() == {2, 3, 5}
     assert job.store.quarantine.read().count() == 2
+
+
+def test_a_batch_opens_only_the_history_that_holds_its_copies(spark, folder):
+    def sales(*rows):
+        values = [(n, "OUT_00001", 2024, month, "D", "S", x, 1.0, None) for n, month, x in rows]
+        return spark.createDataFrame(odd_tables.as_table("outlet_transactions", values))
+
+    job = transactions.DuplicateWatch(folder)
+    job.apply(sales((1, 1, 1.0), (2, 7, 2.0)), 0)
+    unrelated = [*job.history.read().inputFiles(), *job.index.read([7]).inputFiles()]
+    job.apply(sales((3, 1, 3.0), (4, 2, 4.0)), 1)
+    assert len(unrelated) == 3
+    for file in unrelated:
+        Path(urlparse(file).path).write_text("Spoilt for the test, so that opening it fails.")
+    job.apply(sales((5, 1, 3.0), (6, 1, 6.0), (0, 1, 6.0)), 2)
+    assert by_key(job.read(), "row_id", "first_row_id") == {5: 3, 6: 0}
