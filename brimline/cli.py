@@ -22,11 +22,12 @@ from brimline.estimation.peers import PeerSettings
 from brimline.operators.frames import materialize
 from brimline.operators.quality import REASON, Checked
 from brimline.plans.incremental import DensityTable, FeatureTable, MonthlyTable
-from brimline.plans.model import score_outlets, train_model
+from brimline.plans.model import explain_ceilings, score_outlets, train_model
 from brimline.plans.partitioning import bucket_count
 from brimline.plans.releases import Releases
 from brimline.plans.run import STAGES, Run
 from brimline.plans.transaction_store import TransactionStore, load_delivery
+from brimline.plans.update import merge_delivery
 from brimline.queries.catalog import all_queries
 from brimline.reports.gate import GateFailure, enforce
 from brimline.session import build_session
@@ -92,6 +93,16 @@ def stage(spark: SparkSession, options: Namespace) -> None:
         enforce(job.lake.read(GATE_REPORT))
 
 
+def update(spark: SparkSession, options: Namespace) -> None:
+    """Carry a delivery through all layers of a finished run to new predictions, without training."""
+    enforce(merge_delivery(Inputs(spark, options.input), Lake(spark, options.lake)))
+
+
+def explain(spark: SparkSession, options: Namespace) -> None:
+    """Store how many litres each model input adds to each outlet's learned ceiling."""
+    explain_ceilings(Lake(spark, options.lake))
+
+
 def train(spark: SparkSession, options: Namespace) -> None:
     """Fit the learned ceiling on the gold table and store it."""
     features = Lake(spark, options.lake).read(MODEL_READY)
@@ -210,6 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (whole, single, add(train, "lake", "model")):
         sub.add_argument("--trees", type=int, default=BoostingSettings.trees)
     add(score, "lake", "model")
+    add(update, "input", "lake")
+    add(explain, "lake")
 
     audit = add(audit_headers, "delivery")
     add(load_files, "delivery", "input", "store")

@@ -23,11 +23,11 @@ _WATCHED = [
 ]
 
 
-def weather_and_density(outlets: DataFrame, weather_responses: DataFrame) -> list[DataFrame]:
+def weather_and_density(outlets: DataFrame, weather_cells: DataFrame) -> list[DataFrame]:
     """The weather, density and nearest-competitor tables of the located outlets."""
     return concurrently(
         outlets.sparkSession,
-        lambda: weather_by_outlet(outlets, weather_responses),
+        lambda: weather_by_outlet(outlets, weather_cells),
         lambda: materialize(outlet_density(outlets)),
         lambda: materialize(nearest_competitor(outlets)),
     )

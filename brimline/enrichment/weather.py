@@ -53,9 +53,9 @@ def cells_to_request(outlets: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def weather_by_outlet(outlets: DataFrame, responses: DataFrame) -> DataFrame:
+def weather_by_outlet(outlets: DataFrame, by_cell: DataFrame) -> DataFrame:
     """Give each located outlet its cell's weather. Gaps take the median over outlets, not cells."""
-    cells = Lookup.of(weather_by_cell(responses), *CELL_KEY)
+    cells = Lookup.of(by_cell, *CELL_KEY)
     incomplete = F.exists(F.array(*WEATHER_COLUMNS), F.isnull).alias("imputed")
     known = cells.join(_in_cells(outlets)).select("outlet_id", *WEATHER_COLUMNS, incomplete)
     return impute_medians(materialize(known), WEATHER_COLUMNS)

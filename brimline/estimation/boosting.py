@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,6 +111,14 @@ class CeilingModel:
     def is_trained(self) -> bool:
         return len(self.fitted.stages) > 1
 
+    @property
+    def trees(self) -> GBTRegressionModel:
+        return self.fitted.stages[1]
+
+    def input_values(self) -> Column:
+        """An array of the inputs as the trees see them."""
+        return F.array(*map(_safe_value, self.inputs))
+
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``ml_prediction``, which is null if the model has no trees."""
         missing = [name for name in self.inputs if name not in features.columns]
@@ -132,7 +140,7 @@ class CeilingModel:
 
     def importances(self) -> list[tuple[str, float]]:
         """Each input with its share of the model's gain, largest first."""
-        shares = self.fitted.stages[1].featureImportances.toArray() if self.is_trained else []
+        shares = self.trees.featureImportances.toArray() if self.is_trained else []
         return sorted(zip(self.inputs, map(float, shares)), key=lambda pair: (-pair[1], pair[0]))
 
     def top_inputs(self, spark: SparkSession, count: int = 5) -> DataFrame:
@@ -191,9 +199,11 @@ def _safe(name: str) -> str:
     return f"_input_{name}"
 
 
+def _safe_value(name: str) -> Column:
+    """An input as a finite double, with 0 for anything else."""
+    number = F.col(name).cast("double")
+    return F.when(is_finite(number), number).otherwise(0.0)
+
+
 def _with_safe_inputs(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add each input as a finite double, with 0 for anything else."""
-    numbers = {name: F.col(name).cast("double") for name in inputs}
-    return features.withColumns(
-        {_safe(name): F.when(is_finite(x), x).otherwise(0.0) for name, x in numbers.items()}
-    )
+    return features.withColumns({_safe(name): _safe_value(name) for name in inputs})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimline.estimation.boosting import BoostingSettings, CeilingModel, unconstrained
-from brimline.estimation.peers import PeerSettings, learn_peer_groups, with_peer_frontier
+from brimline.estimation.peers import PeerGroups, PeerSettings, with_peer_frontier
 from brimline.estimation.rules import MEAN_MONTH, P95, with_rule_estimates
 from brimline.features.calendar import JANUARY_FACTOR
 from brimline.functions.numbers import round_half_even, total
@@ -41,6 +41,19 @@ class RuleBased:
         return estimates.withColumn("m4_ml_ceiling", F.col(P95))
 
 
+@dataclass(frozen=True)
+class Fitted:
+    """The full ensemble with its learners already fitted. Peer quantiles are always taken anew."""
+
+    peers: PeerGroups
+    ceiling: CeilingModel
+
+    def methods(self, features: DataFrame) -> DataFrame:
+        """Add the four ceilings, ``peer_cluster`` and ``ml_prediction``."""
+        with_peers = with_peer_frontier(self.peers.assign(features), "peer_cluster")
+        return self.ceiling.ceilings(with_rule_estimates(with_peers))
+
+
 @dataclass(frozen=True)
 class Learned:
     """The full ensemble, with k-means peer groups and boosted trees."""
@@ -48,18 +61,21 @@ class Learned:
     peers: PeerSettings = PeerSettings()
     boosting: BoostingSettings = BoostingSettings()
 
-    def methods(self, features: DataFrame) -> DataFrame:
-        """Add the four ceilings and ``peer_cluster``. The two learners are fitted side by side."""
-        with_peers, model = concurrently(
+    def fit(self, features: DataFrame) -> Fitted:
+        """Fit the two learners side by side."""
+        groups, model = concurrently(
             features.sparkSession,
-            lambda: with_peer_frontier(learn_peer_groups(features, self.peers), "peer_cluster"),
+            lambda: PeerGroups.fit(features, self.peers),
             lambda: CeilingModel.fit(features, unconstrained(), settings=self.boosting),
         )
         log.info("Most important features: %s", model.importances()[:5])
-        return model.ceilings(with_rule_estimates(with_peers))
+        return Fitted(groups, model)
+
+    def methods(self, features: DataFrame) -> DataFrame:
+        return self.fit(features).methods(features)
 
 
-Ensemble = RuleBased | Learned
+Ensemble = RuleBased | Learned | Fitted
 
 
 def estimate(features: DataFrame, ensemble: Ensemble) -> DataFrame:
@@ -85,7 +101,7 @@ def seasonal_prediction(factor: Column) -> Column:
 
 def analysis_columns(potential: DataFrame) -> list[str]:
     """The columns that explain a prediction."""
-    learned = ["peer_cluster"] if "peer_cluster" in potential.columns else []
+    learned = [name for name in ("peer_cluster", "ml_prediction") if name in potential.columns]
     return ["outlet_id", "is_constrained", *learned, *ESTIMATE_COLUMNS]
 
 

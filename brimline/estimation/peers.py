@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,11 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brimline.estimation.rules import P95
+from brimline.estimation.rules import P95, ConstraintRule, has_history
 from brimline.features.matrix import TYPE_FLAGS
-from brimline.operators.clustering import PointSet, standardize
-from brimline.operators.frames import union_all
+from brimline.operators.clustering import PointSet, Scale, fit_scales, nearest_centre, with_scores
+from brimline.operators.frames import evaluate_once, union_all
 from brimline.operators.lookup import Lookup
+from brimline.operators.neighbors import nearest_neighbors
 from brimline.operators.quantiles import approximate_quantiles, exact_quantiles
 from brimline.session import concurrently
 
@@ -36,6 +38,37 @@ class PeerSettings:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class PeerGroups:
+    """The scaling and the k-means centres that place any outlet, also a later one, in a group."""
+
+    scales: dict[str, Scale]
+    centres: list[list[float]]
+
+    @classmethod
+    def fit(cls, features: DataFrame, settings: PeerSettings = PeerSettings()) -> PeerGroups:
+        scales = fit_scales(features, _available_scores(features))
+        points = PointSet.of(with_scores(features, scales), list(scales))
+        centres = points.centres(settings.groups, seed=settings.seed, starts=settings.starts)
+        return cls(scales, centres)
+
+    @classmethod
+    def from_json(cls, text: str) -> PeerGroups:
+        stored = json.loads(text)
+        scales = {name: Scale(*scale) for name, scale in stored["scales"].items()}
+        return cls(scales, stored["centres"])
+
+    def to_json(self) -> str:
+        return json.dumps(vars(self))
+
+    def assign(self, features: DataFrame) -> DataFrame:
+        """Add ``peer_cluster``, the number of the nearest centre."""
+        point = F.array(*[scale.score() for scale in self.scales.values()])
+        placed = evaluate_once(features, {"_point": point})
+        nearest = nearest_centre(F.col("_point"), self.centres)
+        return evaluate_once(placed, {"peer_cluster": nearest}).drop("_point")
+
+
 def with_peer_frontier(features: DataFrame, group: str, *, exact: bool = True) -> DataFrame:
     """Add the group's ``peer_p75`` and ``peer_p90`` and the ceiling ``m2_peer``.
 
@@ -54,7 +87,24 @@ def with_peer_frontier(features: DataFrame, group: str, *, exact: bool = True) -
 
 def with_peer_scores(features: DataFrame) -> DataFrame:
     """Add the z-scores that peer groups are formed on."""
-    return standardize(features, _available_scores(features))
+    return with_scores(features, fit_scales(features, _available_scores(features)))
+
+
+def find_lookalikes(features: DataFrame, count: int = 10) -> DataFrame:
+    """For each constrained outlet, the freely buying ones with a history that are most like it.
+
+    Likeness is the distance between peer scores. The two outlets' 95th-percentile months stand side
+    by side, as evidence of what the constrained one could sell.
+    """
+    scored, constrained = with_peer_scores(features), ConstraintRule().constrained()
+    capped, free = scored.where(constrained), scored.where(has_history() & ~constrained)
+    nearest = nearest_neighbors(capped, free, "outlet_id", list(_available_scores(features)), count)
+    evidence = free.selectExpr("outlet_id AS neighbor", f"{P95} AS lookalike_p95")
+    compared = Lookup.of(evidence, "neighbor").join(nearest).join(capped, "outlet_id")
+    return compared.selectExpr(
+        *["outlet_id", "rank AS lookalike_rank", "neighbor AS lookalike_id", "distance"],
+        *[f"{P95} AS p95", "lookalike_p95"],
+    )
 
 
 def learn_peer_groups(features: DataFrame, settings: PeerSettings = PeerSettings()) -> DataFrame:

@@ -87,7 +87,8 @@ class FeatureBuilder:
 
     ``clean`` supplies a dataset's clean rows. Transactions may include outlets that are not on
     the roster; they fall away after they have been aggregated. A caller that needs the monthly
-    ``totals`` too sets ``store_totals``, so that the transactions are still read only once.
+    ``totals`` too sets ``store_totals``, so that the transactions are still read only once. One
+    that has the outlets' purchase features already passes them as ``history``.
     """
 
     def __init__(
@@ -96,6 +97,7 @@ class FeatureBuilder:
         provinces: Mapping[str, str],
         *,
         store_totals: bool = False,
+        history: DataFrame | None = None,
     ) -> None:
         self.clean = clean
         self.provinces = provinces
@@ -103,6 +105,7 @@ class FeatureBuilder:
         self.spark = self.transactions.sparkSession
         totals = distributor_totals(self.transactions)
         self.totals = materialize(totals) if store_totals else totals
+        self._history = history
 
     @classmethod
     def from_raw(cls, data: RawData, *, store_totals: bool = False) -> FeatureBuilder:
@@ -122,7 +125,7 @@ class FeatureBuilder:
         """Every outlet's attributes and purchase features, with zeros if it has no purchases."""
         outlets = encode_attributes(self.outlets)
         attributes = outlets.select("outlet_id", "outlet_type", *ATTRIBUTE_COLUMNS)
-        history = purchase_features(self.totals)
+        history = purchase_features(self.totals) if self._history is None else self._history
         return materialize(attributes.join(history, "outlet_id", "left").fillna(0))
 
     @computed_once

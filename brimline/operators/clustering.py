@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimline.functions.numbers import nan_to_null, total
-from brimline.operators.frames import cached, materialize, materialize_counted, training_task_count
+from brimline.operators.frames import (
+    cached,
+    evaluate_once,
+    materialize,
+    materialize_counted,
+    training_task_count,
+)
 from brimline.operators.summation import sum_over_batches
 from brimline.session import concurrently
 
@@ -28,24 +36,44 @@ MAX_ITERATIONS = 300
 _TIE = 1e-9
 
 
-def standardize(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add z-scores, given as new name to source column. Missing values count as 0.
+class Scale(NamedTuple):
+    """Turns a column into z-scores. Missing values count as 0, and a constant column scores 0."""
 
-    The divisor is the population standard deviation, and a constant column scores 0.
-    """
-    values = {
-        name: F.coalesce(nan_to_null(F.col(source).cast("double")), F.lit(0.0))
-        for name, source in columns.items()
-    }
+    source: str
+    mean: float
+    deviation: float
+
+    def score(self) -> Column:
+        return (_filled(self.source) - self.mean) / self.deviation if self.deviation else F.lit(0.0)
+
+
+def fit_scales(rows: DataFrame, columns: Mapping[str, str]) -> dict[str, Scale]:
+    """The mean and the population standard deviation of columns, given as new name to source."""
+    values = [_filled(source) for source in columns.values()]
     moments = rows.agg(
-        *[F.struct(F.avg(v), F.stddev_pop(v), F.min(v) < F.max(v)) for v in values.values()]
+        *[F.struct(F.avg(v), F.when(F.min(v) < F.max(v), F.stddev_pop(v))) for v in values]
     ).first()
-    return rows.withColumns(
-        {
-            name: (value - mean) / deviation if varies and deviation else F.lit(0.0)
-            for (name, value), (mean, deviation, varies) in zip(values.items(), moments)
-        }
-    )
+    return {
+        name: Scale(source, mean or 0.0, deviation or 0.0)
+        for (name, source), (mean, deviation) in zip(columns.items(), moments)
+    }
+
+
+def with_scores(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
+    return rows.withColumns({name: scale.score() for name, scale in scales.items()})
+
+
+def nearest_centre(point: Column, centres: Sequence[Sequence[float]]) -> Column:
+    """The number of the centre nearest to an array, the lowest of a tie, or 0 if there are none."""
+    if not centres:
+        return F.lit(0)
+
+    def squared_distance(centre: Column) -> Column:
+        return total((point[axis] - centre[axis]) ** 2 for axis in range(len(centres[0])))
+
+    table = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    ranked = F.transform(table, lambda centre, n: F.struct(squared_distance(centre), n.alias("n")))
+    return F.array_min(ranked)["n"]
 
 
 @dataclass(frozen=True)
@@ -71,8 +99,15 @@ class PointSet:
 
     def kmeans(self, clusters: int, *, seed: int, starts: int = 1) -> DataFrame:
         """Add ``cluster`` and ``distance_sq`` from the best of several random starts."""
+        centres = self.centres(clusters, seed=seed, starts=starts)
+        rows = evaluate_once(self.rows, {"_point": F.array(*self.columns)})
+        assigned = evaluate_once(rows, {"cluster": nearest_centre(F.col("_point"), centres)})
+        return self._with_distance(assigned.drop("_point"))
+
+    def centres(self, clusters: int, *, seed: int, starts: int = 1) -> list[list[float]]:
+        """The centres of the best of several random starts. One cluster alone needs none."""
         if self.size <= 1 or clusters == 1:
-            return self._with_distance(self.rows.withColumn("cluster", F.lit(0)))
+            return []
 
         training = self.points.select(array_to_vector("point").alias("features"), "weight")
 
@@ -85,13 +120,11 @@ class PointSet:
                 # Drawing without replacement gives each of too few points its own cluster.
                 initMode="random" if self.size <= clusters else "k-means||",
                 weightCol="weight",
-                predictionCol="cluster",
             ).fit(training)
 
         models = concurrently(self.rows.sparkSession, *[partial(fit, n) for n in range(starts)])
         best = min(models, key=lambda model: model.summary.trainingCost)
-        vectors = self.rows.withColumn("features", array_to_vector(F.array(*self.columns)))
-        return self._with_distance(best.transform(vectors).drop("features"))
+        return [centre.tolist() for centre in best.clusterCenters()]
 
     def kmeans_from(self, starts: Sequence[Sequence[float]]) -> DataFrame:
         """Add ``cluster`` and ``distance_sq`` by k-means from given centres, with no randomness.
@@ -124,6 +157,10 @@ class PointSet:
         return joined.withColumn("distance_sq", total(gap**2 for gap in gaps)).drop("_mean")
 
 
+def _filled(column: str) -> Column:
+    return F.coalesce(nan_to_null(F.col(column).cast("double")), F.lit(0.0))
+
+
 def _matrix(points: pa.Array, centres: np.ndarray) -> np.ndarray:
     return points.flatten().to_numpy().reshape(-1, centres.shape[1])
 

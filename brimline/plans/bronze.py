@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from brimline.operators.frames import empty_frame
+from brimline.operators.frames import empty_frame, literal_row
 from brimline.session import concurrently
 from brimline.sources import delivery
-from brimline.sources.datasets import DATASETS, OUTLETS, TRANSACTIONS, Dataset
+from brimline.sources.datasets import DATASETS, OUTLETS, TABLE_SCHEMAS, TRANSACTIONS, Dataset
 from brimline.sources.files import Folder, MissingTable
 from brimline.sources.inputs import Inputs
-from brimline.sources.lake import Lake, bronze
+from brimline.sources.lake import DISTRIBUTORS, Lake, bronze
 
 log = logging.getLogger(__name__)
 
@@ -32,33 +34,28 @@ def require_essentials(inputs: Inputs) -> None:
 
 
 def land_inputs(inputs: Inputs, lake: Lake) -> None:
-    """Land each dataset from its table or, if it has none, from the CSV files in the folder."""
+    """Land the five datasets, and the distributors, which later deliveries are checked against."""
     require_essentials(inputs)
-    as_tables = [dataset for dataset in DATASETS if inputs.has(dataset.table)]
-    as_files = [dataset for dataset in DATASETS if dataset not in as_tables]
-    _write_all({dataset: inputs.read(dataset.table) for dataset in as_tables}, lake)
-    if as_files:
-        land_lines(delivery.read_lines(Folder(inputs.spark, inputs.path)), lake, as_files)
+    listed = F.from_json(F.lit(json.dumps(inputs.distributors())), "map<string, string>")
+    rows = literal_row(lake.spark, listed=listed).select(F.explode("listed"))
+    with lake.change() as change:
+        change.write(DISTRIBUTORS, rows.toDF("distributor_id", "province"))
+        _write_all(delivered_tables(inputs), change)
 
 
-def land_lines(
-    lines: DataFrame, lake: Lake, datasets: Sequence[Dataset] = DATASETS
-) -> dict[Dataset, DataFrame]:
+def land_lines(lines: DataFrame, lake: Lake) -> dict[Dataset, DataFrame]:
     """Land delivered lines as text records, and return the table of each dataset that has files."""
-    owner = delivery.dataset_of_file()
-    known = lines.where(owner.isin([dataset.name for dataset in datasets]))
-    delivered = {name for (name,) in known.select(owner).distinct().collect()}
-    records = delivery.split_records(known)
+    return _write_all(_records(lines, DATASETS), lake)
 
-    tables = {}
-    for dataset in datasets:
-        if dataset.name in delivered:
-            tables[dataset] = delivery.lines_of(records, dataset)
-            continue
-        log.warning("No files were delivered for %s; skipping it", dataset.name)
-        if lake.has(bronze(dataset)):
-            lake.write(bronze(dataset), records.limit(0))
-    return _write_all(tables, lake)
+
+def delivered_tables(
+    inputs: Inputs, datasets: Sequence[Dataset] = DATASETS
+) -> dict[Dataset, DataFrame]:
+    """Each dataset's table or, if it has none, the text records of its CSV files, if it has any."""
+    tables = {d: inputs.read(d.table) for d in datasets if inputs.has(d.table)}
+    if as_files := [dataset for dataset in datasets if dataset not in tables]:
+        tables |= _records(delivery.read_lines(Folder(inputs.spark, inputs.path)), as_files)
+    return tables
 
 
 def read_bronze(lake: Lake, dataset: Dataset) -> DataFrame:
@@ -68,16 +65,37 @@ def read_bronze(lake: Lake, dataset: Dataset) -> DataFrame:
     """
     if not lake.has(bronze(dataset)) and dataset not in _ESSENTIAL:
         return empty_frame(lake.spark, dataset.table_schema)
-    landed = lake.read(bronze(dataset))
+    return typed(lake.read(bronze(dataset)), dataset)
+
+
+def typed(landed: DataFrame, dataset: Dataset) -> DataFrame:
+    """Text records in their declared types. Rows that came as a table have those already."""
     if "field_values" not in landed.columns:
-        return lake.read(bronze(dataset), dataset.table_schema)
+        return landed
     return delivery.type_records(landed, dataset).select("file_name", "line_no", *dataset.columns)
 
 
+def read_distributors(lake: Lake) -> dict[str, str]:
+    """The province of each distributor. Their number was checked when they were landed."""
+    return dict(lake.read(DISTRIBUTORS, TABLE_SCHEMAS["distributors"]).collect())
+
+
+def _records(lines: DataFrame, datasets: Sequence[Dataset]) -> dict[Dataset, DataFrame]:
+    owner = delivery.dataset_of_file()
+    known = lines.where(owner.isin([dataset.name for dataset in datasets]))
+    delivered = {name for (name,) in known.select(owner).distinct().collect()}
+    records = delivery.split_records(known)
+    return {d: delivery.lines_of(records, d) for d in datasets if d.name in delivered}
+
+
 def _write_all(tables: Mapping[Dataset, DataFrame], lake: Lake) -> dict[Dataset, DataFrame]:
     def write(dataset: Dataset) -> DataFrame:
         stored = lake.write(bronze(dataset), tables[dataset])
-        log.info("Landed %s: %d bytes", dataset.name, lake.folder(bronze(dataset)).size_bytes())
+        log.info("Landed %s: %d bytes", dataset.name, lake.size_bytes(bronze(dataset)))
         return stored
 
+    for dataset in (dataset for dataset in DATASETS if dataset not in tables):
+        log.warning("No files were delivered for %s; skipping it", dataset.name)
+        if lake.has(bronze(dataset)):
+            lake.write(bronze(dataset), lake.read(bronze(dataset)).limit(0))
     return dict(zip(tables, concurrently(lake.spark, *[partial(write, d) for d in tables])))

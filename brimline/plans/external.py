@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from brimline.cleaning.recipes import located
 from brimline.enrichment.external import complete_roster, feature_means, weather_and_density
 from brimline.enrichment.poi import POI_COLUMNS, count_nearby
+from brimline.enrichment.weather import weather_by_cell
 from brimline.plans.silver import read_silver
 from brimline.session import concurrently
 from brimline.sources.datasets import COORDINATES, OUTLETS
 from brimline.sources.inputs import Inputs
-from brimline.sources.lake import EXTERNAL_FEATURES, POI_COUNTS, Lake
+from brimline.sources.lake import EXTERNAL_FEATURES, MAP_ELEMENTS, POI_COUNTS, WEATHER_CELLS, Lake
 from brimline.sources.responses import map_elements
 
 log = logging.getLogger(__name__)
@@ -23,14 +24,28 @@ log = logging.getLogger(__name__)
 def build_external(inputs: Inputs, lake: Lake) -> DataFrame:
     """Overwrite the external features of every clean outlet, and return them as stored.
 
-    The counts of points of interest are saved first, so that the gold stage has something to go
-    on if this one is stopped. At the end that table, too, receives the full set of features.
+    The responses are parsed once, into tables that updates use too. The counts of points of
+    interest are saved next, so that the gold stage has something to go on if this one is stopped.
     """
+    weather = inputs.read_optional("weather_responses")
+    elements, _ = concurrently(
+        lake.spark,
+        lambda: lake.write(MAP_ELEMENTS, map_elements(inputs.read_optional("poi_responses"))),
+        lambda: lake.write(WEATHER_CELLS, weather_by_cell(weather)),
+    )
+    return complete_external(lake, count_nearby(located(read_silver(lake, COORDINATES)), elements))
+
+
+def complete_external(lake: Lake, poi_counts: DataFrame) -> DataFrame:
+    """Save the counts and add weather and density. In the end both tables have all features."""
     outlets = located(read_silver(lake, COORDINATES))
     roster = read_silver(lake, OUTLETS)
-    elements = map_elements(inputs.read_optional("poi_responses"))
-    sources = [lake.write(POI_COUNTS, count_nearby(outlets, elements))]
-    sources += weather_and_density(outlets, inputs.read_optional("weather_responses"))
+    counts, others = concurrently(
+        lake.spark,
+        lambda: lake.write(POI_COUNTS, poi_counts),
+        lambda: weather_and_density(outlets, lake.read(WEATHER_CELLS)),
+    )
+    sources = [counts, *others]
     features, _ = concurrently(
         lake.spark,
         lambda: lake.write(EXTERNAL_FEATURES, complete_roster(roster, sources)),

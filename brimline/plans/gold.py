@@ -7,15 +7,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from brimline.features.history import distributor_totals, purchase_features
 from brimline.features.matrix import FeatureBuilder
 from brimline.plans.external import load_external
 from brimline.plans.silver import read_silver
-from brimline.sources.lake import MODEL_READY, OUTLET_FEATURES, Lake
+from brimline.sources.datasets import TRANSACTIONS
+from brimline.sources.lake import MODEL_READY, MONTHLY_TOTALS, OUTLET_FEATURES, Lake
 
 
-def build_gold(distributors: Mapping[str, str], lake: Lake) -> DataFrame:
-    """Overwrite the model-ready table, which is returned, and a copy without the distributor."""
-    builder = FeatureBuilder(partial(read_silver, lake), distributors)
+def build_gold(
+    distributors: Mapping[str, str], lake: Lake, history: DataFrame | None = None
+) -> DataFrame:
+    """Overwrite the model-ready table, which is returned, and a copy without the distributor.
+
+    With the outlets' purchase features as ``history``, the clean transactions are not read.
+    """
+    builder = FeatureBuilder(partial(read_silver, lake), distributors, history=history)
     features = lake.write(MODEL_READY, builder.matrix(lambda: load_external(lake, builder.outlets)))
     lake.write(OUTLET_FEATURES, features.drop("distributor_id"))
     return features
+
+
+def build_history(lake: Lake) -> DataFrame:
+    """Overwrite the mergeable monthly totals, which updates add to, and give their features."""
+    totals = distributor_totals(read_silver(lake, TRANSACTIONS))
+    return purchase_features(lake.write(MONTHLY_TOTALS, totals))

@@ -8,9 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brimline.estimation.attribution import explain, summarize_contributions
 from brimline.estimation.boosting import BoostingSettings, CeilingModel, unconstrained
 from brimline.estimation.ensemble import (
     Ensemble,
+    Fitted,
     Learned,
     RuleBased,
     analysis_columns,
@@ -18,6 +20,7 @@ from brimline.estimation.ensemble import (
     listed_ids,
     reinject_missing,
 )
+from brimline.estimation.peers import PeerGroups
 from brimline.estimation.rules import MEAN_MONTH, P95
 from brimline.operators.frames import materialize, materialize_with
 from brimline.plans.bronze import read_bronze
@@ -26,8 +29,11 @@ from brimline.reports import diagnostics
 from brimline.reports.gate import REQUIRED_COLUMNS, audit_predictions
 from brimline.session import concurrently
 from brimline.sources.datasets import OUTLETS
+from brimline.sources.files import Folder, MissingTable
 from brimline.sources.lake import (
     ANALYSIS,
+    CONTRIBUTIONS,
+    ENSEMBLE,
     GATE_REPORT,
     MODEL_READY,
     PREDICTIONS,
@@ -38,6 +44,7 @@ from brimline.sources.lake import (
 
 log = logging.getLogger(__name__)
 
+_PEERS, _CEILING = "peer_groups.json", "ceiling"
 _DIAGNOSTICS = {
     "methods": diagnostics.compare_methods,
     "constrained_outlets": diagnostics.summarize_constraints,
@@ -48,6 +55,28 @@ _DIAGNOSTICS = {
 
 
 def build_predictions(lake: Lake, ensemble: Ensemble = Learned()) -> DataFrame:
+    """Fit the ensemble on the gold table, store it for later updates, and ``write_predictions``."""
+    if isinstance(ensemble, Learned):
+        ensemble = ensemble.fit(lake.read(MODEL_READY))
+    with lake.change() as change:
+        complete, _ = concurrently(
+            lake.spark,
+            lambda: write_predictions(change, ensemble),
+            lambda: change.store(ENSEMBLE, partial(_save_ensemble, ensemble)),
+        )
+    return complete
+
+
+def load_ensemble(lake: Lake) -> RuleBased | Fitted:
+    """The ensemble behind the stored predictions. A rule-based one has no parameters to store."""
+    (folder,) = (Folder(lake.spark, path) for path in lake.paths(ENSEMBLE))
+    if not (folder / _PEERS).exists():
+        return RuleBased()
+    peers = PeerGroups.from_json((folder / _PEERS).read_text())
+    return Fitted(peers, CeilingModel.load((folder / _CEILING).path))
+
+
+def write_predictions(lake: Lake, ensemble: RuleBased | Fitted) -> DataFrame:
     """Estimate every outlet of the gold table, and overwrite analysis, predictions and reports.
 
     Returns the analysis, plus the outlets of the bronze roster that had to be re-injected.
@@ -117,3 +146,23 @@ def score_outlets(features: DataFrame, model_path: str, lake: Lake) -> DataFrame
     """Score outlets with a stored model, without any training, and return the stored scores."""
     scored = CeilingModel.load(model_path).ceilings(features)
     return lake.write(SCORES, scored.select("outlet_id", P95, "ml_prediction", "m4_ml_ceiling"))
+
+
+def explain_ceilings(lake: Lake) -> DataFrame:
+    """Overwrite the table of what each input adds to each outlet's learned ceiling, and return it.
+
+    The stored model is explained against the outlets that the gold table now shows as unconstrained.
+    """
+    ensemble = load_ensemble(lake)
+    if not isinstance(ensemble, Fitted):
+        raise MissingTable(f"The run under {lake.root} was rule-based and stored no model")
+    explained = explain(ensemble.ceiling, lake.read(MODEL_READY), unconstrained())
+    stored = lake.write(CONTRIBUTIONS, explained)
+    lake.report("contributions_by_input", summarize_contributions(stored))
+    return stored
+
+
+def _save_ensemble(ensemble: RuleBased | Fitted, folder: Folder) -> None:
+    if isinstance(ensemble, Fitted):
+        (folder / _PEERS).write_text(ensemble.peers.to_json())
+        ensemble.ceiling.save((folder / _CEILING).path)

@@ -15,11 +15,11 @@ from brimline.estimation.ensemble import Ensemble, Learned
 from brimline.operators.frames import union_all
 from brimline.plans.bronze import land_inputs, read_bronze, require_essentials
 from brimline.plans.external import build_external
-from brimline.plans.gold import build_gold
+from brimline.plans.gold import build_gold, build_history
 from brimline.plans.model import audit_export, build_predictions
 from brimline.plans.silver import build_silver, read_silver
 from brimline.sources.datasets import DATASETS
-from brimline.sources.files import Journal
+from brimline.sources.files import Journal, MissingTable
 from brimline.sources.inputs import Inputs
 from brimline.sources.lake import EXTERNAL_FEATURES, GATE_REPORT, MODEL_READY, PREDICTIONS, Lake
 
@@ -48,7 +48,7 @@ class Run:
         state = self._journal.latest()
         finished = state.get("finished", {})
         pending = [number for number, stage in enumerate(STAGES) if stage not in finished]
-        if from_scratch or not pending or state.get("inputs") != self.inputs.path:
+        if from_scratch or not pending or state.get("inputs") != str(self.inputs):
             pending.append(0)
         if state.get("ensemble") != repr(self.ensemble):
             pending.append(STAGES.index("model"))
@@ -83,12 +83,12 @@ class Run:
 
     @property
     def _journal(self) -> Journal:
-        return Journal(self.lake.folder("runs"))
+        return _journal_of(self.lake)
 
     def _settings_of(self, stage: str) -> dict[str, str]:
         """What a restart must share with this run to build on the stage's output."""
         if stage == "bronze":
-            return {"inputs": self.inputs.path}
+            return {"inputs": str(self.inputs)}
         return {"ensemble": repr(self.ensemble)} if stage == "model" else {}
 
     def _execute(self, stage: str) -> None:
@@ -101,7 +101,7 @@ class Run:
             case "external":
                 build_external(inputs, lake)
             case "gold":
-                build_gold(inputs.distributors(), lake)
+                build_gold(inputs.distributors(), lake, build_history(lake))
             case "model":
                 build_predictions(lake, self.ensemble)
             case "gate":
@@ -115,3 +115,14 @@ class Run:
             return self.lake.read_csv(PREDICTIONS)
         tables = {"external": EXTERNAL_FEATURES, "gold": MODEL_READY, "gate": GATE_REPORT}
         return self.lake.read(tables[stage])
+
+
+def require_finished_run(lake: Lake) -> None:
+    """Raise ``MissingTable`` unless every layer of the lake was built from the one before it."""
+    finished = _journal_of(lake).latest().get("finished", {})
+    if pending := [stage for stage in STAGES if stage not in finished]:
+        raise MissingTable(f"The {pending[0]} stage under {lake.root} is missing; finish the run")
+
+
+def _journal_of(lake: Lake) -> Journal:
+    return Journal(lake.folder("runs"))

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brimline.estimation import boosting, peers, recovery
+from brimline.estimation import attribution, boosting, peers, recovery
 from brimline.estimation.boosting import BoostingSettings
 from brimline.estimation.censored import DemandModel, demand_histories
 from brimline.estimation.ensemble import ESTIMATE_COLUMNS, METHOD_WEIGHTS, Learned, estimate
@@ -60,6 +60,11 @@ def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifted.select("outlet_id", "peer_cluster", "p95", "peer_p75", "peer_p90", "m2_peer")
 
 
+def lookalike_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each constrained outlet, the ten freely buying ones that are most like it."""
+    return peers.find_lookalikes(Network(spark, data_dir).peer_features())
+
+
 def ml_ceiling(
     spark: SparkSession, data_dir: str, *, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
@@ -79,6 +84,15 @@ def top_features(
     return fitted.top_inputs(spark)
 
 
+def ceiling_attribution(
+    spark: SparkSession, data_dir: str, *, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
+    """The litres that each model input adds to or takes from each outlet's learned ceiling."""
+    features = Network(spark, data_dir).matrix()
+    fitted = boosting.CeilingModel.fit(features, boosting.unconstrained(), settings=settings)
+    return attribution.explain(fitted, features, boosting.unconstrained())
+
+
 def ml_ceiling_holdout(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,7 @@ from brimline.cleaning import recipes
 from brimline.cleaning.raw_data import RawData
 from brimline.enrichment.external import complete_roster, weather_and_density
 from brimline.enrichment.poi import count_nearby
+from brimline.enrichment.weather import weather_by_cell
 from brimline.estimation.ensemble import RuleBased, estimate
 from brimline.features.matrix import FeatureBuilder
 from brimline.operators.frames import materialize
@@ -60,6 +61,9 @@ class Network:
     def weather_responses(self) -> DataFrame:
         return self.inputs.read("weather_responses")
 
+    def weather_cells(self) -> DataFrame:
+        return weather_by_cell(self.weather_responses())
+
     @computed_once
     def features(self) -> FeatureBuilder:
         return FeatureBuilder.from_raw(self.raw, store_totals=self._store_totals)
@@ -74,7 +78,7 @@ class Network:
         counts, others = concurrently(
             self.spark,
             lambda: materialize(count_nearby(outlets, self.elements())),
-            lambda: weather_and_density(outlets, self.weather_responses()),
+            lambda: weather_and_density(outlets, self.weather_cells()),
         )
         return [counts, *others]
 

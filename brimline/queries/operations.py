@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brimline.enrichment.density import DENSITY_RADII_KM
-from brimline.estimation.ensemble import PREDICTION, Learned, RuleBased
+from brimline.estimation.ensemble import ESTIMATE_COLUMNS, PREDICTION, Learned, RuleBased
+from brimline.estimation.rules import P95
 from brimline.features.history import HISTORY_COLUMNS
 from brimline.operators.frames import materialize, union_all
 from brimline.operators.quality import REASON
@@ -22,9 +23,11 @@ from brimline.plans.partitioning import bucket_count
 from brimline.plans.releases import Releases
 from brimline.plans.run import Run
 from brimline.plans.transaction_store import TransactionStore
+from brimline.plans.update import merge_delivery
 from brimline.queries.network import Network
 from brimline.sources.datasets import COORDINATES, OUTLETS, TRANSACTIONS
-from brimline.sources.lake import POI_COUNTS, PREDICTIONS
+from brimline.sources.inputs import Inputs
+from brimline.sources.lake import ANALYSIS, MODEL_READY, POI_COUNTS, PREDICTIONS
 
 
 class _Stop(Exception):
@@ -107,6 +110,29 @@ def release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.compare(previous, current)
 
 
+def incremental_release(
+    spark: SparkSession, data_dir: str, *, ensemble: Learned = Learned()
+) -> DataFrame:
+    """Run on what came before October 2025, then merge the rest in, twice, without training."""
+    lake, cutoff = Network(spark, data_dir).scratch_lake(), _start_of(2025, 10)
+    Run(Inputs(spark, data_dir, before=cutoff), lake, ensemble).execute()
+    first = lake.read(ANALYSIS).selectExpr("outlet_id", "ml_prediction AS previous_prediction")
+    first = materialize(first.withColumn("is_new", F.lit(False)))
+    for _ in range(2):
+        merge_delivery(Inputs(spark, data_dir, since=cutoff), lake)
+
+    updated = lake.read(MODEL_READY).join(lake.read(ANALYSIS), "outlet_id")
+    return (
+        updated.join(first, "outlet_id", "left")
+        .fillna({"is_new": True})
+        .select(
+            *["outlet_id", "is_new", F.col(P95).alias("p95")],
+            *["poi_total", "pop_outlets_2km", "pop_nearest_outlet_km", "is_constrained"],
+            *["peer_cluster", "previous_prediction", "ml_prediction", *ESTIMATE_COLUMNS],
+        )
+    )
+
+
 def _start_of(year: int, month: int) -> datetime:
     return datetime(year, month, 1, tzinfo=UTC)
 

@@ -63,7 +63,7 @@ def enrichment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = concurrently(
         spark,
         lambda: poi.count_nearby(outlets, network.elements()),
-        lambda: weather.weather_by_outlet(outlets, network.weather_responses()),
+        lambda: weather.weather_by_outlet(outlets, network.weather_cells()),
         lambda: count_neighbors(outlets, "outlet_id", {"pop_outlets_2km": 2.0}),
     )
     return feature_means(sources)
@@ -113,7 +113,7 @@ def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The January weather of every located outlet, with gaps filled by the median."""
     network = Network(spark, data_dir)
-    return weather.weather_by_outlet(network.located(), network.weather_responses())
+    return weather.weather_by_outlet(network.located(), network.weather_cells())
 
 
 def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:

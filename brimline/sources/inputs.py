@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,16 +33,30 @@ MOST_DISTRIBUTORS = 5_000
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads input tables with their declared schemas, so no job is spent on inferring one."""
+    """Reads input tables with their declared schemas, so no job is spent on inferring one.
+
+    ``since`` and ``before`` narrow the tables that have a ``received_at`` to one delivery.
+    """
 
     spark: SparkSession
     path: str
+    since: datetime | None = None
+    before: datetime | None = None
+
+    def __str__(self) -> str:
+        window = {"since": self.since, "before": self.before}
+        return " ".join([self.path, *(f"{name} {at}" for name, at in window.items() if at)])
 
     def has(self, table: str) -> bool:
         return self._location(table).exists()
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._location(table).path)
+        rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._location(table).path)
+        if self.since and "received_at" in rows.columns:
+            rows = rows.where(rows["received_at"] >= self.since)
+        if self.before and "received_at" in rows.columns:
+            rows = rows.where(rows["received_at"] < self.before)
+        return rows
 
     def read_optional(self, table: str) -> DataFrame:
         """A table that jobs can do without. If it is absent, it is empty."""

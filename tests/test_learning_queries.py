@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from brimline.estimation import attribution
 from brimline.estimation.boosting import model_inputs, unconstrained
 from brimline.estimation.ensemble import ESTIMATE_COLUMNS, METHOD_WEIGHTS, PREDICTION, Learned
 from brimline.estimation.peers import PeerSettings
@@ -169,3 +170,51 @@ def test_raw_to_predictions_exports_every_listed_outlet(spark, odd_dir):
     own = [liters[row["outlet_id"]] for row in listed if not row["reinjected"]]
     assert own == [round(value, 2) for value in own]
     assert np.allclose([liters[r["outlet_id"]] for r in listed if r["reinjected"]], np.median(own))
+
+
+def plain_contributions(description, weights, table, training):
+    """Credits from cutting the outlets down each tree, as its indented description reads."""
+    credits = np.zeros(table.shape)
+
+    def amounts(lines, rows):
+        line = next(lines).strip()
+        if line.startswith("Predict"):
+            return rows * float(line.split()[1])
+        feature, threshold = int(line.split()[2]), float(line.split()[4].rstrip(")"))
+        sides = [rows & (table[:, feature] <= threshold), rows & (table[:, feature] > threshold)]
+        added = amounts(lines, sides[0])
+        assert next(lines).strip().startswith("Else")
+        added = added + amounts(lines, sides[1])
+        for side in sides:
+            gain = added[side & training].mean() - added[rows & training].mean()
+            credits[side, feature] += weight * gain
+        return added
+
+    for tree, weight in zip(description.split("  Tree ")[1:], weights, strict=True):
+        amounts(iter(tree.splitlines()[1:]), np.ones(len(table), bool))
+    return credits
+
+
+def test_contributions_equal_a_plain_walk_and_add_up_to_the_prediction(run, features):
+    with patch.object(attribution, "explain", wraps=attribution.explain) as explaining:
+        rows = run(learning.ceiling_attribution, settings=SMALL_MODEL)
+    model = explaining.call_args.args[0]
+    assert list(rows) == ["feature", "feature_value", "contribution", "base_value", "ml_prediction"]
+    wide = rows.pivot(columns="feature")
+    values, credits = (wide[name][model.inputs] for name in ("feature_value", "contribution"))
+    assert values.shape == (features.count(), 50)
+    assert np.allclose(values, stated("feature_matrix")[model.inputs].astype(float))
+
+    training = ~stated("constraint_flags").is_constrained.to_numpy(bool)
+    trees = model.trees.toDebugString, model.trees.treeWeights
+    assert np.allclose(credits, plain_contributions(*trees, values.to_numpy(), training))
+    (base,), predicted = set(rows.base_value), wide.ml_prediction.iloc[:, 0]
+    assert base == pytest.approx(predicted[training].mean())
+    assert np.allclose(base + credits.sum(axis=1), predicted)
+    assert np.allclose(credits[training].mean(), 0)
+    assert not credits.cal_holidays_jan.any()
+
+
+def test_nothing_to_train_on_explains_nothing(spark, features):
+    with given(features.where(~unconstrained())):
+        assert learning.ceiling_attribution(spark, data_dir("sf0.01")).count() == 0
