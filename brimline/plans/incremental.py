@@ -22,10 +22,10 @@ from brimline.features.history import (
     monthly_totals,
     purchase_features,
 )
-from brimline.operators.frames import cached, materialize, materialize_counted
+from brimline.operators.frames import materialize, materialize_counted
 from brimline.operators.lookup import Lookup
 from brimline.operators.proximity import sum_within
-from brimline.operators.quality import Checked
+from brimline.operators.quality import REASON, Checked
 from brimline.plans.partitioning import by_area, read_near
 from brimline.plans.transaction_store import TransactionStore
 from brimline.session import concurrently
@@ -52,12 +52,20 @@ class MonthlyTable:
         self.quarantine = VersionedTable(folder / "quarantine")
 
     def merge(self, checked: Checked, load: int) -> None:
-        """Add a checked load to the totals, late rows included, and quarantine its rejects."""
+        """Add a checked load to the totals, late rows included, and quarantine its rejects.
+
+        The load is read once. Each reject passes through the aggregation as a group of its own.
+        """
+        if self.quarantine.has_batch(load):
+            return
         span = {"first_load": F.min("first_load"), "last_load": F.max("last_load")}
-        totals = monthly_totals(checked.passed.withColumns(_loaded_in(load)), extra=span)
-        with cached(checked.rows):
-            self.totals.merge(totals, partial(merge_totals, extra=span), load)
-            self.quarantine.append(checked.rejects(TRANSACTIONS.name), load)
+        whole_row = F.struct(*checked.rejects(TRANSACTIONS.name).columns)
+        marks = _loaded_in(load) | {"reject": F.when(F.col(REASON).isNotNull(), whole_row)}
+        rows = checked.stamped(TRANSACTIONS.name).withColumns(marks)
+        groups = materialize(monthly_totals(rows, ["reject"], span))
+        totals = groups.where("reject IS NULL").drop("reject")
+        self.totals.merge(totals, partial(merge_totals, extra=span), load)
+        self.quarantine.append(groups.where("reject IS NOT NULL").select("reject.*"), load)
 
     def read(self) -> DataFrame:
         return finish_months(self.totals.read())
@@ -82,9 +90,7 @@ class FeatureTable:
         if self.features.exists() and not self.totals.exists():
             # A store from before totals were kept gets them once from its history.
             self.totals.append(distributor_totals(self.history.silver.read()))
-        with cached(checked.rows):
-            self.history.add(checked, load)
-            new, buckets = self.totals.stage(distributor_totals(checked.passed))
+        new, buckets = self.totals.stage(distributor_totals(self.history.add(checked, load)))
         self.totals.merge(new, merge_distributor_totals, load)
         touched = Lookup.of_keys(new, "outlet_id").join(self.totals.read(buckets), "semi")
         features, loads = purchase_features(touched), _loaded_in(load)

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from brimline.cleaning.raw_data import RawData
 from brimline.operators.frames import as_rows, observed, union_all
 from brimline.operators.quality import REASON, REJECTED_AT, SOURCE_DATASET, Checked
-from brimline.session import concurrently
 from brimline.sources.datasets import DATASETS, Dataset
 from brimline.sources.lake import Change, Lake, quarantine, silver
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from brimline.cleaning.raw_data import RawData
 from brimline.cleaning.recipes import file_order
-from brimline.operators.frames import cached, materialize, materialize_with
+from brimline.operators.frames import materialize, materialize_with
 from brimline.operators.quality import REASON, REJECTED_AT, SOURCE_DATASET, Checked, Known
 from brimline.plans.partitioning import BY_FILE
 from brimline.sources import delivery
 from brimline.sources.datasets import TRANSACTIONS
 from brimline.sources.files import Folder
-from brimline.sources.versioned import VersionedTable
+from brimline.sources.versioned import Draft, VersionedTable, split
 
 # Rows that came as text keep these in the quarantine only.
 _RAW_TEXT = ("dataset", "header", "field_values", "malformed")
@@ -40,18 +40,25 @@ class TransactionStore:
     def quarantine(self) -> VersionedTable:
         return VersionedTable(self.folder / "quarantine", self.partition or _BY_CHECK)
 
-    def add(self, checked: Checked, batch: int | str) -> None:
-        """Append a checked batch. Adding it again, for example after a stop, doubles nothing."""
-        with cached(checked.rows):
-            self.silver.append(checked.passed.drop(*_RAW_TEXT), batch)
+    def add(self, checked: Checked, batch: int | str) -> DataFrame:
+        """Append a checked batch in one pass, and return its clean rows.
+
+        Adding it again, for example after a stop, doubles nothing.
+        """
+        if self.silver.has_batch(batch):
             self.quarantine.append(checked.rejects(TRANSACTIONS.name), batch)
+            return checked.passed.drop(*_RAW_TEXT)
+        kept, rejects = self._drafts(checked)
+        self.silver.append(kept, batch)
+        self.quarantine.append(rejects, batch)
+        return kept.read()
 
     def replace_files(self, files: DataFrame, checked: Checked) -> None:
         """Take out all rows that came from ``files``, and add the checked ones."""
         self._finish_replay()
-        with cached(checked.rows):
-            self.silver.replace(["file_name"], files, checked.passed.drop(*_RAW_TEXT))
-            self.quarantine.replace(["file_name"], files, checked.rejects(TRANSACTIONS.name))
+        kept, rejects = self._drafts(checked)
+        self.silver.replace(["file_name"], files, kept)
+        self.quarantine.replace(["file_name"], files, rejects)
 
     def read(self) -> DataFrame:
         """Both tables as one, in which the clean rows have no reason."""
@@ -75,6 +82,15 @@ class TransactionStore:
             self._finish_replay()
         return rows
 
+    def _drafts(self, checked: Checked) -> list[Draft]:
+        rows, failed = checked.stamped(TRANSACTIONS.name), F.col(REASON).isNotNull()
+        raw_text = {name: F.when(failed, F.col(name)) for name in _RAW_TEXT if name in rows.columns}
+        targets = [
+            (self.silver, checked.passed.drop(*_RAW_TEXT).columns),
+            (self.quarantine, checked.rejects(TRANSACTIONS.name).columns),
+        ]
+        return split(rows.withColumns(raw_text), failed.cast("int"), targets)
+
     @property
     def _replays(self) -> VersionedTable:
         return VersionedTable(self.folder / "replays", "replay_no")

@@ -12,11 +12,11 @@ is sealed, that is, left in the version that holds it and only referred to from
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,7 @@ from brimline.operators.frames import empty_frame, materialize_with
 from brimline.operators.lookup import Lookup
 from brimline.sources.files import Folder, Journal, MissingTable
 
-_PART = "part"
+_PART, _TARGET = "part", "target"
 _FOLDERS_PER_VERSION = 1_000
 
 
@@ -33,6 +33,38 @@ def hash_bucket(buckets: int, *columns: str) -> str:
     return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that have been written under a table's folder, but are no part of the table yet."""
+
+    folder: Folder
+    write: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        return _read_folders(self.folder, _parts_of(self.folder, self.write), self.schema)
+
+
+def split(
+    rows: DataFrame, choice: Column, targets: Sequence[tuple[VersionedTable, Sequence[str]]]
+) -> list[Draft]:
+    """Deal ``rows`` to a draft for each of several tables, in a single pass.
+
+    ``choice`` is a row's place in ``targets``, which name the columns that each table has.
+    """
+    tables, write = [table for table, _ in targets], uuid.uuid4().hex
+    rules = [F.when(F.col(_TARGET) == n, F.expr(t.rule or "0")) for n, t in enumerate(tables)]
+    placed = rows.withColumn(_TARGET, choice).withColumn(_PART, F.coalesce(*rules))
+    # Most rows go to the first table, so only its partitions are worth a shuffle.
+    placed = placed.hint("rebalance", _TARGET, _PART) if tables[0].rule else placed
+    staged = tables[0].folder / "data" / f"_{write}"
+    placed.write.partitionBy(_TARGET, _PART).parquet(staged.path)
+    for name in staged.children():
+        table = tables[int(name.removeprefix(f"{_TARGET}="))]
+        (staged / name).move_to(table.folder / "data" / write)
+    return [Draft(table.folder, write, rows[list(columns)].schema) for table, columns in targets]
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """``partition`` is SQL that turns a row's key into a never-null number.
@@ -66,23 +98,19 @@ class VersionedTable:
         state = self._journal.latest()
         if not state:
             raise MissingTable(f"Nothing has been written to {self.folder.path}")
-        spark, schema = self.folder.spark, StructType.fromJson(state["schema"])
-        paths = [
-            (self.folder / name).path
-            for name, part in self._live_folders(state).items()
-            if partitions is None or part in partitions
-        ]
-        return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+        live = self._live_folders(state).items()
+        names = [name for name, part in live if partitions is None or part in partitions]
+        return _read_folders(self.folder, names, StructType.fromJson(state["schema"]))
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
         """Materialize ``rows`` and tell which partitions they belong to."""
         staged, seen = materialize_with(rows, parts=F.collect_set(F.expr(self.rule or "0")))
         return staged, set(seen["parts"])
 
-    def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
+    def append(self, rows: DataFrame | Draft, batch: int | str | None = None) -> None:
         """Add rows without reading or rewriting any stored ones."""
         if not self.has_batch(batch):
-            self._commit(rows, (), batch)
+            self._commit([rows], (), batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: int | str | None = None) -> None:
         """Add rows, in place of the stored ones that have the same keys. Keys are unique."""
@@ -93,15 +121,18 @@ class VersionedTable:
         self._rewrite(rows, newest, batch)
 
     def replace(
-        self, keys: Sequence[str], old: DataFrame, rows: DataFrame, batch: int | str | None = None
+        self,
+        keys: Sequence[str],
+        old: DataFrame,
+        rows: DataFrame | Draft,
+        batch: int | str | None = None,
     ) -> None:
         """Remove all stored rows whose keys occur in ``old``, however many, and add ``rows``."""
         if self.has_batch(batch):
             return
         old, touched = self.stage(old) if self.exists() else (old, set())
-        if touched:
-            rows = Lookup.of_keys(old, *keys).join(self.read(touched), "anti").unionByName(rows)
-        self._commit(rows, touched, batch)
+        rest = [Lookup.of_keys(old, *keys).join(self.read(touched), "anti")] if touched else []
+        self._commit([*rest, rows], touched, batch)
 
     def merge(
         self,
@@ -115,9 +146,8 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions use, to be retired once nobody reads those."""
         live = self._live_folders(self._journal.latest())
-        written = [
-            name for write in (self.folder / "data").children() for name in self._parts_of(write)
-        ]
+        writes = (self.folder / "data").children()
+        written = [name for write in writes for name in _parts_of(self.folder, write)]
         return [(self.folder / name).path for name in written if name not in live]
 
     @property
@@ -133,10 +163,6 @@ class VersionedTable:
             if state["replaced_in"].get(str(part), 0) <= version
         } | state.get("folders", {})
 
-    def _parts_of(self, write: str) -> dict[str, int]:
-        names = (self.folder / "data" / write).children()
-        return {f"data/{write}/{name}": int(name.removeprefix(f"{_PART}=")) for name in names}
-
     def _rewrite(
         self,
         rows: DataFrame,
@@ -146,23 +172,42 @@ class VersionedTable:
         if self.has_batch(batch):
             return
         rows, touched = self.stage(rows) if self.exists() else (rows, set())
-        self._commit(together(self.read(touched), rows) if touched else rows, touched, batch)
+        self._commit([together(self.read(touched), rows) if touched else rows], touched, batch)
 
-    def _commit(self, rows: DataFrame, replaced: Collection[int], batch: int | str | None) -> None:
-        state, write = {"partition": self.partition} | self._journal.latest(), uuid.uuid4().hex
-        placed = rows.withColumn(_PART, F.expr(state["partition"] or "0"))
-        if state["partition"]:
+    def _draft(self, rows: DataFrame) -> Draft:
+        rule, write = self.rule, uuid.uuid4().hex
+        placed = rows.withColumn(_PART, F.expr(rule or "0"))
+        if rule:
             # This gives a small partition one file and splits a large one over many tasks.
             placed = placed.hint("rebalance", _PART)
         placed.write.partitionBy(_PART).parquet((self.folder / "data" / write).path)
+        return Draft(self.folder, write, rows.schema)
+
+    def _commit(
+        self, added: Sequence[DataFrame | Draft], replaced: Collection[int], batch: int | str | None
+    ) -> None:
+        state = {"partition": self.partition} | self._journal.latest()
+        drafts = [rows if isinstance(rows, Draft) else self._draft(rows) for rows in added]
 
         version, folders = state.get("version", 0), state.get("folders", {})
         kept = {name: part for name, part in folders.items() if part not in replaced}
         if len(kept) >= _FOLDERS_PER_VERSION:
             state["sealed"], kept = [*state.get("sealed", []), version], {}
         replaced_in = state.get("replaced_in", {}) | {str(part): version + 1 for part in replaced}
-        state |= {"folders": kept | self._parts_of(write), "replaced_in": replaced_in}
-        self._journal.record(_with_batch(state, batch) | {"schema": rows.schema.jsonValue()})
+        for draft in drafts:
+            kept |= _parts_of(self.folder, draft.write)
+        state |= {"folders": kept, "replaced_in": replaced_in}
+        self._journal.record(_with_batch(state, batch) | {"schema": drafts[-1].schema.jsonValue()})
+
+
+def _parts_of(table: Folder, write: str) -> dict[str, int]:
+    names = (table / "data" / write).children()
+    return {f"data/{write}/{name}": int(name.removeprefix(f"{_PART}=")) for name in names}
+
+
+def _read_folders(table: Folder, names: Iterable[str], schema: StructType) -> DataFrame:
+    spark, paths = table.spark, [(table / name).path for name in names]
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
 
 
 def _with_batch(state: dict[str, Any], batch: int | str | None) -> dict[str, Any]:

@@ -9,7 +9,7 @@ from brimline.cleaning.raw_data import RawData
 from brimline.cleaning.recipes import located
 from brimline.enrichment.density import outlet_density
 from brimline.operators.quality import REASON, apply_checks
-from brimline.plans.incremental import DensityTable, FeatureTable
+from brimline.plans.incremental import DensityTable, FeatureTable, MonthlyTable
 from brimline.plans.partitioning import bucket_count
 from brimline.plans.transaction_store import TransactionStore, load_delivery
 from brimline.queries import sql
@@ -17,7 +17,15 @@ from brimline.session import OUTLETS_PER_BUCKET
 from brimline.sources.datasets import COORDINATES, OUTLETS, TABLE_SCHEMAS, TRANSACTIONS
 from brimline.sources.versioned import VersionedTable
 from tests.odd_tables import GOOD_LINE, HEADER
-from tests.support import Stopped, assert_same_table, by_key, run_sql, settings, stopping_before
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    by_key,
+    counting_fact_rows,
+    run_sql,
+    settings,
+    stopping_before,
+)
 
 
 def delivered(spark, **files):
@@ -108,6 +116,25 @@ def test_a_stopped_and_repeated_refresh_counts_its_load_once(odd_dir, odd_data,
     assert_same_table(table.read().select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    "take_in",
+    [
+        lambda folder, checked: TransactionStore(folder).add(checked, 1),
+        lambda folder, checked: MonthlyTable(folder).merge(checked, 1),
+        lambda folder, checked: FeatureTable(folder, buckets=8).refresh(checked, 1),
+    ],
+    ids=["store", "months", "features"],
+)
+def test_a_load_is_read_once_and_never_cached(spark, odd_data, folder, take_in):
+    no_caching = patch.object(type(spark.range(0)), "persist", side_effect=AssertionError)
+    with no_caching, counting_fact_rows(spark) as seen:
+        take_in(folder, odd_data.recipe(TRANSACTIONS).checked())
+    checked = odd_data.recipe(TRANSACTIONS).checked()
+    assert seen.value == checked.rows.count()
+    rejects = VersionedTable(folder / "quarantine").read()
+    assert_same_table(rejects[checked.failed.columns], checked.failed)
+
+
 def test_outlets_offered_again_are_not_counted_again(odd_dir, odd_data, folder):
     table, outlets = DensityTable(folder, buckets=8), located(odd_data.recipe(COORDINATES).kept())
     table.add(outlets.where("outlet_id = 'OUT_00003'"), 1)

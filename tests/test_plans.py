@@ -55,7 +55,7 @@ def test_scans_of_the_fact_table(spark, odd_dir, query, limits, scans):
 def test_the_silver_stage_caches_nothing(spark, odd_dir, name):
     plans = plans_of(spark, name, odd_dir)
     assert re.search(r"CollectMetrics .*after_9", plans)
-    assert "InMemory" not in plans
+    assert not re.search("InMemoryRelation|InMemoryTableScan", plans)
 
 
 @pytest.mark.parametrize("name", ["dominant_distributor", "seasonality_factor", "factor_counts"])

@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from brimline.cleaning.raw_data import RawData
 from brimline.cleaning.recipes import located
 from brimline.queries import sql
 from brimline.sources.datasets import COORDINATES
+from brimline.sources.inputs import Inputs
 from brimline.streaming import acquisition, transactions
 from tests import odd_tables
 from tests.odd_tables import GOOD_LINE, HEADER
-from tests.support import assert_same_table, by_key, run_sql, stopping_before
+from tests.support import assert_same_table, by_key, data_dir, run_sql, stopping_before
 
 
 def poi_counts(folder, data):
@@ -53,6 +55,20 @@ def test_order_and_restarts_do_not_matter(odd_dir, odd_data, folder, result):
     assert_same_table(restarted.read().select(expected.column_names), expected)
 
 
+def test_the_ledger_of_files_that_land_in_two_waves_matches_its_sql(spark, folder):
+    tables, landing = data_dir("sf0.01"), folder / "landing"
+    lines = pq.read_table(f"{tables}/extract_lines.parquet").to_pandas().drop_duplicates()
+    files = list(lines[lines.file_name.str.startswith("transactions/")].groupby("file_name"))
+    job = transactions.FileIntake(folder / "job", RawData.from_tables(Inputs(spark, tables)))
+    for wave in (files[::2], files[1::2]):
+        for name, rows in wave:
+            texts = dict(zip(rows.line_no, rows.line_text))
+            content = "\n".join(texts.get(number + 1, "") for number in range(max(texts)))
+            (landing / name.removeprefix("transactions/")).write_text(content)
+        job.catch_up(landing.path)
+    assert_same_table(job.read(), run_sql(sql.statement("file_ledger"), tables))
+
+
 def test_each_path_counts_once_however_often_it_lands(odd_data, folder):
     job = transactions.FileIntake(folder / "job", odd_data)
 
