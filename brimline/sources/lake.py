@@ -42,7 +42,8 @@ SCORES = "output/scores"
 CONTRIBUTIONS = "output/contributions"
 GATE_REPORT = "output/gate_report"
 
-_CHANGES, _PUBLISHING, _FINISHED = "_changes", "_publishing", "_SUCCESS"
+_CHANGES, _PUBLISHING = "_changes", "_publishing"
+_RENAMES, _FINISHED = "renames.json", "_SUCCESS"
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _renaming = threading.Lock()
 
@@ -133,10 +134,9 @@ class Lake:
         """
         change = Change(self.spark, self.root)
         yield change
-        # The list appears under its final name only when it is complete.
-        draft = self.folder(f"{change.home}/draft")
-        draft.write_text(json.dumps(change.renames()))
-        draft.move_to(self.folder(_PUBLISHING) / change.name)
+        self.folder(f"{change.home}/{_RENAMES}").write_text(json.dumps(change.renames()))
+        # From the moment that this marker appears, the change counts as made.
+        (self.folder(_PUBLISHING) / change.name).write_text("")
         self._finish_publishing()
         for name in change.edits:
             self.on_written(name)
@@ -153,11 +153,19 @@ class Lake:
     def _finish_publishing(self) -> None:
         with _renaming:
             for name in self.folder(_PUBLISHING).children():
-                record = self.folder(_PUBLISHING) / name
-                for source, target in json.loads(record.read_text()):
-                    if not self.folder(target).exists():
-                        self.folder(source).move_to(self.folder(target))
-                record.move_to(self.folder(f"{_CHANGES}/{name}/renames.json"))
+                renames = json.loads(self.folder(f"{_CHANGES}/{name}/{_RENAMES}").read_text())
+                last = f"{_PUBLISHING}/{name}", f"{_CHANGES}/{name}/published"
+                for source, target in [*renames, last]:
+                    self._rename_once(self.folder(source), self.folder(target))
+
+    @staticmethod
+    def _rename_once(source: Folder, target: Folder) -> None:
+        """An earlier attempt, or another application that opened the lake, may have done it."""
+        try:
+            source.move_to(target)
+        except FileExistsError:
+            if not target.exists():
+                raise
 
 
 @dataclass

@@ -35,7 +35,9 @@ def stopping_at_rename(number):
         yield
 
 
-@pytest.mark.parametrize(("write", "read"), [(Lake.write, Lake.read), (Lake.write_csv, Lake.read_csv)])
+@pytest.mark.parametrize(
+    ("write", "read"), [(Lake.write, Lake.read), (Lake.write_csv, Lake.read_csv)]
+)
 def test_a_failed_rewrite_leaves_the_earlier_table(spark, lake, write, read):
     write(lake, "gold/table", spark.range(3).selectExpr("string(id)"))
     breaks = "if(id < 7, string(id), raise_error('disk full')) AS id"
@@ -61,16 +63,15 @@ def test_only_the_change_itself_sees_its_writes_until_it_ends(spark, lake):
     assert (ids(lake.read("old")), lake.has("new")) == ([0, 1], False)
 
 
-@pytest.mark.parametrize("rename", range(5))
-def test_a_stop_while_publishing_shows_all_of_a_change_or_nothing(spark, lake, rename):
+@pytest.mark.parametrize("rename", range(4))
+def test_the_next_reader_completes_a_stopped_publication(spark, lake, rename):
     before, after = (spark.range(n, n + 1, numPartitions=1) for n in (0, 1))
     for table in ("replaced", "extended"):
         lake.write(table, before)
     with stopping_at_rename(rename), lake.change() as change:
         change.write("replaced", after)
         change.append("extended", after)
-    found = ids(lake.read("extended")), ids(lake.read("replaced"))
-    assert found == (([0, 1], [1]) if rename else ([0], [0]))
+    assert (ids(lake.read("extended")), ids(lake.read("replaced"))) == ([0, 1], [1])
 
 
 def test_a_split_writes_every_table_and_refuses_to_lose_rows(spark, lake):
