@@ -94,8 +94,9 @@ def stage(spark: SparkSession, options: Namespace) -> None:
 
 
 def update(spark: SparkSession, options: Namespace) -> None:
-    """Carry a delivery through all layers of a finished run to new predictions, without training."""
-    enforce(merge_delivery(Inputs(spark, options.input), Lake(spark, options.lake)))
+    """Carry a delivery through a finished run's layers to new predictions, without training."""
+    new, lake = Inputs(spark, options.input, since=options.since), Lake(spark, options.lake)
+    enforce(merge_delivery(new, lake, must_pass_gate=options.must_pass_gate))
 
 
 def explain(spark: SparkSession, options: Namespace) -> None:
@@ -221,8 +222,10 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (whole, single, add(train, "lake", "model")):
         sub.add_argument("--trees", type=int, default=BoostingSettings.trees)
     add(score, "lake", "model")
-    add(update, "input", "lake")
     add(explain, "lake")
+    merge = add(update, "input", "lake")
+    merge.add_argument("--since", type=_instant, help="pass over rows received before this time")
+    merge.add_argument("--must-pass-gate", action="store_true", help="publish nothing otherwise")
 
     audit = add(audit_headers, "delivery")
     add(load_files, "delivery", "input", "store")

@@ -38,9 +38,9 @@ _PATHS_PER_STEP = 1 << 17
 def explain(model: CeilingModel, features: DataFrame, trained_on: Column) -> DataFrame:
     """One row per outlet and model input, with its value and its ``contribution`` in litres.
 
-    ``base_value`` is the mean prediction of the rows that meet ``trained_on``. One pass counts those
-    in each leaf, a second walks every outlet's paths, and nothing is shuffled. A model without
-    trees explains nothing and gives no rows.
+    ``base_value`` is the mean prediction of the rows that meet ``trained_on``. One pass counts
+    those in each leaf, a second walks every outlet's paths, and nothing is shuffled. A model
+    without trees explains nothing and gives no rows.
     """
     if not model.is_trained:
         return empty_frame(features.sparkSession, _SCHEMA)

@@ -151,7 +151,7 @@ def score_outlets(features: DataFrame, model_path: str, lake: Lake) -> DataFrame
 def explain_ceilings(lake: Lake) -> DataFrame:
     """Overwrite the table of what each input adds to each outlet's learned ceiling, and return it.
 
-    The stored model is explained against the outlets that the gold table now shows as unconstrained.
+    The stored model is explained against the outlets that are unconstrained in the gold table.
     """
     ensemble = load_ensemble(lake)
     if not isinstance(ensemble, Fitted):

@@ -23,6 +23,7 @@ from brimline.operators.lookup import Lookup
 from brimline.operators.quality import Checked
 from brimline.plans import bronze, external, gold, model, silver
 from brimline.plans.run import require_finished_run
+from brimline.reports.gate import enforce
 from brimline.session import concurrently
 from brimline.sources import lake as tables
 from brimline.sources.datasets import COORDINATES, OUTLETS, TRANSACTIONS, Dataset
@@ -35,7 +36,7 @@ DELIVERED = (OUTLETS, COORDINATES, TRANSACTIONS)
 _FUNNEL_COUNTS = ("rows_in", "rows_failed", "rows_passed")
 
 
-def merge_delivery(delivery: Inputs, lake: Lake) -> DataFrame:
+def merge_delivery(delivery: Inputs, lake: Lake, *, must_pass_gate: bool = False) -> DataFrame:
     """Bring all layers, the predictions and the gate report up to date, and return that report.
 
     ``delivery`` holds any of the roster, the coordinates and the transactions, in the form in which
@@ -44,7 +45,8 @@ def merge_delivery(delivery: Inputs, lake: Lake) -> DataFrame:
     that the first run stored.
 
     Rows that are in the lake already are passed over, so a delivery offered again changes nothing.
-    The update is published as a whole: if it fails, readers keep the earlier tables.
+    The update is published as a whole: if it fails, readers keep the earlier tables. With
+    ``must_pass_gate``, a failed check of the gate is such a failure, and raises ``GateFailure``.
     """
     require_finished_run(lake)
     new = {
@@ -69,7 +71,9 @@ def merge_delivery(delivery: Inputs, lake: Lake) -> DataFrame:
         )
         gold.build_gold(data.distributors, change, history)
         model.write_predictions(change, ensemble)
-        model.audit_export(change)
+        report = model.audit_export(change)
+        if must_pass_gate:
+            enforce(report)
     return lake.read(tables.GATE_REPORT)
 
 

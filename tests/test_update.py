@@ -19,13 +19,14 @@ from brimline.plans.bronze import read_bronze
 from brimline.plans.run import Run
 from brimline.plans.silver import funnel_report
 from brimline.queries import operations, sql
+from brimline.reports.gate import GateFailure
 from brimline.sources import lake as tables
 from brimline.sources.datasets import COORDINATES, OUTLETS, TRANSACTIONS
 from brimline.sources.inputs import Inputs
 from brimline.sources.lake import Lake
 from tests import odd_tables
 from tests.odd_tables import EARLY, LATE
-from tests.support import SMALL_MODEL, Stopped, assert_same_table, by_key, data_dir, run_sql
+from tests.support import SMALL_MODEL, assert_same_table, by_key, data_dir, run_sql
 
 CUTOFF = datetime(2025, 10, 1, tzinfo=UTC)
 CLEANED = {
@@ -65,8 +66,8 @@ def files(lake, table="[a-z]*"):
 
 def test_an_update_is_atomic_equals_a_full_run_and_is_applied_once(spark, network, lake):
     delivery, untouched = Inputs(spark, network, since=CUTOFF), files(lake)
-    with patch.object(model, "audit_export", side_effect=Stopped), pytest.raises(Stopped):
-        update.merge_delivery(delivery, lake)
+    with pytest.raises(GateFailure, match="id_format"):
+        update.merge_delivery(delivery, lake, must_pass_gate=True)
     assert files(lake) == untouched
     first_gold = by_key(lake.read(tables.MODEL_READY), "outlet_id")
     assert "OUT_00009" in first_gold and "OUT_00006" not in first_gold
@@ -131,23 +132,25 @@ def test_the_first_run_s_model_and_centres_score_the_updated_features(spark):
     with patch.object(operations, "merge_delivery", merge_without_training):
         rows = operations.incremental_release(spark, folder, ensemble=ensemble).toPandas()
     rows, lake = rows.set_index("outlet_id").sort_index(), stored["lake"]
-    assert_same_table(lake.read(tables.MODEL_READY), run_sql(sql.statement("feature_matrix"), folder))
+    updated = lake.read(tables.MODEL_READY)
+    assert_same_table(updated, run_sql(sql.statement("feature_matrix"), folder))
 
     fitted, first = model.load_ensemble(lake), stored["first_gold"]
     for column, gold in (
         (rows.previous_prediction[~rows.is_new], spark.createDataFrame(first)),
-        (rows.ml_prediction, lake.read(tables.MODEL_READY)),
+        (rows.ml_prediction, updated),
     ):
-        assert column.to_dict() == by_key(fitted.ceiling.predict(gold), "outlet_id", "ml_prediction")
+        assert dict(column) == by_key(fitted.ceiling.predict(gold), "outlet_id", "ml_prediction")
     assert rows.is_new.any() and rows.previous_prediction[rows.is_new].isna().all()
 
     sources = [scale.source for scale in fitted.peers.scales.values()]
     then = first[sources].astype(float)
-    now = lake.read(tables.MODEL_READY).orderBy("outlet_id").toPandas()[sources].astype(float)
+    now = updated.orderBy("outlet_id").toPandas()[sources].astype(float)
     points = ((now - then.mean()) / then.std(ddof=0)).to_numpy()
     distances = np.linalg.norm(points[:, None] - np.array(fitted.peers.centres), axis=2)
     assert rows.peer_cluster.tolist() == distances.argmin(axis=1).tolist()
-    assert (rows.m2_peer >= rows.groupby("peer_cluster").p95.transform("quantile", 0.75) - 1e-9).all()
+    quartiles = rows.groupby("peer_cluster").p95.transform("quantile", 0.75)
+    assert np.allclose(rows.m2_peer[rows.p95 < quartiles], quartiles[rows.p95 < quartiles])
     blend = sum(rows[m] * np.choose(rows.is_constrained, w) for m, w in METHOD_WEIGHTS.items())
     assert np.allclose(rows.raw_potential, blend)
     exported = by_key(lake.read_csv(tables.PREDICTIONS), "outlet_id", PREDICTION)
@@ -155,4 +158,5 @@ def test_the_first_run_s_model_and_centres_score_the_updated_features(spark):
 
     assert main(["explain", f"--lake={lake.root}"]) == 0
     explained = lake.read(tables.CONTRIBUTIONS).toPandas().groupby("outlet_id")
-    assert np.allclose(explained.base_value.first() + explained.contribution.sum(), rows.ml_prediction)
+    rebuilt = explained.base_value.first() + explained.contribution.sum()
+    assert np.allclose(rebuilt, rows.ml_prediction)
