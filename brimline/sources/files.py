@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -56,11 +58,18 @@ class Folder:
 
     def create_until_exit(self) -> None:
         """Make a new folder that is deleted when the application ends."""
-        system, path = self._resolve()
-        if system.exists(path) or not system.mkdirs(path):
-            raise FileExistsError(f"Could not make {self.path}")
+        system, path = self._created()
         system.deleteOnExit(path)
 
+    @contextmanager
+    def created_for_block(self) -> Iterator[Folder]:
+        """Make a new folder that is deleted when the block ends. An existing one is refused."""
+        system, path = self._created()
+        try:
+            yield self
+        finally:
+            system.delete(path, True)
+
     def move_to(self, target: Folder) -> None:
         """Rename this path. An existing target is an error and is left alone."""
         system, path = self._resolve()
@@ -89,6 +98,12 @@ class Folder:
         finally:
             stream.close()
 
+    def _created(self) -> tuple[Any, Any]:
+        system, path = self._resolve()
+        if system.exists(path) or not system.mkdirs(path):
+            raise FileExistsError(f"Could not make {self.path}")
+        return system, path
+
     def _resolve(self) -> tuple[Any, Any]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

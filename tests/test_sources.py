@@ -87,6 +87,15 @@ def test_inputs_that_may_be_absent(spark, folder, caplog):
     assert inputs.read_optional("poi_responses").count() == 0
 
 
+def test_only_a_folder_made_for_a_block_is_deleted_after_it(folder):
+    with (folder / "new").created_for_block() as new:
+        (new / "file").write_text("")
+    assert not new.exists()
+    with pytest.raises(FileExistsError), folder.created_for_block():
+        pass
+    assert folder.exists()
+
+
 def test_a_journal_refuses_a_change_to_an_outdated_state(folder):
     journal = Journal(folder)
     journal.record({"step": "first"})
