@@ -43,7 +43,7 @@ def with_group_totals(rows: DataFrame, keys: list[str], salt: str, **totals: Col
 
 
 def crowded_keys(rows: DataFrame, key: str, most_rows: int) -> Lookup | None:
-    """The keys that have more than ``most_rows`` rows, each with its ``count``, if there are any."""
+    """The keys with more than ``most_rows`` rows, each with its ``count``, if there are any."""
     counts = rows.groupBy(key).count().where(F.col("count") > most_rows)
     counts, seen = materialize_with(counts, size=total_bytes(counts))
     crowded = replace(Lookup.of_stored(counts, seen["size"], key), key_counts=counts)

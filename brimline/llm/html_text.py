@@ -135,7 +135,8 @@ class _Page:
                 keep = label is Label.GOOD
             elif block.is_heading:
                 leads_on = following is not None and labels[following] is Label.GOOD
-                keep = after or (leads_on and blocks[following].tag != "h1") or (before and not kept)
+                leads_on = leads_on and blocks[following].tag != "h1"
+                keep = after or leads_on or (before and not kept)
             else:
                 is_paragraph = _is_sentence(block) or block.tag in _PARAGRAPHS
                 keep = before and (after or _is_sentence(block))
@@ -204,12 +205,13 @@ class _Page:
         Even then, the story does not begin before its title.
         """
         good = [block for block, label in zip(blocks, labels) if label is Label.GOOD]
-        has_story = any(b.tag == "h1" if self._regions[b.number] else not b.is_heading for b in good)
+        regions = self._regions
+        has_story = any(b.tag == "h1" if regions[b.number] else not b.is_heading for b in good)
         title = next((block.number for block in good if block.tag == "h1"), 0)
         settled = list(labels)
         for at, (block, support) in enumerate(zip(blocks, self._support(blocks, labels))):
             if labels[at] is Label.NEARLY_GOOD:
-                is_story = self._regions[block.number] or (not has_story and block.number >= title)
+                is_story = regions[block.number] or (not has_story and block.number >= title)
                 settled[at] = Label.GOOD if is_story or any(support) else Label.BAD
         return settled
 

@@ -171,7 +171,7 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
 def _shared(entries: DataFrame, useful: Column) -> DataFrame:
     """The entries of each ``node`` that has several texts and for which ``useful`` holds.
 
-    They carry the node's number of texts ``n``, its ``lowest`` text and the ``slices`` that it fills.
+    They carry the node's number of texts ``n``, its ``lowest`` text and its filled ``slices``.
     """
     totals = {"n": F.count("*"), "lowest": F.min("text_no"), "useful": useful}
     nodes = group_totals(entries, ["node"], "text_no", **totals).where("n > 1 AND useful")

@@ -24,7 +24,7 @@ _CODE_POINT_BITS = 21
 
 @dataclass(frozen=True)
 class PartEnum:
-    """More ``parts`` give more signatures and fewer false candidates; ``partitions`` the reverse."""
+    """More ``parts`` or fewer ``partitions`` give more signatures and fewer false candidates."""
 
     partitions: int = 1
     parts: int = 4

@@ -19,18 +19,18 @@ from brimline.llm.grammar_runs import Runs, find_runs
 from brimline.llm.runtime import Columns, id_and_text, map_slices
 
 _RUN_FIELDS = ["start", "length", "period"]
-_SCHEMA = "doc_id long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
+_SCHEMA = "doc_id long, runs array<struct<start long, length long, period long>>, collapsed string"
 # An odd 64-bit multiplier, which makes the hash of some words depend on their order.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def periodic_runs(documents: DataFrame, min_words: int = 12) -> DataFrame:
-    """``doc_id``, the ``runs`` of each whole text, and the ``collapsed`` text without their repeats.
+    """``doc_id``, the ``runs`` of each whole text, and the ``collapsed`` text without repeats.
 
     Words lie between ASCII white space and are numbered from 0. A run is a stretch of at least
     ``min_words`` words and two periods that no neighbouring word extends. It has a ``start``, a
     ``length`` and its smallest ``period``. Runs may overlap, and are ordered by start and then by
-    period. ``collapsed`` joins by single spaces the words that lie in no run after its first period.
+    period. ``collapsed`` joins by spaces the words that lie in no run after its first period.
 
     A null or wordless text has no runs and collapses to an empty one. There is one row out for each
     row in, also for repeated rows and null ids. Other columns are ignored.

@@ -222,7 +222,7 @@ LABELERS = (
         "checksum_holds",
         1,
         # One digit string in ten passes by chance, so a loose one must also begin like a card.
-        lambda span: _checksum(span) & ((span["kind"] != "account") | span["value"].rlike("^3[47]")),
+        lambda s: _checksum(s) & ((s["kind"] != "account") | s["value"].rlike("^3[47]")),
     ),
     Labeler("checksum_fails", -1, lambda span: ~_checksum(span)),
     Labeler("repetitive", -1, lambda span: span["value"].rlike(r"^(\S+) \1\b|(.)\2{7}")),

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
+from contextvars import ContextVar
 from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
@@ -26,6 +29,8 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def id_and_text(documents: DataFrame) -> DataFrame:
     """The two columns that operators read, with a null text made empty."""
@@ -42,13 +47,36 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     Like a checkpoint this survives lost executors. It is also compressed, and later steps read
     only the columns that they need.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    spark, workspace = rows.sparkSession, _workspace.get()
+    path = f"{workspace}/{label}-{uuid.uuid4().hex}" if workspace else scratch_folder(spark, label)
     options = {"compression": "zstd", "parquet.block.size": str(16 * 1024 * 1024)}
     rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_in_turn(
+    rows: DataFrame, steps: Sequence[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Apply named steps one after the other, each to the ``stored`` result of the one before.
+
+    Whatever a step stored on its way is deleted when it ends, and its result when the next step
+    ends. So only the last result remains, and storage does not grow with the number of steps.
+    """
+
+    def new_folder(owner: ExitStack, label: str) -> str:
+        folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, label))
+        return owner.enter_context(folder.created_for_block()).path
+
+    with ExitStack() as results:
+        for number, (name, step) in enumerate(steps, start=1):
+            with results.pop_all() as finished:
+                finished.callback(_workspace.reset, _workspace.set(new_folder(finished, "work")))
+                rows = step(rows)
+                _workspace.set(new_folder(results, name) if number < len(steps) else None)
+                rows = stored(rows, name)
+    return rows
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -93,7 +121,7 @@ def whole_groups(slices: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tabl
     pending: list[pa.RecordBatch] = []
     for batch in slices:
         last_group = int(run_starts(batch[key].to_numpy())[-1])
-        if last_group:
+        if last_group or (pending and pending[0][key][0] != batch[key][0]):
             yield pa.Table.from_batches([*pending, batch[:last_group]])
             pending = []
         pending.append(batch[last_group:])

@@ -62,7 +62,7 @@ def top_k(
     its own id, and gets fewer rows if there are fewer candidates. Ties go to the smaller
     ``vec_id``. Shorter vectors are filled with zeros. Rows that share an id count as one, with
     their best score. If either table is empty, so is the result. Scores are exact for vectors of
-    any size. The search fails only if a score that it must return lies at or beyond a long's limits.
+    any size. The search fails only if a score that it must return reaches a long's limits.
 
     The centres, and each query's first k-th score, come from at most ``sample_rows`` rows of the
     data. Every row is indexed, and the sample affects only how much is pruned.

@@ -29,7 +29,9 @@ from brimline.operators.frames import as_rows, task_count, union_all
 LETTERS = r"A-Za-zÀ-ÿ"
 
 
-def word_occurrences(documents: DataFrame, min_length: int = 1, letters: str = LETTERS) -> DataFrame:
+def word_occurrences(
+    documents: DataFrame, min_length: int = 1, letters: str = LETTERS
+) -> DataFrame:
     """``doc_id`` and ``word`` for each maximal run of at least ``min_length`` ``letters``.
 
     Only A to Z are lower-cased. Texts of any length are read whole. A null or empty text and an
@@ -68,7 +70,7 @@ def group_variants(
     rows. ``part_enum`` and ``block_words`` affect only the cost.
     """
     if dominance <= 1:
-        raise ValueError("A form must be more frequent than its variants, or forms could be circular")
+        raise ValueError("A form must be more frequent than its variants, or there is no root")
     words = stored(words.select("word", "n"), "vocabulary")
     sides = as_rows(
         {"word": F.col(own), "near": F.expr(f"struct(-n_{other} AS rarity, {other} AS word)")}

@@ -15,8 +15,8 @@ Rows = list[tuple[int | None, str | None]]
 
 # Names that the operators use for columns of their own.
 CLASHING = """ids size score label features start length shard spans signatures text_hash class_id
-    document row_key kept position virtual_slot digest probability raw _slice block bucket count root
-    runs collapsed form head component_id""".split()
+    document row_key kept position virtual_slot digest probability raw _slice block bucket count
+    root runs collapsed form head component_id""".split()
 
 _SYLLABLES = "ka lo mi ne su ta ri ven dor pel ish um".split()
 _FUNCTION_WORDS = "the of and to a in is that".split()

@@ -93,7 +93,8 @@ PAGES = {
         ["Title", FIRST, SECOND],
     ),
     "a language without known stop words": (
-        f"{LINKS}<div>Вход</div>{LINKS}<div><h2>Глава</h2><p>{RUSSIAN}<p>Да<p>{RUSSIAN}</div>{LINKS}",
+        f"{LINKS}<div>Вход</div>{LINKS}"
+        f"<div><h2>Глава</h2><p>{RUSSIAN}<p>Да<p>{RUSSIAN}</div>{LINKS}",
         ["Глава", RUSSIAN, "Да", RUSSIAN],
     ),
     "a menu that is never closed": (f"<nav>{LINKS}<h1>Title</h1><p>{FIRST}", ["Title", FIRST]),

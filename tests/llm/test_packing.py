@@ -108,7 +108,8 @@ def test_order_and_scores_equal_those_of_a_plain_greedy_packer(spark, tokenizer,
     words = [w.removesuffix("</w>") for w in sorted(tokenizer.load().get_vocab())[20_000::40]]
     words = [word for word in words if word.isalpha() and len(closed_ids(word)) == 2][:300]
     often = [1 / (rank + 3) for rank in range(len(words))]
-    texts = [" ".join(random.Random(n).choices(words, often, k=20 + n * 7 % 150)) for n in range(90)]
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices(words, often, k=20 + n * 7 % 150)) for n in range(90)]
     ids = [closed_ids(text) for text in texts]
     expected = plain_packing(ids, list(map(len, ids)), 512)
 

@@ -41,7 +41,7 @@ def test_each_stage_takes_effect(spark, tmp_path, closed_ids, rows, survivors):
 )
 def test_a_stage_alone_keeps_odd_rows_and_exactly_their_columns(spark, tmp_path, stage, kept):
     pq.write_table(pa.table({"doc_id": [7, 8], "toxic": [0, None]}), tmp_path / "labels.parquet")
-    table = documents(spark, ODD_ROWS).withColumns({"a.b": F.lit(None).cast("int"), "row": F.lit(1)})
+    table = documents(spark, ODD_ROWS).selectExpr("*", "int(NULL) AS `a.b`", "1 AS row")
     result = dict(corpus_pipeline.STAGES)[stage](spark, table, str(tmp_path))
     assert result.dtypes == table.dtypes
     assert Counter(row[:2] for row in result.collect()) == Counter(kept)

@@ -98,8 +98,8 @@ def test_words_of_odd_rows(spark):
         (None, "école×"): 1,
         (9, "hello"): 4,
     }
-    occurrences = spark.createDataFrame([*found.elements(), *[(1, None)] * 3], "n long, word string")
-    assert vocabulary(occurrences).collect() == [("hello", 4)]
+    words = spark.createDataFrame([*found.elements(), *[(1, None)] * 3], "n long, word string")
+    assert vocabulary(words).collect() == [("hello", 4)]
 
 
 def test_empty_table(spark):
