@@ -7,6 +7,8 @@ texts of any length whole, and turns an empty table into an empty one.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from brimline.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from brimline.llm.packing import pack
 from brimline.llm.pii import redact
 from brimline.llm.queries import is_held_out, read_table, with_piece_checksum
-from brimline.llm.runtime import stored
+from brimline.llm.runtime import stored_in_turn
 from brimline.llm.tokens import TokenizerFile
 from brimline.llm.toxicity import ToxicityModel
 
@@ -72,7 +74,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return stored_in_turn(read_table(spark, sf_dir, "documents"), steps)
