@@ -38,6 +38,7 @@ _MARKUP = re.compile(
     | <[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.VERBOSE,
 )
+_DENSE_SCRIPTS = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW}
 
 
@@ -63,6 +64,12 @@ class Block:
     tag: str
     container: Element
 
+    @property
+    def length(self) -> int:
+        """The number of characters. One of Chinese or Japanese says about as much as three."""
+        dense = 0 if self.text.isascii() else len(_DENSE_SCRIPTS.findall(self.text))
+        return len(self.text) + 2 * dense
+
     @property
     def is_heading(self) -> bool:
         return self.tag in HEADINGS

@@ -18,15 +18,16 @@ _COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".s
 _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     """ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs consent
     cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related search share sharing sidebar signup social sponsor sponsored
-    subscribe teaser toolbar""".split()
+    pagination popup promo related search secondary share sharing sidebar signup social sponsor
+    sponsored subscribe teaser toolbar widgets""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _LAYOUT_WORDS = _CONTENT_WORDS | frozenset(
     """area articles bar block body bottom box buttons column container form inner item left links
-    list outer page panel posts primary reader right secondary section site slot text thread top
+    list outer page panel posts primary reader right section site slot text thread top
     unit user widget wrap wrapper""".split()
 )
+_STATES_AND_TOPICS = ("has-", "with-", "no-", "tag-", "category-")
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -68,7 +69,7 @@ def mark_of(tag: str, attributes: str) -> Mark | None:
         return Mark.COMMENTS
     is_content = any(name <= _CONTENT_WORDS for name in classes + ids)
     # The id of a section is as likely to be its topic.
-    roles = classes if tag == "section" else classes + ids
+    roles = classes if tag == "section" or {"section"} in classes else classes + ids
     if tag == "form" or (not is_content and any(_spells(n, _FURNITURE_WORDS) for n in roles)):
         return Mark.NAMED
     if tag == "article":
@@ -80,8 +81,9 @@ def mark_of(tag: str, attributes: str) -> Mark | None:
 
 
 def _names(listed: str) -> list[set[str]]:
-    """The words of each name."""
-    names = [{word.lower() for word in _NAME_PARTS.findall(name)} for name in listed.split()]
+    """The words of each name that is not a state or a topic, as ``has-sidebar`` is."""
+    own = [name for name in listed.split() if not name.startswith(_STATES_AND_TOPICS)]
+    names = [{word.lower() for word in _NAME_PARTS.findall(name)} for name in own]
     return [words for words in names if words]
 
 

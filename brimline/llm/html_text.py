@@ -1,33 +1,28 @@
 """The main text of web pages, by two passes of block rules (after Pomikálek, 2011).
 
 The first pass judges every block alone, by its length, stop-word density and link density. The
-second gives each ambiguous block a label from its nearest decided neighbours.
-
-Markup has the last word only where it is unmistakable: on frame elements such as ``nav`` and on
-readers' comments. Elements that are named as furniture, and what lies outside ``main``, are left
-out if the article is found elsewhere. Any other class word, and ``article`` itself, only settles
-blocks that their own text leaves ambiguous.
+second gives each ambiguous block a label from its nearest decided neighbours, among which the
+page's furniture counts as bad and the edge of an article as good.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, IntEnum, auto
 from functools import partial
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimline.llm.html_blocks import Block, Element, read_page
-from brimline.llm.html_marks import Mark
+from brimline.llm.html_layout import Layout
 from brimline.llm.runtime import Columns, map_slices, text_or_empty
 from brimline.llm.stop_words import STOP_WORDS
 
-_PARAGRAPHS = frozenset("blockquote dd dt li p pre td th".split())
+_PARAGRAPHS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _SENTENCE_END = re.compile(r"""[.!?…。！？؟।]["'”’»)]*$""")
 
 
@@ -65,10 +60,13 @@ class BlockRules:
     def main_text(self, html: str) -> str:
         """The good blocks of one page in their order, with an empty line between them."""
         blocks, elements = read_page(html)
-        page = _Page(blocks, self.first_pass(blocks), elements)
-        kept = page.second_pass(trust_names=True)
-        if all(block.is_heading for block in kept):
-            kept = page.second_pass(trust_names=False)
+        labels = self.first_pass(blocks)
+        reads = [label in _PROSE or _is_sentence(block) for block, label in zip(blocks, labels)]
+        layout = Layout(blocks, elements, reads, [label is Label.GOOD for label in labels])
+        page = _Page(blocks, labels, layout.regions)
+        kept = page.second_pass(layout.furniture(spare_anchor=False))
+        if not page.is_story(kept) and layout.anchor_length >= self.long_length:
+            kept = page.second_pass(layout.furniture(spare_anchor=True))
         return "\n\n".join(block.text for block in kept)
 
     def first_pass(self, blocks: Sequence[Block]) -> list[Label]:
@@ -86,11 +84,11 @@ class BlockRules:
         """Few stop words and few links leave a block as open as a short one: it may be a table."""
         if block.link_density > self.max_link_density:
             return Label.BAD
-        if len(block.text) < self.short_length:
+        if block.length < self.short_length:
             return Label.SHORT
         if stop_density < self.low_stop_density:
             return Label.BAD if block.link_density > self.low_link_density else Label.SHORT
-        if stop_density >= self.high_stop_density and len(block.text) >= self.long_length:
+        if stop_density >= self.high_stop_density and block.length >= self.long_length:
             return Label.GOOD
         return Label.NEARLY_GOOD
 
@@ -112,18 +110,24 @@ def _extract(batch: pa.RecordBatch, rules: BlockRules) -> Columns:
 
 
 class _Page:
-    """A page after the first pass. A block's *region* is the article or content that holds it."""
-
-    def __init__(self, blocks: list[Block], labels: list[Label], elements: list[Element]) -> None:
-        self._blocks, self._labels, self._elements = blocks, labels, elements
-        articles = self._outermost(self._marked(Mark.ARTICLE))
-        holds_article = self._holding(articles)
-        others = [e for e in self._marked(Mark.MAIN, Mark.CONTENT) if not holds_article(e)]
-        self._regions = [own or other for own, other in zip(articles, self._outermost(others))]
-
-    def second_pass(self, trust_names: bool) -> list[Block]:
+    """The blocks of a page, with their labels from the first pass and their regions."""
+
+    def __init__(
+        self, blocks: list[Block], labels: list[Label], regions: list[Element | None]
+    ) -> None:
+        self._blocks, self._labels, self._regions = blocks, labels, regions
+
+    def is_story(self, kept: list[Block]) -> bool:
+        """Whether there is more than headings, and it is good, in a region or under a title."""
+        has_title = any(block.tag == "h1" for block in kept)
+        return any(
+            has_title or self._regions[block.number] or self._labels[block.number] is Label.GOOD
+            for block in kept
+            if not block.is_heading
+        )
+
+    def second_pass(self, furniture: list[bool]) -> list[Block]:
         """The blocks to keep. Furniture within a region does not part the blocks around it."""
-        furniture = self._furniture(trust_names)
         blocks = [b for b in self._blocks if not (furniture[b.number] and self._regions[b.number])]
         labels = [Label.BAD if furniture[b.number] else self._label_in_place(b) for b in blocks]
         labels = self._settle_nearly_good(blocks, self._settle_titles(blocks, labels))
@@ -182,10 +186,12 @@ class _Page:
         ]
 
     def _label_in_place(self, block: Block) -> Label:
-        """An article's heading may be a link, and a brief copyright line outside one is bad."""
+        """An article's headings and sentences may be links. A copyright line outside is bad."""
         label = self._labels[block.number]
         if self._regions[block.number]:
-            return Label.SHORT if block.is_heading and label is Label.BAD else label
+            is_sentence = block.tag == "p" and block.link_density < 1 and _ends_sentence(block)
+            may_link = block.is_heading or is_sentence
+            return Label.SHORT if may_link and label is Label.BAD else label
         return Label.BAD if label is not Label.GOOD and "©" in block.text else label
 
     def _settle_titles(self, blocks: list[Block], labels: list[Label]) -> list[Label]:
@@ -193,7 +199,8 @@ class _Page:
         last_prose = max((at for at, label in enumerate(labels) if label in _PROSE), default=-1)
         settled = list(labels)
         for at, (_, following) in enumerate(_nearest(labels, (*_PROSE, Label.BAD))):
-            if blocks[at].tag == "h1" and labels[at] is not Label.BAD:
+            is_title = blocks[at].tag == "h1" or (last_prose < 0 and blocks[at].is_heading)
+            if is_title and labels[at] is not Label.BAD:
                 leads_on = at >= last_prose or labels[following] in _PROSE
                 if leads_on or self._regions[blocks[at].number]:
                     settled[at] = Label.GOOD
@@ -232,25 +239,13 @@ class _Page:
         neighbours = zip(blocks, _nearest(labels, _DECIDED))
         return [(support(b, before), support(b, after)) for b, (before, after) in neighbours]
 
-    def _marked(self, *marks: Mark) -> list[Element]:
-        return [element for element in self._elements if element.mark in marks]
 
-    def _outermost(self, elements: Iterable[Element]) -> list[Element | None]:
-        """For each block, the first of some elements in page order that holds it."""
-        holders: list[Element | None] = [None] * len(self._blocks)
-        for element in elements:
-            if holders[element.first] is None:
-                holders[element.first : element.end] = [element] * (element.end - element.first)
-        return holders
-
-    def _holding(self, flags: Iterable[object]) -> Callable[[Element], bool]:
-        """A test for whether an element holds any of the flagged blocks."""
-        before = [0, *accumulate(map(bool, flags))]
-        return lambda element: before[element.end] > before[element.first]
+def _is_sentence(block: Block) -> bool:
+    return block.link_density == 0 and _ends_sentence(block)
 
 
-def _is_sentence(block: Block) -> bool:
-    return block.link_density == 0 and bool(_SENTENCE_END.search(block.text[-4:]))
+def _ends_sentence(block: Block) -> bool:
+    return bool(_SENTENCE_END.search(block.text[-4:]))
 
 
 def _nearest(labels: list[Label], wanted: Sequence[Label]) -> list[tuple[int | None, int | None]]:

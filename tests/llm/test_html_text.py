@@ -19,6 +19,7 @@ FIRST, SECOND, OTHER = (prose(seed, 60) for seed in range(3))
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>World news</a></ul>"
 KEYWORDS = " | ".join(["kalomi"] * 30)
 RUSSIAN = " ".join(["Утром шёл дождь, и река поднялась."] * 8)
+CHINESE = "今天早上下了很大的雨，河水上涨了很多。" * 2
 
 PAGES = {
     "bare page: short blocks inherit from their neighbours": (
@@ -97,6 +98,36 @@ PAGES = {
         f"<div><h2>Глава</h2><p>{RUSSIAN}<p>Да<p>{RUSSIAN}</div>{LINKS}",
         ["Глава", RUSSIAN, "Да", RUSSIAN],
     ),
+    "a wrapper named after the sidebar that it also holds": (
+        f"<div class=content-sidebar-wrap><div><h2>Title</h2><p>{FIRST}<p>{SECOND}</div>"
+        f"<div class=sidebar><p>{OTHER}</div></div>{LINKS}<div>{OTHER[:100]}</div>",
+        ["Title", FIRST, SECOND],
+    ),
+    "class words settle ambiguous blocks": (
+        f"<div id=cookie-law-info>{OTHER}</div><article><h1>Title</h1><p>{FIRST}"
+        f"<div class=ad-inline-300>{OTHER[:100]}</div><p>{SECOND}</article>",
+        ["Title", FIRST, SECOND],
+    ),
+    "comments that only their heading marks": (
+        f"<div><h1>Title</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}</div>"
+        f"<div><h3>3 Comments</h3><div><p>{OTHER}</div></div>",
+        ["Title", FIRST, "Comments", SECOND],
+    ),
+    "a title outside main": (f"<h1>Title</h1><main><p>{FIRST}</main>", ["Title", FIRST]),
+    "a story outside main": (
+        f"<main>{LINKS}</main><div><h1>Title</h1><p>{FIRST}</div>",
+        ["Title", FIRST],
+    ),
+    "a title and a lead in the page's header": (
+        f"<header><h1>Title</h1><p>{FIRST}</header><div><p>{SECOND}</div>",
+        ["Title", FIRST, SECOND],
+    ),
+    "a sentence that is mostly a link": (
+        f"<article><p>{FIRST}<p>See <a href=/a>the earlier report</a>.<p>{SECOND}</article>",
+        [FIRST, "See the earlier report.", SECOND],
+    ),
+    "a dense script": (f"{LINKS}<p>{CHINESE}<p>{CHINESE}{LINKS}", [CHINESE, CHINESE]),
+    "only short lines": (f"{LINKS}<h2>Poem</h2><p>Red<p>Blue{LINKS}", ["Poem", "Red", "Blue"]),
     "a menu that is never closed": (f"<nav>{LINKS}<h1>Title</h1><p>{FIRST}", ["Title", FIRST]),
     "nothing but a notice": (f"{LINKS}<div class=cookie-notice>{OTHER[:150]}</div>", []),
     "no markup at all": (FIRST, [FIRST]),
