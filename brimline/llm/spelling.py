@@ -66,12 +66,14 @@ def group_variants(
     frequent as the word, and else null. Ties go to the smallest in code-point order. Following the
     forms leads to the ``root``, which is the word itself if it has no form.
 
-    Words of any length are compared whole. Other columns are ignored, and an empty table gives no
-    rows. ``part_enum`` and ``block_words`` affect only the cost.
+    Words of any length are compared whole. The counts of a repeated word add up, and a row without
+    a word or a positive count is passed over. Other columns are ignored, and an empty table gives
+    no rows. ``part_enum`` and ``block_words`` affect only the cost.
     """
     if dominance <= 1:
         raise ValueError("A form must be more frequent than its variants, or there is no root")
-    words = stored(words.select("word", "n"), "vocabulary")
+    counted = words.where("word != '' AND n > 0").groupBy("word").agg(F.sum("n").alias("n"))
+    words = stored(counted, "vocabulary")
     sides = as_rows(
         {"word": F.col(own), "near": F.expr(f"struct(-n_{other} AS rarity, {other} AS word)")}
         for own, other in (("a", "b"), ("b", "a"))

@@ -3,7 +3,8 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 
-from brimline.llm.runtime import stored, stored_in_turn, whole_groups
+from brimline.llm.runtime import prepare_workers, stored, stored_in_turn, whole_groups
+from tests.support import settings
 
 
 def is_stored(rows):
@@ -30,3 +31,12 @@ def test_no_group_is_cut_between_slices():
     slices = [pa.record_batch({"key": keys}) for keys in ([1, 1, 2], [2], [2, 3, 4], [5], [6, 6])]
     found = [table["key"].to_pylist() for table in whole_groups(slices, "key")]
     assert found == [[1, 1], [2, 2, 2, 3], [4], [5], [6, 6]]
+
+
+def test_the_caller_s_own_batch_size_is_respected(spark):
+    setting, fresh = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    prepare_workers(fresh)
+    assert fresh.conf.get(setting) == str(2 * 1024 * 1024)
+    with settings(own := spark.newSession(), {setting: 12345}):
+        prepare_workers(own)
+        assert own.conf.get(setting) == "12345"

@@ -102,5 +102,10 @@ def test_words_of_odd_rows(spark):
     assert vocabulary(words).collect() == [("hello", 4)]
 
 
+def test_repeated_words_add_up_and_rows_without_a_word_or_a_count_are_passed_over(spark):
+    rows = [("ab", 1), ("ab", 1), ("b", 1), ("", 9), (None, 9), ("a", None), ("bb", 0)]
+    assert grouped(spark.createDataFrame(rows, WORDS)) == brute_force({"ab": 2, "b": 1})
+
+
 def test_empty_table(spark):
     assert grouped(vocabulary(word_occurrences(documents(spark, [])))) == {}
