@@ -92,6 +92,14 @@ def test_a_run_from_csv_files_alone_passes_the_gate(tmp_path, lake):
     failures = lake.read_report("failures_per_check/transactions")
     assert by_key(failures, "check_no", "rows_failed") == {1: 1} | dict.fromkeys(range(2, 10), 0)
 
+    # A later file is merged in, and those beside it that were landed before are passed over.
+    with Path(tmp_path, "input", "transactions_late.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([[field.header for field in TRANSACTIONS.fields], sales[0]])
+    assert command("--quiet", "update", input=tmp_path / "input", lake=lake.root) == 0
+    totals = by_key(lake.read(MODEL_READY), "outlet_id", "txn_total_volume_all")
+    assert totals == {"OUT_00001": 180, "OUT_00002": 450}
+    assert read_quarantine(lake).count() == 3
+
     # A rerun on a folder without inputs is refused before it touches anything.
     before = sorted(Path(lake.root).rglob("*"))
     (tmp_path / "nothing").mkdir()
