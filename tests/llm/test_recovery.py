@@ -27,7 +27,8 @@ def losing_shuffle_output(spark):
         while not done.wait(0.002):
             for shuffle in shuffles() - earlier - lost.keys():
                 status = tracker.shuffleStatuses().get(shuffle)
-                if status.isDefined() and status.get().findMissingPartitions().isEmpty():
+                has_output = status.isDefined() and status.get().numAvailableMapOutputs() > 0
+                if has_output and status.get().findMissingPartitions().isEmpty():
                     output = status.get().mapStatuses()[0]
                     status.get().removeMapOutput(0, output.location())
                     tracker.incrementEpoch()
