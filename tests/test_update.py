@@ -66,7 +66,7 @@ def files(lake, table="[a-z]*"):
 
 def test_an_update_is_atomic_equals_a_full_run_and_is_applied_once(spark, network, lake):
     delivery, untouched = Inputs(spark, network, since=CUTOFF), files(lake)
-    with pytest.raises(GateFailure, match="id_format"):
+    with pytest.raises(GateFailure, match="min_positive"):
         update.merge_delivery(delivery, lake, must_pass_gate=True)
     assert files(lake) == untouched
     first_gold = by_key(lake.read(tables.MODEL_READY), "outlet_id")
