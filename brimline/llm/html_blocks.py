@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -19,7 +19,7 @@ _BLOCKS = HEADINGS | frozenset(
     td th tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW = frozenset("iframe noscript script style textarea title".split())
+_RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
 # Elements whose end tag may be left out before a sibling of these kinds.
 _ENDED_BY = {
     "a": {"a"},
@@ -34,13 +34,19 @@ _ENDED_BY = {
 _MARKUP = re.compile(
     r"""<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
         (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)
-    | <!--.*?(?:-->|\Z)
+    | <!--(?:-?>|.*?(?:--!?>|\Z))
+    | <!\[CDATA\[[^<]*?\]\]>
     | <[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.VERBOSE,
 )
+# Eight digits already lie beyond Unicode, and Python refuses to parse thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _DENSE_SCRIPTS = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW}
 
+# The text before a tag, the tag's name, and its attributes, or none for an end tag.
+_Token = tuple[str, str, str | None]
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -78,26 +84,48 @@ class Block:
 def read_page(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks that have any text, and the marked elements that hold any, both in page order.
 
-    Broken markup is read as far as it goes. Of an inline element's marks only ``UNREAD`` counts, so
-    a class name never cuts words out of a sentence.
+    Broken markup is read as far as it goes. Of an inline element's marks only ``UNREAD`` and
+    ``LINK`` count, so a class name never cuts words out of a sentence. Where its end tag is missing
+    they last until the next block, so one slip in a menu does not take the article with it.
     """
     reader = _Reader(html)
     return reader.blocks, [element for element in reader.marked if element.end > element.first]
 
 
-def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
-    """The text before each tag, with the tag's name and its attributes, or none for an end tag."""
+def _tokens(html: str) -> Iterator[_Token]:
     at = 0
     while found := _MARKUP.search(html, at):
         tag = (found["tag"] or "").lower()
         opens = bool(tag) and not found["end"]
         yield html[at : found.start()], tag, found["attributes"] if opens else None
         at = found.end()
-        if opens and tag in _RAW and not found["attributes"].endswith("/"):
+        if opens and tag in _RAW and not _closes_itself(found["attributes"]):
             at = _RAW_ENDS[tag].search(html, at).start()
     yield html[at:], "body", None
 
 
+def _closes_itself(attributes: str) -> bool:
+    """A slash that ends an unquoted value, as in ``src=/js/``, is part of that value."""
+    return attributes == "/" or attributes.endswith(('"/', "'/", " /"))
+
+
+def _never_closed(tokens: list[_Token]) -> set[int]:
+    """The places of the inline start tags that no end tag answers."""
+    waiting: dict[str, list[int]] = defaultdict(list)
+    for at, (_, tag, attributes) in enumerate(tokens):
+        if tag in _BLOCKS:
+            continue
+        if attributes is not None:
+            waiting[tag].append(at)
+        elif waiting[tag]:
+            waiting[tag].pop()
+    return {at for places in waiting.values() for at in places}
+
+
+def _decoded(raw: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
 class _Reader:
     def __init__(self, html: str) -> None:
         self.blocks: list[Block] = []
@@ -106,32 +134,39 @@ class _Reader:
         self._stack, self._block_level = [page], [page, page]
         self._open: Counter[str] = Counter()
         self._parts: list[tuple[str, bool]] = []
-        self._unread, self._after_break = 0, False
-        for text, tag, attributes in _tokens(html):
+        self._unread: set[Element] = set()
+        self._links: set[Element] = set()
+        self._until_next_block: list[Element] = []
+        self._after_break = False
+        tokens = list(_tokens(html))
+        never_closed = _never_closed(tokens)
+        for at, (text, tag, attributes) in enumerate(tokens):
             self.add_text(text)
             if attributes is None:
                 self.close(tag)
             else:
-                self.open(tag, attributes)
+                self.open(tag, attributes, at in never_closed)
         for element in self._stack:
             element.end = len(self.blocks)
 
     def add_text(self, raw: str) -> None:
         if raw and not self._unread:
-            self._parts.append((unescape(raw), self._open["a"] > 0))
+            self._parts.append((_decoded(raw), bool(self._links)))
             self._after_break &= raw.isspace()
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, never_closed: bool) -> None:
         if tag in _BLOCKS or (tag == "br" and self._after_break):
             self._finish_block()
         if tag in _BLOCKS:
             self.close("p")
+            while self._until_next_block:
+                self._end_effect(self._until_next_block.pop())
         elif tag == "br":
             self.add_text(" ")
             self._after_break = True
         while tag in _ENDED_BY.get(self._stack[-1].tag, ()):
             self.close(self._stack[-1].tag)
-        if tag in _VOID or tag in _RAW or attributes.endswith(('"/', "'/", " /")):
+        if tag in _VOID or tag in _RAW or _closes_itself(attributes):
             return
         element = Element(tag, mark_of(tag, attributes), len(self.blocks))
         if element.mark is Mark.MAIN:
@@ -139,7 +174,12 @@ class _Reader:
                 outer.holds_main = True
         self._stack.append(element)
         self._open[tag] += 1
-        self._unread += element.mark is Mark.UNREAD
+        if element.mark is Mark.UNREAD:
+            self._unread.add(element)
+        elif element.mark is Mark.LINK:
+            self._links.add(element)
+        if never_closed:
+            self._until_next_block.append(element)
         if tag in _BLOCKS:
             self._block_level.append(element)
             if element.mark and tag not in HEADINGS:
@@ -155,9 +195,13 @@ class _Reader:
                 self._finish_block()
                 self._block_level.pop()
             self._open[element.tag] -= 1
-            self._unread -= element.mark is Mark.UNREAD
+            self._end_effect(element)
             element.end, element.has_end_tag = len(self.blocks), element.tag == tag
 
+    def _end_effect(self, element: Element) -> None:
+        self._unread.discard(element)
+        self._links.discard(element)
+
     def _finish_block(self) -> None:
         parts, self._parts = self._parts, []
         text = " ".join("".join(text for text, _ in parts).split())

@@ -6,12 +6,14 @@ import re
 from enum import Enum, auto
 from functools import lru_cache
 
-# Elements and ARIA roles that frame a page, and controls whose text is no prose.
+# Elements and ARIA roles that frame a page, and controls and players whose text is no prose.
 _FRAME_TAGS = frozenset("aside dialog footer menu nav".split())
 _FRAME_ROLES = frozenset(
     "alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
-_CONTROLS = frozenset("button label object select svg template".split())
+_CONTROLS = frozenset("audio button canvas datalist label object select svg template video".split())
+# While a dialog is open, a page hides these from screen readers, with all that they hold.
+_WRAPPERS = frozenset("article div main section".split())
 # Words of a class or an id: for readers' comments, for other furniture, for the content, and for
 # mere position or shape.
 _COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
@@ -45,18 +47,21 @@ class Mark(Enum):
     MAIN = auto()
     ARTICLE = auto()
     CONTENT = auto()
+    LINK = auto()
 
 
 @lru_cache(maxsize=1024)
 def mark_of(tag: str, attributes: str) -> Mark | None:
     """A name such as ``sidebar-left`` *names* furniture; ``binary-search`` only *hints* at it."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    style, role = values.get("style", "").replace(" ", "").lower(), values.get("role")
+    role, is_muted = values.get("role"), values.get("aria-hidden") == "true"
     if tag in ("html", "body"):
         return None
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
-    if hidden or tag in _CONTROLS:
+    if _is_hidden(values) or tag in _CONTROLS or (is_muted and tag not in _WRAPPERS):
         return Mark.UNREAD
+    if tag == "a":
+        is_target = "href" not in values and ("name" in values or "id" in values)
+        return None if is_target else Mark.LINK
     if "main" in (tag, role):
         return Mark.MAIN
     if tag in _FRAME_TAGS or role in _FRAME_ROLES:
@@ -70,7 +75,8 @@ def mark_of(tag: str, attributes: str) -> Mark | None:
     is_content = any(name <= _CONTENT_WORDS for name in classes + ids)
     # The id of a section is as likely to be its topic.
     roles = classes if tag == "section" or {"section"} in classes else classes + ids
-    if tag == "form" or (not is_content and any(_spells(n, _FURNITURE_WORDS) for n in roles)):
+    is_named = not is_content and any(_spells(name, _FURNITURE_WORDS) for name in roles)
+    if is_named or tag in ("form", "fieldset") or is_muted:
         return Mark.NAMED
     if tag == "article":
         return Mark.ARTICLE
@@ -80,6 +86,14 @@ def mark_of(tag: str, attributes: str) -> Mark | None:
     return Mark.CONTENT if words & _CONTENT_WORDS else None
 
 
+def _is_hidden(values: dict[str, str]) -> bool:
+    """What is hidden ``until-found`` is a folded part of the text, which a search opens."""
+    style = values.get("style", "").replace(" ", "").lower()
+    rules = {rule.strip().removesuffix("!important") for rule in style.split(";")}
+    is_styled_away = not rules.isdisjoint(("display:none", "visibility:hidden"))
+    return is_styled_away or values.get("hidden", "until-found").lower() != "until-found"
+
+
 def _names(listed: str) -> list[set[str]]:
     """The words of each name that is not a state or a topic, as ``has-sidebar`` is."""
     own = [name for name in listed.split() if not name.startswith(_STATES_AND_TOPICS)]

@@ -149,42 +149,6 @@ class _Page:
                 kept.append(block)
         return kept
 
-    def _furniture(self, trust_names: bool) -> list[bool]:
-        """Which blocks the markup rules out. Of an article's header, that is only the byline."""
-        blocks, labels = self._blocks, self._labels
-        reads = [label in _PROSE or _is_sentence(block) for block, label in zip(blocks, labels)]
-        holds_prose = self._holding(reads)
-        holds_good = self._holding(label is Label.GOOD for label in labels)
-        holds_title = self._holding(block.tag == "h1" for block in blocks)
-        mains = self._marked(Mark.MAIN)
-        in_main = self._outermost(mains)
-
-        def rules_out(element: Element) -> bool:
-            if element.holds_main:
-                return False
-            is_wrapper = holds_title(element) and holds_prose(element)
-            match element.mark:
-                case Mark.HEADER if self._regions[element.first] or in_main[element.first]:
-                    return False
-                case Mark.FRAME | Mark.HEADER:
-                    return element.has_end_tag or not is_wrapper
-                case Mark.COMMENTS:
-                    return not is_wrapper
-                case Mark.NAMED:
-                    return not is_wrapper and (trust_names or not holds_good(element))
-            return element.mark is Mark.HINTED and not holds_prose(element)
-
-        ruled_out = self._outermost(filter(rules_out, self._elements))
-        in_header = self._outermost(self._marked(Mark.HEADER))
-        return [
-            bool(
-                ruled_out[at]
-                or (trust_names and mains and not in_main[at])
-                or (in_header[at] and not reads[at] and not block.is_heading)
-            )
-            for at, block in enumerate(blocks)
-        ]
-
     def _label_in_place(self, block: Block) -> Label:
         """An article's headings and sentences may be links. A copyright line outside is bad."""
         label = self._labels[block.number]

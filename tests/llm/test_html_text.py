@@ -130,6 +130,29 @@ PAGES = {
     "only short lines": (f"{LINKS}<h2>Poem</h2><p>Red<p>Blue{LINKS}", ["Poem", "Red", "Blue"]),
     "a menu that is never closed": (f"<nav>{LINKS}<h1>Title</h1><p>{FIRST}", ["Title", FIRST]),
     "nothing but a notice": (f"{LINKS}<div class=cookie-notice>{OTHER[:150]}</div>", []),
+    "the target of a link is no link": (
+        f"<a name=top><h1>Title</h1><p>{FIRST}</a><p><a id=second>{SECOND}</a>",
+        ["Title", FIRST, SECOND],
+    ),
+    "a page behind an open dialog": (
+        f"<div aria-hidden=true><h1>Title<i aria-hidden=true>icon</i></h1><p>{FIRST}"
+        f"<div aria-hidden=true>{OTHER}</div></div><div role=dialog>{OTHER}</div>",
+        ["Title", FIRST],
+    ),
+    "folded text stays and invisible text goes": (
+        f"<article style='backface-visibility: hidden'><p>{FIRST}<p hidden=until-found>{SECOND}"
+        f"<p style='top: 0; visibility: hidden'>{OTHER}<p style='display:none !important'>{OTHER}",
+        [FIRST, SECOND],
+    ),
+    "players and polls": (
+        f"<article><p>{FIRST}</p><video><source src=v>Your browser cannot play this.</video>"
+        f"<fieldset><legend>Poll</legend><datalist><option>Yes</datalist></fieldset><p>{SECOND}",
+        [FIRST, SECOND],
+    ),
+    "references with thousands of digits": (
+        f"<article><p>a&#{'9' * 5000};b&#{'0' * 5000}65;c&#{'0' * 5000};",
+        ["a\ufffdbAc\ufffd"],
+    ),
     "no markup at all": (FIRST, [FIRST]),
     "nothing but a frame": (f"<nav>{LINKS}</nav></div></p><a", []),
 }
@@ -141,6 +164,33 @@ def test_block_rules(case):
     assert BlockRules().main_text(page) == "\n\n".join(blocks)
 
 
+SLIPS = [
+    "<svg/>",
+    "<label>Search",
+    "<button>Menu",
+    "<span hidden>Skip",
+    "<a href=/>Home",
+    "<!-->",
+    "<!--->",
+    "<!-- note --!>",
+    "<![CDATA[ a > b ]]>",
+    "<![CDATA[ never closed >",
+    f"<script src=/js/>show('<p>{OTHER}')</script>",
+]
+
+
+@pytest.mark.parametrize("slip", SLIPS, ids=lambda slip: slip[:20])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_odd_markup_before_the_story_changes_nothing(tag, slip):
+    page = f"{slip}{LINKS}<{tag}><h1>Title</h1><p>{FIRST}<p>{SECOND}</{tag}>"
+    assert BlockRules().main_text(page) == f"Title\n\n{FIRST}\n\n{SECOND}"
+
+
+def test_a_link_or_control_with_an_end_tag_still_spans_its_blocks():
+    for start, end in [("<a href=/next>", "</a>"), ("<button>", "</button>")]:
+        assert BlockRules().main_text(f"<p>{FIRST}</p>{start}<div>{OTHER}</div>{end}") == FIRST
+
+
 @pytest.mark.parametrize("paragraph", [FIRST, f"{FIRST[:120]}x"], ids=["long", "middling"])
 @pytest.mark.parametrize("title", ["", "<h1>Title</h1>"])
 def test_a_teaser_never_displaces_the_story(title, paragraph):
