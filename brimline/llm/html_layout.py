@@ -1,8 +1,8 @@
 """Weighs a page's markup against the evidence of its blocks, to tell the story from the furniture.
 
 Markup has the last word only where it is unmistakable: on frame elements such as ``nav`` and on
-readers' comments. Elements that are named as furniture, and what lies outside ``main``, are left
-out if the story is found elsewhere. Any other class word counts only against ambiguous blocks.
+readers' comments. Teasers, elements that are named as furniture, and what lies outside ``main`` are
+left out if the story is found elsewhere. Any other class word counts only against ambiguous blocks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,12 @@ _COMMENTS_HEADING = re.compile(
     r"|kommentare|commentaires|comentarios)[\W\d]*",
     re.IGNORECASE,
 )
+# Those that no author would put over a section of the article itself.
+_PLAIN_COMMENTS_HEADING = re.compile(
+    r"readers?'? comments|leave a (?:comment|reply)|comments \(\d+\)"
+    r"""|(?:\d+|one) (?:comments?|repl(?:y|ies)|responses?|thoughts?) (?:on|to) ["“].*["”]""",
+    re.IGNORECASE,
+)
 
 
 class Layout:
@@ -46,8 +52,7 @@ class Layout:
         comments = [
             Element(block.tag, Mark.COMMENTS, block.number, block.container.end)
             for block, article in zip(blocks, articles)
-            if block.is_heading and not article and _COMMENTS_HEADING.fullmatch(block.text)
-            if block.container.first == block.number
+            if block.container.first == block.number and _opens_comments(block, article)
         ]
         frames = filter(self._is_frame, sorted([*elements, *comments], key=lambda e: e.first))
         self._in_frame = self._outermost(frames)
@@ -63,6 +68,7 @@ class Layout:
         """Which blocks are no part of the story. Of an article's header, only the byline is."""
         named = self._outermost(e for e in self._elements if self._is_named(e, spare_anchor))
         in_header = self._outermost(self._marked(Mark.HEADER))
+        in_teaser = self._outermost(filter(self._is_teaser, self._marked(Mark.ARTICLE)))
         anchor, mains = self._anchor, self._marked(Mark.MAIN)
         lacks_title = not any(map(self._holds_title, mains))
         if anchor and not self._in_main[anchor.number]:
@@ -72,6 +78,7 @@ class Layout:
             bool(
                 self._in_frame[at]
                 or named[at]
+                or in_teaser[at]
                 or (mains and not self._in_main[at] and not (lacks_title and block.tag == "h1"))
                 or (in_header[at] and not self._reads[at] and not block.is_heading)
             )
@@ -103,6 +110,18 @@ class Layout:
         is_section = self._blocks[element.first].is_heading and self._holds_text(element)
         return not is_section and not self._holds_good(element)
 
+    def _is_teaser(self, article: Element) -> bool:
+        """A heading that is a link and at most one paragraph, beside a story with its own title."""
+        if not self._anchor or self.regions[article.first] is not article:
+            return False
+        story = self.regions[self._anchor.number] or self._anchor.container
+        if self._holds_title(article) or not self._holds_title(story):
+            return False
+        blocks = self._blocks[article.first : article.end]
+        leads_away = any(block.is_heading and block.link_density > 0.9 for block in blocks)
+        is_beside = article.end <= story.first or story.end <= article.first
+        return leads_away and is_beside and sum(self._reads[article.first : article.end]) <= 1
+
     def _wraps_story(self, element: Element) -> bool:
         return element.holds_main or (self._holds_title(element) and self._holds_text(element))
 
@@ -118,6 +137,15 @@ class Layout:
         return holders + [None] * (len(self._blocks) - len(holders))
 
 
+def _opens_comments(block: Block, article: Element | None) -> bool:
+    if not block.is_heading:
+        return False
+    if not article and _COMMENTS_HEADING.fullmatch(block.text):
+        return True
+    is_title = block.tag == "h1" or (article is not None and article.first == block.number)
+    return not is_title and bool(_PLAIN_COMMENTS_HEADING.fullmatch(block.text))
+
+
 def _holding(flags: Sequence[object]) -> Callable[[Element], bool]:
     """A test for whether an element holds any of the flagged blocks."""
     before = [0, *accumulate(map(bool, flags))]

@@ -25,8 +25,8 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _LAYOUT_WORDS = _CONTENT_WORDS | frozenset(
-    """area articles bar block body bottom box buttons column container form inner item left links
-    list outer page panel posts primary reader right section site slot text thread top
+    """app area articles bar block body bottom box buttons column container form inner item js left
+    links list outer page panel posts primary reader right section site slot text thread top
     unit user widget wrap wrapper""".split()
 )
 _STATES_AND_TOPICS = ("has-", "with-", "no-", "tag-", "category-")
@@ -69,10 +69,11 @@ def mark_of(tag: str, attributes: str) -> Mark | None:
     if tag == "header":
         return Mark.HEADER
 
-    classes, ids = (_names(values.get(key, "")) for key in ("class", "id"))
-    if any(_spells(name, _COMMENT_WORDS) for name in classes + ids):
+    classes, ids, properties = (_names(values.get(key, "")) for key in ("class", "id", "itemprop"))
+    if any(_spells(name, _COMMENT_WORDS) for name in classes + ids + properties):
         return Mark.COMMENTS
-    is_content = any(name <= _CONTENT_WORDS for name in classes + ids)
+    is_body = {"article", "body"} in properties
+    is_content = is_body or any(name <= _CONTENT_WORDS for name in classes + ids)
     # The id of a section is as likely to be its topic.
     roles = classes if tag == "section" or {"section"} in classes else classes + ids
     is_named = not is_content and any(_spells(name, _FURNITURE_WORDS) for name in roles)
@@ -83,7 +84,7 @@ def mark_of(tag: str, attributes: str) -> Mark | None:
     words = set().union(*classes, *ids)
     if words & _FURNITURE_WORDS and not is_content:
         return Mark.HINTED
-    return Mark.CONTENT if words & _CONTENT_WORDS else None
+    return Mark.CONTENT if is_body or words & _CONTENT_WORDS else None
 
 
 def _is_hidden(values: dict[str, str]) -> bool:

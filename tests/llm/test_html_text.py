@@ -17,6 +17,7 @@ from tests.support import by_key, data_dir
 
 FIRST, SECOND, OTHER = (prose(seed, 60) for seed in range(3))
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>World news</a></ul>"
+TEASER = f"<article><h3><a href=/n>Next</a></h3><p>{OTHER}</article>"
 KEYWORDS = " | ".join(["kalomi"] * 30)
 RUSSIAN = " ".join(["Утром шёл дождь, и река поднялась."] * 8)
 CHINESE = "今天早上下了很大的雨，河水上涨了很多。" * 2
@@ -113,6 +114,30 @@ PAGES = {
         f"<div><h3>3 Comments</h3><div><p>{OTHER}</div></div>",
         ["Title", FIRST, "Comments", SECOND],
     ),
+    "comments within the article, and a section that only sounds like them": (
+        f"<article><h1>Title</h1><p>{FIRST}<section><h2>Responses</h2><p>{SECOND}</section>"
+        f"<section><h2>2 thoughts on “Title”</h2><article><p>{OTHER}</article></section>"
+        f"<div class=js-comments-app><p>{OTHER}</div></article>",
+        ["Title", FIRST, "Responses", SECOND],
+    ),
+    "a title that sounds like comments": (
+        f"<article><h2>5 thoughts on “Hamlet”</h2><p>{FIRST}</article>",
+        ["5 thoughts on “Hamlet”", FIRST],
+    ),
+    "microdata": (
+        f"<h1>Title</h1><div class=promo itemprop=articleBody><p>{FIRST}<p>Short</div>"
+        f"<div itemprop=comment><p>{OTHER}</div>",
+        ["Title", FIRST, "Short"],
+    ),
+    "teasers beside a titled story": (
+        f"{TEASER}<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div>{TEASER}",
+        ["Title", FIRST, SECOND],
+    ),
+    "linked entries within the story": (
+        f"<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</p>{TEASER}</div>",
+        ["Title", FIRST, SECOND, "Next", OTHER],
+    ),
+    "nothing but teasers": (f"<h1>Title</h1>{TEASER * 2}", ["Title", *["Next", OTHER] * 2]),
     "a title outside main": (f"<h1>Title</h1><main><p>{FIRST}</main>", ["Title", FIRST]),
     "a story outside main": (
         f"<main>{LINKS}</main><div><h1>Title</h1><p>{FIRST}</div>",
