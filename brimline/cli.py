@@ -22,6 +22,7 @@ from brimline.estimation.peers import PeerSettings
 from brimline.operators.frames import materialize
 from brimline.operators.quality import REASON, Checked
 from brimline.plans.incremental import DensityTable, FeatureTable, MonthlyTable
+from brimline.plans.maintenance import maintain_store
 from brimline.plans.model import explain_ceilings, score_outlets, train_model
 from brimline.plans.partitioning import bucket_count
 from brimline.plans.releases import Releases
@@ -155,6 +156,13 @@ def add_outlets(spark: SparkSession, options: Namespace) -> None:
     DensityTable(Folder(spark, options.store), bucket_count(outlets)).add(outlets, options.load)
 
 
+def maintain(spark: SparkSession, options: Namespace) -> None:
+    """Unite the small files of a stopped job's store, and with --buckets deal its tables anew."""
+    tables = maintain_store(Folder(spark, options.store), buckets=options.buckets)
+    for name, upkeep in tables.items():
+        log.info("%s: %d files became %d; %d superseded folders can go", name, *upkeep)
+
+
 def release(spark: SparkSession, options: Namespace) -> None:
     """Store the predictions as of a given time, and show the largest moves since another."""
     releases = Releases(Folder(spark, options.store))
@@ -237,6 +245,9 @@ def _parser() -> argparse.ArgumentParser:
     ):
         sub.add_argument("--load", type=int, required=True, help="number of this load")
 
+    upkeep = add(maintain, "store")
+    upkeep.add_argument("--buckets", type=int, help="new count for the tables that have buckets")
+
     dated = add(release, "input", "store")
     dated.add_argument("--as-of", type=_instant, required=True, help="cut-off, by default in UTC")
     dated.add_argument("--since", type=_instant, help="cut-off of a stored release to compare with")

@@ -11,8 +11,10 @@ is sealed, that is, left in the version that holds it and only referred to from
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -26,6 +28,10 @@ from brimline.sources.files import Folder, Journal, MissingTable
 
 _PART, _TARGET = "part", "target"
 _FOLDERS_PER_VERSION = 1_000
+_HASH_BUCKET = re.compile(r"pmod\(xxhash64\((?P<key>.*)\), \d+\)")
+
+# A folder of at least this size is read efficiently as it is.
+FULL_FOLDER_BYTES = 64 * 1024 * 1024
 
 
 def hash_bucket(buckets: int, *columns: str) -> str:
@@ -93,11 +99,13 @@ class VersionedTable:
         """The partition rule that applies."""
         return self._journal.latest().get("partition", self.partition)
 
+    @property
+    def is_bucketed(self) -> bool:
+        return bool(_HASH_BUCKET.fullmatch(self.rule or ""))
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some."""
-        state = self._journal.latest()
-        if not state:
-            raise MissingTable(f"Nothing has been written to {self.folder.path}")
+        state = self._written_state()
         live = self._live_folders(state).items()
         names = [name for name, part in live if partitions is None or part in partitions]
         return _read_folders(self.folder, names, StructType.fromJson(state["schema"]))
@@ -143,6 +151,37 @@ class VersionedTable:
         """Fold partial aggregates into the stored ones. ``combine`` gets both, as one frame."""
         self._rewrite(rows, lambda stored, new: combine(stored.unionByName(new)), batch)
 
+    def compact(self, full_bytes: int = FULL_FOLDER_BYTES) -> int:
+        """Unite the small folders that appends have left in a partition, and tell how many.
+
+        Folders of ``full_bytes`` or more are neither read nor rewritten, so the cost follows what
+        has come in since the last time and not the table. Rows and batches stay as they are.
+        """
+        state = self._journal.latest()
+        live = self._live_folders(state)
+        sizes = {name: (self.folder / name).size_bytes() for name in _with_siblings(live)}
+        small = _with_siblings({name: live[name] for name in sizes if sizes[name] < full_bytes})
+        if small:
+            touched = set(small.values())
+            full = {n: part for n, part in live.items() if part in touched and n not in small}
+            rows = _read_folders(self.folder, small, StructType.fromJson(state["schema"]))
+            self._record(state, [self._draft(rows, state["partition"] or "0")], touched, full)
+        return len(small)
+
+    def rebucket(self, buckets: int) -> None:
+        """Deal a ``hash_bucket`` table anew, when it has outgrown the count that it began with.
+
+        Later changes follow the new count, whichever one their job was made with.
+        """
+        state = self._written_state()
+        hashed = _HASH_BUCKET.fullmatch(state["partition"] or "")
+        if not hashed or buckets < 1:
+            raise ValueError(f"A table partitioned by {self.rule} cannot have {buckets} buckets")
+        rule = hash_bucket(buckets, hashed["key"])
+        if rule != state["partition"]:
+            everything = set(self._live_folders(state).values())
+            self._record(state | {"partition": rule}, [self._draft(self.read(), rule)], everything)
+
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions use, to be retired once nobody reads those."""
         live = self._live_folders(self._journal.latest())
@@ -154,6 +193,12 @@ class VersionedTable:
     def _journal(self) -> Journal:
         return Journal(self.folder / "versions")
 
+    def _written_state(self) -> dict[str, Any]:
+        state = self._journal.latest()
+        if not state:
+            raise MissingTable(f"Nothing has been written to {self.folder.path}")
+        return state
+
     def _live_folders(self, state: dict[str, Any]) -> dict[str, int]:
         """The partition of each live folder. A sealed one lives until its partition is replaced."""
         return {
@@ -174,8 +219,8 @@ class VersionedTable:
         rows, touched = self.stage(rows) if self.exists() else (rows, set())
         self._commit([together(self.read(touched), rows) if touched else rows], touched, batch)
 
-    def _draft(self, rows: DataFrame) -> Draft:
-        rule, write = self.rule, uuid.uuid4().hex
+    def _draft(self, rows: DataFrame, rule: str | None) -> Draft:
+        write = uuid.uuid4().hex
         placed = rows.withColumn(_PART, F.expr(rule or "0"))
         if rule:
             # This gives a small partition one file and splits a large one over many tasks.
@@ -187,17 +232,31 @@ class VersionedTable:
         self, added: Sequence[DataFrame | Draft], replaced: Collection[int], batch: int | str | None
     ) -> None:
         state = {"partition": self.partition} | self._journal.latest()
-        drafts = [rows if isinstance(rows, Draft) else self._draft(rows) for rows in added]
+        rule = state["partition"]
+        drafts = [rows if isinstance(rows, Draft) else self._draft(rows, rule) for rows in added]
+        self._record(_with_batch(state, batch), drafts, replaced)
 
+    def _record(
+        self,
+        state: dict[str, Any],
+        drafts: Sequence[Draft],
+        replaced: Collection[int],
+        spared: Mapping[str, int] | None = None,
+    ) -> None:
+        """Record the successor of ``state``, which fails if it has got one in the meantime.
+
+        Of the ``replaced`` partitions, only the ``spared`` folders stay.
+        """
         version, folders = state.get("version", 0), state.get("folders", {})
         kept = {name: part for name, part in folders.items() if part not in replaced}
         if len(kept) >= _FOLDERS_PER_VERSION:
             state["sealed"], kept = [*state.get("sealed", []), version], {}
         replaced_in = state.get("replaced_in", {}) | {str(part): version + 1 for part in replaced}
+        kept |= spared or {}
         for draft in drafts:
             kept |= _parts_of(self.folder, draft.write)
         state |= {"folders": kept, "replaced_in": replaced_in}
-        self._journal.record(_with_batch(state, batch) | {"schema": drafts[-1].schema.jsonValue()})
+        self._journal.record(state | {"schema": drafts[-1].schema.jsonValue()})
 
 
 def _parts_of(table: Folder, write: str) -> dict[str, int]:
@@ -205,6 +264,12 @@ def _parts_of(table: Folder, write: str) -> dict[str, int]:
     return {f"data/{write}/{name}": int(name.removeprefix(f"{_PART}=")) for name in names}
 
 
+def _with_siblings(folders: Mapping[str, int]) -> dict[str, int]:
+    """Those of the folders that share their partition with another of them."""
+    counts = Counter(folders.values())
+    return {name: part for name, part in folders.items() if counts[part] > 1}
+
+
 def _read_folders(table: Folder, names: Iterable[str], schema: StructType) -> DataFrame:
     spark, paths = table.spark, [(table / name).path for name in names]
     return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
