@@ -6,7 +6,8 @@
 3. A task prunes a bucket's candidates by the chain budgets, checks the rest in full, and returns a
    spanning forest, never a list of pairs.
 4. A crowded bucket is dealt into blocks, which are first linked on their own. That gathers a mass
-   of near copies into one class. Only the nodes outside that class then visit the other blocks.
+   of near copies into one class. Only the nodes outside that class then visit the other blocks,
+   and only if they lie near enough to it, so masses that share a bucket by chance never meet.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brimline.llm.arrays import as_lists, offsets_of, owners, ranges, split_words
 from brimline.llm.components import component_roots
 from brimline.llm.grouping import attach_totals, crowded_keys, group_totals, with_group_totals
+from brimline.llm.jaccard_join import drop_near_duplicates
 from brimline.llm.pigeonring import BITS, Ring
 from brimline.llm.runtime import (
     Columns,
@@ -35,8 +37,11 @@ from brimline.llm.runtime import (
     whole_groups,
 )
 from brimline.operators.frames import as_rows, task_count
+from brimline.operators.lookup import Lookup
 
 _SEED = 42
+# So many masses of a bucket are set apart. Smaller ones stay with the rest and are compared there.
+_MASSES_APART = 16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 
 
@@ -61,19 +66,45 @@ def hamming_components(
     Repeated rows are copies of each other, and a component without any id has a null
     ``component_id``. Other columns are ignored, and an empty table gives no rows.
     """
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    rows = stored(fingerprints.select("doc_id", "fingerprint", row_no), "simhashes")
+    rows = fingerprints.select("doc_id", "fingerprint")
+    return _components(rows, F.col("doc_id"), ring, block_nodes)
+
+
+def deduplicate(
+    documents: DataFrame, ring: Ring = Ring(), *, shingle_words: int = 4, block_nodes: int = 1024
+) -> DataFrame:
+    """Keep one row, with all its columns, of each component: that with the smallest id.
+
+    A row without an id comes last, and a hash of the text settles equal ids. Of repeated rows one
+    stays. Null and wordless texts share the fingerprint 0, so one of them stays too. Texts of any
+    length are read whole, and an empty table gives no rows.
+    """
+
+    def identify(batch: pa.RecordBatch) -> Columns:
+        return {**_fingerprint(batch, shingle_words), "text_hash": batch["text_hash"]}
+
+    rows = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
+    rows = map_slices(rows, identify, "doc_id long, fingerprint long, text_hash long")
+    name = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    classes = _components(rows, name, ring, block_nodes)
+    is_first = F.col("component_id") == name
+    return drop_near_duplicates(documents, classes.withColumn("is_first", is_first))
+
+
+def _components(rows: DataFrame, name: Column, ring: Ring, block_nodes: int) -> DataFrame:
+    """Add as ``component_id`` the smallest ``name`` among the rows that links lead to."""
+    rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()), "simhashes")
     size = rows.count()
     files = task_count(rows.sparkSession, size, fewest_rows=50_000, most_rows=1_000_000)
     known = rows.where("fingerprint IS NOT NULL")
-    nodes = group_totals(known, ["fingerprint"], "row_no", first=F.min("doc_id"))
+    nodes = group_totals(known, ["fingerprint"], "row_no", first=F.min(name))
     nodes = stored(nodes.repartition(files), "nodes")
 
     roots = _roots(_entries(nodes, ring, ring.keyed_length(size)), ring, block_nodes, files)
     rooted = _with_root(nodes.withColumnRenamed("_occupied", "slices"), roots)
     named = with_group_totals(rooted, ["root"], "fingerprint", component_id=F.min("first"))
     named = named.selectExpr("fingerprint", "slices AS _occupied", "component_id")
-    alone = rows.where("fingerprint IS NULL").withColumn("component_id", F.col("doc_id"))
+    alone = rows.where("fingerprint IS NULL").withColumn("component_id", name)
     return alone.unionByName(attach_totals(known, named, ["fingerprint"], "row_no")).drop("row_no")
 
 
@@ -123,10 +154,41 @@ def _roots(entries: DataFrame, ring: Ring, block_nodes: int, files: int) -> Data
     within = _links(crowded.join(entries), F.xxhash64("bucket", block), ring)
     gathered = component_roots(within, files)
     members = stored(_with_root(crowded.join(entries, "semi"), gathered), "crowded")
+    members = _with_masses_apart(members, ring, block_nodes)
     across = _links(_visits(members, block_nodes), F.xxhash64("bucket", "block", "visit"), ring)
     return component_roots(across.union(gathered), files)
 
 
+def _with_masses_apart(members: DataFrame, ring: Ring, block_nodes: int) -> DataFrame:
+    """Split each bucket into one for each *mass*, a class of over a block, and one for the rest.
+
+    By the triangle inequality, a node can link to a mass only if it is no further from the root
+    than the radius and the distance together. Such nodes of smaller classes are copied to the mass.
+    """
+    radius = F.expr("max(bit_count(fingerprint ^ root)) AS radius")
+    by_size = Window.partitionBy("bucket").orderBy(F.desc("n"), "root")
+    masses = (
+        members.groupBy("bucket", "root")
+        .agg(F.count("*").alias("n"), radius)
+        .where(F.col("n") > block_nodes)
+        .withColumn("rank", F.row_number().over(by_size))
+        .where(F.col("rank") <= _MASSES_APART)
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct("rank", "root", "radius")).alias("masses"))
+    )
+    rest = _MASSES_APART + 1
+    own = f"coalesce(get(filter(masses, mass -> mass.root = root), 0).rank, {rest}) AS own"
+    in_reach = f"bit_count(fingerprint ^ mass.root) <= mass.radius + {ring.distance}"
+    larger = f"coalesce(filter(masses, mass -> mass.rank < own AND {in_reach}).rank, array())"
+    return (
+        Lookup.of(masses, "bucket")
+        .join(members)
+        .selectExpr("*", own)
+        .selectExpr("*", f"explode(array_append({larger}, own)) AS part")
+        .selectExpr("fingerprint", "start", "root", "xxhash64(bucket, part) AS bucket")
+    )
+
+
 def _visits(members: DataFrame, block_nodes: int) -> DataFrame:
     """Bring the nodes outside a bucket's largest class to each block, a bounded party at a time."""
     buckets = (

@@ -9,7 +9,7 @@ import xxhash
 
 from brimline.llm import queries, simhash
 from brimline.llm.pigeonring import Ring
-from brimline.llm.simhash import hamming_components, simhashes
+from brimline.llm.simhash import deduplicate, hamming_components, simhashes
 from brimline.session import BROADCAST_BYTES
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, with_clashes
 from tests.support import data_dir, settings
@@ -89,6 +89,39 @@ def test_a_mass_of_near_copies_is_linked_without_visits_between_blocks(spark):
     assert linking.call_args.args[0].count() == 0
 
 
+def test_masses_that_share_their_buckets_never_meet(spark):
+    mass = [sum(1 << bit for bit in bits) for bits in combinations(range(63), 2)]
+    rows = list(enumerate(centre ^ bits for centre in (0, 2**30 - 1) for bits in mass))
+    with patch("brimline.llm.simhash._links", wraps=simhash._links) as linking:
+        found = hamming_components(spark.createDataFrame(rows, FINGERPRINTS), block_nodes=128)
+    sizes = dict(found.groupBy("component_id").count().collect())
+    assert sizes == {0: len(mass), len(mass): len(mass)}
+    assert linking.call_args.args[0].count() == 0
+
+
+def test_linked_nodes_still_share_a_bucket_when_masses_are_set_apart(spark):
+    draw = random.Random(2)
+    roots = [draw.getrandbits(14) for _ in range(40)]
+    nodes = {root ^ 1 << bit: root for n, root in enumerate(roots) for bit in range(1 + n % 7)}
+    rows = [(bits, 0, root, 7) for bits, root in nodes.items()]
+    members = spark.createDataFrame(rows, "fingerprint long, start int, root long, bucket long")
+    buckets = {bits: set() for bits in nodes}
+    for row in simhash._with_masses_apart(members, Ring(), block_nodes=2).collect():
+        buckets[row["fingerprint"]].add(row["bucket"])
+    apart = [a ^ b for a, b in combinations(nodes, 2) if not buckets[a] & buckets[b]]
+    assert min(map(int.bit_count, apart)) == 5
+
+
+def test_one_whole_row_of_each_component_stays(spark):
+    rows = [*ODD_ROWS, (20, "ONE"), (21, edited(ODD_ROWS[-1][1], 1, 20)), (None, "One")]
+    table = documents(spark, rows)
+    kept = deduplicate(table)
+    copies = [ODD_ROWS[1], ODD_ROWS[6], (None, None), ODD_ROWS[-1], (20, "ONE"), (None, "One")]
+    assert kept.columns == table.columns
+    assert Counter(row[:2] for row in kept.collect()) == Counter(rows) - Counter(copies)
+    assert deduplicate(documents(spark, [])).count() == 0
+
+
 def test_odd_rows(spark):
     long = ODD_ROWS[-1][1]
     rows = [*ODD_ROWS, (20, "ONE"), (21, edited(long, 1, 20)), (22, "a b c d e"), (23, "a\xa0b")]
