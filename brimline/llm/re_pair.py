@@ -2,6 +2,10 @@
 
 A pair that no more frequent pair overlaps keeps its count until its turn comes. So all such pairs
 are replaced in one pass over the array, and the grammar is that of replacing them one by one.
+
+Where the counts fall steadily along a passage, as in captions that repeat a growing line, a pass
+frees only one pair. Once the passes have cost too much, counts within a factor of two are therefore
+taken as tied. The grammar may then be a little larger, and derives the same sequence.
 """
 
 from __future__ import annotations
@@ -12,6 +16,9 @@ import numpy as np
 
 from brimline.llm.arrays import places_in_runs, scramble
 
+# Counts are ranked exactly until the passes have read the sequence this many times over.
+_EXACT_READINGS = 32
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -33,9 +40,12 @@ class Grammar:
         bounds = np.arange(len(symbols) + 1)
         terminals, rules, repeats = int(symbols.max(initial=0)) + 1, 0, True
         parts = [np.zeros((4, 0), np.int64)]
+        allowance = _EXACT_READINGS * len(symbols)
         while len(symbols) > 1:
             if repeats:
-                at, pair = _leading_pairs(symbols[:-1] * (terminals + rules) + symbols[1:])
+                allowance -= len(symbols)
+                pairs = symbols[:-1] * (terminals + rules) + symbols[1:]
+                at, pair = _leading_pairs(pairs, exact=allowance > 0)
                 repeats = len(at) > 0
             if not repeats:
                 at = pair = np.arange(0, len(symbols) - 1, 2)
@@ -50,15 +60,16 @@ class Grammar:
         return cls(*map(np.concatenate, zip(*parts)))
 
 
-def _leading_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _leading_pairs(pairs: np.ndarray, exact: bool) -> tuple[np.ndarray, np.ndarray]:
     """Where the repeated pairs occur that outrank all which they overlap, and which they are."""
     distinct, pair = np.unique(pairs, return_inverse=True)
     # In a stretch of one symbol, only every other pair can be replaced.
     usable = places_in_runs(pair) % 2 == 0
     counts = np.bincount(pair[usable], minlength=len(distinct))
+    weights = counts if exact else np.frexp(counts)[1]
     rank = np.empty(len(distinct), np.int64)
     # Hashed ties let a third of a repeated passage go in each pass, and keep its tree shallow.
-    rank[np.lexsort((scramble(distinct), counts))] = np.arange(len(distinct))
+    rank[np.lexsort((scramble(distinct), weights))] = np.arange(len(distinct))
 
     leads, ranks = counts > 1, rank[pair]
     leads[pair[1:][ranks[1:] < ranks[:-1]]] = False

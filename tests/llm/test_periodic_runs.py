@@ -2,10 +2,12 @@ import random
 import re
 from collections import Counter
 from itertools import groupby
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from brimline.llm import re_pair
 from brimline.llm.grammar_runs import find_runs
 from brimline.llm.periodic_runs import periodic_runs
 from brimline.llm.re_pair import Grammar
@@ -83,6 +85,14 @@ def test_the_most_frequent_pair_wins_an_overlap():
     assert grammar.node_start[grammar.node_rule == 0].tolist() == [1, 5, 8]
 
 
+def test_a_growing_line_takes_far_fewer_passes_than_it_has_words():
+    symbols = np.array([symbol for size in range(300) for symbol in range(size)])
+    with patch.object(re_pair, "_leading_pairs", wraps=re_pair._leading_pairs) as passes:
+        start, end, period = find_runs(symbols, 12)
+    assert passes.call_count < 75
+    assert list(zip(start, end - start, period)) == plain_runs(symbols)
+
+
 def test_documents_match_brute_force_and_no_run_crosses_into_a_neighbour(spark):
     rows = [
         *ODD_ROWS[:-1],
