@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
-from itertools import takewhile
+from itertools import accumulate, takewhile
 
 from brimline.llm.html_marks import Mark, mark_of
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 # Elements that start a new block, that have no content, and whose content is not markup.
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form header hr legend li main menu nav ol p pre section summary table
-    td th tr ul""".split()
+    figcaption figure footer form header hr legend li main menu nav ol p pre search section summary
+    table td th tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
@@ -30,6 +31,7 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
+_FURNITURE_MARKS = (Mark.FRAME, Mark.COMMENTS, Mark.NAMED)
 
 _MARKUP = re.compile(
     r"""<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
@@ -84,14 +86,26 @@ class Block:
 def read_page(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks that have any text, and the marked elements that hold any, both in page order.
 
-    Broken markup is read as far as it goes. Of an inline element's marks only ``UNREAD`` and
-    ``LINK`` count, so a class name never cuts words out of a sentence. Where its end tag is missing
-    they last until the next block, so one slip in a menu does not take the article with it.
+    Broken markup is read as far as it goes. An inline element can be furniture only outside
+    paragraphs and for whole blocks, so a class name never cuts words out of a sentence. Without an
+    end tag its mark lasts until the next block, so one slip in a menu does not take the article.
     """
     reader = _Reader(html)
     return reader.blocks, [element for element in reader.marked if element.end > element.first]
 
 
+def counting(flags: Sequence[object]) -> Callable[[Element], int]:
+    """A count of the flagged blocks that an element holds."""
+    before = [0, *accumulate(map(bool, flags))]
+    return lambda element: before[element.end] - before[element.first]
+
+
+def holding(flags: Sequence[object]) -> Callable[[Element], bool]:
+    """A test for whether an element holds any of the flagged blocks."""
+    count = counting(flags)
+    return lambda element: count(element) > 0
+
+
 def _tokens(html: str) -> Iterator[_Token]:
     at = 0
     while found := _MARKUP.search(html, at):
@@ -136,6 +150,10 @@ class _Reader:
         self._parts: list[tuple[str, bool]] = []
         self._unread: set[Element] = set()
         self._links: set[Element] = set()
+        # An inset is an inline element that is marked as furniture, such as an advert's span.
+        self._inset: Element | None = None
+        self._last_inset: Element | None = None
+        self._insets_of_parts: list[Element | None] = []
         self._until_next_block: list[Element] = []
         self._after_break = False
         tokens = list(_tokens(html))
@@ -152,7 +170,9 @@ class _Reader:
     def add_text(self, raw: str) -> None:
         if raw and not self._unread:
             self._parts.append((_decoded(raw), bool(self._links)))
-            self._after_break &= raw.isspace()
+            if not raw.isspace():
+                self._insets_of_parts.append(self._inset)
+                self._after_break = False
 
     def open(self, tag: str, attributes: str, never_closed: bool) -> None:
         if tag in _BLOCKS or (tag == "br" and self._after_break):
@@ -178,6 +198,9 @@ class _Reader:
             self._unread.add(element)
         elif element.mark is Mark.LINK:
             self._links.add(element)
+        elif element.mark in _FURNITURE_MARKS and tag not in _BLOCKS and not self._inset:
+            holder = self._block_level[-1].tag
+            self._inset = None if holder in PARAGRAPHS or holder in HEADINGS else element
         if never_closed:
             self._until_next_block.append(element)
         if tag in _BLOCKS:
@@ -201,12 +224,23 @@ class _Reader:
     def _end_effect(self, element: Element) -> None:
         self._unread.discard(element)
         self._links.discard(element)
+        if element is self._inset:
+            self._inset = None
 
     def _finish_block(self) -> None:
         parts, self._parts = self._parts, []
+        insets, self._insets_of_parts = self._insets_of_parts, []
         text = " ".join("".join(text for text, _ in parts).split())
         if text:
             linked = sum(len(" ".join(text.split())) for text, in_link in parts if in_link)
             container, own = self._block_level[-2:]
             tag = min((tag for tag in HEADINGS if self._open[tag]), default=own.tag)
             self.blocks.append(Block(len(self.blocks), text, linked / len(text), tag, container))
+            if all(insets):
+                self._extend_over_last_block(insets[0])
+
+    def _extend_over_last_block(self, inset: Element) -> None:
+        if inset is not self._last_inset:
+            inset.first, self._last_inset = len(self.blocks) - 1, inset
+            self.marked.append(inset)
+        inset.end = len(self.blocks)

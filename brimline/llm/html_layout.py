@@ -3,30 +3,27 @@
 Markup has the last word only where it is unmistakable: on frame elements such as ``nav`` and on
 readers' comments. Teasers, elements that are named as furniture, and what lies outside ``main`` are
 left out if the story is found elsewhere. Any other class word counts only against ambiguous blocks.
+Unmarked text beside a titled story goes only where its neighbouring links show it to be furniture.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
-from itertools import accumulate
+from collections.abc import Iterable
 
-from brimline.llm.html_blocks import Block, Element
+from brimline.llm.html_blocks import Block, Element, counting, holding
+from brimline.llm.html_comments import comment_threads
 from brimline.llm.html_marks import Mark
 
-# Headings that open the readers' comments, in English, German, French and Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"[\W\d]*(?:(?:readers?'? )?comments?|responses|replies|leave a (?:comment|reply)"
-    r"|kommentare|commentaires|comentarios)[\W\d]*",
-    re.IGNORECASE,
-)
-# Those that no author would put over a section of the article itself.
-_PLAIN_COMMENTS_HEADING = re.compile(
-    r"readers?'? comments|leave a (?:comment|reply)|comments \(\d+\)"
-    r"""|(?:\d+|one) (?:comments?|repl(?:y|ies)|responses?|thoughts?) (?:on|to) ["“].*["”]""",
+# The labels over adverts, in English, German, French and Spanish, and the forms of a legal notice.
+_ADVERT_LABEL = re.compile(
+    r"\W*+(?:advertisements?|sponsored(?: content| links)?|anzeige|werbung|publicité|publicidad"
+    r"|(?:story|article) continues below(?: this ad| advertisement)?)\W*+",
     re.IGNORECASE,
 )
+_LEGAL_NOTICE = re.compile(r"©|copyright (?:©|\(c\)|\d{4})", re.IGNORECASE)
+_LINK_ONLY_DENSITY = 0.9
 
 
 class Layout:
@@ -41,19 +38,15 @@ class Layout:
     ) -> None:
         self._blocks, self._elements, self._reads = blocks, elements, reads
         articles = self._outermost(self._marked(Mark.ARTICLE))
-        self._holds_article, self._holds_good = _holding(articles), _holding(good)
-        self._holds_title = _holding([block.tag == "h1" for block in blocks])
-        self._holds_text = _holding(reads)
+        self._holds_article, self._holds_good = holding(articles), holding(good)
+        self._holds_title = holding([block.tag == "h1" for block in blocks])
+        self._holds_text = holding(reads)
         self._in_main = self._outermost(self._marked(Mark.MAIN))
         others = [e for e in self._marked(Mark.MAIN, Mark.CONTENT) if not self._holds_article(e)]
         self.regions = [own or other for own, other in zip(articles, self._outermost(others))]
         self._has_titled_region = any(map(self._holds_title, filter(None, self.regions)))
 
-        comments = [
-            Element(block.tag, Mark.COMMENTS, block.number, block.container.end)
-            for block, article in zip(blocks, articles)
-            if block.container.first == block.number and _opens_comments(block, article)
-        ]
+        comments = comment_threads(blocks, elements, articles, reads)
         frames = filter(self._is_frame, sorted([*elements, *comments], key=lambda e: e.first))
         self._in_frame = self._outermost(frames)
 
@@ -69,6 +62,7 @@ class Layout:
         named = self._outermost(e for e in self._elements if self._is_named(e, spare_anchor))
         in_header = self._outermost(self._marked(Mark.HEADER))
         in_teaser = self._outermost(filter(self._is_teaser, self._marked(Mark.ARTICLE)))
+        beside = self._beside_story()
         anchor, mains = self._anchor, self._marked(Mark.MAIN)
         lacks_title = not any(map(self._holds_title, mains))
         if anchor and not self._in_main[anchor.number]:
@@ -79,12 +73,46 @@ class Layout:
                 self._in_frame[at]
                 or named[at]
                 or in_teaser[at]
+                or at in beside
+                or self._is_notice(block)
                 or (mains and not self._in_main[at] and not (lacks_title and block.tag == "h1"))
                 or (in_header[at] and not self._reads[at] and not block.is_heading)
             )
             for at, block in enumerate(self._blocks)
         ]
 
+    def _beside_story(self) -> set[int]:
+        """Unmarked furniture around a story that holds every title of the page.
+
+        That is whatever a menu parts from the story below it and, outside an article, a box with a
+        heading of its own and more links than paragraphs.
+        """
+        if not self._anchor:
+            return set()
+        blocks, region = self._blocks, self.regions[self._anchor.number]
+        story = region or self._anchor.container
+        links = [block.link_density > _LINK_ONLY_DENSITY for block in blocks]
+        titles = [b.number for b in blocks if b.tag == "h1" and not links[b.number]]
+        inside = [story.first <= at < story.end for at in titles if not self._in_frame[at]]
+        if not inside or not all(inside):
+            return set()
+        menu = max((at for at in range(story.first - 1) if links[at] and links[at + 1]), default=0)
+        count_links, count_text = counting(links), counting(self._reads)
+
+        def is_sidebar(box: Element) -> bool:
+            is_apart = bool(region) and _are_apart(box, story) and blocks[box.first].is_heading
+            return is_apart and count_links(box) > count_text(box)
+
+        unmarked = (block for block in blocks if not self.regions[block.number])
+        return {b.number for b in unmarked if b.number < menu or is_sidebar(b.container)}
+
+    def _is_notice(self, block: Block) -> bool:
+        if block.tag in ("div", "p", "center") and _ADVERT_LABEL.fullmatch(block.text):
+            return True
+        is_in_story = self._anchor is not None and block.container is self._anchor.container
+        is_outside = not is_in_story and not self.regions[block.number]
+        return is_outside and bool(_LEGAL_NOTICE.match(block.text))
+
     def _is_frame(self, element: Element) -> bool:
         match element.mark:
             case Mark.HEADER if self.regions[element.first] or self._in_main[element.first]:
@@ -118,9 +146,9 @@ class Layout:
         if self._holds_title(article) or not self._holds_title(story):
             return False
         blocks = self._blocks[article.first : article.end]
-        leads_away = any(block.is_heading and block.link_density > 0.9 for block in blocks)
-        is_beside = article.end <= story.first or story.end <= article.first
-        return leads_away and is_beside and sum(self._reads[article.first : article.end]) <= 1
+        leads_away = any(b.is_heading and b.link_density > _LINK_ONLY_DENSITY for b in blocks)
+        is_brief = sum(self._reads[article.first : article.end]) <= 1
+        return leads_away and is_brief and _are_apart(article, story)
 
     def _wraps_story(self, element: Element) -> bool:
         return element.holds_main or (self._holds_title(element) and self._holds_text(element))
@@ -137,16 +165,5 @@ class Layout:
         return holders + [None] * (len(self._blocks) - len(holders))
 
 
-def _opens_comments(block: Block, article: Element | None) -> bool:
-    if not block.is_heading:
-        return False
-    if not article and _COMMENTS_HEADING.fullmatch(block.text):
-        return True
-    is_title = block.tag == "h1" or (article is not None and article.first == block.number)
-    return not is_title and bool(_PLAIN_COMMENTS_HEADING.fullmatch(block.text))
-
-
-def _holding(flags: Sequence[object]) -> Callable[[Element], bool]:
-    """A test for whether an element holds any of the flagged blocks."""
-    before = [0, *accumulate(map(bool, flags))]
-    return lambda element: before[element.end] > before[element.first]
+def _are_apart(one: Element, other: Element) -> bool:
+    return one.end <= other.first or other.end <= one.first

@@ -7,7 +7,7 @@ from enum import Enum, auto
 from functools import lru_cache
 
 # Elements and ARIA roles that frame a page, and controls and players whose text is no prose.
-_FRAME_TAGS = frozenset("aside dialog footer menu nav".split())
+_FRAME_TAGS = frozenset("aside dialog footer menu nav search".split())
 _FRAME_ROLES = frozenset(
     "alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
@@ -18,10 +18,10 @@ _WRAPPERS = frozenset("article div main section".split())
 # mere position or shape.
 _COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
 _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    """ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs consent
-    cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related search secondary share sharing sidebar signup social sponsor
-    sponsored subscribe teaser toolbar widgets""".split()
+    """ad ads adsbygoogle adsense advert advertisement advertising alert aside banner breadcrumb
+    breadcrumbs consent cookie cookies copyright footer gdpr masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related search secondary share sharing
+    sidebar signup social sponsor sponsored subscribe teaser toolbar widgets""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _LAYOUT_WORDS = _CONTENT_WORDS | frozenset(
@@ -29,6 +29,12 @@ _LAYOUT_WORDS = _CONTENT_WORDS | frozenset(
     links list outer page panel posts primary reader right section site slot text thread top
     unit user widget wrap wrapper""".split()
 )
+# Words that name furniture only in these pairs.
+_FURNITURE_PAIRS = [
+    frozenset(pair.split("-"))
+    for pair in """about-author app-header author-bio author-box author-info global-header left-rail
+    right-rail side-bar site-header top-bar""".split()
+]
 _STATES_AND_TOPICS = ("has-", "with-", "no-", "tag-", "category-")
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
@@ -52,9 +58,13 @@ class Mark(Enum):
 
 @lru_cache(maxsize=1024)
 def mark_of(tag: str, attributes: str) -> Mark | None:
-    """A name such as ``sidebar-left`` *names* furniture; ``binary-search`` only *hints* at it."""
+    """A name such as ``sidebar-left`` *names* furniture; ``binary-search`` only *hints* at it.
+
+    The tag of a custom element, such as ``cookie-banner``, counts as one of its class names.
+    """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    role, is_muted = values.get("role"), values.get("aria-hidden") == "true"
+    role = next(iter(values.get("role", "").lower().split()), None)
+    is_muted = values.get("aria-hidden") == "true"
     if tag in ("html", "body"):
         return None
     if _is_hidden(values) or tag in _CONTROLS or (is_muted and tag not in _WRAPPERS):
@@ -70,14 +80,15 @@ def mark_of(tag: str, attributes: str) -> Mark | None:
         return Mark.HEADER
 
     classes, ids, properties = (_names(values.get(key, "")) for key in ("class", "id", "itemprop"))
+    classes += _names(tag) if "-" in tag else []
     if any(_spells(name, _COMMENT_WORDS) for name in classes + ids + properties):
         return Mark.COMMENTS
     is_body = {"article", "body"} in properties
     is_content = is_body or any(name <= _CONTENT_WORDS for name in classes + ids)
     # The id of a section is as likely to be its topic.
     roles = classes if tag == "section" or {"section"} in classes else classes + ids
-    is_named = not is_content and any(_spells(name, _FURNITURE_WORDS) for name in roles)
-    if is_named or tag in ("form", "fieldset") or is_muted:
+    is_named = not is_content and any(map(_names_furniture, roles))
+    if is_named or tag in ("form", "fieldset") or role == "alert" or is_muted:
         return Mark.NAMED
     if tag == "article":
         return Mark.ARTICLE
@@ -102,5 +113,10 @@ def _names(listed: str) -> list[set[str]]:
     return [words for words in names if words]
 
 
+def _names_furniture(name: set[str]) -> bool:
+    pairs = [pair for pair in _FURNITURE_PAIRS if pair <= name]
+    return _spells(name, _FURNITURE_WORDS.union(*pairs))
+
+
 def _spells(name: set[str], words: frozenset[str]) -> bool:
     return not name.isdisjoint(words) and name - words <= _LAYOUT_WORDS

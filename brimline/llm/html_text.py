@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brimline.llm.html_blocks import Block, Element, read_page
+from brimline.llm.html_blocks import PARAGRAPHS, Block, Element, read_page
 from brimline.llm.html_layout import Layout
 from brimline.llm.runtime import Columns, map_slices, text_or_empty
 from brimline.llm.stop_words import STOP_WORDS
 
-_PARAGRAPHS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _SENTENCE_END = re.compile(r"""[.!?…。！？؟।]["'”’»)]*$""")
 
 
@@ -142,7 +141,7 @@ class _Page:
                 leads_on = leads_on and blocks[following].tag != "h1"
                 keep = after or leads_on or (before and not kept)
             else:
-                is_paragraph = _is_sentence(block) or block.tag in _PARAGRAPHS
+                is_paragraph = _is_sentence(block) or block.tag in PARAGRAPHS
                 keep = before and (after or _is_sentence(block))
                 keep = keep or (is_paragraph and Support.CLOSE in (before, after))
             if keep:

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brimline.llm import queries
+from brimline.llm.html_blocks import read_page
 from brimline.llm.html_text import BlockRules, extract_main_text
 from brimline.llm.stop_words import STOP_WORDS
 from tests.llm.corpus import prose, with_clashes
@@ -189,6 +190,86 @@ def test_block_rules(case):
     assert BlockRules().main_text(page) == "\n\n".join(blocks)
 
 
+STORY, STORY_TEXT = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>", f"Title\n\n{FIRST}\n\n{SECOND}"
+FURNITURE = [
+    f"<div class=author-bio><h4>About the author</h4><p>{OTHER}</div>",
+    f"<div class=sideBar><p>{OTHER}</div>",
+    f"<div class=right-rail><p>{OTHER}</div>",
+    f"<div class=site-header><p>{OTHER}</div>",
+    f"<div role='Navigation menu'>{OTHER}</div>",
+    f"<div role=alert>{OTHER}</div>",
+    f"<search><p>{OTHER}</search>",
+    f"<cookie-banner>{OTHER}</cookie-banner>",
+    f"<app-footer><p>{OTHER}<p>Imprint</app-footer>",
+    "<ins class=adsbygoogle>Buy now</ins> <span class=ad>And save.</span>",
+    "<div><span>- Advertisement -</span></div>",
+]
+THREADS = [
+    f"<h3>3 Comments</h3><h4>Someone</h4><p>{OTHER}</p>",
+    f"<h2>Reader comments</h2>{f'<p>{OTHER}</p>' * 9}",
+    f"<h2>Comments</h2><div><b>Someone</b> says:</div><p>{OTHER}</p>",
+    f"<h2>Kommentare</h2><p>{OTHER}</p><form>Name</form>",
+    f"<section><h2>Responses</h2><article><p>{OTHER}</article></section>",
+]
+
+
+@pytest.mark.parametrize("piece", FURNITURE, ids=lambda piece: piece[:24])
+def test_named_furniture_goes_wherever_it_lies(piece):
+    for tag in ("article", "div"):
+        story, broken = f"<{tag}>{STORY}</{tag}>", STORY.replace("</p>", f"</p>{piece}", 1)
+        for page in (piece + story, story + piece, f"<{tag}>{broken}</{tag}>"):
+            assert BlockRules().main_text(page) == STORY_TEXT
+
+
+@pytest.mark.parametrize("thread", THREADS, ids=lambda thread: thread[:24])
+def test_a_thread_needs_no_element_of_its_own_and_ends_at_the_next_section(thread):
+    for tag in ("article", "div"):
+        assert BlockRules().main_text(f"<{tag}>{STORY}</{tag}>{thread}") == STORY_TEXT
+        page = f"<{tag}>{STORY}{thread}<h2>Update</h2><p>{FIRST}</{tag}>"
+        assert BlockRules().main_text(page) == f"{STORY_TEXT}\n\nUpdate\n\n{FIRST}"
+
+
+def test_unmarked_furniture_beside_a_titled_article():
+    article, box = f"<article>{STORY}</article>", f"<div><h3>About us</h3><p>{OTHER}{LINKS}</div>"
+    for page in (
+        box + article + box,
+        f"<div>{OTHER} <button>Accept</button></div>{LINKS}{article}",
+        f"{article}<div>© 2020 {OTHER}</div>",
+        f"{article}<h2>Comments</h2><p>{OTHER}",
+    ):
+        assert BlockRules().main_text(page) == STORY_TEXT
+
+
+LOOKALIKES = {
+    "a numbered section": f"<article>{STORY}<h2>2 Data</h2><p>x<h2>3 Comments</h2><p>{OTHER}",
+    "a count above the story": f"<article><h1>Title</h1><h4>3 Comments</h4><p>{OTHER}",
+    "a link to the thread": f"<article>{STORY}<h4><a href=#c>3 Comments</a></h4><p>{OTHER}",
+    "a quoted response": f"<article>{STORY}<h2>Responses</h2><p>The mayor said:<p>{OTHER}",
+    "a story that goes on": f"<article>{STORY}</article>{LINKS}<div><h2>More</h2><p>{OTHER}",
+    "a lead above the title": f"{LINKS}<div><p>{OTHER}</div><article>{STORY}</article>",
+    "a lead above a byline": f"<p>{OTHER}<div><a href=/a>Someone</a></div><article>{STORY}",
+    "an earlier chapter": f"<div><h1>One</h1><p>{OTHER}{LINKS}</div><div>{STORY}</div>",
+    "a paragraph in a named span": f"<article>{STORY}<p><span class=alert>{OTHER}</span>",
+    "a loose sentence with a named span": f"<div>{STORY}<span class=alert>Note</span> {OTHER}",
+    "a custom element around the story": f"<app-nav>{LINKS}{STORY}<p>{OTHER}</app-nav>",
+    "a paragraph on copyright": f"<div>{STORY}<p>Copyright 1976 {OTHER}</div>",
+}
+
+
+@pytest.mark.parametrize("case", LOOKALIKES)
+def test_what_only_looks_like_furniture_stays(case):
+    assert OTHER in BlockRules().main_text(LOOKALIKES[case])
+
+
+def test_any_soup_of_markup_gives_whole_blocks_in_their_order():
+    pieces = re.findall("<[^>]*>|[^<]+", "".join([STORY, LINKS, TEASER, *FURNITURE, *THREADS]))
+    for draw in map(random.Random, range(2000)):
+        page = "".join(draw.choices(pieces, k=40))
+        blocks = (block.text for block in read_page(page)[0])
+        kept = filter(None, BlockRules().main_text(page).split("\n\n"))
+        assert all(text in blocks for text in kept)
+
+
 SLIPS = [
     "<svg/>",
     "<label>Search",
