@@ -62,10 +62,11 @@ def merge_delivery(delivery: Inputs, lake: Lake, *, must_pass_gate: bool = False
         landed = {d: bronze.typed(change.append(tables.bronze(d), new[d]), d) for d in new}
         data = RawData(partial(bronze.read_bronze, change), partial(bronze.read_distributors, lake))
         silver.build_silver(data, change, [OUTLETS, COORDINATES])
-        purchases = landed.get(TRANSACTIONS, data.read(TRANSACTIONS).limit(0))
+        if TRANSACTIONS not in landed:
+            landed[TRANSACTIONS] = data.read(TRANSACTIONS).limit(0)
         history, ensemble, _ = concurrently(
             lake.spark,
-            lambda: _update_purchases(purchases, data, lake, change),
+            lambda: _update_purchases(landed[TRANSACTIONS], data, lake, change),
             lambda: model.load_ensemble(lake),
             lambda: _update_surroundings(lake, change),
         )

@@ -271,14 +271,11 @@ class Change(Lake):
         edit = self.edits.get(name)
         if edit is None:
             return super()._parts(name)
-        if not edit.dropped and not edit.added:
-            return [edit.base]
-        return [
-            f"{part}/{file}"
-            for part in (edit.base, *edit.added)
-            for file in self.folder(part).children()
-            if file not in edit.dropped
-        ]
+        if not edit.dropped:
+            return [edit.base, *edit.added]
+        # Spark looks up every path that it is given, so files are named only where some must go.
+        files = [file for file in self.folder(edit.base).children() if file not in edit.dropped]
+        return [*(f"{edit.base}/{file}" for file in files), *edit.added]
 
     def _read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[self.folder(part).path for part in parts])

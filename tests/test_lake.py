@@ -83,6 +83,18 @@ def test_a_split_writes_every_table_and_refuses_to_lose_rows(spark, lake):
         change.split(spark.range(5), ["even", "odd"], F.col("id") % 3)
 
 
+def test_an_append_never_lists_the_files_of_the_table(spark, lake):
+    lake.write("even", spark.range(0, 8, 2, numPartitions=4))
+    listing = patch.object(Folder, "children", autospec=True, side_effect=Folder.children)
+    with listing as children, lake.change() as change:
+        change.split(spark.range(8, 11), ["even", "odd"], F.col("id") % 2, append=True)
+        change.append("even", spark.range(12, 13))
+        assert change.read("even").columns == ["id"]
+        assert ids(change.read("even")) == list(range(0, 14, 2))
+    assert lake.folder("even") not in [call.args[0] for call in children.call_args_list]
+    assert ids(lake.read("even")) == list(range(0, 14, 2))
+
+
 def test_taking_rows_out_rewrites_only_the_files_that_hold_them(spark, lake):
     lake.write("table", spark.range(0, 12, numPartitions=4))
     files = file_names(lake, "table")
