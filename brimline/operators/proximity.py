@@ -1,7 +1,8 @@
 """Exact radius counts, nearest neighbours and close pairs, without comparing all pairs.
 
 Every input has the columns ``latitude`` and ``longitude``. Rows that lack either take no part.
-``key`` names a column that is unique among the rows it describes.
+``key`` names a column that is unique among the rows it describes. ``leaf_size`` is about the most
+positions that are searched together, and affects speed only.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from brimline.functions.numbers import is_finite
 from brimline.operators.cell_tree import AXES, CellTree
 from brimline.operators.frames import materialize, materialize_counted, task_count
 from brimline.operators.lookup import Lookup
+from brimline.operators.tiles import TILE_SIZE, Tiles
 from brimline.session import concurrently
 
 # Up to these many positions in a cell, comparing them one by one is cheaper than another join.
@@ -48,13 +50,12 @@ def range_tree(
     leaf_size: int = LEAF_SIZE,
 ) -> CellTree:
     """A tree whose top cells are so wide that a range touches at most two along each axis."""
-    if radius <= 0:
-        raise ValueError(f"The radius must be positive, not {radius}")
+    _require_positive(radius)
     return CellTree.build(positions, side=2 * radius, weights=weights, leaf_size=leaf_size)
 
 
 def count_neighbors(
-    points: DataFrame, key: str, radii_km: Mapping[str, float], *, leaf_size: int = LEAF_SIZE
+    points: DataFrame, key: str, radii_km: Mapping[str, float], *, leaf_size: int = TILE_SIZE
 ) -> DataFrame:
     """Count the other points at most each radius away, in a column named after the radius."""
     radii = {name: chord_km(radius) for name, radius in radii_km.items()}
@@ -76,13 +77,14 @@ def approximate_neighbors(
     stored, queries = prepare_queries(
         sites.withColumns({axis: F.col("site")[axis] * step for axis in AXES}), "site"
     )
-    tree = range_tree(stored, radius, {"members": F.col("members")})
-    counts = Lookup.of(tree.sum_within(queries, "site", {name: ("members", radius)}), "site")
+    _require_positive(radius)
+    tiles = Tiles.build(stored, weights={"members": F.col("members")})
+    counts = Lookup.of(tiles.sum_within(queries, "site", {name: ("members", radius)}), "site")
     return counts.join(snapped).select(key, (F.col(name) - 1).alias(name))
 
 
 def count_planar_neighbors(
-    points: DataFrame, key: str, name: str, degrees: float, *, leaf_size: int = LEAF_SIZE
+    points: DataFrame, key: str, name: str, degrees: float, *, leaf_size: int = TILE_SIZE
 ) -> DataFrame:
     """Count the other points strictly closer than ``degrees`` on a flat latitude-longitude map."""
     flat = [F.col("latitude"), F.col("longitude"), F.lit(0.0)]
@@ -96,7 +98,7 @@ def sum_within(
     targets: DataFrame,
     sums: Mapping[str, tuple[Column, float]],
     *,
-    leaf_size: int = LEAF_SIZE,
+    leaf_size: int = TILE_SIZE,
 ) -> DataFrame:
     """For each point, total the targets around it. A point without any gets zeros.
 
@@ -104,19 +106,19 @@ def sum_within(
     """
     ranges = {name: (name, chord_km(radius)) for name, (_, radius) in sums.items()}
     weights = {name: weight for name, (weight, _) in sums.items()}
-    reach = max(radius for _, radius in ranges.values())
-    (_, queries), tree = concurrently(
+    _require_positive(max(radius for _, radius in ranges.values()))
+    (_, queries), tiles = concurrently(
         points.sparkSession,
         lambda: prepare_queries(on_sphere(points).select(key, *AXES), key),
-        lambda: range_tree(on_sphere(targets), reach, weights, leaf_size),
+        lambda: Tiles.build(on_sphere(targets), leaf_size, weights),
     )
-    return tree.sum_within(queries, key, ranges)
+    return tiles.sum_within(queries, key, ranges)
 
 
-def nearest_other(points: DataFrame, key: str, *, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def nearest_other(points: DataFrame, key: str, *, leaf_size: int = TILE_SIZE) -> DataFrame:
     """Each point's ``distance_km`` to the nearest other one, however far. Null if it is alone."""
     stored, queries = prepare_queries(on_sphere(points).select(key, *AXES), key)
-    found = CellTree.build(stored, leaf_size=leaf_size).nearest(queries, [key], skip_self=True)
+    found = Tiles.build(stored, leaf_size).nearest(queries, key, skip_self=True)
     return found.select(key, arc_km(F.col("distance")).alias("distance_km"))
 
 
@@ -196,6 +198,11 @@ def mark_reached(
     return marked.where(flag).unionByName(searched.select(*marked.columns))
 
 
+def _require_positive(radius: float) -> None:
+    if radius <= 0:
+        raise ValueError(f"The radius must be positive, not {radius}")
+
+
 def _cube(side: float) -> Column:
     return F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in AXES])
 
@@ -208,7 +215,8 @@ def _count_others(
     positions: DataFrame, key: str, radii: Mapping[str, float], leaf_size: int
 ) -> DataFrame:
     stored, queries = prepare_queries(positions, key)
-    tree = range_tree(stored, max(radii.values()), leaf_size=leaf_size)
-    counts = tree.sum_within(queries, key, {name: ("points", r) for name, r in radii.items()})
+    _require_positive(max(radii.values()))
+    tiles = Tiles.build(stored, leaf_size)
+    counts = tiles.sum_within(queries, key, {name: ("points", r) for name, r in radii.items()})
     # Every point has found itself.
     return counts.withColumns({name: F.col(name) - 1 for name in radii})

@@ -34,6 +34,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.brimline.broadcastBytes", 64 * 1024 * 1024)
 # A join key with more rows than this is spread over several tasks.
 ROWS_PER_KEY = Limit("spark.brimline.rowsPerKey", 500_000)
+# A tile of a spatial search with more queries than this is spread over several tasks.
+QUERIES_PER_TILE = Limit("spark.brimline.queriesPerTile", 50_000)
 # The most values that one task may buffer for an exact quantile.
 QUANTILE_BUFFER = Limit("spark.brimline.quantileBuffer", 100_000)
 # About how many outlets share one partition of a new incrementally updated table.

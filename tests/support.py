@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -142,3 +143,23 @@ def _same(ours: object, theirs: object) -> bool:
         both_nan = math.isnan(ours) and math.isnan(theirs)
         return both_nan or math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9)
     return ours == theirs
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function for the number of rows that the jobs of the block wrote to shuffles."""
+    context = spark.sparkContext
+    scheduler, tag = context._jsc.sc(), uuid.uuid4().hex
+
+    def count() -> int:
+        scheduler.listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), scheduler.statusStore()
+        jobs = map(tracker.getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    context.addJobTag(tag)
+    try:
+        yield count
+    finally:
+        context.removeJobTag(tag)
