@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from brimline.session import checkpoint_folder
 
 _LISTENER_PATIENCE_SECONDS = 2.0
-_NOMINAL_CORES = 64
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -114,13 +113,15 @@ def task_count(spark: SparkSession, rows: int, *, fewest_rows: int, most_rows: i
 
     All cores are used once each would get ``fewest_rows``, and no task gets over ``most_rows``.
     """
-    return _tasks(spark.sparkContext.defaultParallelism, rows, fewest_rows, most_rows)
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, math.ceil(rows / fewest_rows)), math.ceil(rows / most_rows))
 
 
 def training_task_count(rows: int, *, fewest_rows: int, most_rows: int) -> int:
-    """``task_count`` for a seeded fit, whose answer follows its layout: it ignores the cluster."""
-    return _tasks(_NOMINAL_CORES, rows, fewest_rows, most_rows)
-
+    """``task_count`` for a seeded fit, whose answer follows its layout: it ignores the cluster.
 
-def _tasks(cores: int, rows: int, fewest_rows: int, most_rows: int) -> int:
-    return max(1, min(cores, math.ceil(rows / fewest_rows)), math.ceil(rows / most_rows))
+    A fit makes thousands of short passes, in each of which every task is scheduled and has its
+    statistics merged. That cost rises with the tasks as their share of the rows falls, so the two
+    are kept in balance: four times ``fewest_rows`` get two tasks, and a hundred times get ten.
+    """
+    return max(1, math.ceil(math.sqrt(rows / fewest_rows)), math.ceil(rows / most_rows))
