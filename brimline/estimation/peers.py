@@ -64,9 +64,7 @@ class PeerGroups:
     def assign(self, features: DataFrame) -> DataFrame:
         """Add ``peer_cluster``, the number of the nearest centre."""
         point = F.array(*[scale.score() for scale in self.scales.values()])
-        placed = evaluate_once(features, {"_point": point})
-        nearest = nearest_centre(F.col("_point"), self.centres)
-        return evaluate_once(placed, {"peer_cluster": nearest}).drop("_point")
+        return evaluate_once(features, {"peer_cluster": nearest_centre(point, self.centres)})
 
 
 def with_peer_frontier(features: DataFrame, group: str, *, exact: bool = True) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -18,13 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimline.functions.numbers import nan_to_null, total
-from brimline.operators.frames import (
-    cached,
-    evaluate_once,
-    materialize,
-    materialize_counted,
-    training_task_count,
-)
+from brimline.operators.frames import cached, materialize, materialize_counted, training_task_count
 from brimline.operators.summation import sum_over_batches
 from brimline.session import concurrently
 
@@ -68,12 +61,15 @@ def nearest_centre(point: Column, centres: Sequence[Sequence[float]]) -> Column:
     if not centres:
         return F.lit(0)
 
-    def squared_distance(centre: Column) -> Column:
-        return total((point[axis] - centre[axis]) ** 2 for axis in range(len(centres[0])))
+    table = np.array(centres, dtype=float)
 
-    table = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-    ranked = F.transform(table, lambda centre, n: F.struct(squared_distance(centre), n.alias("n")))
-    return F.array_min(ranked)["n"]
+    @F.arrow_udf("int")
+    def nearest(points: pa.Array) -> pa.Array:
+        sides = zip(_matrix(points, table).T, table.T)
+        distances = sum(np.subtract.outer(own, other) ** 2 for own, other in sides)
+        return pa.array(distances.argmin(axis=1), pa.int32())
+
+    return nearest(point)
 
 
 @dataclass(frozen=True)
@@ -100,9 +96,8 @@ class PointSet:
     def kmeans(self, clusters: int, *, seed: int, starts: int = 1) -> DataFrame:
         """Add ``cluster`` and ``distance_sq`` from the best of several random starts."""
         centres = self.centres(clusters, seed=seed, starts=starts)
-        rows = evaluate_once(self.rows, {"_point": F.array(*self.columns)})
-        assigned = evaluate_once(rows, {"cluster": nearest_centre(F.col("_point"), centres)})
-        return self._with_distance(assigned.drop("_point"))
+        nearest = nearest_centre(F.array(*self.columns), centres)
+        return self._with_distance(materialize(self.rows.withColumn("cluster", nearest)))
 
     def centres(self, clusters: int, *, seed: int, starts: int = 1) -> list[list[float]]:
         """The centres of the best of several random starts. One cluster alone needs none."""
@@ -162,7 +157,7 @@ def _filled(column: str) -> Column:
 
 
 def _matrix(points: pa.Array, centres: np.ndarray) -> np.ndarray:
-    return points.flatten().to_numpy().reshape(-1, centres.shape[1])
+    return points.flatten().to_numpy(zero_copy_only=False).reshape(-1, centres.shape[1])
 
 
 def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

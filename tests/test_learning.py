@@ -12,7 +12,7 @@ from brimline.estimation import boosting, peers
 from brimline.estimation.boosting import CeilingModel, unconstrained
 from brimline.estimation.rules import P95
 from brimline.features.matrix import TYPE_FLAGS
-from brimline.operators.clustering import PointSet
+from brimline.operators.clustering import PointSet, nearest_centre
 from brimline.operators.frames import materialize
 from brimline.plans.model import score_outlets, train_model
 from tests.support import SMALL_MODEL, assert_converged, by_key, settings, squared_distances
@@ -133,3 +133,10 @@ def test_learned_values_do_not_depend_on_the_size_of_the_cluster(spark):
                 return scored.orderBy("outlet_id").select("m2_peer", "ml_prediction").collect()
 
     assert np.allclose(learn(cores=1), learn(cores=5), rtol=1e-12)
+
+
+def test_points_are_placed_in_batches_and_a_tie_goes_to_the_lowest_centre(spark):
+    rows = spark.createDataFrame([([0.0, 1.0],), ([1.0, 1.0],), ([1.5, 1.0],)], "p array<double>")
+    placed = rows.select(nearest_centre(F.col("p"), [[0.0, 0.0], [2.0, 0.0]]).alias("n"))
+    assert [row.n for row in placed.collect()] == [0, 0, 1]
+    assert "lambdafunction" not in placed._jdf.queryExecution().executedPlan().toString()
