@@ -184,11 +184,16 @@ class _Outlets:
         self.variance = np.full(len(batch), model.month_variance)
 
         # Most outlets settle in a few steps; one that is nearly always capped takes thousands.
-        self.moving, open_months = np.ones(len(batch), bool), np.arange(len(self.volume))
+        self.moving = np.ones(len(batch), bool)
+        outlets, months, owner = np.arange(len(batch)), np.arange(len(self.volume)), self.owner
         for _ in range(model.convergence.most_steps):
-            self.moving = self._step(model, open_months) > model.convergence.tolerance / 100
-            open_months = open_months[self.moving[self.owner[open_months]]]
-            if not self.moving.any():
+            moving = self._step(model, outlets, months, owner) > model.convergence.tolerance / 100
+            if not moving.all():
+                self.moving[outlets] = moving
+                still_open = moving[owner]
+                outlets, months = outlets[moving], months[still_open]
+                owner = (moving.cumsum() - 1)[owner[still_open]]
+            if not len(outlets):
                 break
 
     def total(self, values: np.ndarray) -> np.ndarray:
@@ -200,21 +205,22 @@ class _Outlets:
         mean, spread = self.level[owner] + self.shift[capped], np.sqrt(self.variance[owner])
         return mean, spread, np.clip((self.log_bound[capped] - mean) / spread, -8.0, 8.0)
 
-    def _step(self, model: DemandModel, months: np.ndarray) -> np.ndarray:
-        """Update the moving outlets, whose ``months`` these are, and tell how far each moved."""
-        owner, size = self.owner[months], len(self.counts)
+    def _step(
+        self, model: DemandModel, outlets: np.ndarray, months: np.ndarray, owner: np.ndarray
+    ) -> np.ndarray:
+        """Update ``outlets``, among which ``owner`` places each of ``months``, and tell how far."""
+        counts, previous = self.counts[outlets], self.variance[outlets]
         own = self.log_demand[months] - self.shift[months]
-        evidence = np.bincount(owner, own, size) / self.variance
-        level_doubt = 1 / (self.counts / self.variance + 1 / model.level_variance)
-        level = level_doubt * (evidence + self.expected_level / model.level_variance)
+        evidence = np.bincount(owner, own, len(outlets)) / previous
+        level_doubt = 1 / (counts / previous + 1 / model.level_variance)
+        level = level_doubt * (evidence + self.expected_level[outlets] / model.level_variance)
         misses = (own - level[owner]) ** 2 + self.doubt[months]
-        scatter = np.bincount(owner, misses, size) + self.counts * level_doubt
-        variance = (scatter + _PRIOR_MONTHS * model.month_variance) / (self.counts + _PRIOR_MONTHS)
+        scatter = np.bincount(owner, misses, len(outlets)) + counts * level_doubt
+        variance = (scatter + _PRIOR_MONTHS * model.month_variance) / (counts + _PRIOR_MONTHS)
 
-        moved = np.maximum(np.abs(level - self.level), np.abs(np.log(variance / self.variance)))
-        self.level = np.where(self.moving, level, self.level)
-        self.level_doubt = np.where(self.moving, level_doubt, self.level_doubt)
-        self.variance = np.where(self.moving, variance, self.variance)
+        moved = np.maximum(np.abs(level - self.level[outlets]), np.abs(np.log(variance / previous)))
+        self.level[outlets], self.level_doubt[outlets] = level, level_doubt
+        self.variance[outlets] = variance
 
         # A capped month is replaced by the mean and variance of the normal tail above it.
         capped = months[self.capped[months]]
@@ -222,7 +228,7 @@ class _Outlets:
         hazard = np.exp(-(score**2) / 2 - _log_tail(score)) / math.sqrt(2 * math.pi)
         self.log_demand[capped] = mean + spread * hazard
         self.doubt[capped] = spread**2 * np.maximum(1 + score * hazard - hazard**2, 0.0)
-        return np.where(self.moving, moved, 0.0)
+        return moved
 
 
 def _moments(model: DemandModel, batch: pa.RecordBatch) -> np.ndarray:

@@ -2,12 +2,15 @@
 
 import subprocess
 import sys
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
+from brimline.estimation import censored
 from brimline.estimation.censored import Convergence, DemandModel, demand_histories
 from brimline.features.calendar import JANUARY_FACTOR
 from brimline.features.matrix import TYPE_FLAGS
@@ -121,3 +124,24 @@ def test_more_steps_change_no_loss_and_too_few_are_reported(spark, features, cap
     assert usual.lost_liters.tolist() == pytest.approx(thorough.lost_liters.tolist(), rel=1e-3)
     assert not demand(Convergence(most_passes=1)).converged.any()
     assert "has not converged" in caplog.text
+
+
+def test_settled_outlets_take_no_part_in_later_steps():
+    def outlet(volumes, cap):
+        months = [{"volume": volume, "conditions": [0.0]} for volume in volumes]
+        return {"traits": [1.0], "cap": cap, "months": months}
+
+    free, capped = outlet([90.0, 100.0, 120.0], None), outlet([80.0] + [100.0] * 11, 100.0)
+    model = DemandModel(np.zeros(1), np.zeros(1), 1e4, 0.1)
+    step, sizes = censored._Outlets._step, []
+
+    def counted(*arguments):
+        moved = step(*arguments)
+        sizes.append(len(moved))
+        return moved
+
+    with patch.object(censored._Outlets, "_step", counted):
+        mixed = censored._Outlets(model, pa.RecordBatch.from_pylist([free] * 50 + [capped]))
+    alone = censored._Outlets(model, pa.RecordBatch.from_pylist([capped]))
+    assert not mixed.moving.any() and mixed.level[-1] == alone.level[0]
+    assert (sizes[0], sizes[-1]) == (51, 1)
