@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from brimline.functions.geo import arc_km, cartesian_km, chord_km, haversine_km
 from brimline.functions.numbers import is_finite
 from brimline.operators.cell_tree import AXES, CellTree
-from brimline.operators.frames import materialize, materialize_counted, task_count
+from brimline.operators.frames import materialize, materialize_counted, task_count, union_all
 from brimline.operators.lookup import Lookup
 from brimline.operators.tiles import TILE_SIZE, Tiles
 from brimline.session import concurrently
@@ -129,16 +130,23 @@ def nearest_of_each_kind(
     kind: str,
     kinds: Sequence[str],
     *,
-    leaf_size: int = LEAF_SIZE,
+    leaf_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Each point's ``distance_km`` to the nearest target of each of ``kinds`` that has targets."""
-    (_, queries), tree = concurrently(
-        points.sparkSession,
+    spark = points.sparkSession
+    (_, queries), sites = concurrently(
+        spark,
         lambda: prepare_queries(on_sphere(points).select(key, *AXES), key),
-        lambda: CellTree.build(on_sphere(targets), leaf_size=leaf_size, by=[kind]),
+        lambda: materialize(on_sphere(targets).select(kind, *AXES)),
     )
-    queries = queries.select("*", F.explode(F.lit(list(kinds))).alias(kind))
-    found = tree.nearest(queries, [key, kind], skip_self=False).dropna(subset="distance")
+
+    def search(name: str) -> DataFrame:
+        tiles = Tiles.build(sites.where(F.col(kind) == name), leaf_size)
+        return tiles.nearest(queries, key, skip_self=False).withColumn(kind, F.lit(name))
+
+    # Without kinds, a search that no target meets still gives the columns.
+    searches = [partial(search, name) for name in dict.fromkeys(kinds or [None])]
+    found = union_all(concurrently(spark, *searches)).dropna(subset="distance")
     return found.select(key, kind, arc_km(F.col("distance")).alias("distance_km"))
 
 

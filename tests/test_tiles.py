@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brimline.operators import proximity
 from brimline.operators.tiles import Tiles
-from brimline.session import QUERIES_PER_TILE
+from brimline.session import BROADCAST_BYTES, QUERIES_PER_TILE
 from tests.support import distance_matrix, settings, shuffled_rows
 
 
@@ -47,3 +47,16 @@ def test_counting_neighbors_shuffles_few_rows_per_point(spark):
     with shuffled_rows(spark) as shuffled:
         proximity.count_neighbors(rows, "id", {"n": 2.0}).collect()
     assert shuffled() <= 6 * 4_000
+
+
+def test_the_nearest_of_each_kind_shuffles_few_rows_per_answer(spark):
+    points, targets = market(4, 2_000), market(5, 4_000)
+    kinded = as_frame(spark, targets).withColumn("kind", F.expr("string(id % 2)"))
+    with settings(spark, {BROADCAST_BYTES.setting: 0}), shuffled_rows(spark) as shuffled:
+        found = proximity.nearest_of_each_kind(
+            as_frame(spark, points), "id", kinded, "kind", ["0", "1"]
+        ).toPandas()
+    expected = distance_matrix(points, targets).reshape(2_000, -1, 2).min(axis=1)
+    table = found.pivot(index="id", columns="kind", values="distance_km")
+    assert np.allclose(table, expected, rtol=0, atol=1e-9)
+    assert shuffled() <= 6 * len(found)
