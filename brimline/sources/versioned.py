@@ -75,11 +75,14 @@ def split(
 class VersionedTable:
     """``partition`` is SQL that turns a row's key into a never-null number.
 
-    It is stored with the first change, and from then on the stored rule applies.
+    It is stored with the first change, and from then on the stored rule applies. A table whose
+    changes fall into few partitions can do without ``rebalance``: each task then writes a file to
+    each of them, and nothing is shuffled.
     """
 
     folder: Folder
     partition: str | None = None
+    rebalance: bool = True
 
     def exists(self) -> bool:
         return bool(self._journal.latest())
@@ -219,10 +222,10 @@ class VersionedTable:
         rows, touched = self.stage(rows) if self.exists() else (rows, set())
         self._commit([together(self.read(touched), rows) if touched else rows], touched, batch)
 
-    def _draft(self, rows: DataFrame, rule: str | None) -> Draft:
+    def _draft(self, rows: DataFrame, rule: str | None, *, regroup: bool = True) -> Draft:
         write = uuid.uuid4().hex
         placed = rows.withColumn(_PART, F.expr(rule or "0"))
-        if rule:
+        if rule and regroup:
             # This gives a small partition one file and splits a large one over many tasks.
             placed = placed.hint("rebalance", _PART)
         placed.write.partitionBy(_PART).parquet((self.folder / "data" / write).path)
@@ -233,7 +236,10 @@ class VersionedTable:
     ) -> None:
         state = {"partition": self.partition} | self._journal.latest()
         rule = state["partition"]
-        drafts = [rows if isinstance(rows, Draft) else self._draft(rows, rule) for rows in added]
+        drafts = [
+            rows if isinstance(rows, Draft) else self._draft(rows, rule, regroup=self.rebalance)
+            for rows in added
+        ]
         self._record(_with_batch(state, batch), drafts, replaced)
 
     def _record(

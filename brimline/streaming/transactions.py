@@ -21,7 +21,7 @@ from brimline.features.history import (
 )
 from brimline.features.matrix import ATTRIBUTE_COLUMNS, encode_attributes
 from brimline.functions.dates import utc_date
-from brimline.operators.frames import materialize, materialize_with
+from brimline.operators.frames import materialize
 from brimline.operators.lookup import Lookup
 from brimline.operators.quality import CHECK_NO, Checked, repeated_keys
 from brimline.operators.repair import nans_to_null
@@ -39,6 +39,7 @@ CLOSING_DAY = 16
 # The quarter that an unchecked row says it is from, or 0 if that is outside the history.
 _CLAIMED_QUARTER = f"if({MONTH_NUMBER} BETWEEN 1 AND {LAST_MONTH}, ceil({MONTH_NUMBER} / 3), 0)"
 _BATCH_AND_QUARTER = f"batch * {LAST_MONTH // 3 + 1} + {_CLAIMED_QUARTER}"
+_FINGERPRINT_BYTES = 24
 
 
 class CheckedStreamJob(StreamJob):
@@ -199,25 +200,18 @@ class DuplicateWatch(StreamJob):
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.history = VersionedTable(folder / "history", _BATCH_AND_QUARTER)
-        self.index = VersionedTable(folder / "fingerprints", "quarter")
+        self.history = VersionedTable(folder / "history", _BATCH_AND_QUARTER, rebalance=False)
+        self.index = VersionedTable(folder / "fingerprints", "quarter", rebalance=False)
         self.repeats = VersionedTable(folder / "repeats", _CLAIMED_QUARTER)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         content = TRANSACTIONS.columns
         marks = {"fingerprint": F.xxhash64(*content), "batch": F.lit(batch).cast("long")}
         rows = nans_to_null(rows, ["volume_liters", "total_bill_value"])
-        rows, seen = materialize_with(
-            rows.select("row_id", *content).withColumns(marks),
-            quarters=F.collect_set(F.expr(_CLAIMED_QUARTER)),
-        )
-        _, arrived = concurrently(
-            self.folder.spark,
-            lambda: self._remember(rows, batch),
-            lambda: Lookup.of_keys(rows, "fingerprint"),
-        )
+        rows = rows.select("row_id", *content).withColumns(marks)
+        self._remember(rows, batch)
         # Fingerprints narrow the history down to likely copies; whole values then decide.
-        related = self._with_shared_fingerprint(arrived, seen["quarters"])
+        related = self._with_shared_fingerprint(rows)
         first = F.col("repeat")["first"]
         repeats = (
             repeated_keys(related, content, ["row_id"])
@@ -238,14 +232,22 @@ class DuplicateWatch(StreamJob):
         self.index.append(rows.selectExpr(*entry), batch)
         self.history.append(rows, batch)
 
-    def _with_shared_fingerprint(self, arrived: Lookup, quarters: list[int]) -> DataFrame:
-        """The stored rows whose fingerprint has just arrived and is not theirs alone."""
-        matches = materialize(
-            arrived.join(self.index.read(quarters), "semi").groupBy("fingerprint", "place").count()
+    def _with_shared_fingerprint(self, arrived: DataFrame) -> DataFrame:
+        """The stored rows whose fingerprint is not theirs alone, and may just have ``arrived``."""
+        size, quarters, new_places = arrived.selectExpr(
+            "count(*)", f"collect_set({_CLAIMED_QUARTER})", f"collect_set({self.history.rule})"
+        ).first()
+        entries = self.index.read(quarters)
+        # A small batch thins the index out where it lies. For a large one that would take more
+        # shuffles than the count below.
+        keys = Lookup.of_stored(arrived[["fingerprint"]], size * _FINGERPRINT_BYTES, "fingerprint")
+        if keys.fits_broadcast:
+            entries = materialize(keys.join(entries, "semi"))
+        counts = entries.groupBy("fingerprint").agg(
+            F.count("*").alias("copies"), F.bool_or(F.col("place").isin(new_places)).alias("new")
         )
-        totals = matches.groupBy("fingerprint").agg(F.sum("count").alias("copies"))
-        shared = Lookup.of(totals.where("copies > 1"), "fingerprint")
-        (places,) = shared.join(matches, "semi").agg(F.collect_set("place")).first()
+        shared = Lookup.of(counts.where("new AND copies > 1")[["fingerprint"]], "fingerprint")
+        (places,) = shared.join(entries, "semi").agg(F.collect_set("place")).first()
         return materialize(shared.join(self.history.read(set(places)), "semi"))
 
 

@@ -10,12 +10,21 @@ from pyspark.errors import StreamingQueryException
 from brimline.cleaning.raw_data import RawData
 from brimline.cleaning.recipes import located
 from brimline.queries import sql
+from brimline.session import BROADCAST_BYTES
 from brimline.sources.datasets import COORDINATES
 from brimline.sources.inputs import Inputs
 from brimline.streaming import acquisition, transactions
 from tests import odd_tables
 from tests.odd_tables import GOOD_LINE, HEADER
-from tests.support import assert_same_table, by_key, data_dir, run_sql, stopping_before
+from tests.support import (
+    assert_same_table,
+    by_key,
+    data_dir,
+    run_sql,
+    settings,
+    shuffled_rows,
+    stopping_before,
+)
 
 
 def poi_counts(folder, data):
@@ -108,3 +117,22 @@ def test_a_batch_opens_only_the_history_that_holds_its_copies(spark, folder):
         Path(urlparse(file).path).write_text("Spoilt for the test, so that opening it fails.")
     job.apply(sales((5, 1, 3.0), (6, 1, 6.0), (0, 1, 6.0)), 2)
     assert by_key(job.read(), "row_id", "first_row_id") == {5: 3, 6: 0}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["large", "small"])
+def test_looking_for_copies_shuffles_few_rows_per_transaction(spark, folder, broadcast_bytes):
+    def sales(first, size):
+        return spark.range(first, first + size, numPartitions=2).selectExpr(
+            *["id AS row_id", "'OUT_00001' AS outlet_id", "2024 AS txn_year", "1 AS txn_month"],
+            *["'D' AS distributor_id", "'S' AS sku_id", "double(id % 4990) AS volume_liters"],
+            "1d AS total_bill_value",
+        )
+
+    job = transactions.DuplicateWatch(folder)
+    job.apply(sales(0, 100), 0)
+    with settings(spark, {BROADCAST_BYTES.setting: broadcast_bytes}):
+        with shuffled_rows(spark) as shuffled:
+            job.apply(sales(100, 4_900), 1)
+    assert by_key(job.read(), "row_id", "first_row_id") == {4_990 + n: n for n in range(10)}
+    # Where not even the repeated fingerprints may be broadcast, their joins shuffle too.
+    assert shuffled() <= (1.2 if broadcast_bytes else 6) * 5_000
