@@ -134,9 +134,9 @@ def nearest_of_each_kind(
 ) -> DataFrame:
     """Each point's ``distance_km`` to the nearest target of each of ``kinds`` that has targets."""
     spark = points.sparkSession
-    (_, queries), sites = concurrently(
+    queries, sites = concurrently(
         spark,
-        lambda: prepare_queries(on_sphere(points).select(key, *AXES), key),
+        lambda: materialize(on_sphere(points).select(key, *AXES)),
         lambda: materialize(on_sphere(targets).select(kind, *AXES)),
     )
 
