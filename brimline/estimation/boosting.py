@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +17,11 @@ from pyspark.sql import types as T
 from brimline.enrichment.external import EXTERNAL_PREFIXES
 from brimline.estimation.rules import BEST_MONTH, P95, ConstraintRule, has_history
 from brimline.functions.numbers import clip, is_finite
+from brimline.operators.boosted_trees import boost
+from brimline.operators.forest import Forest
 from brimline.operators.frames import as_rows, materialize, materialize_with, training_task_count
 from brimline.operators.quantiles import column_quantiles
+from brimline.session import computed_once
 
 log = logging.getLogger(__name__)
 
@@ -67,10 +70,9 @@ class CeilingModel:
         inputs = model_inputs(features) if inputs is None else list(inputs)
         assembler = VectorAssembler(inputCols=[_safe(name) for name in inputs], outputCol="_vector")
         usable = features.withColumn("_train", train_on & is_finite(F.col(P95)))
+        values = F.array(*map(_safe_value, inputs)).alias("_values")
         vectors, counts = materialize_with(
-            assembler.transform(_with_safe_inputs(usable, inputs)).select(
-                "outlet_id", "_train", "_vector", P95
-            ),
+            usable.select("outlet_id", "_train", values, P95),
             training=F.count_if("_train"),
             others=F.count_if(~F.col("_train")),
         )
@@ -79,20 +81,12 @@ class CeilingModel:
         if not size:
             return cls(PipelineModel([assembler]))
 
-        # Every tree level is a job, so tasks are few and full. A fixed layout repeats the fit.
-        tasks = training_task_count(size, fewest_rows=2_000, most_rows=500_000)
+        # Every tree is a job, so tasks are few and full. A fixed layout repeats the fit.
+        tasks = training_task_count(size, fewest_rows=8_000, most_rows=500_000)
         training = vectors.where("_train").repartition(tasks, "outlet_id")
-        trees = GBTRegressor(
-            featuresCol="_vector",
-            labelCol=P95,
-            predictionCol="ml_prediction",
-            maxIter=settings.trees,
-            maxDepth=settings.depth,
-            stepSize=settings.learning_rate,
-            featureSubsetStrategy=str(float(settings.input_share)),
-            seed=settings.seed,
-            checkpointInterval=5,
-        ).fit(materialize(training.sortWithinPartitions("outlet_id")))
+        ordered = materialize(training.sortWithinPartitions("outlet_id"))
+        trees = boost(ordered, F.col("_values"), F.col(P95), **asdict(settings))
+        trees.setFeaturesCol("_vector").setPredictionCol("ml_prediction")
         return cls(PipelineModel([assembler, trees]))
 
     @classmethod
@@ -115,6 +109,10 @@ class CeilingModel:
     def trees(self) -> GBTRegressionModel:
         return self.fitted.stages[1]
 
+    @computed_once
+    def forest(self) -> Forest:
+        return Forest.of(self.trees)
+
     def input_values(self) -> Column:
         """An array of the inputs as the trees see them."""
         return F.array(*map(_safe_value, self.inputs))
@@ -126,8 +124,7 @@ class CeilingModel:
             raise ValueError(f"The feature table lacks model inputs: {missing}")
         if not self.is_trained:
             return features.withColumn("ml_prediction", F.lit(None).cast("double"))
-        scored = self.fitted.transform(_with_safe_inputs(features, self.inputs))
-        return scored.select(*features.columns, "ml_prediction")
+        return features.withColumn("ml_prediction", self.forest.prediction(self.input_values()))
 
     def ceilings(self, features: DataFrame) -> DataFrame:
         """Add ``ml_prediction`` and ``m4_ml_ceiling``, which is never below the outlet's p95."""
@@ -203,7 +200,3 @@ def _safe_value(name: str) -> Column:
     """An input as a finite double, with 0 for anything else."""
     number = F.col(name).cast("double")
     return F.when(is_finite(number), number).otherwise(0.0)
-
-
-def _with_safe_inputs(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return features.withColumns({_safe(name): _safe_value(name) for name in inputs})

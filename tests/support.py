@@ -22,7 +22,7 @@ from brimline.sources.datasets import TABLE_SCHEMAS, TRANSACTIONS
 from brimline.sources.files import Journal
 from brimline.sources.inputs import Inputs
 
-# Each level of each tree is a Spark job, so the tests grow few trees with large steps.
+# Each tree takes at least one Spark job, so the tests grow few trees with large steps.
 SMALL_MODEL = BoostingSettings(trees=6, learning_rate=0.3)
 
 
@@ -163,3 +163,20 @@ def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
         yield count
     finally:
         context.removeJobTag(tag)
+
+
+@contextmanager
+def started_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function for the number of Spark jobs that the block has started."""
+    context = spark.sparkContext
+    scheduler, tag = context._jsc.sc(), uuid.uuid4().hex
+
+    def count() -> int:
+        scheduler.listenerBus().waitUntilEmpty()
+        return len(scheduler.statusTracker().getJobIdsForTag(tag))
+
+    context.addJobTag(tag)
+    try:
+        yield count
+    finally:
+        context.removeJobTag(tag)
