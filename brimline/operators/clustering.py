@@ -10,13 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark import RDD, cloudpickle
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimline.functions.numbers import nan_to_null, total
+from brimline.operators.blocks import as_blocks, kept, sum_over_blocks
 from brimline.operators.frames import cached, materialize, materialize_counted, training_task_count
 from brimline.operators.summation import sum_over_batches
 from brimline.session import concurrently
@@ -27,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_ITERATIONS = 300
 # Squared distances this close are a tie, so that rounding noise never decides a cluster.
 _TIE = 1e-9
+# So many points are compared with the centres at a time, which keeps their distances in the cache.
+_POINTS_PER_STEP = 4_096
 
 
 class Scale(NamedTuple):
@@ -95,31 +98,50 @@ class PointSet:
 
     def kmeans(self, clusters: int, *, seed: int, starts: int = 1) -> DataFrame:
         """Add ``cluster`` and ``distance_sq`` from the best of several random starts."""
-        centres = self.centres(clusters, seed=seed, starts=starts)
+        return self.around(self.centres(clusters, seed=seed, starts=starts))
+
+    def around(self, centres: Sequence[Sequence[float]]) -> DataFrame:
+        """Add ``cluster``, the number of the nearest centre, and ``distance_sq``."""
         nearest = nearest_centre(F.array(*self.columns), centres)
         return self._with_distance(materialize(self.rows.withColumn("cluster", nearest)))
 
     def centres(self, clusters: int, *, seed: int, starts: int = 1) -> list[list[float]]:
         """The centres of the best of several random starts. One cluster alone needs none."""
-        if self.size <= 1 or clusters == 1:
-            return []
+        return self.centres_by_count([clusters], seed=seed, starts=starts)[clusters]
+
+    def centres_by_count(
+        self, counts: Sequence[int], *, seed: int, starts: int = 1
+    ) -> dict[int, list[list[float]]]:
+        """``centres`` for several numbers of clusters.
+
+        MLlib draws the starting centres. All runs then share one pass over the points per round.
+        """
+        found: dict[int, list[list[float]]] = {clusters: [] for clusters in counts}
+        runs = [(k, start) for k in found if k != 1 for start in range(starts)]
+        if self.size <= 1 or not runs:
+            return found
 
         training = self.points.select(array_to_vector("point").alias("features"), "weight")
 
-        def fit(start: int) -> KMeansModel:
-            return KMeans(
+        def draw(clusters: int, start: int) -> np.ndarray:
+            drawn = KMeans(
                 k=min(clusters, self.size),
                 seed=seed + start,
-                maxIter=MAX_ITERATIONS,
-                tol=0.0,
+                maxIter=0,
                 # Drawing without replacement gives each of too few points its own cluster.
                 initMode="random" if self.size <= clusters else "k-means||",
                 weightCol="weight",
             ).fit(training)
+            return np.array(drawn.clusterCenters())
 
-        models = concurrently(self.rows.sparkSession, *[partial(fit, n) for n in range(starts)])
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        return [centre.tolist() for centre in best.clusterCenters()]
+        drawn = concurrently(self.rows.sparkSession, *[partial(draw, *run) for run in runs])
+        weighted = F.array_append("point", F.col("weight").cast("double"))
+        with kept(as_blocks(self.points, weighted)) as blocks:
+            centres, costs = _settle(blocks, drawn)
+        for clusters in {k for k, _ in runs}:
+            own = [number for number, (k, _) in enumerate(runs) if k == clusters]
+            found[clusters] = centres[min(own, key=costs.__getitem__)].tolist()
+        return found
 
     def kmeans_from(self, starts: Sequence[Sequence[float]]) -> DataFrame:
         """Add ``cluster`` and ``distance_sq`` by k-means from given centres, with no randomness.
@@ -178,3 +200,40 @@ def _move_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     totals = sum_over_batches(points, weights_and_sums, (len(centres), 1 + centres.shape[1]))
     weights = totals[:, :1]
     return np.divide(totals[:, 1:], weights, out=centres.copy(), where=weights > 0)
+
+
+def _settle(
+    blocks: RDD[np.ndarray], starts: Sequence[np.ndarray]
+) -> tuple[list[np.ndarray], list[float]]:
+    """Run k-means from every start until its centres stay put, and give them with their costs.
+
+    A cost is the total squared distance, less the points' squared lengths, which all runs share.
+    """
+    centres, costs, moving = list(starts), [0.0] * len(starts), list(range(len(starts)))
+    for _ in range(MAX_ITERATIONS):
+        current = {run: centres[run] for run in moving}
+        totals = sum_over_blocks(blocks, partial(_cluster_totals, list(current.values())))
+        ends = np.cumsum([len(previous) for previous in current.values()])
+        for (run, previous), own in zip(current.items(), np.split(totals, ends[:-1])):
+            sums, weights = own[:, :-1], own[:, -1:]
+            costs[run] = float((previous * (weights * previous - 2 * sums)).sum())
+            centres[run] = np.divide(sums, weights, out=previous.copy(), where=weights > 0)
+        moving = [run for run in moving if not np.array_equal(centres[run], current[run])]
+        if not moving:
+            break
+    return centres, costs
+
+
+def _cluster_totals(runs: Sequence[np.ndarray], block: np.ndarray) -> np.ndarray:
+    """For each centre of each run, the weighted sum and the weight of the points nearest to it."""
+    points = np.vstack([block[:-1], np.ones(block.shape[1])])
+    weighted, nearest = points * block[-1], np.empty(block.shape[1], np.intp)
+    totals = []
+    for centres in runs:
+        # A point's own squared length is the same for all centres and can be left out.
+        terms = np.vstack([-2 * centres.T, (centres**2).sum(axis=1)])
+        for first in range(0, len(nearest), _POINTS_PER_STEP):
+            some = slice(first, first + _POINTS_PER_STEP)
+            (points[:, some].T @ terms).argmin(axis=1, out=nearest[some])
+        totals.append(np.transpose([np.bincount(nearest, row, len(centres)) for row in weighted]))
+    return np.vstack(totals)
