@@ -128,9 +128,10 @@ def sweep_group_counts(
 ) -> DataFrame:
     """Cluster the outlets once for each number of groups ``k``."""
     points = _points(features)
+    centres = points.centres_by_count(counts, seed=seed)
 
     def cluster(k: int) -> DataFrame:
-        return _as_peers(points.kmeans(k, seed=seed)).withColumn("k", F.lit(k))
+        return _as_peers(points.around(centres[k])).withColumn("k", F.lit(k))
 
     return union_all(concurrently(features.sparkSession, *[partial(cluster, k) for k in counts]))
 

@@ -28,3 +28,9 @@ def test_the_best_start_is_that_of_separate_runs_and_takes_fewer_jobs(spark, clo
         assert jobs() - separate < 0.75 * separate
     best = min(runs, key=lambda run: run.summary.trainingCost)
     assert np.allclose(centres, best.clusterCenters())
+
+
+def test_several_counts_end_where_each_would_alone(cloud):
+    together = cloud.centres_by_count([1, 2, 4], seed=3)
+    assert [len(centres) for centres in together.values()] == [0, 2, 4]
+    assert together == {count: cloud.centres(count, seed=3) for count in together}
