@@ -7,19 +7,16 @@ trees then add up to the outlet's prediction less the mean prediction of the tra
 
 from __future__ import annotations
 
-import re
 import sys
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimline.estimation.boosting import CeilingModel
+from brimline.operators.forest import Forest
 from brimline.operators.frames import empty_frame
 from brimline.operators.summation import sum_over_batches
 
@@ -30,9 +27,7 @@ _SCHEMA = (
     "outlet_id string, feature string, feature_value double, contribution double, "
     "base_value double, ml_prediction double"
 )
-# A split or a leaf in MLlib's description of a model, which lists the nodes in pre-order.
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-_PATHS_PER_STEP = 1 << 17
+_ROWS_PER_STEP = 1_024
 
 
 def explain(model: CeilingModel, features: DataFrame, trained_on: Column) -> DataFrame:
@@ -44,14 +39,14 @@ def explain(model: CeilingModel, features: DataFrame, trained_on: Column) -> Dat
     """
     if not model.is_trained:
         return empty_frame(features.sparkSession, _SCHEMA)
-    trees, values = _Trees.of(model.trees), model.input_values().alias("values")
+    trees, values = model.forest, model.input_values().alias("values")
     training = features.where(trained_on).select(values)
-    reached = sum_over_batches(training, lambda batch: trees.count(batch[0]), trees.amount.shape)
-    worth = trees.worth(reached)
+    reached = sum_over_batches(training, lambda batch: _count(trees, batch[0]), trees.amount.shape)
+    worth = _worth(trees, reached)
 
     @F.arrow_udf("array<double>")
     def contributions(rows: pa.Array) -> pa.Array:
-        credits = trees.credits(rows, worth)
+        credits = _credits(trees, rows, worth)
         return pa.ListArray.from_arrays(np.arange(0, credits.size + 1, trees.inputs), credits)
 
     scored = model.predict(features).select("outlet_id", "ml_prediction", values)
@@ -76,66 +71,35 @@ def summarize_contributions(explained: DataFrame) -> DataFrame:
     return summary.orderBy(F.desc("mean_absolute_liters"), "feature")
 
 
-@dataclass(frozen=True)
-class _Trees:
-    """The nodes of all trees in pre-order. A leaf is its own child, and adds its ``amount``."""
-
-    inputs: int
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    amount: np.ndarray
-
-    @classmethod
-    def of(cls, model: GBTRegressionModel) -> _Trees:
-        described, nodes = _NODE.finditer(model.toDebugString), []
-
-        def read(weight: float) -> int:
-            number = len(nodes)
-            feature, threshold, prediction = next(described).groups()
-            nodes.append((0, 0.0, number, number, weight * float(prediction or 0)))
-            if prediction is None:
-                nodes[number] = (int(feature), float(threshold), read(weight), read(weight), 0.0)
-            return number
-
-        roots = np.array([read(weight) for weight in model.treeWeights])
-        return cls(model.numFeatures, roots, *map(np.array, zip(*nodes)))
-
-    def count(self, rows: pa.Array) -> np.ndarray:
-        """How many of the rows step into each node from its parent."""
-        counts = np.zeros(len(self.amount))
-        for _, _, children in self._steps(rows):
-            counts += np.bincount(children, minlength=len(counts))
-        return counts
-
-    def worth(self, reached: np.ndarray) -> np.ndarray:
-        """Each node's mean amount. Where no row came, both children count alike."""
-        worth = self.amount.copy()
-        for node in np.flatnonzero(self.left != self.right)[::-1]:
-            children = [self.left[node], self.right[node]]
-            weights = reached[children] if reached[children].any() else np.ones(2)
-            worth[node] = worth[children] @ weights / weights.sum()
-        return worth
-
-    def credits(self, rows: pa.Array, worth: np.ndarray) -> np.ndarray:
-        """What each input adds, row after row."""
-        credits = np.zeros(len(rows) * self.inputs)
-        for row, parents, children in self._steps(rows):
-            cells = row * self.inputs + self.feature[parents]
-            np.add.at(credits, cells, worth[children] - worth[parents])
-        return credits
-
-    def _steps(self, rows: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Row, parent and child of every step of every path, a level of all trees at a time."""
-        matrix = rows.flatten().to_numpy().reshape(-1, self.inputs)
-        size = max(_PATHS_PER_STEP // len(self.roots), 1)
-        for start in range(0, len(matrix), size):
-            some = np.arange(start, min(start + size, len(matrix)))
-            row, node = np.repeat(some, len(self.roots)), np.tile(self.roots, len(some))
-            while (splits := self.left[node] != node).any():
-                row, parent = row[splits], node[splits]
-                goes_left = matrix[row, self.feature[parent]] <= self.threshold[parent]
-                node = np.where(goes_left, self.left[parent], self.right[parent])
-                yield row, parent, node
+def _count(trees: Forest, rows: pa.Array) -> np.ndarray:
+    """How many of the rows end in each leaf."""
+    counts = np.zeros(len(trees.amount))
+    for nodes, at in trees.leaves(rows):
+        counts[nodes] = np.bincount(at, minlength=len(counts[nodes]))
+    return counts
+
+
+def _worth(trees: Forest, ended: np.ndarray) -> np.ndarray:
+    """Each node's mean amount. Where no row came, both children count alike."""
+    worth, reached = trees.amount.copy(), ended.copy()
+    for node in np.flatnonzero(trees.left != trees.right)[::-1]:
+        children = [trees.left[node], trees.right[node]]
+        reached[node] = reached[children].sum()
+        weights = reached[children] if reached[node] else np.ones(2)
+        worth[node] = worth[children] @ weights / weights.sum()
+    return worth
+
+
+def _credits(trees: Forest, rows: pa.Array, worth: np.ndarray) -> np.ndarray:
+    """What each input adds, row after row. All rows of a leaf get the credits of its path."""
+    credits = np.zeros((len(rows), trees.inputs))
+    for nodes, at in trees.leaves(rows):
+        root, paths = nodes.start, np.zeros((nodes.stop - nodes.start, trees.inputs))
+        for node in root + np.flatnonzero(trees.left[nodes] != trees.right[nodes]):
+            for child in (trees.left[node], trees.right[node]):
+                paths[child - root] = paths[node - root]
+                paths[child - root, trees.feature[node]] += worth[child] - worth[node]
+        for first in range(0, len(rows), _ROWS_PER_STEP):
+            some = slice(first, first + _ROWS_PER_STEP)
+            credits[some] += paths.take(at[some], axis=0)
+    return credits.ravel()

@@ -15,6 +15,7 @@ MODEL = BoostingSettings(trees=20)
 ENSEMBLE = Learned(PeerSettings(starts=1), MODEL)
 OPTIONS = {
     "ceiling_recovery": {"ensemble": ENSEMBLE},
+    "ceiling_attribution": {"settings": MODEL},
 }
 
 
