@@ -106,8 +106,13 @@ def describe_history(
     ``by`` names columns that are constant per outlet and are passed through. The sorted
     monthly ``volumes`` come along too.
     """
+    return months.groupBy("outlet_id", *by).agg(*_history_aggregates(F.count("*"), last_month))
+
+
+def _history_aggregates(active: Column, last_month: int) -> list[Column]:
+    """The columns of ``describe_history``, given the aggregate that counts an outlet's months."""
     volume, month = F.col("monthly_volume"), F.col("time_idx")
-    mean, spread, active = F.avg(volume), F.stddev_samp(volume), F.count("*")
+    mean, spread = F.avg(volume), F.stddev_samp(volume)
     ordered = F.sort_array(F.collect_list(volume))
     recent = F.coalesce(F.avg(F.when(month > last_month - PERIOD_MONTHS, volume)), mean)
     early = F.coalesce(F.avg(F.when(month <= PERIOD_MONTHS, volume)), mean)
@@ -133,7 +138,7 @@ def describe_history(
         "txn_early_6m_avg": early,
         "txn_growth_ratio": F.when(early > 0, recent / early).otherwise(1.0),
     }
-    return months.groupBy("outlet_id", *by).agg(*[f.alias(name) for name, f in features.items()])
+    return [feature.alias(name) for name, feature in features.items()]
 
 
 def main_distributors(transactions: DataFrame) -> DataFrame:
@@ -172,5 +177,25 @@ def months_with_distributor(totals: DataFrame) -> DataFrame:
 
 
 def purchase_features(totals: DataFrame) -> DataFrame:
-    """All history features and the main distributor of each outlet in ``distributor_totals``."""
-    return describe_history(months_with_distributor(totals), _MAIN_DISTRIBUTOR).drop("volumes")
+    """All history features and the main distributor of each outlet in ``distributor_totals``.
+
+    Each total counts once towards its month and once towards its distributor. One aggregation
+    adds up both kinds, so no window has to sort the months.
+    """
+    monthly = ("txn_year", "txn_month", "monthly_volume", "monthly_bill", *_SKU_MASKS)
+    is_month = F.col("_is_month")
+    both = (
+        totals.repartition("outlet_id")
+        .withColumn("_is_month", F.explode(F.array(F.lit(True), F.lit(False))))
+        .withColumns({name: F.when(is_month, F.col(name)) for name in monthly})
+        .withColumn("distributor_id", F.when(~is_month, F.col("distributor_id")))
+    )
+    merged = merge_totals(both, ["_is_month", "distributor_id"], {"txn_rows": F.sum("month_rows")})
+    rank = F.struct((-F.col("txn_rows")).alias("rarity"), "distributor_id")
+    busiest = F.min(F.when(~is_month, rank))
+    features = finish_months(merged).groupBy("outlet_id").agg(
+        busiest["distributor_id"].alias("distributor_id"),
+        (-busiest["rarity"]).alias("txn_rows"),
+        *_history_aggregates(F.count_if(is_month), LAST_MONTH),
+    )
+    return features.drop("volumes")
