@@ -16,6 +16,7 @@ ENSEMBLE = Learned(PeerSettings(starts=1), MODEL)
 OPTIONS = {
     "ceiling_recovery": {"ensemble": ENSEMBLE},
     "ceiling_attribution": {"settings": MODEL},
+    "estimate_potential": {"ensemble": ENSEMBLE},
 }
 
 
