@@ -17,6 +17,7 @@ OPTIONS = {
     "ceiling_recovery": {"ensemble": ENSEMBLE},
     "ceiling_attribution": {"settings": MODEL},
     "estimate_potential": {"ensemble": ENSEMBLE},
+    "ml_ceiling_holdout": {"settings": MODEL},
 }
 
 
