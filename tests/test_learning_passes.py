@@ -18,6 +18,7 @@ OPTIONS = {
     "ceiling_attribution": {"settings": MODEL},
     "estimate_potential": {"ensemble": ENSEMBLE},
     "ml_ceiling_holdout": {"settings": MODEL},
+    "top_features": {"settings": MODEL},
 }
 
 
