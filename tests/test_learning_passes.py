@@ -19,6 +19,7 @@ OPTIONS = {
     "estimate_potential": {"ensemble": ENSEMBLE},
     "ml_ceiling_holdout": {"settings": MODEL},
     "top_features": {"settings": MODEL},
+    "cold_start_ceiling": {"settings": MODEL},
 }
 
 
