@@ -20,6 +20,7 @@ OPTIONS = {
     "ml_ceiling_holdout": {"settings": MODEL},
     "top_features": {"settings": MODEL},
     "cold_start_ceiling": {"settings": MODEL},
+    "saved_model_scoring": {"settings": MODEL},
 }
 
 
