@@ -21,6 +21,7 @@ OPTIONS = {
     "top_features": {"settings": MODEL},
     "cold_start_ceiling": {"settings": MODEL},
     "saved_model_scoring": {"settings": MODEL},
+    "ml_ceiling": {"settings": MODEL},
 }
 
 
