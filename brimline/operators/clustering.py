@@ -121,7 +121,9 @@ class PointSet:
         if self.size <= 1 or not runs:
             return found
 
-        training = self.points.select(array_to_vector("point").alias("features"), "weight")
+        # Every draw reads the points several times, so they are turned into vectors beforehand.
+        vectors = array_to_vector("point").alias("features")
+        training = materialize(self.points.select(vectors, "weight"))
 
         def draw(clusters: int, start: int) -> np.ndarray:
             drawn = KMeans(

@@ -21,7 +21,7 @@ from brimline.estimation.ensemble import (
     reinject_missing,
 )
 from brimline.estimation.peers import PeerGroups
-from brimline.estimation.rules import MEAN_MONTH, P95
+from brimline.estimation.rules import BEST_MONTH, MEAN_MONTH, P95
 from brimline.operators.frames import materialize, materialize_with
 from brimline.plans.bronze import read_bronze
 from brimline.plans.silver import read_silver
@@ -52,6 +52,8 @@ _DIAGNOSTICS = {
     "mean_prediction_by_size": diagnostics.mean_by_size,
     "percentiles": diagnostics.percentiles,
 }
+# What the diagnostics read besides the analysis columns.
+_DIAGNOSED = (MEAN_MONTH, BEST_MONTH, "outlet_size_encoded", "uplift")
 
 
 def build_predictions(lake: Lake, ensemble: Ensemble = Learned()) -> DataFrame:
@@ -85,7 +87,8 @@ def write_predictions(lake: Lake, ensemble: RuleBased | Fitted) -> DataFrame:
     if isinstance(ensemble, RuleBased):
         types = read_silver(lake, OUTLETS).select("outlet_id", "outlet_type")
         features = features.join(types, "outlet_id", "left")
-    potential = materialize(estimate(features, ensemble))
+    estimates = estimate(features, ensemble)
+    potential = materialize(estimates.select(*analysis_columns(estimates), *_DIAGNOSED))
     roster = read_bronze(lake, OUTLETS) if lake.has(bronze(OUTLETS)) else None
 
     def report(name: str) -> None:

@@ -1,5 +1,7 @@
 """Several runs of k-means share their passes, and end where MLlib's separate runs do."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -34,3 +36,15 @@ def test_several_counts_end_where_each_would_alone(cloud):
     together = cloud.centres_by_count([1, 2, 4], seed=3)
     assert [len(centres) for centres in together.values()] == [0, 2, 4]
     assert together == {count: cloud.centres(count, seed=3) for count in together}
+
+
+def test_the_starts_are_drawn_from_vectors_that_are_made_once(cloud):
+    fit, plans = KMeans.fit, []
+
+    def noted(estimator, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().nodeName())
+        return fit(estimator, rows)
+
+    with patch.object(KMeans, "fit", noted):
+        assert len(cloud.centres(2, seed=1, starts=2)) == 2
+    assert plans == ["LogicalRDD"] * 2
