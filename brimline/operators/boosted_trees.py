@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
@@ -39,6 +39,8 @@ _NO_CUT = 255
 _MOST_PENDING = 0.65
 # Trees share one histogram while their nodes make at most this many combinations.
 _JOINT_NODES = 256
+# Inputs share one sweep over the rows while their bins make at most this many combinations.
+_JOINT_BINS = 32
 # Finished trees are walked anew in each pass until this many are folded into the residuals.
 _TREES_PER_REFRESH = 12
 # Means this close, relative to their size, differ only by rounding.
@@ -239,30 +241,51 @@ def _histograms(
 ) -> np.ndarray:
     """Rows and summed residuals, by open node of all growing trees and by bin of all inputs."""
     bins, residuals = _after(finished, block)
-    sizes, stride = [2 ** len(splits) for splits in growing], max(widths)
-    found = {}
-    for group in _sharing(sizes):
+    sizes, ends = [2 ** len(splits) for splits in growing], np.cumsum([0, *widths])
+    bundles = [(own, _combined(bins, widths, own)) for own in _sharing(widths, _JOINT_BINS)]
+    stride, found = max(*widths, _JOINT_BINS), {}
+    for group in _sharing(sizes, _JOINT_NODES):
         shape = [sizes[tree] for tree in group]
         joint = np.ravel_multi_index([_nodes(growing[tree], bins) for tree in group], shape)
-        first, cells, parts = joint * stride, np.empty_like(joint), []
-        for column, width in zip(bins, widths):
-            np.add(first, column, out=cells)
-            sums = [np.bincount(cells, w, math.prod(shape) * stride) for w in (None, residuals)]
-            parts.append(np.array(sums, np.float32).reshape(2, *shape, stride)[..., :width])
-        table = np.concatenate(parts, axis=-1)
+        first, cells = joint * stride, np.empty_like(joint)
+        table = np.empty((2, math.prod(shape), ends[-1]), np.float32)
+        for inputs, codes in bundles:
+            np.add(first, codes, out=cells)
+            for weights, part in zip((None, residuals), table):
+                sums = np.bincount(cells, weights, len(part) * stride).reshape(-1, stride)
+                for column, own in zip(inputs, _apart(sums, [widths[n] for n in inputs])):
+                    part[:, ends[column] : ends[column + 1]] = own
         for place, tree in enumerate(group):
             others = tuple(1 + axis for axis in range(len(group)) if axis != place)
-            found[tree] = table.sum(axis=others)
+            found[tree] = table.reshape(2, *shape, -1).sum(axis=others)
     return np.concatenate([found[tree] for tree in range(len(growing))], axis=1)
 
 
-def _sharing(sizes: Sequence[int]) -> list[list[int]]:
-    """The numbers of the trees, in groups that share a histogram."""
+def _combined(bins: np.ndarray, widths: Sequence[int], inputs: Sequence[int]) -> np.ndarray:
+    """Each row's number among the combinations of the bins of ``inputs``."""
+    codes = bins[inputs[0]]
+    for column in inputs[1:]:
+        codes = codes * widths[column] + bins[column]
+    return codes
+
+
+def _apart(sums: np.ndarray, widths: Sequence[int]) -> Iterator[np.ndarray]:
+    """Sums by node and bin of each input, from those by node and ``_combined`` bins."""
+    rest = sums[:, : math.prod(widths)]
+    for width in widths[:-1]:
+        split = rest.reshape(len(sums), width, -1)
+        yield np.einsum("nbr->nb", split)
+        rest = np.einsum("nbr->nr", split)
+    yield rest
+
+
+def _sharing(sizes: Sequence[int], most: int) -> list[list[int]]:
+    """The places of ``sizes``, in groups that make ``most`` combinations at most, or alone."""
     groups: list[list[int]] = []
-    for tree, size in enumerate(sizes):
-        fitting = (g for g in groups if size * math.prod(sizes[t] for t in g) <= _JOINT_NODES)
+    for place, size in enumerate(sizes):
+        fitting = (g for g in groups if size * math.prod(sizes[p] for p in g) <= most)
         if group := next(fitting, None):
-            group.append(tree)
+            group.append(place)
         else:
-            groups.append([tree])
+            groups.append([place])
     return groups
