@@ -70,7 +70,7 @@ class CeilingModel:
         inputs = model_inputs(features) if inputs is None else list(inputs)
         assembler = VectorAssembler(inputCols=[_safe(name) for name in inputs], outputCol="_vector")
         usable = features.withColumn("_train", train_on & is_finite(F.col(P95)))
-        values = F.array(*map(_safe_value, inputs)).alias("_values")
+        values = _safe_values(inputs).alias("_values")
         vectors, counts = materialize_with(
             usable.select("outlet_id", "_train", values, P95),
             training=F.count_if("_train"),
@@ -115,7 +115,7 @@ class CeilingModel:
 
     def input_values(self) -> Column:
         """An array of the inputs as the trees see them."""
-        return F.array(*map(_safe_value, self.inputs))
+        return _safe_values(self.inputs)
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``ml_prediction``, which is null if the model has no trees."""
@@ -196,7 +196,8 @@ def _safe(name: str) -> str:
     return f"_input_{name}"
 
 
-def _safe_value(name: str) -> Column:
-    """An input as a finite double, with 0 for anything else."""
-    number = F.col(name).cast("double")
-    return F.when(is_finite(number), number).otherwise(0.0)
+def _safe_values(names: Sequence[str]) -> Column:
+    """An array of the inputs as finite doubles, with 0 for anything else."""
+    # A condition written out for each input makes a method too long for the JVM to compile.
+    numbers = F.array(*[F.col(name).cast("double") for name in names])
+    return F.transform(numbers, lambda number: F.when(is_finite(number), number).otherwise(0.0))

@@ -69,21 +69,16 @@ def boost(
     """
     if trees < 1 or depth < 0 or not (0 < learning_rate <= 1 and 0 < input_share <= 1):
         raise ValueError("Boosting needs a tree, a depth from 0, and shares above 0 and up to 1")
-    blocks = as_blocks(rows, F.array_append(inputs, target.cast("double")))
-    values, weights = _sketch(blocks)
-    cuts = [_cuts(column, weights) for column in values[:-1]]
-    # Targets are scaled to about 1, so that histograms can travel in single precision.
-    unit = 2.0 ** (math.frexp(np.abs(values[-1]).max())[1] - 1)
-
-    def binned(block: np.ndarray) -> Binned:
-        bins = [np.searchsorted(edges, column) for edges, column in zip(cuts, block)]
-        return np.array(bins, np.uint8), block[-1] / unit
-
     steps = [1.0] + [2 * learning_rate] * (trees - 1)
-    widths = [len(edges) + 1 for edges in cuts]
-    chooser = _Chooser(widths, math.ceil(input_share * len(cuts)), np.random.default_rng(seed))
-    roots = [tree.node(cuts, unit) for tree in _grow(blocks.map(binned), steps, depth, chooser)]
-    return as_model(rows.sparkSession, roots, steps, len(cuts))
+    with kept(as_blocks(rows, F.array_append(inputs, target.cast("double")))) as blocks:
+        values, weights = _sketch(blocks)
+        cuts = [_cuts(column, weights) for column in values[:-1]]
+        # Targets are scaled to about 1, so that histograms can travel in single precision.
+        unit = 2.0 ** (math.frexp(np.abs(values[-1]).max())[1] - 1)
+        widths = [len(edges) + 1 for edges in cuts]
+        chooser = _Chooser(widths, math.ceil(input_share * len(cuts)), np.random.default_rng(seed))
+        grown = _grow(blocks.map(partial(_binned, cuts, unit)), steps, depth, chooser)
+    return as_model(rows.sparkSession, [tree.node(cuts, unit) for tree in grown], steps, len(cuts))
 
 
 @dataclass
@@ -213,6 +208,11 @@ def _cuts(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return distinct[below] / 2 + distinct[below + 1] / 2
 
 
+def _binned(cuts: Sequence[np.ndarray], unit: float, block: np.ndarray) -> Binned:
+    bins = [np.searchsorted(edges, column).astype(np.uint8) for edges, column in zip(cuts, block)]
+    return np.array(bins), block[-1] / unit
+
+
 def _nodes(splits: Splits, bins: np.ndarray) -> np.ndarray:
     """The node that each row reaches below the last level of ``splits``."""
     nodes = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(splits) - 1))

@@ -84,3 +84,15 @@ def test_a_constant_target_is_never_split(rows, value):
     model = fit(rows.withColumn("y", F.lit(value)), trees=1)
     assert model.totalNumNodes == 1
     assert predictions(model, rows) == pytest.approx(value, rel=1e-5)
+
+
+def test_a_fit_reads_its_rows_once(spark, rows, table):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    fit(rows.mapInArrow(count, rows.schema), trees=2)
+    assert seen.value == len(table)
