@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brimline.cleaning import recipes
 from brimline.operators.lookup import Lookup
-from brimline.operators.quality import Checked
+from brimline.operators.quality import Checked, passing_groups
 from brimline.session import computed_once, concurrently
 from brimline.sources.datasets import (
     COORDINATES,
@@ -68,7 +68,12 @@ class RawData:
 
     def purchases(self) -> DataFrame:
         """The transactions that pass every check but the one against the roster."""
-        return recipes.transaction_recipe(self.read(TRANSACTIONS), None, self.distributors).kept()
+        return self._purchase_recipe().kept()
+
+    def purchase_totals(self, add_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``add_up`` the ``purchases``, which it must group at least by outlet and distributor."""
+        recipe = self._purchase_recipe()
+        return passing_groups(recipe.rows, recipe.checks, add_up, ["outlet_id", "distributor_id"])
 
     def as_of(self, cutoff: datetime) -> RawData:
         """Only what was received before ``cutoff``. Datasets without such a time count whole."""
@@ -88,3 +93,6 @@ class RawData:
             return use(dataset, self.recipe(dataset).checked())
 
         return concurrently(self.spark, *[partial(run, dataset) for dataset in datasets])
+
+    def _purchase_recipe(self) -> recipes.Recipe:
+        return recipes.transaction_recipe(self.read(TRANSACTIONS), None, self.distributors)

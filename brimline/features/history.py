@@ -193,9 +193,11 @@ def purchase_features(totals: DataFrame) -> DataFrame:
     merged = merge_totals(both, ["_is_month", "distributor_id"], {"txn_rows": F.sum("month_rows")})
     rank = F.struct((-F.col("txn_rows")).alias("rarity"), "distributor_id")
     busiest = F.min(F.when(~is_month, rank))
-    features = finish_months(merged).groupBy("outlet_id").agg(
+    # Groups are sorted on the first bytes of their key, which ids share and their hashes do not.
+    outlets = finish_months(merged).groupBy(F.xxhash64("outlet_id").alias("_hash"), "outlet_id")
+    features = outlets.agg(
         busiest["distributor_id"].alias("distributor_id"),
         (-busiest["rarity"]).alias("txn_rows"),
         *_history_aggregates(F.count_if(is_month), LAST_MONTH),
     )
-    return features.drop("volumes")
+    return features.drop("_hash", "volumes")

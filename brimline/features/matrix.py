@@ -88,7 +88,8 @@ class FeatureBuilder:
     ``clean`` supplies a dataset's clean rows. Transactions may include outlets that are not on
     the roster; they fall away after they have been aggregated. A caller that needs the monthly
     ``totals`` too sets ``store_totals``, so that the transactions are still read only once. One
-    that has the outlets' purchase features already passes them as ``history``.
+    that has a cheaper way to those ``totals`` passes them, and one that has the outlets' purchase
+    features already passes them as ``history``.
     """
 
     def __init__(
@@ -97,13 +98,14 @@ class FeatureBuilder:
         provinces: Mapping[str, str],
         *,
         store_totals: bool = False,
+        totals: DataFrame | None = None,
         history: DataFrame | None = None,
     ) -> None:
         self.clean = clean
         self.provinces = provinces
         self.transactions = clean(TRANSACTIONS)
         self.spark = self.transactions.sparkSession
-        totals = distributor_totals(self.transactions)
+        totals = distributor_totals(self.transactions) if totals is None else totals
         self.totals = materialize(totals) if store_totals else totals
         self._history = history
 
@@ -114,7 +116,8 @@ class FeatureBuilder:
         def clean(dataset: Dataset) -> DataFrame:
             return data.purchases() if dataset == TRANSACTIONS else data.recipe(dataset).kept()
 
-        return cls(clean, data.distributors, store_totals=store_totals)
+        totals = data.purchase_totals(distributor_totals)
+        return cls(clean, data.distributors, store_totals=store_totals, totals=totals)
 
     @computed_once
     def outlets(self) -> DataFrame:

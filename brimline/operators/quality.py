@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any, ClassVar, Literal, NamedTuple
@@ -306,6 +306,26 @@ def passing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return rows
 
 
+def passing_groups(
+    rows: DataFrame,
+    checks: Sequence[Check],
+    summarize: Callable[[DataFrame], DataFrame],
+    keys: Collection[str],
+) -> DataFrame:
+    """``summarize`` the ``passing_rows``, given that it groups them by ``keys``, among others.
+
+    A group's rows all pass or all fail a check of a key, which is therefore made once per group.
+    No check waits if another compares rows, since that one must see only the survivors.
+    """
+    row_by_row = not any(isinstance(check, (Unique, NoOutliers)) for check in checks)
+    early, late = [], []
+    for check in checks:
+        of_key = isinstance(check, (Matches, Known)) and check.column in keys
+        (late if row_by_row and of_key else early).append(check)
+    groups = summarize(passing_rows(rows, early))
+    return passing_rows(evaluate_once(groups, {key: F.col(key) for key in keys}), late)
+
+
 def failing_cells(
     rows: DataFrame, checks: Sequence[Matches | InRange | Known | Fences], key: str
 ) -> DataFrame:

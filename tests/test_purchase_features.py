@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from brimline.features import history
+from brimline.features.matrix import FeatureBuilder
 from brimline.operators.frames import materialize
+from brimline.operators.quality import Matches, Unique, passing_groups
 from tests.support import assert_same_table
 
 
@@ -24,3 +26,18 @@ def test_months_and_distributors_are_added_up_together(spark):
 
     described = history.describe_history(history.monthly_history(sales)).drop("volumes")
     assert_same_table(features, history.main_distributors(sales).join(described, "outlet_id"))
+
+
+def test_outlet_ids_are_checked_once_per_total_with_the_same_outcome(odd_data):
+    totals = FeatureBuilder.from_raw(odd_data).totals
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    after, _, before = plan.partition("Aggregate")
+    assert "OUT_" in after and "OUT_" not in before
+    assert_same_table(totals, history.distributor_totals(odd_data.purchases()))
+
+
+def test_a_check_of_the_key_does_not_wait_for_one_that_compares_rows(spark):
+    rows = spark.createDataFrame([(1, "bad", 7), (2, "ok", 7)], "line int, shop string, bill int")
+    checks = [Matches("shop", "ok"), Unique(["bill"], ["line"])]
+    counts = passing_groups(rows, checks, lambda kept: kept.groupBy("shop").count(), ["shop"])
+    assert counts.collect() == [("ok", 1)]
