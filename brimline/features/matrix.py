@@ -121,7 +121,11 @@ class FeatureBuilder:
 
     @computed_once
     def outlets(self) -> DataFrame:
-        return self.clean(OUTLETS)
+        return materialize(self.clean(OUTLETS))
+
+    @computed_once
+    def coordinates(self) -> DataFrame:
+        return materialize(self.clean(COORDINATES))
 
     @computed_once
     def sales(self) -> DataFrame:
@@ -147,7 +151,7 @@ class FeatureBuilder:
 
     @computed_once
     def positions(self) -> DataFrame:
-        coordinates = self.clean(COORDINATES)
+        coordinates = self.coordinates
         return position_features(self.outlets, coordinates)
 
     def matrix(self, external: Callable[[], DataFrame]) -> DataFrame:

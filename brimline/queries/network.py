@@ -72,9 +72,9 @@ class Network:
         """Every clean outlet's distributor, with its January factor and province."""
         return self.features.territories(self.raw.outlet_ids.table)
 
-    def surroundings(self) -> list[DataFrame]:
-        """The point-of-interest, weather and density tables of the located outlets."""
-        outlets = materialize(self.located())
+    def surroundings(self, located: DataFrame | None = None) -> list[DataFrame]:
+        """The point-of-interest, weather and density tables of the ``located`` outlets."""
+        outlets = materialize(self.located()) if located is None else located
         counts, others = concurrently(
             self.spark,
             lambda: materialize(count_nearby(outlets, self.elements())),
@@ -86,7 +86,8 @@ class Network:
         """The full feature matrix."""
 
         def external() -> DataFrame:
-            return complete_roster(self.raw.outlet_ids.table, self.surroundings())
+            surroundings = self.surroundings(recipes.located(self.features.coordinates))
+            return complete_roster(self.raw.outlet_ids.table, surroundings)
 
         return materialize(self.features.matrix(external))
 
