@@ -6,6 +6,7 @@ import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -61,17 +62,24 @@ class Forest:
     def leaves(self, rows: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
         """For each tree, its nodes and the place among them of every row's leaf.
 
-        A row waits at the first leaf below its node, until a split moves it to the right.
+        Trees share most of their thresholds, so an input is compared with each of them only once.
         """
         columns = rows.flatten().to_numpy().reshape(-1, self.inputs).T.copy()
-        is_leaf = self.left == self.right
-        first_leaf = np.flatnonzero(is_leaf)[is_leaf.cumsum() - is_leaf]
-        for root, end in pairwise([*self.roots, len(is_leaf)]):
-            splits = root + np.flatnonzero(~is_leaf[root:end])
-            small = np.min_scalar_type(end - root)
-            waiting = (first_leaf[splits] - root).astype(small)
-            moves = (first_leaf[self.right[splits]] - first_leaf[splits]).astype(small)
-            at = np.full(len(rows), first_leaf[root] - root, small)
-            for node, place, move in zip(splits, waiting, moves):
-                at += ((at == place) & (columns[self.feature[node]] > self.threshold[node])) * move
-            yield slice(root, end), at
+        fields = (self.feature, self.threshold, self.left, self.right)
+        nodes = list(zip(*(field.tolist() for field in fields)))
+
+        @cache
+        def goes_right(feature: int, threshold: float) -> np.ndarray:
+            return (columns[feature] > threshold).view(np.uint8)
+
+        for root, end in pairwise([*self.roots.tolist(), len(nodes)]):
+            places = np.arange(end - root, dtype=np.min_scalar_type(end - root))
+            reached = []
+            for node in reversed(range(root, end)):
+                feature, threshold, left, right = nodes[node]
+                if left == right:
+                    reached.append(places[node - root])
+                else:
+                    low, high = reached.pop(), reached.pop()
+                    reached.append(low + goes_right(feature, threshold) * (high - low))
+            yield slice(root, end), np.broadcast_to(reached.pop(), len(rows))
